@@ -1,0 +1,108 @@
+"""Training rows packed into arrays and cached, for fits that read them many times."""
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Any, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
+
+from ringlift.session import core_count
+
+Block = dict[str, np.ndarray]
+
+_PACKED = StructType([StructField("packed", BinaryType())])
+# No process adds up more partial sums than this; beyond it they are merged in stages.
+FAN_IN = 32
+_MIN_TASK_ROWS = 10_000
+_MAX_TASK_ROWS = 1_000_000
+
+
+def _unpack(column: Iterable[pa.BinaryScalar]) -> Iterator[Any]:
+    return (pickle.loads(value.as_buffer()) for value in column)
+
+
+def _add_up(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    sums = []
+    for part in parts:
+        sums = [total + array for total, array in zip(sums, part, strict=True)] if sums else list(part)
+    return sums
+
+
+def _sum_per_task(frame: DataFrame, measure: Callable[[Any], Sequence[np.ndarray]]) -> DataFrame:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if sums := _add_up(measure(item) for batch in batches for item in _unpack(batch["packed"])):
+            yield pa.record_batch({"packed": [pickle.dumps(sums)]})
+
+    return frame.mapInArrow(add, _PACKED)
+
+
+class Blocks:
+    """A cached frame of row blocks. Lost blocks are recomputed from the input like any cached partition."""
+
+    def __init__(self, frame: DataFrame, row_count: int, to_block: Callable[[pa.RecordBatch], Block]):
+        cores = core_count(frame.sparkSession)
+        if row_count < cores * _MAX_TASK_ROWS:
+            # A table this small may lie in too few files to keep the cores busy.
+            frame = frame.repartition(max(1, min(cores, math.ceil(row_count / _MIN_TASK_ROWS))))
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch({"packed": [pickle.dumps(to_block(batch))]})
+
+        self._frame = frame.mapInArrow(pack, _PACKED).persist()
+        self._partitions = self._frame.rdd.getNumPartitions()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
+    def release(self) -> None:
+        """Free the cache."""
+        self._frame.unpersist()
+
+    def total(self, measure: Callable[[Block], Sequence[np.ndarray]]) -> list[np.ndarray]:
+        """One pass: the sums, over all blocks, of the arrays that `measure` returns."""
+        sums, partitions = _sum_per_task(self._frame, measure), self._partitions
+        while partitions > FAN_IN:
+            partitions = math.ceil(partitions / FAN_IN)
+            sums = _sum_per_task(sums.repartition(partitions), list)
+        return _add_up(pickle.loads(row.packed) for row in sums.collect())
+
+    def regroup(
+        self,
+        assign: Callable[[Block], Iterable[tuple[np.ndarray, Block]]],
+        finish: Callable[[int, Block], pa.Table],
+        schema: str,
+        partitions: int,
+    ) -> DataFrame:
+        """Shuffle rows into groups, which the caller keeps small, and call `finish` on each group.
+
+        `assign` yields blocks together with the group number of each of their rows.
+        """
+
+        def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (block for batch in batches for block in _unpack(batch["packed"])):
+                for groups, rows in assign(block):
+                    order = np.argsort(groups, kind="stable")
+                    numbers, starts = np.unique(groups[order], return_index=True)
+                    pieces = [pickle.dumps(take(rows, members)) for members in np.split(order, starts)[1:]]
+                    yield pa.record_batch({"number": numbers, "packed": pa.array(pieces, pa.binary())})
+
+        def gather(pieces: pa.Table) -> pa.Table:
+            blocks = list(_unpack(pieces["packed"]))
+            rows = {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
+            return finish(pieces["number"][0].as_py(), rows)
+
+        scattered = self._frame.mapInArrow(scatter, "number bigint, packed binary")
+        return scattered.repartition(partitions, "number").groupBy("number").applyInArrow(gather, schema)
+
+
+def take(block: Block, rows: np.ndarray) -> Block:
+    """The chosen rows of a block."""
+    return {name: column[rows] for name, column in block.items()}

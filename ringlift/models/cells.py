@@ -1,0 +1,62 @@
+"""Cutting a space of points into boxes, so that a neighbour search can skip the far ones."""
+
+from collections.abc import Iterator
+
+import numpy as np
+
+
+class Cells:
+    """A binary partition of space. Cells are the leaves among its nodes and go by their node numbers."""
+
+    def __init__(self, points: np.ndarray, cell_rows: int):
+        """Halve `points` at the mean of their widest coordinate until `cell_rows` or only copies are left."""
+        self._cuts: dict[int, tuple[int, float, int]] = {}
+        self.node_count = 1
+        pending = [(0, points)]
+        while pending:
+            node, members = pending.pop()
+            if len(members) <= cell_rows:
+                continue
+            axis = int(members.var(axis=0).argmax())
+            cut = float(members[:, axis].mean())
+            above = members[:, axis] > cut
+            if above.any() and not above.all():
+                self._cuts[node] = (axis, cut, self.node_count)
+                pending += [(self.node_count, members[~above]), (self.node_count + 1, members[above])]
+                self.node_count += 2
+        self._low = np.full((self.node_count, points.shape[1]), np.inf)
+        self._high = -self._low
+
+    def homes(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each cell that holds some of the points, with their indexes."""
+        pending = [(0, np.arange(len(points)))]
+        while pending:
+            node, members = pending.pop()
+            if len(members) and node in self._cuts:
+                axis, cut, left = self._cuts[node]
+                above = points[members, axis] > cut
+                pending += [(left, members[~above]), (left + 1, members[above])]
+            elif len(members):
+                yield node, members
+
+    def enclose(self, boxes: Iterator[tuple[int, np.ndarray, np.ndarray]]) -> None:
+        """Record (cell, lowest corner, highest corner) of the points that `within` has to find."""
+        for cell, low, high in boxes:
+            self._low[cell], self._high[cell] = low, high
+        for node, (_, _, left) in sorted(self._cuts.items(), reverse=True):
+            self._low[node] = self._low[left : left + 2].min(axis=0)
+            self._high[node] = self._high[left : left + 2].max(axis=0)
+
+    def within(self, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each cell with the points whose squared `reach` touches its box. `reach` may shrink meanwhile."""
+        pending = [(0, np.arange(len(points)))]
+        while pending:
+            node, members = pending.pop()
+            near = points[members]
+            gaps = near - near.clip(self._low[node], self._high[node])
+            members = members[np.einsum("ij,ij->i", gaps, gaps) <= reach[members]]
+            if len(members) and node in self._cuts:
+                left = self._cuts[node][2]
+                pending += [(left, members), (left + 1, members)]
+            elif len(members):
+                yield node, members

@@ -1,0 +1,142 @@
+"""Choosing the Gini splits of one level of tree nodes from class counts.
+
+Counting and choosing are separate steps, so the counts may come from one task or be summed over many.
+A node is numbered `tree << 32 | place`, where the root has place 1 and place p has children 2p and 2p + 1.
+"""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+
+from ringlift.models.binning import Bins
+from ringlift.models.blocks import Block
+
+MAX_DEPTH = 30
+NO_SPLIT = -1
+_PLACE_MASK = (1 << 32) - 1
+
+# Counts the classes for the given indexes into a level's nodes and their candidate slots.
+Counter = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def scramble(numbers: np.ndarray) -> np.ndarray:
+    """A well-mixed 64-bit hash of each integer: the SplitMix64 finalizer (Steele, Lea and Flood, 2014)."""
+    mixed = numbers.astype(np.uint64)
+    mixed = (mixed ^ (mixed >> 30)) * 0xBF58476D1CE4E5B9
+    mixed = (mixed ^ (mixed >> 27)) * 0x94D049BB133111EB
+    return mixed ^ (mixed >> 31)
+
+
+def root_of(tree: int | np.ndarray) -> int | np.ndarray:
+    return tree << 32 | 1
+
+
+def tree_of(node: int | np.ndarray) -> int | np.ndarray:
+    return node >> 32
+
+
+def left_child(nodes: np.ndarray) -> np.ndarray:
+    return nodes + (nodes & _PLACE_MASK)
+
+
+def children(nodes: np.ndarray) -> np.ndarray:
+    """The left and right child of each node in turn."""
+    return (left_child(nodes)[:, None] + [0, 1]).ravel()
+
+
+class GiniSplitter:
+    """Splits nodes whose rows have `codes`, a `label` and a `weight`, the number of times they count."""
+
+    def __init__(self, bins: Bins, slots_tried: int, min_leaf: int, class_weights: Sequence[float], seed: int):
+        self.bins = bins
+        self.slots_tried = slots_tried
+        self.min_leaf = min_leaf
+        self.class_weights = np.array(class_weights)
+        self.seed = seed
+        self.width = bins.encoder.width
+        self._first_split = np.searchsorted(bins.slot, np.arange(self.width))
+        self._is_indicator = np.arange(self.width) >= len(bins.thresholds)
+        self._cells = np.where(self._is_indicator, 2, np.bincount(bins.slot))
+
+    def can_split(self, nodes: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Whether nodes with these class counts are mixed, big enough and above the depth limit."""
+        roomy = (classes.sum(axis=1) >= 2 * self.min_leaf) & ((nodes & _PLACE_MASK) < 1 << MAX_DEPTH)
+        return classes.all(axis=1) & roomy
+
+    def positive_share(self, classes: np.ndarray) -> np.ndarray:
+        """The score of leaves with these class counts."""
+        return classes[:, 1] * self.class_weights[1] / (classes @ self.class_weights)
+
+    def goes_right(self, codes: np.ndarray, rows: np.ndarray, splits: np.ndarray) -> np.ndarray:
+        """Where each of the `rows` goes under its own split."""
+        code = codes[rows, self.bins.column[splits]]
+        return (code >= self.bins.low[splits]) & (code <= self.bins.high[splits])
+
+    def slot_values(self, codes: np.ndarray) -> np.ndarray:
+        """Rows by slots: a numeric's code, or 0/1 for an indicator."""
+        values = codes[:, self.bins.column[self._first_split]].copy(order="C")
+        indicators = slice(len(self.bins.thresholds), None)
+        values[:, indicators] = values[:, indicators] == self.bins.low[self._first_split[indicators]].astype(codes.dtype)
+        return values
+
+    def cell_counts(self, slots: np.ndarray) -> np.ndarray:
+        """How many cells `count` returns for each node."""
+        return self._cells[slots].sum(axis=1)
+
+    def count(self, block: Block, rows: np.ndarray, places: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """Class counts by node, candidate slot and value. Row `rows[i]` lies in node `places[i]`."""
+        sizes = self._cells[slots]
+        starts = (sizes.cumsum().reshape(sizes.shape) - sizes).take(places, axis=0)
+        values = block["values"].take(slots.take(places, axis=0) + (rows * self.width)[:, None])
+        cells = 2 * (starts + values) + block["label"][rows, None]
+        weights = block["weight"][rows].astype(float).repeat(slots.shape[1])
+        return np.bincount(cells.ravel(), weights, 2 * sizes.sum()).reshape(-1, 2)
+
+    def split(self, nodes: np.ndarray, count: Counter) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each node's split, its fall in impurity and the node's class counts.
+
+        A node tries `slots_tried` slots, drawn by a hash of its number. If none of them can split it,
+        it tries all.
+        """
+        draws = scramble(scramble(nodes)[:, None] + scramble(np.arange(self.width) + (self.seed << 32)))
+        slots = draws.argsort(axis=1)
+        tried = np.ascontiguousarray(slots[:, : self.slots_tried])
+        splits, gains, classes = self._choose(nodes, tried, count(np.arange(len(nodes)), tried))
+        stuck = np.flatnonzero((splits == NO_SPLIT) & self.can_split(nodes, classes))
+        if len(stuck) and self.slots_tried < self.width:
+            splits[stuck], gains[stuck], _ = self._choose(nodes[stuck], slots[stuck], count(stuck, slots[stuck]))
+        return splits, gains, classes
+
+    def _impurity(self, negatives: np.ndarray, positives: np.ndarray) -> np.ndarray:
+        negatives, positives = negatives * self.class_weights[0], positives * self.class_weights[1]
+        return 2 * negatives * positives / (negatives + positives)
+
+    def _choose(self, nodes: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        sizes = self._cells[slots].ravel()
+        starts = sizes.cumsum() - sizes
+        filled = np.flatnonzero(counts[:, 0] + counts[:, 1])
+        firsts = np.append(np.searchsorted(filled, starts), len(filled))
+        candidate = np.arange(len(sizes)).repeat(np.diff(firsts))
+        below = np.pad(counts[filled].T.cumsum(axis=1), [(0, 0), (1, 0)])
+        classes = np.diff(below[:, firsts])[:, :: slots.shape[1]]
+
+        # A cut lies after a filled cell; all of the candidate's cells up to it go left.
+        cuts = np.flatnonzero(candidate[:-1] == candidate[1:])
+        owner = candidate[cuts] // slots.shape[1]
+        left = below[:, cuts + 1] - below[:, firsts[candidate[cuts]]]
+        right = classes[:, owner] - left
+        allowed = self.can_split(nodes, classes.T)[owner] & (np.minimum(sum(left), sum(right)) >= self.min_leaf)
+        remaining = np.where(allowed, self._impurity(*left) + self._impurity(*right), np.inf)
+        least = np.full(len(nodes), np.inf)
+        np.minimum.at(least, owner, remaining)
+        best = np.flatnonzero(allowed & (remaining == least[owner]))
+        winners, earliest = np.unique(owner[best], return_index=True)
+
+        # Halfway between the codes on both sides of the cut; an indicator has only one split.
+        cut = cuts[best[earliest]]
+        slot = slots.ravel()[candidate[cut]]
+        code = (filled[cut] + filled[cut + 1] + 1) // 2 - starts[candidate[cut]]
+        splits, gains = np.full(len(nodes), NO_SPLIT), np.zeros(len(nodes))
+        splits[winners] = self._first_split[slot] + np.where(self._is_indicator[slot], 0, code)
+        gains[winners] = np.maximum(0.0, self._impurity(*classes[:, winners]) - least[winners])
+        return splits, gains, classes.T
