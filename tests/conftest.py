@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from ringlift.session import build_session
-from tests.support import tables
+from tests.support import brute_force, tables
 
 
 @pytest.fixture(scope="session")
@@ -55,3 +55,13 @@ def empty_data(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def uniform_data(tmp_path_factory) -> str:
     return tables.write_tables(tmp_path_factory.mktemp("uniform"), **tables.uniform_tables())
+
+
+@pytest.fixture(scope="session")
+def awkward_split(spark, awkward_data):
+    return brute_force.split_table(spark, awkward_data)
+
+
+@pytest.fixture(scope="session")
+def medium_split(spark, medium_data):
+    return brute_force.split_table(spark, medium_data)

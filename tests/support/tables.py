@@ -60,7 +60,7 @@ def input_rules() -> list[dict]:
     rules = [{"feature": name, "allowed": OPTIONS[name][:-1] + [None]} for name in CATEGORIES[:-2]]
     rules += [{"feature": "day_of_week"}, {"feature": "duration", "min_value": 0.0}]
     rules += [{"feature": name, "min_value": 0.0, "max_value": 100.0} for name in NUMERICS[:-3]]
-    rules += [{"feature": "cons_conf_idx"}, {"feature": "euribor3m", "max_value": 50.0}]
+    rules += [{"feature": "cons_conf_idx"}, {"feature": "euribor3m", "max_value": 100.0}]
     return [rule | {"rule_order": 100 - order} for order, rule in enumerate(rules)]
 
 
