@@ -1,6 +1,6 @@
 """Reading text cells from spreadsheets and forms: gaps, padding and numbers."""
 
-from ringlift.functions.sql import literal, one_of
+from ringlift.functions.sql import case, literal, one_of
 from ringlift.functions.values import finite
 
 # What spreadsheets and data tools write for a gap. A token must match before any trimming.
@@ -18,6 +18,8 @@ WHITE_SPACE = (
 # A cast alone would also accept '1d', '0x1p3' and 'Infinity'.
 _PADDING = r"\p{IsWhite_Space}*+"
 _DECIMAL = rf"\A{_PADDING}[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+{_PADDING}\z"
+# Most cells have this form, which needs no trimming and can't overflow.
+_PLAIN_DECIMAL = r"\A-?+[0-9]{1,30}+(?:\.[0-9]++)?+\z"
 
 
 def is_missing(cell: str) -> str:
@@ -42,7 +44,12 @@ def non_blank(field: str) -> str:
 
 def number(cell: str) -> str:
     """The cell as a double if, trimmed, it is a finite decimal in ASCII digits; else null."""
-    return f"IF({cell} RLIKE {literal(_DECIMAL)}, {finite(f'try_cast({trimmed(cell)} AS DOUBLE)')}, NULL)"
+    return case(
+        [
+            (f"{cell} RLIKE {literal(_PLAIN_DECIMAL)}", f"double({cell})"),
+            (f"{cell} RLIKE {literal(_DECIMAL)}", finite(trimmed(cell))),
+        ]
+    )
 
 
 def whole_number(value: str) -> str:

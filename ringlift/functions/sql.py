@@ -39,6 +39,11 @@ def array_of(values: Iterable[Value]) -> str:
     return f"array({', '.join(map(literal, values))})"
 
 
+def map_of(table: Mapping[Value, Value]) -> str:
+    """A constant map."""
+    return f"map_from_arrays({array_of(table)}, {array_of(table.values())})"
+
+
 def one_of(value: str, options: Iterable[Value]) -> str:
     """Whether `value` is among the constants `options`, of which there may be none."""
     listed = ", ".join(map(literal, options))
@@ -55,8 +60,7 @@ def lookup(key: str, table: Mapping[Value, Value], default: Value = None) -> str
     """The entry of a small constant `table` for `key`, or `default` if it has none."""
     if not table:
         return literal(default)
-    constant = f"map_from_arrays({array_of(table)}, {array_of(table.values())})"
-    return f"coalesce(try_element_at({constant}, {key}), {literal(default)})"
+    return f"coalesce(try_element_at({map_of(table)}, {key}), {literal(default)})"
 
 
 def struct_of(**fields: str) -> str:

@@ -9,13 +9,16 @@ from ringlift.functions.sql import case, literal
 
 
 def is_finite(number: str) -> str:
-    """Whether a number is usable: not null, NaN or infinite. Spark sorts NaN above infinity."""
-    return f"({number} IS NOT NULL AND {number} > double('-inf') AND {number} < double('inf'))"
+    """Whether a number is neither NaN, which Spark sorts above infinity, nor infinite. Null stays null."""
+    return f"(abs(double({number})) < double('inf'))"
 
 
 def finite(number: str) -> str:
-    """The number itself if it is usable, else null."""
-    return f"IF(abs(double({number})) < double('inf'), {number}, NULL)"
+    """The number as a double, or null if it is NaN or infinite.
+
+    The remainder by infinity keeps a finite number and turns the rest into NaN, reading it only once.
+    """
+    return f"nanvl(double({number}) % double('inf'), NULL)"
 
 
 def truncate(number: str) -> str:

@@ -1,8 +1,13 @@
-"""Training rows packed into arrays and cached, for fits that read them many times."""
+"""Rows packed into NumPy arrays, for fits that read them many times or copy them to many groups.
 
+A frame row holds a whole block of table rows, so Spark caches and shuffles them without per-row cost.
+"""
+
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 from typing import Any, Self
 
 import numpy as np
@@ -10,50 +15,88 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from ringlift.session import core_count
+from ringlift.session import checkpoint, core_count
 
 Block = dict[str, np.ndarray]
+Measure = Callable[[Any], Sequence[np.ndarray]]
+Finish = Callable[[int, Block], pa.Table]
 
-_PACKED = StructType([StructField("packed", BinaryType())])
-# No process adds up more partial sums than this; beyond it they are merged in stages.
+# No process combines more partial results than this; beyond it they are merged in stages.
 FAN_IN = 32
-_MIN_TASK_ROWS = 10_000
-_MAX_TASK_ROWS = 1_000_000
+PIECES = "number bigint, packed binary"
+
+_PACKED = StructType([StructField("packed", BinaryType())])
+_BATCHES_PER_BLOCK = 3
+_GROUPS_PER_TASK = 16
+
 
+def take(block: Block, rows: np.ndarray) -> Block:
+    """The rows of a block with the given indexes."""
+    return {name: column.take(rows, axis=0) for name, column in block.items()}
 
-def _unpack(column: Iterable[pa.BinaryScalar]) -> Iterator[Any]:
-    return (pickle.loads(value.as_buffer()) for value in column)
 
+def _pack(item: Any) -> pa.RecordBatch:
+    return pa.record_batch({"packed": [pickle.dumps(item, pickle.HIGHEST_PROTOCOL)]})
 
-def _add_up(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
-    sums = []
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+    return (pickle.loads(value.as_buffer()) for batch in batches for value in batch["packed"])
+
+
+def _combine_all(parts: Iterable[Sequence[np.ndarray]], combine: np.ufunc) -> list[np.ndarray]:
+    parts = iter(parts)
+    totals = list(next(parts, []))
     for part in parts:
-        sums = [total + array for total, array in zip(sums, part, strict=True)] if sums else list(part)
-    return sums
+        for total, array in zip(totals, part, strict=True):
+            combine(total, array, out=total)
+    return totals
 
 
-def _sum_per_task(frame: DataFrame, measure: Callable[[Any], Sequence[np.ndarray]]) -> DataFrame:
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if sums := _add_up(measure(item) for batch in batches for item in _unpack(batch["packed"])):
-            yield pa.record_batch({"packed": [pickle.dumps(sums)]})
+def _combine_per_task(frame: DataFrame, measure: Measure, combine: np.ufunc) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker collects garbage after every task. Exempting its loaded modules shortens each pass.
+        if not gc.get_freeze_count():
+            gc.freeze()
+        if totals := _combine_all(map(measure, _unpack(batches)), combine):
+            yield _pack(totals)
 
-    return frame.mapInArrow(add, _PACKED)
+    return frame.mapInArrow(run, _PACKED)
 
 
-class Blocks:
-    """A cached frame of row blocks. Lost blocks are recomputed from the input like any cached partition."""
+def to_pieces(groups: np.ndarray, rows: Block, record: np.dtype) -> pa.RecordBatch:
+    """Rows as `PIECES`: for each group number that occurs, its rows as consecutive `record`s."""
+    records = np.empty(len(groups), record)
+    for name in record.names:
+        records[name] = rows[name]
+    order = groups.argsort(kind="stable")
+    starts = np.flatnonzero(np.diff(groups[order], prepend=groups[order[:1]] - 1))
+    offsets = (np.append(starts, len(groups)) * record.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.take(order).view(np.uint8))]
+    packed = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+    return pa.record_batch({"number": groups[order[starts]], "packed": packed})
+
 
-    def __init__(self, frame: DataFrame, row_count: int, to_block: Callable[[pa.RecordBatch], Block]):
-        cores = core_count(frame.sparkSession)
-        if row_count < cores * _MAX_TASK_ROWS:
-            # A table this small may lie in too few files to keep the cores busy.
-            frame = frame.repartition(max(1, min(cores, math.ceil(row_count / _MIN_TASK_ROWS))))
+def finish_groups(pieces: DataFrame, record: np.dtype, finish: Finish, schema: str, group_count: int) -> DataFrame:
+    """Shuffle `PIECES` into about `group_count` groups, which the caller keeps small, and `finish` each."""
 
+    def gather(group: pa.Table) -> pa.Table:
+        records = np.frombuffer(b"".join(group["packed"].to_numpy()), record)
+        return finish(group["number"][0].as_py(), {name: records[name].copy() for name in record.names})
+
+    # Groups are costly for their size, so they are spread by number rather than by bytes.
+    partitions = max(1, min(group_count, 3 * core_count(pieces.sparkSession)), group_count // _GROUPS_PER_TASK)
+    return pieces.repartition(partitions, "number").groupBy("number").applyInArrow(gather, schema)
+
+
+class Blocks:
+    """A cached frame of row blocks. Those of a lost executor are read again from the shared folder."""
+
+    def __init__(self, frame: DataFrame, to_block: Callable[[pa.RecordBatch], Block]):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.record_batch({"packed": [pickle.dumps(to_block(batch))]})
+            for some in batched(batches, _BATCHES_PER_BLOCK):
+                yield _pack(to_block(pa.concat_batches(some)))
 
-        self._frame = frame.mapInArrow(pack, _PACKED).persist()
+        self._frame = checkpoint(frame.mapInArrow(pack, _PACKED)).persist()
         self._partitions = self._frame.rdd.getNumPartitions()
 
     def __enter__(self) -> Self:
@@ -63,46 +106,30 @@ class Blocks:
         self.release()
 
     def release(self) -> None:
-        """Free the cache."""
+        """Free the cache. Frames made by `regroup` stay valid."""
         self._frame.unpersist()
 
-    def total(self, measure: Callable[[Block], Sequence[np.ndarray]]) -> list[np.ndarray]:
-        """One pass: the sums, over all blocks, of the arrays that `measure` returns."""
-        sums, partitions = _sum_per_task(self._frame, measure), self._partitions
+    def total(self, measure: Measure, combine: np.ufunc = np.add) -> list[np.ndarray]:
+        """One pass: the arrays that `measure` makes of each block, combined element by element."""
+        parts, partitions = _combine_per_task(self._frame, measure, combine), self._partitions
         while partitions > FAN_IN:
             partitions = math.ceil(partitions / FAN_IN)
-            sums = _sum_per_task(sums.repartition(partitions), list)
-        return _add_up(pickle.loads(row.packed) for row in sums.collect())
+            parts = _combine_per_task(parts.repartition(partitions), list, combine)
+        return _combine_all((pickle.loads(row.packed) for row in parts.collect()), combine)
 
     def regroup(
         self,
         assign: Callable[[Block], Iterable[tuple[np.ndarray, Block]]],
-        finish: Callable[[int, Block], pa.Table],
+        record: np.dtype,
+        finish: Finish,
         schema: str,
-        partitions: int,
+        group_count: int,
     ) -> DataFrame:
-        """Shuffle rows into groups, which the caller keeps small, and call `finish` on each group.
-
-        `assign` yields blocks together with the group number of each of their rows.
-        """
+        """`finish_groups` on the rows that `assign` yields for each block, along with their group numbers."""
 
         def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in (block for batch in batches for block in _unpack(batch["packed"])):
+            for block in _unpack(batches):
                 for groups, rows in assign(block):
-                    order = np.argsort(groups, kind="stable")
-                    numbers, starts = np.unique(groups[order], return_index=True)
-                    pieces = [pickle.dumps(take(rows, members)) for members in np.split(order, starts)[1:]]
-                    yield pa.record_batch({"number": numbers, "packed": pa.array(pieces, pa.binary())})
-
-        def gather(pieces: pa.Table) -> pa.Table:
-            blocks = list(_unpack(pieces["packed"]))
-            rows = {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
-            return finish(pieces["number"][0].as_py(), rows)
-
-        scattered = self._frame.mapInArrow(scatter, "number bigint, packed binary")
-        return scattered.repartition(partitions, "number").groupBy("number").applyInArrow(gather, schema)
+                    yield to_pieces(groups, rows, record)
 
-
-def take(block: Block, rows: np.ndarray) -> Block:
-    """The chosen rows of a block."""
-    return {name: column[rows] for name, column in block.items()}
+        return finish_groups(self._frame.mapInArrow(scatter, PIECES), record, finish, schema, group_count)

@@ -1,0 +1,21 @@
+"""Random draws inside tasks, as functions of row or node numbers, so that a retried task repeats them."""
+
+import math
+
+import numpy as np
+
+# How often a row occurs in a bootstrap resample of a large table follows a Poisson distribution of mean 1.
+_POISSON_CUMULATIVE = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(16)])
+
+
+def scramble(numbers: np.ndarray, stream: int) -> np.ndarray:
+    """A random 64-bit value per integer, distinct for distinct ones: SplitMix64 (Steele, Lea and Flood, 2014)."""
+    mixed = numbers.astype(np.uint64) + (stream + 1) * 0x9E3779B97F4A7C15 % 2**64
+    mixed = (mixed ^ (mixed >> 30)) * 0xBF58476D1CE4E5B9
+    mixed = (mixed ^ (mixed >> 27)) * 0x94D049BB133111EB
+    return mixed ^ (mixed >> 31)
+
+
+def bootstrap_counts(keys: np.ndarray, resample: int) -> np.ndarray:
+    """How often each row occurs in the numbered resample."""
+    return np.searchsorted(_POISSON_CUMULATIVE, scramble(keys, resample) / 2.0**64).astype(np.uint8)

@@ -10,23 +10,18 @@ import numpy as np
 
 from ringlift.models.binning import Bins
 from ringlift.models.blocks import Block
+from ringlift.models.draws import scramble
 
 MAX_DEPTH = 30
 NO_SPLIT = -1
 _PLACE_MASK = (1 << 32) - 1
+# Counting this many cells at a time keeps the work inside the processor's cache.
+_CACHE_CELLS = 1 << 14
 
 # Counts the classes for the given indexes into a level's nodes and their candidate slots.
 Counter = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def scramble(numbers: np.ndarray) -> np.ndarray:
-    """A well-mixed 64-bit hash of each integer: the SplitMix64 finalizer (Steele, Lea and Flood, 2014)."""
-    mixed = numbers.astype(np.uint64)
-    mixed = (mixed ^ (mixed >> 30)) * 0xBF58476D1CE4E5B9
-    mixed = (mixed ^ (mixed >> 27)) * 0x94D049BB133111EB
-    return mixed ^ (mixed >> 31)
-
-
 def root_of(tree: int | np.ndarray) -> int | np.ndarray:
     return tree << 32 | 1
 
@@ -69,28 +64,35 @@ class GiniSplitter:
 
     def goes_right(self, codes: np.ndarray, rows: np.ndarray, splits: np.ndarray) -> np.ndarray:
         """Where each of the `rows` goes under its own split."""
-        code = codes[rows, self.bins.column[splits]]
-        return (code >= self.bins.low[splits]) & (code <= self.bins.high[splits])
+        code = codes.take(rows * codes.shape[1] + self.bins.column.take(splits))
+        return (code >= self.bins.low.take(splits)) & (code <= self.bins.high.take(splits))
 
-    def slot_values(self, codes: np.ndarray) -> np.ndarray:
-        """Rows by slots: a numeric's code, or 0/1 for an indicator."""
-        values = codes[:, self.bins.column[self._first_split]].copy(order="C")
+    def cell_offsets(self, block: Block) -> np.ndarray:
+        """Rows by slots: twice the slot's value (a numeric's code, or 0/1 for an indicator) plus the label."""
+        values = block["codes"].take(self.bins.column[self._first_split], axis=1)
         indicators = slice(len(self.bins.thresholds), None)
-        values[:, indicators] = values[:, indicators] == self.bins.low[self._first_split[indicators]].astype(codes.dtype)
-        return values
+        values[:, indicators] = values[:, indicators] == self.bins.low[self._first_split[indicators]].astype(values.dtype)
+        return 2 * values + block["label"][:, None]
 
     def cell_counts(self, slots: np.ndarray) -> np.ndarray:
         """How many cells `count` returns for each node."""
         return self._cells[slots].sum(axis=1)
 
     def count(self, block: Block, rows: np.ndarray, places: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        """Class counts by node, candidate slot and value. Row `rows[i]` lies in node `places[i]`."""
-        sizes = self._cells[slots]
-        starts = (sizes.cumsum().reshape(sizes.shape) - sizes).take(places, axis=0)
-        values = block["values"].take(slots.take(places, axis=0) + (rows * self.width)[:, None])
-        cells = 2 * (starts + values) + block["label"][rows, None]
-        weights = block["weight"][rows].astype(float).repeat(slots.shape[1])
-        return np.bincount(cells.ravel(), weights, 2 * sizes.sum()).reshape(-1, 2)
+        """Class counts by node, candidate slot and value. Row `rows[i]` lies in node `places[i]`.
+
+        The block must hold its `cell_offsets` as `offsets`.
+        """
+        sizes = 2 * self._cells[slots]
+        starts = sizes.cumsum().reshape(sizes.shape) - sizes
+        counts, step = np.zeros(sizes.sum(), int), max(1, _CACHE_CELLS // slots.shape[1])
+        for first in range(0, len(rows), step):
+            some, nodes = rows[first : first + step], places[first : first + step]
+            cells = slots.take(nodes, axis=0).ravel()
+            cells += (some * self.width).repeat(slots.shape[1])
+            np.add(starts.take(nodes, axis=0).ravel(), block["offsets"].take(cells), out=cells)
+            np.add.at(counts, cells, block["weight"].take(some).astype(int).repeat(slots.shape[1]))
+        return counts.reshape(-1, 2)
 
     def split(self, nodes: np.ndarray, count: Counter) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each node's split, its fall in impurity and the node's class counts.
@@ -98,8 +100,8 @@ class GiniSplitter:
         A node tries `slots_tried` slots, drawn by a hash of its number. If none of them can split it,
         it tries all.
         """
-        draws = scramble(scramble(nodes)[:, None] + scramble(np.arange(self.width) + (self.seed << 32)))
-        slots = draws.argsort(axis=1)
+        per_slot = scramble(nodes, self.seed)[:, None] + np.arange(self.width, dtype=np.uint64)
+        slots = scramble(per_slot, self.seed).argsort(axis=1)
         tried = np.ascontiguousarray(slots[:, : self.slots_tried])
         splits, gains, classes = self._choose(nodes, tried, count(np.arange(len(nodes)), tried))
         stuck = np.flatnonzero((splits == NO_SPLIT) & self.can_split(nodes, classes))
@@ -114,17 +116,17 @@ class GiniSplitter:
     def _choose(self, nodes: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
         sizes = self._cells[slots].ravel()
         starts = sizes.cumsum() - sizes
-        filled = np.flatnonzero(counts[:, 0] + counts[:, 1])
+        filled = np.flatnonzero(np.logical_or(*counts.T))
         firsts = np.append(np.searchsorted(filled, starts), len(filled))
         candidate = np.arange(len(sizes)).repeat(np.diff(firsts))
-        below = np.pad(counts[filled].T.cumsum(axis=1), [(0, 0), (1, 0)])
+        below = np.pad(counts.take(filled, axis=0).T.cumsum(axis=1), [(0, 0), (1, 0)])
         classes = np.diff(below[:, firsts])[:, :: slots.shape[1]]
 
         # A cut lies after a filled cell; all of the candidate's cells up to it go left.
         cuts = np.flatnonzero(candidate[:-1] == candidate[1:])
         owner = candidate[cuts] // slots.shape[1]
-        left = below[:, cuts + 1] - below[:, firsts[candidate[cuts]]]
-        right = classes[:, owner] - left
+        left = below.take(cuts + 1, axis=1) - below.take(firsts[candidate[cuts]], axis=1)
+        right = classes.take(owner, axis=1) - left
         allowed = self.can_split(nodes, classes.T)[owner] & (np.minimum(sum(left), sum(right)) >= self.min_leaf)
         remaining = np.where(allowed, self._impurity(*left) + self._impurity(*right), np.inf)
         least = np.full(len(nodes), np.inf)

@@ -8,7 +8,7 @@ unscaled features, and all variants share those passes. Models too wide for a He
 
 import math
 from collections.abc import Collection, Hashable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal, Self
 
 import numpy as np
@@ -18,19 +18,17 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSlicer
 from pyspark.sql import DataFrame, Row
 
 from ringlift.functions.sql import array_of, one_of, quote
-from ringlift.models.blocks import Block, Blocks, take
+from ringlift.models.blocks import Block, Blocks
+from ringlift.models.newton import Objective, minimize
 from ringlift.models.scorecard import Scorecard, Slope
 from ringlift.operators.columns import column_roles
 from ringlift.operators.encoding import Encoder, Scale, balanced_weights
 from ringlift.operators.frames import aggregate, collect_bounded, derive, project
-from ringlift.session import side_by_side
+from ringlift.session import side_by_side, spread_out
 
 BALANCED = "balanced"
 MAX_NEWTON_SLOTS = 2_048
 MAX_PARTS = 10_000
-MAX_PASSES = 100
-# A fit ends with the step that promises to lower the summed loss by less than this.
-_TOLERANCE = 1e-7
 
 
 @dataclass(frozen=True)
@@ -48,85 +46,6 @@ class LogitSpec:
     parts: Collection[int] | None = None
 
 
-@dataclass(frozen=True)
-class _Problem:
-    """A model's objective. Its coefficients are the intercept, the `numerics` and the `indicators`, by slot."""
-
-    numerics: np.ndarray
-    scales: np.ndarray
-    indicators: np.ndarray
-    encoded_columns: np.ndarray
-    penalty: np.ndarray
-    class_weights: np.ndarray
-    parts: np.ndarray
-    start: np.ndarray
-
-    def derivatives(self, block: Block, coefficients: np.ndarray) -> list[np.ndarray]:
-        """The block's share of the loss, its gradient and the upper triangle of its Hessian."""
-        block = take(block, np.isin(block["part"], self.parts))
-        label, size = block["label"], len(coefficients) + 1
-        center, spread = self.scales.T
-        dense = np.column_stack([np.ones(len(label)), (block["numbers"][:, self.numerics] - center) / spread])
-        # Indicators that aren't in the model share one spare coefficient at the end, which stays zero.
-        active = block["active"][:, self.encoded_columns].T
-        places = np.full(max(int(active.max(initial=0)), self.indicators.max(initial=0)) + 1, size - 1)
-        places[self.indicators] = np.arange(dense.shape[1], size - 1)
-        active = places[np.ascontiguousarray(active)]
-
-        margin = dense @ coefficients[: dense.shape[1]] + np.append(coefficients, 0.0)[active].sum(axis=0)
-        softplus = np.logaddexp(0.0, margin)
-        probability = np.exp(margin - softplus)
-        weight = self.class_weights[label] * block["copies"]
-        curvature = weight * probability * np.exp(-softplus)
-
-        def times_inputs(per_row: np.ndarray) -> np.ndarray:
-            sums = sum((np.bincount(column, per_row, size) for column in active), np.zeros(size))
-            sums[: dense.shape[1]] = per_row @ dense
-            return sums
-
-        hessian = np.zeros((size, size))
-        hessian[: dense.shape[1]] = [times_inputs(curvature * column) for column in dense.T]
-        for place, first in enumerate(active):
-            for second in active[place:]:
-                np.add.at(hessian.reshape(-1), first * size + second, curvature)
-        loss = weight @ (softplus - label * margin)
-        return [np.array(loss), times_inputs(weight * (probability - label))[:-1], hessian[:-1, :-1]]
-
-
-class _NewtonSearch:
-    """The state of one fit between passes. A step that raises the loss is halved and tried again."""
-
-    def __init__(self, problem: _Problem):
-        self.problem = problem
-        self.coefficients = problem.start
-        self.converged = False
-        self._loss = math.inf
-        self._step = np.zeros_like(problem.start)
-
-    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
-        penalty = self.problem.penalty
-        loss += penalty @ self.coefficients**2 / 2
-        if loss > self._loss * (1 + 1e-12):
-            self._step = self._step / 2
-            self.coefficients = self.coefficients + self._step
-            return
-        gradient = gradient + penalty * self.coefficients
-        self._loss = loss
-        self._step = np.linalg.solve(np.triu(hessian) + np.triu(hessian, 1).T + np.diag(penalty), gradient)
-        self.coefficients = self.coefficients - self._step
-        self.converged = gradient @ self._step < _TOLERANCE
-
-
-def _pooled_scale(groups: Sequence[Row], place: int) -> Scale | None:
-    """The scale of a numeric over several groups of rows, or None if it is constant in them."""
-    sizes = [group.size for group in groups]
-    mean, variance, low, high = np.array([group.moments[place] for group in groups]).T
-    if low.min() == high.max():
-        return None
-    center = np.average(mean, weights=sizes)
-    return Scale(float(center), math.sqrt(np.average(variance + (mean - center) ** 2, weights=sizes)))
-
-
 class LogitTrainer:
     """Encodes and caches training rows once, for any number of fits. Use it in a `with` block.
 
@@ -160,132 +79,141 @@ class LogitTrainer:
 
     def class_sizes(self, parts: Collection[int] | None = None) -> list[int]:
         """The numbers of negatives and positives in the given parts, or in all."""
-        return [sum(group.size for group in self._groups_in(parts) if group.label == label) for label in (0, 1)]
+        groups = self._groups_in(parts)
+        return [sum(group.size for group in groups if group.label == label) for label in (0, 1)]
 
     def fit[Key: Hashable](self, specs: Mapping[Key, LogitSpec]) -> dict[Key, Scorecard]:
         """Fit all models in the same passes."""
-        problems = {key: self._problem(spec) for key, spec in specs.items() if all(self.class_sizes(spec.parts))}
-        solved = dict(zip(problems, self._solve(list(problems.values()))))
-        return {
-            key: self._scorecard(spec, problems[key], solved[key]) if key in solved else Scorecard(None, {}, {})
+        slots = self.encoder.slots
+        objectives = {
+            key: self._objective(spec, [n for n, slot in enumerate(slots) if slot.feature in spec.features])
             for key, spec in specs.items()
+            if all(self.class_sizes(spec.parts))
         }
+        cards = dict.fromkeys(specs, Scorecard(None, {}, {}))
+        for (key, objective), coefficients in zip(objectives.items(), self._solve(list(objectives.values()))):
+            cards[key] = self._scorecard(specs[key], objective, coefficients)
+        return cards
 
     def fit_indicators(self, slots: Sequence[int], start: np.ndarray | None = None) -> np.ndarray:
         """The intercept and coefficients of an unweighted model on the given ascending indicator slots."""
         if not all(self.class_sizes()):
             return np.zeros(1 + len(slots))
-        return self._solve([self._problem(LogitSpec(()), slots, start)])[0]
+        objective = self._objective(LogitSpec(self.encoder.features), slots)
+        return self._solve([objective if start is None else replace(objective, start=start)])[0]
 
     def _groups_in(self, parts: Collection[int] | None) -> list[Row]:
         return [group for group in self._groups if parts is None or group["_part"] in parts]
 
-    def _problem(self, spec: LogitSpec, extra_slots: Sequence[int] = (), start: np.ndarray | None = None) -> _Problem:
-        slots, groups, sizes = self.encoder.slots, self._groups_in(spec.parts), self.class_sizes(spec.parts)
-        chosen = [number for number, slot in enumerate(slots) if slot.feature in spec.features] + list(extra_slots)
-        indicators = [number for number in chosen if slots[number].level is not None]
-        # The intercept absorbs a constant numeric, whose optimal coefficient is therefore exactly zero.
-        scales = {n: scale for n in chosen if slots[n].level is None and (scale := _pooled_scale(groups, n))}
-        encoded = {slots[number].feature for number in indicators}
+    def _scale(self, parts: Collection[int] | None, slot: int) -> Scale:
+        """A numeric's mean and deviation in the given parts. The deviation of a constant is exactly 0."""
+        groups = self._groups_in(parts)
+        mean, variance, low, high = np.array([group.moments[slot] for group in groups]).T
+        if low.min() == high.max():
+            return Scale(float(low[0]), 0.0)
+        sizes = [group.size for group in groups]
+        center = np.average(mean, weights=sizes)
+        return Scale(float(center), math.sqrt(np.average(variance + (mean - center) ** 2, weights=sizes)))
+
+    def _objective(self, spec: LogitSpec, chosen: Sequence[int]) -> Objective:
+        slots, columns = self.encoder.slots, list(self.encoder.indicators)
+        numerics, indicators = {}, {}
+        for number in map(int, chosen):
+            if slots[number].level is not None:
+                indicators.setdefault(columns.index(slots[number].feature), []).append(number)
+            elif (scale := self._scale(spec.parts, number)).spread:
+                # The intercept absorbs a constant numeric, whose optimal coefficient is exactly zero.
+                numerics[number] = scale
+        # The search always sees standardized numerics, so the penalty is converted to that scale.
+        penalty = np.ones(1 + len(numerics) + sum(map(len, indicators.values())))
+        penalty[0] = 0.0
+        if not spec.standardize:
+            penalty[1 : 1 + len(numerics)] = [scale.spread**-2 for scale in numerics.values()]
+
+        sizes = self.class_sizes(spec.parts)
         weights = balanced_weights(sizes) if spec.positive_weight == BALANCED else (1.0, spec.positive_weight)
-        # The search always sees standardized numerics, and the penalty is converted to that scale.
-        penalty = [0.0, *(1.0 if spec.standardize else s.spread**-2 for s in scales.values()), *[1.0] * len(indicators)]
-        if start is None:
-            start = np.zeros(len(penalty))
-            start[0] = math.log(weights[1] * sizes[1] / (weights[0] * sizes[0]))
-        return _Problem(
-            numerics=np.array(list(scales), int),
-            scales=np.array(list(scales.values())).reshape(-1, 2),
-            indicators=np.array(indicators, int),
-            encoded_columns=np.flatnonzero([feature in encoded for feature in self.encoder.indicators]),
-            penalty=np.array(penalty),
-            class_weights=np.array(weights, float),
-            parts=np.unique([group["_part"] for group in groups]),
-            start=start,
-        )
+        start = np.zeros(len(penalty))
+        start[0] = math.log(weights[1] * sizes[1] / (weights[0] * sizes[0]))
+        parts = self.parts if spec.parts is None else sorted(spec.parts)
+        return Objective(numerics, indicators, penalty, weights, parts, start)
 
-    def _scorecard(self, spec: LogitSpec, problem: _Problem, coefficients: np.ndarray) -> Scorecard:
-        fitted = dict(zip([*problem.numerics, *problem.indicators], coefficients[1:].tolist()))
-        scales = dict(zip(problem.numerics, problem.scales.tolist()))
+    def _scorecard(self, spec: LogitSpec, objective: Objective, coefficients: np.ndarray) -> Scorecard:
+        fitted = dict(zip(objective.slots, coefficients[1:].tolist()))
         intercept, slopes, weights = float(coefficients[0]), {}, {}
         for number, slot in enumerate(self.encoder.slots):
+            coefficient = fitted.get(number, 0.0)
             if slot.feature not in spec.features:
                 continue
-            coefficient = fitted.get(number, 0.0)
             if slot.level is not None:
                 weights.setdefault(slot.feature, {})[slot.level] = coefficient
                 continue
-            center, spread = scales.get(number) or (self._groups_in(spec.parts)[0].moments[number][-1], 1.0)
-            if spec.standardize:
-                slopes[slot.feature] = Slope(coefficient, center, spread)
-            else:
-                slopes[slot.feature] = Slope(coefficient / spread)
-                intercept -= coefficient * center / spread
+            center, spread = self._scale(spec.parts, number)
+            slope = Slope(coefficient, center, spread or 1.0)
+            if not spec.standardize:
+                slope = Slope(coefficient / slope.spread)
+                intercept -= slope.coefficient * center
+            slopes[slot.feature] = slope
         return Scorecard(intercept, dict(sorted(slopes.items())), dict(sorted(weights.items())))
 
-    def _solve(self, problems: Sequence[_Problem]) -> list[np.ndarray]:
-        searches = [_NewtonSearch(problem) for problem in problems]
-        for search in searches:
-            if len(search.coefficients) > MAX_NEWTON_SLOTS:
-                search.coefficients, search.converged = self._solve_wide(search.problem), True
-        for _ in range(MAX_PASSES):
-            running = [search for search in searches if not search.converged]
-            if not running:
-                return [search.coefficients for search in searches]
-            points = [(search.problem, search.coefficients) for search in running]
-            sums = self._cached_blocks().total(
-                lambda block: [array for problem, point in points for array in problem.derivatives(block, point)]
-            )
-            for search, loss, gradient, hessian in zip(running, sums[0::3], sums[1::3], sums[2::3]):
-                search.advance(float(loss), gradient, hessian)
-        raise ArithmeticError(f"Logistic regression did not converge in {MAX_PASSES} passes.")
+    def _solve(self, objectives: Sequence[Objective]) -> list[np.ndarray]:
+        if all(len(objective.penalty) <= MAX_NEWTON_SLOTS for objective in objectives):
+            return minimize(self._cached_blocks(), objectives)
+        return [self._solve_wide(objective) for objective in objectives]
 
     def _cached_blocks(self) -> Blocks:
+        encoder = self.encoder
+
+        def to_block(batch: pa.RecordBatch) -> Block:
+            return {
+                "numbers": encoder.numbers(batch),
+                "active": encoder.active(batch),
+                "label": batch["label"].to_numpy().astype(np.int8),
+                "part": batch["_part"].to_numpy(),
+                "copies": batch["_copies"].to_numpy(),
+            }
+
         if self._blocks is None:
-            encoder = self.encoder
             rows = encoder.inputs(self._rows, "label", "_part")
-            # A single feature has few values, so its rows collapse into a handful of weighted ones.
-            collapse = len(encoder.features) == 1
-            rows = aggregate(rows, rows.columns, _copies="count(*)") if collapse else derive(rows, _copies="1Y")
-
-            def to_block(batch: pa.RecordBatch) -> Block:
-                return {
-                    "numbers": encoder.numbers(batch),
-                    "active": encoder.active(batch),
-                    "label": batch["label"].to_numpy().astype(np.int8),
-                    "part": batch["_part"].to_numpy(),
-                    "copies": batch["_copies"].to_numpy(),
-                }
-
-            self._blocks = Blocks(rows, sum(self.class_sizes()), to_block)
+            if len(encoder.features) == 1:
+                # With a single feature most rows are copies, which collapse into one weighted row.
+                rows = aggregate(rows, rows.columns, _copies="count(*)")
+            else:
+                rows = derive(spread_out(rows, sum(self.class_sizes())), _copies="1Y")
+            self._blocks = Blocks(rows, to_block)
         return self._blocks
 
-    def _solve_wide(self, problem: _Problem) -> np.ndarray:
+    def _solve_wide(self, objective: Objective) -> np.ndarray:
         """Minimize the same objective with MLlib, whose memory grows only linearly with the width."""
-        encoder, parts = self.encoder, problem.parts.tolist()
         # MLlib penalizes all coefficients alike, so each numeric is stretched until that is right.
-        stretch = problem.penalty[1 : 1 + len(problem.numerics)] ** -0.5
-        numbers = {
-            f"_number_{slot}": Scale(center, spread / factor).standardize(quote(encoder.numerics[slot]))
-            for slot, (center, spread), factor in zip(problem.numerics, problem.scales, stretch)
-        }
-        codes = {f"_code_{i}": f"active_slots[{i}] - {first}" for i, first in enumerate(encoder.first_slots.values())}
-        rows = encoder.one_hot(self._rows.where(one_of("_part", parts)))
-        rows = project(rows, "label", _weight=f"{array_of(problem.class_weights)}[label]", **numbers, **codes)
-        for name, slots in zip(codes, encoder.indicators.values()):
-            rows = rows.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": len(slots) + 1}})
-        vectors = [f"{name}_vector" for name in codes]
-        rows = OneHotEncoder(inputCols=list(codes), outputCols=vectors).fit(rows).transform(rows)
-        rows = VectorAssembler(inputCols=[*numbers, *vectors], outputCol="_all").transform(rows)
-        used = [*range(len(numbers)), *(problem.indicators - len(encoder.numerics) + len(numbers)).tolist()]
-        rows = VectorSlicer(inputCol="_all", outputCol="features", indices=used).transform(rows)
-        total_weight = float(problem.class_weights @ self.class_sizes(parts))
-        model = LogisticRegression(
-            weightCol="_weight", regParam=1 / total_weight, standardization=False, tol=1e-12, maxIter=2_000
-        ).fit(rows)
-        coefficients = np.append(model.intercept, model.coefficients.toArray())
-        coefficients[1 : 1 + len(stretch)] *= stretch
-        return coefficients
+        stretch = objective.penalty[1:] ** -0.5
+        scales = [Scale()] * len(self.encoder.numerics)
+        for (slot, scale), factor in zip(objective.numerics.items(), stretch):
+            scales[slot] = Scale(scale.center, scale.spread / factor)
+        rows = self._rows.where(one_of("_part", objective.parts))
+        rows = derive(_with_vectors(rows, self.encoder, scales), _weight=f"{array_of(objective.class_weights)}[label]")
+        estimator = LogisticRegression(
+            weightCol="_weight",
+            regParam=1 / float(np.dot(objective.class_weights, self.class_sizes(objective.parts))),
+            standardization=False,
+            tol=1e-12,
+            maxIter=2_000,
+        )
+        in_use = VectorSlicer(inputCol="_slots", outputCol="features", indices=objective.slots)
+        model = estimator.fit(in_use.transform(rows))
+        return np.append(model.intercept, model.coefficients.toArray() * stretch)
+
+
+def _with_vectors(rows: DataFrame, encoder: Encoder, scales: Sequence[Scale]) -> DataFrame:
+    """`label`, and `_slots`: an MLlib vector with all of the encoder's slots."""
+    numbers = {f"_number_{i}": scales[i].standardize(quote(name)) for i, name in enumerate(encoder.numerics)}
+    codes = {f"_code_{i}": f"active_slots[{i}] - {first}" for i, first in enumerate(encoder.first_slots.values())}
+    rows = project(encoder.one_hot(rows), "label", **numbers, **codes)
+    for name, slots in zip(codes, encoder.indicators.values()):
+        # One value more than there are, as the encoder drops the last.
+        rows = rows.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": len(slots) + 1}})
+    vectors = [f"{name}_vector" for name in codes]
+    rows = OneHotEncoder(inputCols=list(codes), outputCols=vectors).fit(rows).transform(rows)
+    return VectorAssembler(inputCols=[*numbers, *vectors], outputCol="_slots").transform(rows).select("label", "_slots")
 
 
 def fit_logits[Key: Hashable](

@@ -1,13 +1,13 @@
 """A logistic model as a list of terms, which scores rows as one SQL expression and is stored as a table."""
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringlift.functions.sql import literal, lookup, quote
+from ringlift.functions.sql import literal, lookup, map_of, quote
 from ringlift.functions.values import sigmoid
 from ringlift.operators.encoding import MAX_SLOTS
 from ringlift.operators.frames import collect_bounded, small_frame
@@ -60,6 +60,30 @@ class Scorecard:
         return sigmoid(self.log_odds(**values))
 
 
+def probability_by_part(part: str, cards: Mapping[int, Scorecard]) -> str:
+    """A row's probability under the scorecard of its `part`, such as its fold; null if there is none.
+
+    The scorecards must have the same features. Their numbers are looked up in constant arrays, so the
+    generated code doesn't grow with the number of parts.
+    """
+    fitted = {number: card for number, card in cards.items() if card.intercept is not None}
+    if not fitted:
+        return "double(NULL)"
+    first, model = min(fitted), next(iter(fitted.values()))
+
+    def pick(constant_of: Callable[[Scorecard], str]) -> str:
+        listed = (constant_of(fitted[number]) if number in fitted else "NULL" for number in range(first, max(fitted) + 1))
+        return f"get(array({', '.join(listed)}), {part} - {literal(first)})"
+
+    terms = [pick(lambda card: literal(card.intercept))]
+    for feature in model.slopes:
+        slope = pick(lambda card: literal(card.slopes[feature].coefficient / card.slopes[feature].spread))
+        terms.append(f"{slope} * ({quote(feature)} - {pick(lambda card: literal(card.slopes[feature].center))})")
+    for feature in model.weights:
+        terms.append(f"nvl(try_element_at({pick(lambda card: map_of(card.weights[feature]))}, {quote(feature)}), 0D)")
+    return sigmoid(" + ".join(terms))
+
+
 def term_table(spark: SparkSession, models: Mapping[str, Scorecard]) -> DataFrame:
     """Named models as one row per term."""
     rows = []

@@ -6,11 +6,11 @@ from dataclasses import dataclass, replace
 import numpy as np
 from pyspark.sql import DataFrame
 
-from ringlift.functions.sql import array_of, case, literal, rows_of, struct_of
+from ringlift.functions.sql import array_of, literal, rows_of, struct_of
 from ringlift.functions.values import exact_share
 from ringlift.models.logistic import BALANCED, LogitSpec, LogitTrainer, fit_logits
 from ringlift.models.permutation import permutation_auc
-from ringlift.models.scorecard import Scorecard
+from ringlift.models.scorecard import Scorecard, probability_by_part
 from ringlift.operators.decisions import CONFUSION, binary_metrics
 from ringlift.operators.frames import aggregate, derive, project, small_frame, union_all
 from ringlift.operators.ordering import mark_best, top_k, with_position
@@ -41,7 +41,7 @@ def cross_val_scores(train: DataFrame, key: str, spec: LogitSpec, folds: int = 5
     dealt = stratified_folds(train, key, folds)
     specs = {fold: replace(spec, parts=set(range(folds)) - {fold}) for fold in range(folds)}
     cards = fit_logits(dealt, specs, part="fold")
-    return derive(dealt, score=case((f"fold = {fold}", card.probability()) for fold, card in cards.items()))
+    return derive(dealt, score=probability_by_part("fold", cards))
 
 
 def class_weight_sweep(

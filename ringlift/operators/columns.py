@@ -33,9 +33,9 @@ def select_features(frame: DataFrame, without: Iterable[str]) -> tuple[str, ...]
 
 
 def has_value(frame: DataFrame, column: str) -> str:
-    """A condition that holds where the column is not null, NaN or infinite. Scans can apply it."""
+    """A condition that holds where the column is not null, NaN or infinite."""
     if isinstance(frame.schema[column].dataType, DoubleType | FloatType):
-        return is_finite(quote(column))
+        return f"({quote(column)} IS NOT NULL AND {is_finite(quote(column))})"
     return f"({quote(column)} IS NOT NULL)"
 
 

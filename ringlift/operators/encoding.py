@@ -24,7 +24,7 @@ from ringlift.session import side_by_side
 # No model here can use more inputs than this; a column with more values is a key, not a category.
 MAX_SLOTS = 1 << 20
 # Up to this many values are searched in a constant array, and more in a hash table.
-_MAX_INLINE_LEVELS = 1_024
+_MAX_INLINE_LEVELS = 128
 
 
 class Scale(NamedTuple):
@@ -44,7 +44,7 @@ def fit_scales(frame: DataFrame, numerics: Sequence[str]) -> dict[str, Scale]:
     """Learn the scale of each column from its non-missing values."""
     if not numerics:
         return {}
-    values = (finite(f"double({quote(column)})") for column in numerics)
+    values = (finite(quote(column)) for column in numerics)
     found = frame.selectExpr(
         *(f"IF(min({v}) < max({v}), array(avg({v}), stddev_pop({v})), array(nvl(min({v}), 0D), 1D))" for v in values)
     )
@@ -119,6 +119,10 @@ class Encoder:
         """The number of each encoded column's first indicator."""
         return dict(zip(self.indicators, accumulate(map(len, self.indicators.values()), initial=len(self.numerics))))
 
+    def slot_numbers(self, feature: str) -> dict[str | float, int]:
+        """The slot of each value of an encoded column."""
+        return {slot.level: number for number, slot in enumerate(self.indicators[feature], self.first_slots[feature])}
+
     def slot_table(self, spark: SparkSession) -> DataFrame:
         """Each slot's number, name, source column and value, to trace model inputs back to the table."""
         rows = [
@@ -131,15 +135,15 @@ class Encoder:
         """Add `active_slots`: the ascending numbers of the indicators that each row switches on."""
         kept, found = frame.columns, []
         for feature, first in self.first_slots.items():
-            levels = [slot.level for slot in self.indicators[feature]]
-            if len(levels) > _MAX_INLINE_LEVELS:
-                schema = f"_slot_{first} int, _level_{first} {'string' if isinstance(levels[0], str) else 'double'}"
-                table = small_frame(frame.sparkSession, enumerate(levels, start=first), schema)
-                frame = frame.join(F.broadcast(table), F.expr(f"{quote(feature)} = _level_{first}"), "left")
-                found.append(f"_slot_{first}")
-            elif levels:
-                found.append(f"nullif(array_position({array_of(levels)}, {quote(feature)}), 0) + {first} - 1")
-        return project(frame, *kept, active_slots=f"array_compact(CAST(array({', '.join(found)}) AS ARRAY<INT>))")
+            numbers = self.slot_numbers(feature)
+            if len(numbers) <= _MAX_INLINE_LEVELS:
+                found.append(lookup(quote(feature), numbers, default=-1))
+                continue
+            level_type = "string" if isinstance(next(iter(numbers)), str) else "double"
+            table = small_frame(frame.sparkSession, numbers.items(), f"_level_{first} {level_type}, _slot_{first} int")
+            frame = frame.join(F.broadcast(table), F.expr(f"{quote(feature)} = _level_{first}"), "left")
+            found.append(f"nvl(_slot_{first}, -1)")
+        return project(frame, *kept, active_slots=f"array_remove(array({', '.join([*found, '-1'])}), -1)")
 
     def inputs(self, frame: DataFrame, *kept: str) -> DataFrame:
         """The `kept` columns and the features, in the types that `numbers` and `active` expect."""

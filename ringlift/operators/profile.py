@@ -1,13 +1,12 @@
-"""Describing a table: gaps, distributions, typical values and correlations."""
+"""Describing a table: gaps, distributions and typical values."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringlift.functions.sql import array_of, literal, quote, rows_of, struct_of
-from ringlift.functions.values import finite, is_finite, ratio
+from ringlift.functions.values import finite, ratio
 from ringlift.operators.columns import column_roles, has_value, long_numbers, value_counts
 from ringlift.operators.frames import aggregate, derive, for_each_key, project, small_frame, with_group_value
 from ringlift.operators.ordering import running_totals
@@ -116,7 +115,7 @@ def sketched_percentiles(frame: DataFrame, columns: Sequence[str], percents: Seq
     shares = array_of(percent / 100 for percent in percents)
     sketches = []
     for column in columns:
-        value = finite(f"double({quote(column)})")
+        value = finite(quote(column))
         estimates = f"percentile_approx({value}, {shares}, {SKETCH_ACCURACY})"
         sketches.append(struct_of(column_name=literal(column), n=f"count({value})", estimates=estimates))
     per_column = aggregate(frame, [], sketches=f"array({', '.join(sketches)})").selectExpr("inline(sketches)")
@@ -144,35 +143,3 @@ def histogram(frame: DataFrame, column: str, bins: int) -> DataFrame:
 def outcome_density(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Row counts for each unbinned value of each numeric column and each label."""
     return aggregate(long_numbers(frame, columns, keep=["label"]), ["feature", "value", "label"], total="count(*)")
-
-
-def _pearson(x: str, y: str) -> str:
-    """An aggregate for Pearson's r. Extremes detect a constant side, as its variance may not be exactly 0."""
-    r = ratio(f"covar_pop({x}, {y})", f"stddev_pop({x}) * stddev_pop({y})")
-    return f"IF(min({x}) < max({x}) AND min({y}) < max({y}), {r}, NULL)"
-
-
-def target_correlation(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's r between each numeric column and the label, over the rows where the column has a value."""
-    cells = long_numbers(frame, columns, keep=["label"])
-    found = aggregate(cells, ["feature"], n="count(*)", correlation=_pearson("value", "label"))
-    return derive(for_each_key(found, "feature", columns), n="coalesce(n, 0)")
-
-
-def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's r for every ordered pair of numeric columns, over the rows where both have a value."""
-    pairs = list(combinations_with_replacement(columns, 2))
-    stacked = ", ".join(f"{index}, double({quote(a)}), double({quote(b)})" for index, (a, b) in enumerate(pairs))
-    cells = frame.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, x, y)")
-    found = aggregate(
-        cells.where(f"{is_finite('x')} AND {is_finite('y')}"), ["pair"], n="count(*)", r=_pearson("x", "y")
-    )
-    both_ways = [(index, *ordered) for index, pair in enumerate(pairs) for ordered in sorted({pair, pair[::-1]})]
-    names = small_frame(frame.sparkSession, both_ways, "pair int, column_a string, column_b string")
-    return project(
-        names.join(F.broadcast(found), "pair", "left"),
-        "column_a",
-        "column_b",
-        n="coalesce(n, 0)",
-        correlation="IF(column_a = column_b OR abs(r) > 1, sign(r), r)",
-    )

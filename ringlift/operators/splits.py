@@ -48,7 +48,7 @@ class _Search:
 
 def random_order(key: str, seed: int, stream: str) -> str:
     """A pseudo-random bigint per row. Distinct bigint keys never collide; each `stream` is independent."""
-    return f"xxhash64({literal(seed)}, {stream}, {quote(key)})"
+    return f"xxhash64({literal(seed)}, {literal(stream)}, {quote(key)})"
 
 
 def _count_ranges(draws: DataFrame, shift: int) -> dict[int, list[tuple[int, int]]]:
@@ -96,7 +96,7 @@ def _split(frame: DataFrame, key: str, stratum: str, test_share: float, seed: in
         rounded_up = by_remainder[: wanted - sum(quotas.values())]
         return {label: [quota + (label in rounded_up)] for label, quota in quotas.items()}
 
-    side = _deal(frame, random_order(key, seed, "'split'"), stratum, test_sizes)
+    side = _deal(frame, random_order(key, seed, "split"), stratum, test_sizes)
     return derive(frame, split=f"IF({side} = 0, 'test', 'train')")
 
 
@@ -124,7 +124,7 @@ def stratified_folds(frame: DataFrame, key: str, folds: int = 5, seed: int = SEE
 
     if folds < 2:
         raise ValueError("Cross-validation needs at least two folds.")
-    return derive(frame, fold=_deal(frame, random_order(key, seed, "'folds'"), "label", fold_ends))
+    return derive(frame, fold=_deal(frame, random_order(key, seed, "folds"), "label", fold_ends))
 
 
 def time_split(frame: DataFrame, timestamp: str, test_share: float = TEST_SHARE) -> DataFrame:

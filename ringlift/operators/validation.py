@@ -6,13 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ringlift.functions.cells import is_missing, number, trimmed
-from ringlift.functions.sql import case, literal, one_of, quote, struct_of
+from ringlift.functions.cells import MISSING_TOKENS, WHITE_SPACE, is_missing, number, trimmed
+from ringlift.functions.sql import literal, one_of, quote, struct_of
 from ringlift.operators.frames import aggregate, collect_bounded, derive, project
 from ringlift.operators.ordering import top_k_per_group
 
 REPORTED_CELLS = 50
-_BAD_CELL = "STRUCT<rule_order: INT, feature: STRING, reason: STRING, found: STRING>"
 
 
 @dataclass(frozen=True)
@@ -23,13 +22,12 @@ class CategoryRule:
     order: int
     allowed: Sequence[str]
 
-    @property
-    def found(self) -> str:
-        return trimmed(quote(self.feature))
-
     @property
     def reason(self) -> str:
-        return f"IF({is_missing(quote(self.feature))} OR {one_of(self.found, self.allowed)}, NULL, 'not_allowed')"
+        """What is wrong with a row's cell, or null."""
+        cell = quote(self.feature)
+        fine_as_is = [*MISSING_TOKENS, *(text for text in self.allowed if text == text.strip(WHITE_SPACE))]
+        return f"IF(NOT {one_of(cell, fine_as_is)} AND NOT {one_of(trimmed(cell), self.allowed)}, 'not_allowed', NULL)"
 
 
 @dataclass(frozen=True)
@@ -41,17 +39,15 @@ class NumberRule:
     low: float | None = None
     high: float | None = None
 
-    @property
-    def found(self) -> str:
-        return quote(self.feature)
-
     @property
     def reason(self) -> str:
+        """What is wrong with a row's cell, or null."""
+        cell = quote(self.feature)
         low = literal(-math.inf if self.low is None else self.low)
         high = literal(math.inf if self.high is None else self.high)
-        value = number(self.found)
-        passes = f"{is_missing(self.found)} OR {value} BETWEEN {low} AND {high}"
-        return case([(passes, "NULL"), (f"{value} IS NULL", "'not_numeric'")], otherwise="'out_of_range'")
+        # The range check is false, true or null; choosing by that parses the cell only once.
+        outcome = f"nvl(int({number(cell)} BETWEEN {low} AND {high}), 2)"
+        return f"elt({outcome} + 1, 'out_of_range', NULL, IF({is_missing(cell)}, NULL, 'not_numeric'))"
 
 
 Rules = Sequence[CategoryRule | NumberRule]
@@ -74,22 +70,26 @@ def bad_cell_count(rules: Rules) -> str:
     return "(" + " + ".join(["0", *(f"int({rule.reason} IS NOT NULL)" for rule in rules)]) + ")"
 
 
-def _checked_cells(rules: Rules) -> str:
-    cells = (
-        struct_of(rule_order=literal(rule.order), feature=literal(rule.feature), reason=rule.reason, found=rule.found)
-        for rule in rules
-    )
-    return f"CAST(array({', '.join(cells)}) AS ARRAY<{_BAD_CELL}>)"
+def _as_found(cell: str, reason: str) -> str:
+    """A bad cell as it is reported: a category trimmed, a numeric unchanged."""
+    return f"IF({reason} = 'not_allowed', {trimmed(cell)}, {cell})"
 
 
 def bad_cell_list(rules: Rules) -> str:
-    """A row's bad cells as an array of `(rule_order, feature, reason, found)`."""
-    return f"filter({_checked_cells(rules)}, cell -> cell.reason IS NOT NULL)"
+    """A row's bad cells as an array of `(feature, reason, found)`, in reporting order."""
+    cells = (struct_of(feature=literal(rule.feature), reason=rule.reason, cell=quote(rule.feature)) for rule in rules)
+    checked = f"CAST(array({', '.join(cells)}) AS ARRAY<STRUCT<feature: STRING, reason: STRING, cell: STRING>>)"
+    reported = struct_of(feature="c.feature", reason="c.reason", found=_as_found("c.cell", "c.reason"))
+    return f"transform(filter({checked}, c -> c.reason IS NOT NULL), c -> {reported})"
 
 
 def bad_cells(frame: DataFrame, rules: Rules, *kept: str) -> DataFrame:
     """One row `(*kept, rule_order, feature, reason, found)` per bad cell."""
-    return frame.selectExpr(*map(quote, kept), f"inline({_checked_cells(rules)})").where("reason IS NOT NULL")
+    checks = [f"{rule.order}, {literal(rule.feature)}, {rule.reason}, {quote(rule.feature)}" for rule in rules]
+    checks = checks or ["0, '', string(NULL), ''"]
+    stacked = f"stack({len(checks)}, {', '.join(checks)}) AS (rule_order, feature, reason, found)"
+    cells = frame.selectExpr(*map(quote, kept), stacked).where("reason IS NOT NULL")
+    return derive(cells, found=_as_found("found", "reason"))
 
 
 def batch_verdicts(frame: DataFrame, rules: Rules, batch: str, row_number: str) -> DataFrame:

@@ -8,10 +8,10 @@ from ringlift.models import deep_trees, permutation, selection
 from ringlift.models.boosting import fit_boosting
 from ringlift.models.logistic import BALANCED, LogitSpec, fit_logit, fit_logits
 from ringlift.operators import segments
+from ringlift.operators.correlation import target_correlation
 from ringlift.operators.decisions import classification_report, confusion_counts
 from ringlift.operators.frames import aggregate, derive, project, small_frame
 from ringlift.operators.ordering import with_position
-from ringlift.operators.profile import target_correlation
 from ringlift.operators.ranking import roc_curve
 from ringlift.operators.splits import held_out_rows, training_rows
 from ringlift.plans.inputs import CONTACT, complete_contacts, split_contacts, stored_scorecards

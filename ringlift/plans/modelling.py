@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringlift.functions.sql import case, lookup
+from ringlift.functions.sql import lookup
 from ringlift.functions.values import quarter_name, quarter_number
 from ringlift.layout import FEATURES, LEAK, NUMERICS, OUTCOME, TOP7, TOP12
 from ringlift.models import pca, selection
@@ -14,6 +14,7 @@ from ringlift.models.boosting import fit_boosting
 from ringlift.models.deep_trees import deep_tree_scores
 from ringlift.models.logistic import BALANCED, LogitSpec, LogitTrainer, fit_logit, fit_logits
 from ringlift.models.neighbours import nearest_neighbours, neighbour_votes
+from ringlift.models.scorecard import probability_by_part
 from ringlift.models.shallow_tree import ShallowTree, fit_shallow_tree
 from ringlift.operators.columns import select_features
 from ringlift.operators.decisions import classification_report, confusion_counts
@@ -194,10 +195,9 @@ def quarterly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         earlier = {period: trainer.parts[:place] for place, period in enumerate(trainer.parts)}
         earlier = {period: parts for period, parts in earlier.items() if all(trainer.class_sizes(parts))}
         cards = trainer.fit({p: LogitSpec(TOP7, positive_weight=BALANCED, parts=parts) for p, parts in earlier.items()})
-    score = case(((f"period = {period}", card.probability()) for period, card in cards.items()), "double(NULL)")
     train_rows = lookup("period", {period: sum(trainer.class_sizes(parts)) for period, parts in earlier.items()})
     return project(
-        roc_auc(derive(rows, score=score), by=["period"]),
+        roc_auc(derive(rows, score=probability_by_part("period", cards)), by=["period"]),
         quarter=quarter_name("period"),
         train_rows=f"bigint({train_rows})",
         test_rows="positives + negatives",

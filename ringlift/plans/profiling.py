@@ -19,7 +19,7 @@ from ringlift.layout import (
     OUTCOME,
     SOURCE_COLUMNS,
 )
-from ringlift.operators import profile, segments
+from ringlift.operators import correlation, profile, segments
 from ringlift.operators.columns import column_roles, select_features
 from ringlift.operators.frames import derive
 from ringlift.operators.ordering import with_position
@@ -76,12 +76,13 @@ def outcome_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_correlation(spark: SparkSession, data_dir: str, columns: Sequence[str] = MEASURES) -> DataFrame:
     """How strongly each numeric column moves with subscribing."""
-    return profile.target_correlation(read_labelled(spark, data_dir), columns).withColumnRenamed("feature", "column_name")
+    found = correlation.target_correlation(read_labelled(spark, data_dir), columns)
+    return found.withColumnRenamed("feature", "column_name")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two numeric columns, to reveal those that say the same."""
-    return profile.correlation_matrix(read_labelled(spark, data_dir), MEASURES)
+    return correlation.correlation_matrix(read_labelled(spark, data_dir), MEASURES)
 
 
 def conversion_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

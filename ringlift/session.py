@@ -2,7 +2,6 @@
 
 import re
 import tempfile
-import threading
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -27,7 +26,9 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_folder_lock = threading.Lock()
+# A task pays off from the first number of rows, and a file split is taken to hold at most the second.
+_MIN_TASK_ROWS = 12_000
+_ROWS_PER_SPLIT = 1_000_000
 
 
 def build_session(app_name: str = "ringlift", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -42,13 +43,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    with _folder_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-            if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
-                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="ringlift-"))
-        return context.getCheckpointDir()
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
+        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="ringlift-"))
+    return context.getCheckpointDir()
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -67,6 +67,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_out(frame: DataFrame, row_count: int) -> DataFrame:
+    """Deal rows out to idle cores before work that is heavy per row. A big table is left as it is."""
+    cores = core_count(frame.sparkSession)
+    tasks = min(cores, row_count // _MIN_TASK_ROWS)
+    return frame.repartition(tasks) if tasks > 1 and row_count < cores * _ROWS_PER_SPLIT else frame
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:

@@ -24,7 +24,7 @@ _CSV_OPTIONS = {
 
 
 def write_scored_csv(rows: DataFrame, path: str, batch: str, position: str, part_rows: int = PART_ROWS) -> None:
-    """Write rows under their source headers to `path/batch=B/part=P`, in order of `position`."""
+    """Write rows under their source headers to `path/batch=B`, each file in order of `position`."""
     cells = {
         SOURCE_HEADERS.get(field.name, field.name): (
             f"nullif({quote(field.name)}, '')" if field.dataType == StringType() else quote(field.name)
@@ -33,7 +33,7 @@ def write_scored_csv(rows: DataFrame, path: str, batch: str, position: str, part
     }
     parts = project(rows, **cells, batch=quote(batch), part=f"{quote(position)} DIV {part_rows}")
     ordered = parts.repartition("batch", "part").sortWithinPartitions("batch", "part", position)
-    ordered.write.partitionBy("batch", "part").options(**_CSV_OPTIONS).csv(path)
+    ordered.drop("part").write.partitionBy("batch").options(**_CSV_OPTIONS).csv(path)
 
 
 def read_scored_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

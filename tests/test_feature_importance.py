@@ -91,8 +91,8 @@ def test_each_shuffle_is_a_permutation_of_all_rows(spark):
     shuffler = permutation.Shuffler(frame, "id", Scorecard(0.0, {"x": Slope(1.0)}, {}), ["x"], repeats=3, seed=1)
 
     def list_values(_, shuffles):
-        (_, _, own), *others = shuffles
-        return pa.concat_tables(pa.table({"repeat": [r] * len(own), "own": own, "given": given}) for _, r, given in others)
+        own, *others = shuffles
+        return pa.table({"repeat": np.arange(3).repeat(len(own)), "own": np.tile(own, 3), "given": np.hstack(others)})
 
     moved = shuffler.measure(list_values, "repeat bigint, own double, given double").toPandas()
     given = moved.pivot(index="own", columns="repeat", values="given")

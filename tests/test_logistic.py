@@ -34,8 +34,9 @@ def test_subset_model_reaches_the_optimum(spark, awkward_data, awkward_split, ch
 
 def test_partial_sums_merge_in_stages(spark, medium_data, medium_split, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_IN", 2)
-    monkeypatch.setattr(blocks, "_MIN_TASK_ROWS", 1_000)
-    found = by_id(modelling.logit_all_features(spark, medium_data))
+    rows = split_contacts(spark, medium_data)
+    card = fit_logit(training_rows(rows).repartition(7), modelling.RESPONSE_MODEL)
+    found = by_id(project(rows, "contact_id", score=card.probability()))
     assert_allclose(found.score, logit_scores(sides(medium_split)[0], medium_split, FEATURES, False, BALANCED), atol=1e-7)
 
 

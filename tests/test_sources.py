@@ -54,12 +54,12 @@ def test_lines_are_numbered_across_the_pieces_of_a_file(spark, tmp_path):
     assert sorted((Path(row.file_path).name, row.line_no, row.line) for row in found) == expected
 
 
-def test_any_text_survives_a_delivery_in_parts(spark, tmp_path):
+def test_any_text_survives_a_delivery_in_parts(spark, many_slices, tmp_path):
     draw = random.Random(0)
     notes = ["".join(draw.choices('a,"\\\n\r \t#\x00\ufeffé', k=draw.randrange(6))) for _ in range(900)]
     frame = spark.createDataFrame([(n % 2, n, note) for n, note in enumerate(notes)], "batch_id int, row_pos int, note string")
     write_scored_csv(frame, str(tmp_path / "out"), "batch_id", "row_pos", part_rows=300)
-    assert len(list(tmp_path.glob("out/batch=*/part=*/*.csv"))) == 6
+    assert len(list(tmp_path.glob("out/batch=0/*.csv"))) > 1
     expected = [(n % 2, n, note or None) for n, note in enumerate(notes)]
     assert_rows(read_scored_csv(spark, str(tmp_path / "out"), frame.schema), expected)
 
