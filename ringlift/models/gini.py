@@ -71,7 +71,8 @@ class GiniSplitter:
         """Rows by slots: twice the slot's value (a numeric's code, or 0/1 for an indicator) plus the label."""
         values = block["codes"].take(self.bins.column[self._first_split], axis=1)
         indicators = slice(len(self.bins.thresholds), None)
-        values[:, indicators] = values[:, indicators] == self.bins.low[self._first_split[indicators]].astype(values.dtype)
+        levels = self.bins.low[self._first_split[indicators]].astype(values.dtype)
+        values[:, indicators] = values[:, indicators] == levels
         return 2 * values + block["label"][:, None]
 
     def cell_counts(self, slots: np.ndarray) -> np.ndarray:

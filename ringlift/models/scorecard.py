@@ -1,7 +1,7 @@
 """A logistic model as a list of terms, which scores rows as one SQL expression and is stored as a table."""
 
 from collections import defaultdict
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -45,8 +45,8 @@ class Scorecard:
         if feature in self.slopes:
             coefficient, center, spread = self.slopes[feature]
             return f"coalesce({literal(coefficient / spread / shrink)} * ({value} - {literal(center)}), 0D)"
-        weights = self.weights.get(feature, {})
-        return lookup(value, {category: weight / shrink for category, weight in weights.items()}, default=0.0)
+        weights = {category: weight / shrink for category, weight in self.weights.get(feature, {}).items()}
+        return lookup(f"string({value})", weights, default=0.0)
 
     def log_odds(self, **values: str) -> str:
         """The log odds of a positive outcome. `values` are expressions that stand in for feature columns."""
@@ -69,18 +69,20 @@ def probability_by_part(part: str, cards: Mapping[int, Scorecard]) -> str:
     fitted = {number: card for number, card in cards.items() if card.intercept is not None}
     if not fitted:
         return "double(NULL)"
-    first, model = min(fitted), next(iter(fitted.values()))
+    numbers, model = range(min(fitted), max(fitted) + 1), next(iter(fitted.values()))
 
-    def pick(constant_of: Callable[[Scorecard], str]) -> str:
-        listed = (constant_of(fitted[number]) if number in fitted else "NULL" for number in range(first, max(fitted) + 1))
-        return f"get(array({', '.join(listed)}), {part} - {literal(first)})"
+    def of_own_part(constants: Iterable[str]) -> str:
+        by_part = dict(zip(fitted, constants))
+        return f"get(array({', '.join(by_part.get(n, 'NULL') for n in numbers)}), {part} - {literal(numbers.start)})"
 
-    terms = [pick(lambda card: literal(card.intercept))]
+    terms = [of_own_part(literal(card.intercept) for card in fitted.values())]
     for feature in model.slopes:
-        slope = pick(lambda card: literal(card.slopes[feature].coefficient / card.slopes[feature].spread))
-        terms.append(f"{slope} * ({quote(feature)} - {pick(lambda card: literal(card.slopes[feature].center))})")
+        slopes = [card.slopes[feature] for card in fitted.values()]
+        per_unit = of_own_part(literal(slope.coefficient / slope.spread) for slope in slopes)
+        terms.append(f"{per_unit} * ({quote(feature)} - {of_own_part(literal(slope.center) for slope in slopes)})")
     for feature in model.weights:
-        terms.append(f"nvl(try_element_at({pick(lambda card: map_of(card.weights[feature]))}, {quote(feature)}), 0D)")
+        weights = of_own_part(map_of(card.weights[feature]) for card in fitted.values())
+        terms.append(f"nvl(try_element_at({weights}, string({quote(feature)})), 0D)")
     return sigmoid(" + ".join(terms))
 
 

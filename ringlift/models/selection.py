@@ -7,11 +7,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from ringlift.functions.sql import array_of, literal, rows_of, struct_of
-from ringlift.functions.values import exact_share
+from ringlift.functions.values import exact_share, ratio
 from ringlift.models.logistic import BALANCED, LogitSpec, LogitTrainer, fit_logits
 from ringlift.models.permutation import permutation_auc
 from ringlift.models.scorecard import Scorecard, probability_by_part
-from ringlift.operators.decisions import CONFUSION, binary_metrics
+from ringlift.operators.decisions import CONFUSION, MEASURES, binary_metrics
 from ringlift.operators.frames import aggregate, derive, project, small_frame, union_all
 from ringlift.operators.ordering import mark_best, top_k, with_position
 from ringlift.operators.ranking import auc_and_confusion
@@ -33,7 +33,7 @@ def holdout_measures(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Size, confusion counts and measures from 0.5 up, and AUC of each group of held-out scores."""
     measured = binary_metrics(auc_and_confusion(scored, by))
     named = derive(measured, test_rows="positives + negatives", test_positives="positives", test_auc="auc")
-    return named.select(*by, "test_rows", "test_positives", *CONFUSION, "accuracy", "precision", "recall", "f1", "test_auc")
+    return named.select(*by, "test_rows", "test_positives", *CONFUSION, *MEASURES, "test_auc")
 
 
 def cross_val_scores(train: DataFrame, key: str, spec: LogitSpec, folds: int = 5) -> DataFrame:
@@ -102,7 +102,8 @@ def recursive_elimination(frame: DataFrame, features: Sequence[str], keep: int =
             coefficients = trainer.fit_indicators(remaining, start=coefficients[np.append(0, strong + 1)])
     final = dict(zip(remaining.tolist(), coefficients[1:].tolist()))
     rows = [(slot.feature, slot.text, dropped_in.get(number), final.get(number)) for number, slot in enumerate(slots)]
-    return small_frame(frame.sparkSession, rows, "feature string, value string, dropped_in_round int, coefficient double")
+    schema = "feature string, value string, dropped_in_round int, coefficient double"
+    return small_frame(frame.sparkSession, rows, schema)
 
 
 def importance_rollup(importance: DataFrame, measure: str, count: int) -> dict[str, float]:
@@ -137,9 +138,9 @@ def consensus_ranking(evidence: DataFrame, methods: Mapping[str, str], shortlist
     ).dropna()
     rank = "rank() OVER (PARTITION BY method ORDER BY strength DESC)"
     tied, judged = "count(*) OVER (PARTITION BY method, strength)", "count(*) OVER (PARTITION BY method)"
-    standings = derive(opinions, place=rank, standing=f"nvl(try_divide({rank} - 1 + ({tied} - 1) / 2, {judged} - 1), 0D)")
+    standing = ratio(f"{rank} - 1 + ({tied} - 1) / 2", f"{judged} - 1", if_zero=0.0)
     combined = aggregate(
-        standings,
+        derive(opinions, place=rank, standing=standing),
         ["feature"],
         **{f"{name}_rank": f"max(place) FILTER (WHERE method = {literal(name)})" for name in methods},
         mean_standing="round(avg(standing), 12)",

@@ -9,6 +9,7 @@ from ringlift.functions.values import apply_threshold, ratio
 from ringlift.operators.frames import aggregate, derive
 
 CONFUSION = ("tp", "fp", "fn", "tn")
+MEASURES = ("accuracy", "precision", "recall", "f1")
 _TOTAL = "(tp + fp + fn + tn)"
 _ACCURACY = ratio("tp + tn", _TOTAL, if_zero=0.0)
 
@@ -61,7 +62,12 @@ def classification_report(counts: DataFrame) -> DataFrame:
     weighted = {
         name: ratio(f"{_NO[name]} * (tn + fp) + {_YES[name]} * (tp + fn)", _TOTAL, if_zero=0.0) for name in _YES
     }
-    entries = [("no", _NO, "tn + fp"), ("yes", _YES, "tp + fn"), ("macro", macro, _TOTAL), ("weighted", weighted, _TOTAL)]
+    entries = [
+        ("no", _NO, "tn + fp"),
+        ("yes", _YES, "tp + fn"),
+        ("macro", macro, _TOTAL),
+        ("weighted", weighted, _TOTAL),
+    ]
     rows = rows_of(
         struct_of(entry=literal(entry), **measures, support=support, accuracy=_ACCURACY)
         for entry, measures, support in entries

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ringlift.functions.sql import array_of, literal, lookup, quote
 from ringlift.functions.values import finite
 from ringlift.operators.columns import column_roles, value_counts
-from ringlift.operators.frames import aggregate, collect_bounded, derive, project, small_frame
+from ringlift.operators.frames import collect_bounded, derive, project, small_frame
 from ringlift.session import side_by_side
 
 # No model here can use more inputs than this; a column with more values is a key, not a category.
@@ -119,10 +119,6 @@ class Encoder:
         """The number of each encoded column's first indicator."""
         return dict(zip(self.indicators, accumulate(map(len, self.indicators.values()), initial=len(self.numerics))))
 
-    def slot_numbers(self, feature: str) -> dict[str | float, int]:
-        """The slot of each value of an encoded column."""
-        return {slot.level: number for number, slot in enumerate(self.indicators[feature], self.first_slots[feature])}
-
     def slot_table(self, spark: SparkSession) -> DataFrame:
         """Each slot's number, name, source column and value, to trace model inputs back to the table."""
         rows = [
@@ -131,17 +127,26 @@ class Encoder:
         ]
         return small_frame(spark, rows, "slot int, name string, feature string, value string")
 
+    def _slot_numbers(self, feature: str) -> tuple[str, dict[str | float, int]]:
+        """The type in which an encoded column's values are held, and the slot of each."""
+        numbers = {slot.level: n for n, slot in enumerate(self.indicators[feature], self.first_slots[feature])}
+        return "double" if isinstance(next(iter(numbers), None), float) else "string", numbers
+
+    def slot_of(self, feature: str) -> str:
+        """The slot that a row's value of an encoded column switches on, or -1."""
+        level_type, numbers = self._slot_numbers(feature)
+        return lookup(f"{level_type}({quote(feature)})", numbers, default=-1)
+
     def one_hot(self, frame: DataFrame) -> DataFrame:
         """Add `active_slots`: the ascending numbers of the indicators that each row switches on."""
         kept, found = frame.columns, []
         for feature, first in self.first_slots.items():
-            numbers = self.slot_numbers(feature)
+            level_type, numbers = self._slot_numbers(feature)
             if len(numbers) <= _MAX_INLINE_LEVELS:
-                found.append(lookup(quote(feature), numbers, default=-1))
+                found.append(self.slot_of(feature))
                 continue
-            level_type = "string" if isinstance(next(iter(numbers)), str) else "double"
             table = small_frame(frame.sparkSession, numbers.items(), f"_level_{first} {level_type}, _slot_{first} int")
-            frame = frame.join(F.broadcast(table), F.expr(f"{quote(feature)} = _level_{first}"), "left")
+            frame = frame.join(F.broadcast(table), F.expr(f"{level_type}({quote(feature)}) = _level_{first}"), "left")
             found.append(f"nvl(_slot_{first}, -1)")
         return project(frame, *kept, active_slots=f"array_remove(array({', '.join([*found, '-1'])}), -1)")
 

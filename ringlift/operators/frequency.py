@@ -111,6 +111,20 @@ def curve_summary(curve: DataFrame) -> DataFrame:
     )
 
 
+def before_after_peak(curve: DataFrame) -> DataFrame:
+    """Contacts and rate on each side of the peak, and by how much that rate exceeds the other side's."""
+    sides = aggregate(
+        peak_flag(curve, "calls", curve).dropna(subset=["before_peak"]),
+        ["before_peak"],
+        total="sum(total)",
+        yes_count="sum(yes_count)",
+        conversion_rate="sum(yes_count) / sum(total)",
+    )
+    both = sides.withColumn("whole", curve.selectExpr("struct(sum(total) AS total, sum(yes_count) AS yes)").scalar())
+    other_rate = ratio("whole.yes - yes_count", "whole.total - total")
+    return project(both, *sides.columns, rate_difference=f"conversion_rate - {other_rate}")
+
+
 def reduction_thresholds(curve: DataFrame, levels: Sequence[int] = REDUCTION_LEVELS) -> DataFrame:
     """For each level, the first supported point after the peak whose rate is that many percent lower."""
     crossings = ", ".join(

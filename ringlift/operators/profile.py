@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringlift.functions.sql import array_of, literal, quote, rows_of, struct_of
+from ringlift.functions.sql import array_of, literal, quote, struct_of
 from ringlift.functions.values import finite, ratio
 from ringlift.operators.columns import column_roles, has_value, long_numbers, value_counts
 from ringlift.operators.frames import aggregate, derive, for_each_key, project, small_frame, with_group_value

@@ -44,7 +44,8 @@ def segment_table(
     counts = project(counts, dimension="feature", segment="value", total="total", yes_count="yes_count")
     if always:
         empty = small_frame(frame.sparkSession, [(*pair, 0, 0) for pair in always], counts.schema.toDDL())
-        counts = aggregate(counts.union(empty), ["dimension", "segment"], total="sum(total)", yes_count="sum(yes_count)")
+        listed = counts.union(empty)
+        counts = aggregate(listed, ["dimension", "segment"], total="sum(total)", yes_count="sum(yes_count)")
     return project(
         _with_table_totals(counts, frame),
         *counts.columns,

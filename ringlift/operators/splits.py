@@ -1,13 +1,13 @@
 """Repeatable random splits with exact sizes.
 
 Rows are ordered by a seeded hash of their key, so the order doesn't depend on how they are stored and a
-retried task gives the same answer. Rather than sorting the table, a few counting passes find the hash
+retried task gives the same answer. Rather than sorting the table, two counting passes find the hash
 at each wanted rank. The split is then a comparison with those constants, and no row is shuffled.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -17,6 +17,7 @@ from ringlift.functions.sql import case, literal, one_of, quote
 from ringlift.functions.values import exact_share
 from ringlift.operators.frames import aggregate, derive, project
 from ringlift.operators.ordering import running_totals
+from ringlift.session import checkpoint
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -59,32 +60,39 @@ def _count_ranges(draws: DataFrame, shift: int) -> dict[int, list[tuple[int, int
     return ranges
 
 
+def _pin_down(draws: DataFrame, searches: Collection[_Search], shift: int) -> None:
+    """Narrow searches whose prefixes lack the last `shift` bits until each has found its whole hash."""
+    while searches and shift:
+        few_left = all(search.size <= 1 << _BITS_PER_PASS for search in searches)
+        new_bits = shift if few_left else min(shift, _BITS_PER_PASS)
+        draws = draws.where(one_of(f"(draw >> {shift})", sorted({search.prefix for search in searches})))
+        if not few_left:
+            # Keeping the few candidates means that no table, however big, is read more than twice.
+            draws = checkpoint(draws)
+        shift -= new_bits
+        ranges = _count_ranges(draws, shift)
+        for search in searches:
+            search.narrow(ranges[search.stratum], new_bits)
+
+
 def _deal(frame: DataFrame, draw: str, stratum: str, choose_ranks: Ranks) -> str:
     """An expression for how many of its class's chosen ranks lie before the row in the random order.
 
     `choose_ranks` gets the size of each class and returns the ranks after which to cut it.
     """
     draws = project(frame, stratum=stratum, draw=draw)
-    shift = 64 - _BITS_PER_PASS
-    ranges = _count_ranges(draws, shift)
+    ranges = _count_ranges(draws, 64 - _BITS_PER_PASS)
     ranks = choose_ranks({label: sum(size for _, size in found) for label, found in ranges.items()})
     searches = {(label, rank): _Search(label, rank) for label in ranks for rank in ranks[label] if rank}
     for search in searches.values():
         search.narrow(ranges[search.stratum], _BITS_PER_PASS)
+    _pin_down(draws, searches.values(), 64 - _BITS_PER_PASS)
 
-    while searches and shift:
-        few_left = all(search.size <= 1 << _BITS_PER_PASS for search in searches.values())
-        new_bits = shift if few_left else min(shift, _BITS_PER_PASS)
-        candidates = draws.where(one_of(f"(draw >> {shift})", sorted({s.prefix for s in searches.values()})))
-        shift -= new_bits
-        ranges = _count_ranges(candidates, shift)
-        for search in searches.values():
-            search.narrow(ranges[search.stratum], new_bits)
-
-    def cuts_passed(label: int) -> str:
-        return " + ".join(f"int({draw} > {literal(searches[label, rank].prefix)})" if rank else "1" for rank in ranks[label])
+    def is_past(label: int, rank: int) -> str:
+        return f"int({draw} > {literal(searches[label, rank].prefix)})" if rank else "1"
 
-    return case(((f"{stratum} = {label}", cuts_passed(label)) for label in ranks), otherwise="int(NULL)")
+    passed = {label: " + ".join(is_past(label, rank) for rank in ranks[label]) for label in ranks}
+    return case(((f"{stratum} = {label}", cuts) for label, cuts in passed.items()), otherwise="int(NULL)")
 
 
 def _split(frame: DataFrame, key: str, stratum: str, test_share: float, seed: int) -> DataFrame:

@@ -108,4 +108,5 @@ def batch_verdicts(frame: DataFrame, rules: Rules, batch: str, row_number: str)
 def validation_report(cells: DataFrame, batch: str, order: Sequence[str], limit: int = REPORTED_CELLS) -> DataFrame:
     """The first `limit` of each batch's `bad_cells` in `order`, and whether it `has_more`."""
     first = top_k_per_group(cells, [batch], order, limit + 1)
-    return derive(first, has_more=f"max(position) OVER (PARTITION BY {quote(batch)}) > {limit}").where(f"position <= {limit}")
+    flagged = derive(first, has_more=f"max(position) OVER (PARTITION BY {quote(batch)}) > {limit}")
+    return flagged.where(f"position <= {limit}")

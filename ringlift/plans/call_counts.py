@@ -49,6 +49,11 @@ def call_count_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency.curve_summary(_curve(spark, data_dir))
 
 
+def before_after_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many contacts had calls up to the peak and beyond it, and how their subscription rates compare."""
+    return frequency.before_after_peak(_curve(spark, data_dir))
+
+
 def reduction_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """After how many calls the rate has fallen 5, 15, 29 and 36 percent below its peak."""
     return frequency.reduction_thresholds(_curve(spark, data_dir))
@@ -134,6 +139,7 @@ def contact_frequency_study(spark: SparkSession, data_dir: str, output_dir: str
         probabilities=_probability_curve(spark, "balanced", card),
         cubic_trend=lambda: frequency.polynomial_trend(curve),
         advice=lambda: _advise(examples, curve, card),
+        peak_sides=frequency.before_after_peak(curve),
         stop_points=frequency.reduction_thresholds(curve),
     )
     return release.read("findings")

@@ -28,6 +28,15 @@ found AS (
     FROM labelled WHERE label = 1)
 SELECT *, (before_rate - after_rate) / nullif(before_rate, 0) AS relative_drop FROM found"""
 
+PEAK_SIDES = f"""
+WITH {CURVE},
+sides AS (
+    SELECT campaign <= (SELECT calls FROM peak) AS before_peak, count(*) AS total, sum(label)::BIGINT AS yes_count,
+           avg(label) AS conversion_rate
+    FROM labelled GROUP BY 1)
+SELECT own.*, own.conversion_rate - other.conversion_rate AS rate_difference
+FROM sides own LEFT JOIN sides other ON own.before_peak <> other.before_peak WHERE own.before_peak IS NOT NULL"""
+
 REDUCTION_THRESHOLDS = f"""
 WITH {CURVE}
 SELECT reduction_pct, p.calls AS peak_calls, p.conversion_rate * (1 - reduction_pct / 100) AS target_rate,

@@ -95,9 +95,10 @@ def model_on_boosting_favourites(rows: DataFrame, importance: DataFrame) -> dict
     chosen = selection.features_by_best_slot(importance, SELECTED_SLOTS, SELECTED_FEATURES, fallback=["poutcome"])
     card = fit_logit(training_rows(rows), LogitSpec(list(chosen)))
     scores = checkpoint(project(held_out_rows(rows), "label", score=card.probability()))
-    test = selection.holdout_measures(scores).select("test_rows", "test_positives", "test_auc").first()
-    listed = [(position, *entry, *test) for position, entry in enumerate(chosen.items(), start=1)]
-    schema = "position int, feature string, best_slot_rank int, test_rows bigint, test_positives bigint, test_auc double"
+    test = selection.holdout_measures(scores).select("test_rows", "test_positives", "test_auc")
+    measures = test.first()
+    listed = [(position, *entry, *measures) for position, entry in enumerate(chosen.items(), start=1)]
+    schema = f"position int, feature string, best_slot_rank int, {test.schema.toDDL()}"
     return {
         "selected_features": small_frame(rows.sparkSession, listed, schema),
         "selected_report": classification_report(confusion_counts(scores, strict=True)),
@@ -157,4 +158,5 @@ def consensus_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         "boosting": "boosting_share",
         "elimination": "survived_until",
     }
-    return selection.consensus_ranking(FeatureEvidence(split_contacts(spark, data_dir)).by_feature(), methods, SHORTLIST)
+    evidence = FeatureEvidence(split_contacts(spark, data_dir))
+    return selection.consensus_ranking(evidence.by_feature(), methods, SHORTLIST)

@@ -66,6 +66,6 @@ def stream_score_prospects(
     )
     streams = prospects.score_or_quarantine(stream_table(spark, data_dir, "prospects"), rules, blender)
     await_all(*prospects.start_appending(streams, output_dir, interval))
-    scored, quarantined = (spark.read.schema(rows.schema).parquet(f"{output_dir}/{name}") for name, rows in streams.items())
-    both = derive(scored, bad_cells="0").unionByName(quarantined, allowMissingColumns=True)
+    stored = {name: spark.read.schema(rows.schema).parquet(f"{output_dir}/{name}") for name, rows in streams.items()}
+    both = derive(stored["scored"], bad_cells="0").unionByName(stored["quarantine"], allowMissingColumns=True)
     return both.select("prospect_id", "bad_cells", *SCORES, "recommended")

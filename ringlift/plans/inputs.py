@@ -43,7 +43,8 @@ def contact_defaults(spark: SparkSession, data_dir: str) -> Defaults:
 
 def stored_scorecards(spark: SparkSession, data_dir: str) -> dict[str, Scorecard]:
     """The hand-set models of the `scorecards` table, whose weights apply to raw values."""
-    terms = derive(read_table(spark, data_dir, "scorecards"), category=f"IF({one_of('feature', CATEGORIES)}, category, '')")
+    category = f"IF({one_of('feature', CATEGORIES)}, category, '')"
+    terms = derive(read_table(spark, data_dir, "scorecards"), category=category)
     terms = aggregate(terms, ["model", "feature", "category"], center="0D", spread="1D", coefficient="sum(weight)")
     return load_scorecards(terms, CATEGORIES, NUMERICS)
 
@@ -51,7 +52,8 @@ def stored_scorecards(spark: SparkSession, data_dir: str) -> dict[str, Scorecard
 def saved_blender(spark: SparkSession, models_dir: str) -> Blender:
     """A blend of the models that `scoring.train_blend_models` last published."""
     release = latest_release(spark, models_dir)
-    return Blender(load_scorecards(release.read("terms"), CATEGORIES, NUMERICS), Defaults.load(release.read("features")))
+    cards = load_scorecards(release.read("terms"), CATEGORIES, NUMERICS)
+    return Blender(cards, Defaults.load(release.read("features")))
 
 
 def stored_blender(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> Blender:

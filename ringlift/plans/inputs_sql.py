@@ -34,7 +34,8 @@ def long_values(table: str, columns: Iterable[str]) -> str:
     """`(contact_id, label, place, feature, value, number)` for each non-missing cell of the columns."""
     selects = []
     for place, column in enumerate(columns):
-        value, numeric = (column, "NULL") if column in CATEGORIES else (f"if({column} = 0, abs({column}), {column})",) * 2
+        value = column if column in CATEGORIES else f"if({column} = 0, abs({column}), {column})"
+        numeric = "NULL" if column in CATEGORIES else value
         selects.append(
             f"SELECT contact_id, label, {place} AS place, '{column}' AS feature, {value}::VARCHAR AS value, "
             f"{numeric}::DOUBLE AS number FROM {table} WHERE {has_value(column)}"
@@ -71,7 +72,9 @@ half_peak AS (
 
 def bad_cells(table: str, keys: str) -> str:
     """`(keys, feature, rule_order, reason, found)` for each cell of `table` that breaks its input rule."""
-    cells = " UNION ALL ".join(f"SELECT {keys}, '{name}' AS feature, {present(name)} AS cell FROM {table}" for name in FEATURES)
+    cells = " UNION ALL ".join(
+        f"SELECT {keys}, '{name}' AS feature, {present(name)} AS cell FROM {table}" for name in FEATURES
+    )
     is_numeric = f"list_contains({text_list(NUMERICS)}, feature)"
     return f"""
     SELECT {keys}, feature, rule_order,

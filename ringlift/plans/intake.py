@@ -52,7 +52,8 @@ def read_upload_files(
     scanned = scan_scoring_csv(lines)
     verdicts = checkpoint(file_verdicts(scanned).select("file_id", "status", "data_lines"))
     publish(spark, output_dir, skipped_files=verdicts.where("status <> 'accepted'"), **file_names(lines))
-    return lines_of_files(scanned, verdicts, "accepted").where("is_data").select("file_id", "line_no", *FEATURES, "extras")
+    readable = lines_of_files(scanned, verdicts, "accepted")
+    return readable.where("is_data").select("file_id", "line_no", *FEATURES, "extras")
 
 
 def upload_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ def _typed(column: str) -> str:
     return {"string": column, "double": number(column), "int": whole}[SOURCE_COLUMNS[column]]
 
 
+_SORTED_HEADERS = text_list(sorted(SOURCE_HEADERS.values()))
 _FEATURE_HEADERS = text_list(SOURCE_HEADERS[feature] for feature in FEATURES)
 
 _UPLOADS = f"""{_split_lines('upload_lines', ',')},
@@ -49,7 +50,7 @@ TYPED_CONTACT_LINES = f"""
 WITH {_split_lines('contact_lines', ';')},
 texts AS (SELECT *, {', '.join(f'{_cell(column)} AS {column}' for column in SOURCE_COLUMNS)} FROM lines WHERE is_data),
 judged AS (
-    SELECT *, CASE WHEN list_sort(header) IS DISTINCT FROM {text_list(sorted(SOURCE_HEADERS.values()))} THEN 'bad_header'
+    SELECT *, CASE WHEN list_sort(header) IS DISTINCT FROM {_SORTED_HEADERS} THEN 'bad_header'
                    WHEN len(cells) IS DISTINCT FROM 21 THEN 'bad_shape'
                    WHEN {' OR '.join(f'({column} IS NOT NULL AND {_typed(column)} IS NULL)' for column in MEASURES)}
                    THEN 'bad_number' ELSE 'ok' END AS status

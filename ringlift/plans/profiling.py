@@ -115,7 +115,8 @@ def legacy_segment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment sizes and rates in the older layout, whose categories are found from its schema."""
     contacts = read_labelled(spark, data_dir, "legacy_contacts")
     dimensions = {name: name for name in column_roles(contacts, select_features(contacts, [OUTCOME])).categories}
-    return segments.segment_table(contacts, dimensions | {"contacted_before": sentinel_flag("pdays", LEGACY_NEVER_CONTACTED)})
+    dimensions["contacted_before"] = sentinel_flag("pdays", LEGACY_NEVER_CONTACTED)
+    return segments.segment_table(contacts, dimensions)
 
 
 def _client_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,11 +135,14 @@ FROM labelled WHERE {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY {a}, {b} HAVING
 )
 
 LEGACY_SEGMENT_RATES = _segment_rates(
-    "legacy_contacts", {name: name for name in CATEGORIES if name != "day_of_week"} | {"contacted_before": "pdays <> -1"}
+    "legacy_contacts",
+    {name: name for name in CATEGORIES if name != "day_of_week"} | {"contacted_before": "pdays <> -1"},
 )
 
 _CLIENT_DIMENSIONS = {name: name for name in ("job", "marital", "education", "contact")}
-_AGE_BANDS = ", ".join(f"('{name}', {low}, {high})" for name, (low, high) in zip(AGE_BANDS.names, pairwise(AGE_BANDS.edges)))
+_AGE_BANDS = ", ".join(
+    f"('{name}', {low}, {high})" for name, (low, high) in zip(AGE_BANDS.names, pairwise(AGE_BANDS.edges))
+)
 
 CLIENT_SEGMENT_RATES = f"""
 {_segment_rates('contacts', _CLIENT_DIMENSIONS | {'contacted_before': 'pdays IS DISTINCT FROM 999'})}

@@ -12,13 +12,14 @@ from ringlift.models.deep_trees import deep_tree_scores
 from ringlift.models.logistic import LogitTrainer, fit_logit
 from ringlift.models.permutation import permutation_accuracy
 from ringlift.models.scorecard import term_table
-from ringlift.operators.decisions import classification_report, confusion_counts, confusion_matrix
+from ringlift.operators.decisions import classification_report, confusion_counts, confusion_matrix, threshold_sweep
 from ringlift.operators.frames import derive, project
 from ringlift.operators.ordering import top_k
 from ringlift.operators.profile import class_distribution
 from ringlift.operators.ranking import capacity_cutoff, decile_lift, roc_auc, roc_curve
 from ringlift.operators.splits import held_out_rows, training_rows
 from ringlift.plans import features, modelling
+from ringlift.plans.evaluation import SWEPT_THRESHOLDS_PCT
 from ringlift.plans.inputs import CONTACT, split_contacts
 from ringlift.plans.profiling import feature_defaults
 from ringlift.session import checkpoint, side_by_side
@@ -111,6 +112,7 @@ def feature_selection_study(spark: SparkSession, data_dir: str, output_dir: str
         scores = checkpoint(modelling.top7_model_scores(rows))
         _save_model_reports(release, scores)
         release.save_all(
+            model_thresholds=threshold_sweep(scores, SWEPT_THRESHOLDS_PCT, by=["model"]),
             model_roc=lambda: roc_curve(scores, by=["model"]),
             feature_sets=lambda: features.compare_feature_sets(rows),
             principal_components=lambda: modelling.pca_projection(spark, data_dir),

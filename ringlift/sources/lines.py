@@ -25,7 +25,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     sizes = aggregate(pieces, ["piece"], first_id="min(row_id)", lines="count(*)")
     before = "sum(lines) OVER (PARTITION BY piece.path ORDER BY piece.start) - lines"
     numbered = attach(pieces, project(sizes, "piece", shift=f"{before} - first_id + 1"), "piece")
-    return project(numbered, file_id="xxhash64(file_path) >>> 1", line_no="row_id + shift", line="line", file_path="file_path")
+    named = derive(numbered, file_id="xxhash64(file_path) >>> 1", line_no="row_id + shift")
+    return named.select("file_id", "line_no", "line", "file_path")
 
 
 def split_lines(lines: DataFrame, separator: str) -> DataFrame:

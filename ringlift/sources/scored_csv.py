@@ -50,7 +50,8 @@ def write_scored_files(
     Both frames hold `file_id` and `full_line`. Lines are extended rather than rebuilt from their cells,
     which keeps the sender's columns and quoting as they were.
     """
-    extended = f"concat_ws(',', nvl(recommended, ''), full_line, {', '.join(f'nvl(string({s}), \'\')' for s in scores)})"
+    cells = (f"nvl(string({quote(column)}), '')" for column in ("recommended", "full_line", *scores))
+    extended = f"concat_ws(',', {', '.join(cells)})"
     body = project(scored, "file_id", "line_no", part=f"line_no DIV {part_rows}", text=extended)
     titles = project(headers, "file_id", text=f"concat('recommended,', full_line, {literal(',' + ','.join(scores))})")
     heads = derive(body.select("file_id", "part").distinct().join(titles, "file_id"), line_no="0L")

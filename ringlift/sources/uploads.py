@@ -22,9 +22,8 @@ def scan_scoring_csv(lines: DataFrame) -> DataFrame:
     """
     split = split_lines(lines, SEPARATOR)
     found = (f"int(array_position(cells, {literal(SOURCE_HEADERS[feature])})) - 1" for feature in FEATURES)
-    headers = project(
-        split.where("line_no = 1 AND cells IS NOT NULL"), "file_id", width="size(cells)", places=f"array({', '.join(found)})"
-    )
+    headers = split.where("line_no = 1 AND cells IS NOT NULL")
+    headers = project(headers, "file_id", width="size(cells)", places=f"array({', '.join(found)})")
     headers = derive(headers, extra_places="array_except(sequence(0, width - 1), places)")
     bound = project(
         attach(split, headers, "file_id", "left"),
@@ -42,7 +41,6 @@ def scan_scoring_csv(lines: DataFrame) -> DataFrame:
 
 def file_verdicts(scanned: DataFrame, rules: Rules = ()) -> DataFrame:
     """Each file's `status`: the first of 'unreadable', 'empty' and 'invalid' that applies, else 'accepted'."""
-    checked = project(scanned, "file_id", "line_no", "is_data", "is_broken", "features_present", faults=bad_cell_count(rules))
     details = {
         "features_present": "max(features_present)",
         "bad_cells": "sum(faults)",
@@ -50,7 +48,7 @@ def file_verdicts(scanned: DataFrame, rules: Rules = ()) -> DataFrame:
     }
     outcomes = [("any(is_broken)", "'unreadable'"), ("NOT any(is_data)", "'empty'"), ("sum(faults) > 0", "'invalid'")]
     return aggregate(
-        checked,
+        derive(scanned, faults=bad_cell_count(rules)),
         ["file_id"],
         status=case(outcomes, otherwise="'accepted'"),
         data_lines="count_if(is_data)",

@@ -18,7 +18,9 @@ from ringlift.streaming.sinks import KeyedTable, start_publishing
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 CURVE_SCHEMA = "calls int, total bigint, yes_count bigint, conversion_rate double, is_peak boolean"
-DAILY_SCHEMA = "call_date date, contact string, reports bigint, yes_count bigint, late_reports bigint, conversion_rate double"
+DAILY_SCHEMA = (
+    "call_date date, contact string, reports bigint, yes_count bigint, late_reports bigint, conversion_rate double"
+)
 
 # One state entry covers the contacts whose ids differ only in this many last bits, so it has a fixed
 # largest size and is updated as an array rather than contact by contact.
@@ -64,7 +66,11 @@ def start_conversion_curve(feed: DataFrame, output_dir: str, interval: str | Non
     reports = project(feed, "contact_id", "revision", calls=f"double({CALLS})", label=encode_label(OUTCOME))
     buckets = derive(_thin_out(reports, "contact_id"), bucket=f"contact_id >> {_BUCKET_BITS}").groupBy("bucket")
     changes = buckets.applyInPandasWithState(
-        _curve_changes, "calls int, total bigint, yes_count bigint", "reports binary", "update", GroupStateTimeout.NoTimeout
+        _curve_changes,
+        outputStructType="calls int, total bigint, yes_count bigint",
+        stateStructType="reports binary",
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
     return start_publishing(changes, str(output_dir), save, interval)
 

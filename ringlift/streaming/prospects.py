@@ -10,7 +10,9 @@ from ringlift.operators.validation import Rules, bad_cell_count, bad_cell_list,
 from ringlift.sources.tables import with_sheet_row
 from ringlift.streaming.sinks import KeyedTable, start
 
-VERDICT_SCHEMA = "batch_id bigint, total bigint, bad_cells bigint, bad_rows bigint, first_bad_row bigint, accepted boolean"
+VERDICT_SCHEMA = (
+    "batch_id bigint, total bigint, bad_cells bigint, bad_rows bigint, first_bad_row bigint, accepted boolean"
+)
 
 
 def verdict_table(output_dir: str) -> KeyedTable:

@@ -35,10 +35,13 @@ def _is_close(actual, expected) -> bool:
     return actual == expected
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+    return sorted(zip(*(column.to_pylist() for column in _as_table(result).columns)), key=_sort_key)
 
 
 def assert_rows(result: DataFrame | pa.Table, expected: list[tuple]) -> None:
@@ -49,9 +52,9 @@ def assert_rows(result: DataFrame | pa.Table, expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows that the SQL gives."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual, expected = _as_table(result), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     for found, wanted in zip(actual.schema, expected.schema):
         assert found.type.id == wanted.type.id, f"{found} != {wanted}"

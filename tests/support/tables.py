@@ -108,7 +108,7 @@ def contact_feed(draw: random.Random) -> list[dict]:
     for contact_id in [*range(560, 760), -(2**63), 2**63 - 1]:
         for revision in draw.sample(range(-1, 5), draw.randint(1, 3)):
             report = _with_gap(contact(contact_id, draw, revision=revision), draw)
-            delay = draw.choice([timedelta(0), timedelta(hours=24), timedelta(hours=24, microseconds=1), timedelta(900)])
+            delay = timedelta(days=draw.choice([0, 1, 1, 900]), microseconds=draw.randrange(2))
             reports += [report | {"sent_at": report["called_at"] + delay}] * draw.choice([1, 1, 3])
     return draw.sample(reports, len(reports))
 
@@ -165,7 +165,8 @@ def export_files() -> list[list[str | None]]:
     texts = ['"a;b"', '"say ""hi"""', 'in"side', ' "x"', '"back\\"', '""', '"NA"', '"open', '"a"b', '"a" ', '"""']
     body = [line(age=number) for number in [*numbers, "2147483647", "2147483648", "-2147483648", "5.61E3"]]
     body += [line(euribor3m=number) for number in numbers] + [line(job=text) for text in texts]
-    body += [line(y=text) for text in texts] + ["", "\r", " ", header, line() + ";", line()[:20], line().replace(";", ",")]
+    body += [line(y=text) for text in texts]
+    body += ["", "\r", " ", header, line() + ";", line()[:20], line().replace(";", ",")]
     return [
         [header, *body],
         [f"\ufeff{header}\r", line() + "\r", line(y="yes\r") + "\r", "\ufeff" + line()],
@@ -178,9 +179,10 @@ def export_files() -> list[list[str | None]]:
 
 
 def upload_files() -> list[list[str | None]]:
+    marked_header = "\ufeffref,age,default,note,age,Age\r"
     long_note = '"' + 'x""y,' * 4_000 + '"'
     return [
-        ["\ufeffref,age,default,note,age,Age\r", '007," 41 ",no,"a,b",oops,NA\r', "\r", "8", ",,,,,", f"9,NA,,{long_note}"],
+        [marked_header, '007," 41 ",no,"a,b",oops,NA\r', "\r", "8", ",,,,,", f"9,NA,,{long_note}"],
         ["campaign,emp.var.rate,emp_var_rate,job", "2.7,1,x,student", "2.7,1,x,student", "", '3,+.5,"",admin.'],
         ["age,job", "30,student", "101,Student", "abc, "],
         ["age,job"],
@@ -204,13 +206,13 @@ def dialer_scores(draw: random.Random) -> list[dict]:
         "flat": lambda: 0.25,
         "unusable": lambda: math.nan,
     }
-    rows = [{"contact_id": n, "model": model, "score": score()} for model, score in models.items() for n in range(100, 611)]
+    rows = [{"contact_id": n, "model": name, "score": models[name]()} for name in models for n in range(100, 611)]
     return [*rows, {"contact_id": 1, "model": "single", "score": 0.7}]
 
 
-def _legacy(contacts: list[dict], draw: random.Random) -> list[dict]:
-    extras = ({"balance": draw.choice([0, -500, 10**9]), "pdays": draw.choice([-1, -1, 999]), "day": 5} for _ in contacts)
-    return [row | {"legacy_id": row["contact_id"], "y": row["y"] or "no"} | extra for row, extra in zip(contacts, extras)]
+def _legacy(row: dict, draw: random.Random) -> dict:
+    own = {"balance": draw.choice([0, -500, 10**9]), "pdays": draw.choice([-1, -1, 999]), "day": 5}
+    return row | own | {"legacy_id": row["contact_id"], "y": row["y"] or "no"}
 
 
 def awkward_tables() -> dict[str, list[dict]]:
@@ -220,7 +222,7 @@ def awkward_tables() -> dict[str, list[dict]]:
     contacts += [contacts[0] | {"contact_id": -number, "y": draw.choice(["yes", "no"])} for number in range(1, 300)]
     return {
         "contacts": [_with_gap(row, draw) for row in contacts],
-        "legacy_contacts": _legacy(contacts, draw),
+        "legacy_contacts": [_legacy(row, draw) for row in contacts],
         "contact_feed": contact_feed(draw),
         "dialer_scores": dialer_scores(draw),
         "prospects": prospects(draw),
@@ -233,4 +235,5 @@ def awkward_tables() -> dict[str, list[dict]]:
 def uniform_tables() -> dict[str, list[dict]]:
     """As `awkward_tables`, but all contacts are equal and none subscribed."""
     contacts = [contact(number, random.Random(3), campaign=2, y="no") for number in range(100, 200)]
-    return awkward_tables() | {"contacts": contacts, "legacy_contacts": _legacy(contacts, random.Random(3))}
+    legacy = [_legacy(row, random.Random(3)) for row in contacts]
+    return awkward_tables() | {"contacts": contacts, "legacy_contacts": legacy}

@@ -66,7 +66,8 @@ def test_sketched_gains(spark, request, folder):
 def binomial_quantile(size: int, rate: float, share: float) -> float:
     log_factorial = np.array([math.lgamma(count + 1) for count in range(size + 1)])
     hits = np.arange(size + 1)
-    log_mass = log_factorial[-1] - log_factorial - log_factorial[::-1] + hits * math.log(rate) + hits[::-1] * math.log1p(-rate)
+    log_ways = log_factorial[-1] - log_factorial - log_factorial[::-1]
+    log_mass = log_ways + hits * math.log(rate) + hits[::-1] * math.log1p(-rate)
     return np.searchsorted(np.exp(log_mass).cumsum(), share) / size
 
 

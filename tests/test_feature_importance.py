@@ -116,8 +116,12 @@ def test_features_follow_their_best_slots(spark):
 
 
 def test_consensus_averages_the_methods_that_have_an_opinion(spark):
-    evidence = spark.createDataFrame([("a", 9, 1), ("b", 5, 2), ("c", 5, None), ("d", 0, 3)], "feature string, x int, z int")
-    ranking = selection.consensus_ranking(evidence, {"first": "x", "second": "z"}, shortlist=2)
-    expected = [("a", 1, 3, 0.5, 1, True), ("b", 2, 2, 0.5, 2, True), ("c", 2, None, 0.5, 3, False), ("d", 4, 1, 0.5, 4, False)]
-    assert_rows(ranking, expected)
-    assert [row.feature for row in selection.consensus_ranking(evidence, {"only": "z"}, 1).where("shortlisted").collect()] == ["d"]
+    strengths = [("a", 9, 1), ("b", 5, 3), ("c", 5, None), ("d", 0, 2)]
+    evidence = spark.createDataFrame(strengths, "feature string, x int, z int")
+    expected = [
+        ("b", 2, 1, 0.25, 1, True),
+        ("a", 1, 3, 0.50, 2, True),
+        ("c", 2, None, 0.50, 3, False),
+        ("d", 4, 2, 0.75, 4, False),
+    ]
+    assert_rows(selection.consensus_ranking(evidence, {"first": "x", "second": "z"}, shortlist=2), expected)

@@ -29,7 +29,8 @@ def test_main_model_reaches_the_optimum(spark, awkward_data, awkward_split, tmp_
 @pytest.mark.parametrize("chosen", [TOP12, ["job"], ["previous"]], ids=["twelve", "category", "constant"])
 def test_subset_model_reaches_the_optimum(spark, awkward_data, awkward_split, chosen):
     found = by_id(modelling.logit_feature_subset(spark, awkward_data, chosen))
-    assert_allclose(found.score, logit_scores(sides(awkward_split)[0], awkward_split, chosen, True, BALANCED), atol=1e-8)
+    train, _ = sides(awkward_split)
+    assert_allclose(found.score, logit_scores(train, awkward_split, chosen, True, BALANCED), atol=1e-8)
 
 
 def test_partial_sums_merge_in_stages(spark, medium_data, medium_split, monkeypatch):
@@ -37,7 +38,8 @@ def test_partial_sums_merge_in_stages(spark, medium_data, medium_split, monkeypa
     rows = split_contacts(spark, medium_data)
     card = fit_logit(training_rows(rows).repartition(7), modelling.RESPONSE_MODEL)
     found = by_id(project(rows, "contact_id", score=card.probability()))
-    assert_allclose(found.score, logit_scores(sides(medium_split)[0], medium_split, FEATURES, False, BALANCED), atol=1e-7)
+    train, _ = sides(medium_split)
+    assert_allclose(found.score, logit_scores(train, medium_split, FEATURES, False, BALANCED), atol=1e-7)
 
 
 @pytest.mark.parametrize("standardize", [True, False])

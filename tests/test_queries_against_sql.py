@@ -19,6 +19,7 @@ from ringlift.plans import (
     scoring_sql,
 )
 from tests.support.compare import assert_matches_sql
+from tests.support.running import running_ahead
 
 STATED_IN_SQL = {
     profiling.table_overview: profiling_sql.TABLE_OVERVIEW,
@@ -39,6 +40,7 @@ STATED_IN_SQL = {
     call_counts.conversion_curve: call_counts_sql.CONVERSION_CURVE,
     call_counts.call_band_summary: call_counts_sql.CALL_BAND_SUMMARY,
     call_counts.call_count_summary: call_counts_sql.CALL_COUNT_SUMMARY,
+    call_counts.before_after_peak: call_counts_sql.PEAK_SIDES,
     call_counts.reduction_thresholds: call_counts_sql.REDUCTION_THRESHOLDS,
     call_counts.stop_rules_by_list: call_counts_sql.STOP_RULES_BY_LIST,
     call_counts.stop_rule_savings: call_counts_sql.STOP_RULE_SAVINGS,
@@ -76,24 +78,21 @@ STATED_IN_SQL = {
     feeds.stream_score_prospects: feeds_sql.SCORED_OR_QUARANTINED,
 }
 
-each_query = pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module", params=["medium_data", "awkward_data", "uniform_data", "empty_data"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
 
-@each_query
-def test_on_realistic_tables(spark, medium_data, query):
-    assert_matches_sql(query(spark, medium_data), STATED_IN_SQL[query], medium_data)
 
+@pytest.fixture(scope="module")
+def results(spark, request, data_dir, awkward_data):
+    session = spark.newSession()
+    # Keep the awkward tables in many slices, as a big table would be.
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", data_dir != awkward_data)
+    with running_ahead(request, session, data_dir) as running:
+        yield running
 
-@each_query
-def test_on_awkward_tables(spark, many_slices, awkward_data, query):
-    assert_matches_sql(query(spark, awkward_data), STATED_IN_SQL[query], awkward_data)
 
-
-@each_query
-def test_when_all_contacts_are_equal_and_negative(spark, uniform_data, query):
-    assert_matches_sql(query(spark, uniform_data), STATED_IN_SQL[query], uniform_data)
-
-
-@each_query
-def test_on_empty_tables(spark, empty_data, query):
-    assert_matches_sql(query(spark, empty_data), STATED_IN_SQL[query], empty_data)
+@pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+def test_result_matches_its_sql(results, data_dir, query):
+    assert_matches_sql(results[query].result(), STATED_IN_SQL[query], data_dir)

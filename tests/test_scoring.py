@@ -92,7 +92,8 @@ def test_saved_terms_give_the_optimal_scores(spark, awkward_split, models_dir):
         inputs_by_term["intercept", ""] = 1.0
         own = terms[terms.model == name].set_index(["feature", "category"])
         assert sorted(own.index) == sorted(inputs_by_term.columns)
-        log_odds = ((inputs_by_term[own.index] - own.center.to_numpy()) / own.spread.to_numpy()) @ own.coefficient.to_numpy()
+        center, spread, coefficient = own[["center", "spread", "coefficient"]].to_numpy().T
+        log_odds = ((inputs_by_term[own.index] - center) / spread) @ coefficient
         expected = logit_scores(train, awkward_split, spec.features, spec.standardize, spec.positive_weight)
         assert_allclose(brute_force.sigmoid(log_odds), expected, atol=1e-8)
     age = terms.set_index(["model", "feature"]).sort_index()[["center", "spread"]]
@@ -101,7 +102,9 @@ def test_saved_terms_give_the_optimal_scores(spark, awkward_split, models_dir):
 
 
 @pytest.mark.parametrize(
-    ("query", "preset"), [(scoring.what_if_top7, TOP7_PRESET), (scoring.what_if_top12, TOP12_PRESET)], ids=["top7", "top12"]
+    ("query", "preset"),
+    [(scoring.what_if_top7, TOP7_PRESET), (scoring.what_if_top12, TOP12_PRESET)],
+    ids=["top7", "top12"],
 )
 def test_what_if_forms(spark, awkward_data, awkward_split, defaults, query, preset):
     found = by_id(query(spark, awkward_data), "scenario_id")

@@ -55,9 +55,11 @@ def test_lines_are_numbered_across_the_pieces_of_a_file(spark, tmp_path):
 
 
 def test_any_text_survives_a_delivery_in_parts(spark, many_slices, tmp_path):
+    # The notes are made-up runs of the characters that CSV treats specially.
     draw = random.Random(0)
     notes = ["".join(draw.choices('a,"\\\n\r \t#\x00\ufeffé', k=draw.randrange(6))) for _ in range(900)]
-    frame = spark.createDataFrame([(n % 2, n, note) for n, note in enumerate(notes)], "batch_id int, row_pos int, note string")
+    given = [(n % 2, n, note) for n, note in enumerate(notes)]
+    frame = spark.createDataFrame(given, "batch_id int, row_pos int, note string")
     write_scored_csv(frame, str(tmp_path / "out"), "batch_id", "row_pos", part_rows=300)
     assert len(list(tmp_path.glob("out/batch=0/*.csv"))) > 1
     expected = [(n % 2, n, note or None) for n, note in enumerate(notes)]
@@ -65,7 +67,9 @@ def test_any_text_survives_a_delivery_in_parts(spark, many_slices, tmp_path):
 
 
 def test_every_part_of_a_big_upload_has_its_header(spark, tmp_path):
-    scored = spark.range(2, 12).selectExpr("7 AS file_id", "id AS line_no", "'no' AS recommended", "string(id) AS full_line", "0.5D AS p")
+    scored = spark.range(2, 12).selectExpr(
+        "7 AS file_id", "id AS line_no", "'no' AS recommended", "string(id) AS full_line", "0.5D AS p"
+    )
     headers = spark.createDataFrame([(7, "age")], "file_id int, full_line string")
     write_scored_files(scored, headers, ["p"], str(tmp_path / "out"), part_rows=5)
     parts = [part.read_text().splitlines() for part in sorted(tmp_path.glob("out/file_id=7/part=*/part-*"))]

@@ -19,7 +19,8 @@ STREAMS = {
 
 def forget_commit(output_dir: Path, batch: int) -> None:
     """Leave the checkpoints as a stop would that came after writing a batch and before recording it."""
-    markers = [path for name in (f"{batch}", f".{batch}.crc") for path in output_dir.glob(f"_checkpoint/**/commits/{name}")]
+    names = (f"{batch}", f".{batch}.crc")
+    markers = [path for path in output_dir.glob("_checkpoint/**/commits/*") if path.name in names]
     assert markers
     for marker in markers:
         marker.unlink()

@@ -58,7 +58,7 @@ def test_feature_study(spark, awkward_data, awkward_split, tmp_path):
     assert sizes == {
         "features": 19, "best_by_information": 10, "best_by_forest": 10, "best_by_boosting": 10, "kept_indicators": 5,
         "feature_sets": 3, "model_auc": 4, "model_reports": 16, "model_confusion": 16,
-        "selected_features": 10, "selected_report": 4,
+        "model_thresholds": 12, "selected_features": 10, "selected_report": 4,
     }
 
 
@@ -100,7 +100,8 @@ def test_model_comparison(spark, awkward_data, awkward_split):
 def test_model_on_the_columns_that_boosting_favours(spark, awkward_data, awkward_split):
     found = by_id(features.importance_selected_model(spark, awkward_data), "position")
     train, test = sides(awkward_split)
-    assert found.feature.nunique() == 10 and found.best_slot_rank[1] == 1 and found.best_slot_rank.is_monotonic_increasing
+    assert found.feature.nunique() == 10
+    assert found.best_slot_rank[1] == 1 and found.best_slot_rank.is_monotonic_increasing
     assert_allclose(found.test_auc, auc(test.label, logit_scores(train, test, list(found.feature)).round(12)))
 
 

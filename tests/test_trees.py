@@ -84,7 +84,8 @@ def test_overlapped_boosting_is_as_good_as_the_textbook(spark, medium_data, medi
     assert auc(test.label, scores[test.index]) > auc(test.label, brute_force.logit_scores(train, test, FEATURES)) - 0.01
 
     importance = features.boosting_importance(spark, medium_data).toPandas().sort_values("position")
-    assert importance.importance.is_monotonic_decreasing and list(importance.position) == list(range(1, len(shares) + 1))
+    assert importance.importance.is_monotonic_decreasing
+    assert list(importance.position) == list(range(1, len(shares) + 1))
     assert_allclose(importance.groupby("feature").importance.sum(), per_feature(inputs, shares), atol=0.03)
 
 

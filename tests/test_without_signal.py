@@ -3,6 +3,7 @@
 import pytest
 
 from ringlift.plans import call_counts, features, modelling, scoring, studies
+from tests.support.running import running_ahead
 
 UNSCORED_WITHOUT_POSITIVES = {
     modelling.logit_all_features: "score",
@@ -28,9 +29,13 @@ UNSCORED_WITHOUT_POSITIVES = {
 }
 
 
-@pytest.mark.parametrize("folder", ["uniform_data", "empty_data"])
+@pytest.fixture(scope="module", params=["uniform_data", "empty_data"])
+def results(spark, request):
+    with running_ahead(request, spark, request.getfixturevalue(request.param)) as running:
+        yield running
+
+
 @pytest.mark.parametrize("query", UNSCORED_WITHOUT_POSITIVES, ids=lambda query: query.__name__)
-def test_results_are_null_rather_than_made_up(spark, request, folder, query):
-    result, column = query(spark, request.getfixturevalue(folder)), UNSCORED_WITHOUT_POSITIVES[query]
-    assert dict(result.dtypes)[column] == "double"
-    assert all(row[column] is None for row in result.collect())
+def test_results_are_null_rather_than_made_up(results, query):
+    column = results[query].result()[UNSCORED_WITHOUT_POSITIVES[query]]
+    assert column.type == "double" and column.null_count == len(column)
