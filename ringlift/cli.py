@@ -19,7 +19,7 @@ from ringlift.plans import (
     studies,
 )
 from ringlift.session import build_session
-from ringlift.sources.releases import publish
+from ringlift.sources.releases import list_releases, publish
 
 PLAN_MODULES = (intake, scoring, profiling, call_counts, preparation, modelling, evaluation, features, studies, feeds)
 
@@ -62,7 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. A query that writes nothing itself is published as a table under its own name."""
+    """Run one job and print where its results are. A query that writes nothing is published under its name."""
     options = vars(build_parser().parse_args(arguments))
     job, output_dir = options.pop("job"), options.pop("output_dir")
     spark = build_session(f"ringlift {job.__name__}")
@@ -70,4 +70,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         job(spark, output_dir=output_dir, **options)
     else:
         publish(spark, output_dir, **{job.__name__: job(spark, **options)})
-    print(f"{job.__name__} finished; its results are in {output_dir}")
+    releases = list_releases(spark, output_dir)
+    print(releases[max(releases)].path if releases else output_dir)

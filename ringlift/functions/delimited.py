@@ -9,12 +9,13 @@ import re
 from ringlift.functions.sql import case, literal
 
 BYTE_ORDER_MARK = "\ufeff"
+CARRIAGE_RETURN = "\r"
 
 
 def line_content(line: str, line_no: str) -> str:
     """The line without its ending carriage return and, on line 1, without a byte order mark."""
     start = f"int({line_no} = 1 AND startswith({line}, {literal(BYTE_ORDER_MARK)}))"
-    ending = f"int(endswith({line}, {literal('\r')}))"
+    ending = f"int(endswith({line}, {literal(CARRIAGE_RETURN)}))"
     return f"IF({start} + {ending} = 0, {line}, substr({line}, 1 + {start}, length({line}) - {start} - {ending}))"
 
 

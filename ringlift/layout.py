@@ -78,3 +78,35 @@ CALL_BANDS = Bands(
     ),
     includes_upper=True,
 )
+
+# What scoring input may hold where the data folder sets no rules of its own, in order of reporting:
+# the values of each category, and the least and greatest value of each numeric.
+ALLOWED_VALUES = {
+    "job": (
+        "admin.", "blue-collar", "entrepreneur", "housemaid", "management", "retired",
+        "self-employed", "services", "student", "technician", "unemployed", "unknown",
+    ),
+    "marital": ("divorced", "married", "single", "unknown"),
+    "education": (
+        "basic.4y", "basic.6y", "basic.9y", "high.school",
+        "illiterate", "professional.course", "university.degree", "unknown",
+    ),
+    "credit_default": ("no", "unknown", "yes"),
+    "housing": ("no", "unknown", "yes"),
+    "loan": ("no", "unknown", "yes"),
+    "contact": ("cellular", "telephone"),
+    "month": ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"),
+    "day_of_week": ("mon", "tue", "wed", "thu", "fri"),
+    "poutcome": ("failure", "nonexistent", "success", "unknown"),
+}
+ALLOWED_RANGES = {
+    "age": (18, 100),
+    "campaign": (0, 100),
+    "pdays": (0, 999),
+    "previous": (0, 100),
+    "emp_var_rate": (-5, 5),
+    "cons_price_idx": (80, 110),
+    "cons_conf_idx": (-60, 0),
+    "euribor3m": (-5, 10),
+    "nr_employed": (4000, 7000),
+}

@@ -9,7 +9,7 @@ unscaled features, and all variants share those passes. Models too wide for a He
 import math
 from collections.abc import Collection, Hashable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Literal, Self
+from typing import Literal, Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ from ringlift.operators.encoding import Encoder, Scale, balanced_weights
 from ringlift.operators.frames import aggregate, collect_bounded, derive, project
 from ringlift.session import side_by_side, spread_out
 
+Key = TypeVar("Key", bound=Hashable)
+
 BALANCED = "balanced"
 MAX_NEWTON_SLOTS = 2_048
 MAX_PARTS = 10_000
@@ -82,7 +84,7 @@ class LogitTrainer:
         groups = self._groups_in(parts)
         return [sum(group.size for group in groups if group.label == label) for label in (0, 1)]
 
-    def fit[Key: Hashable](self, specs: Mapping[Key, LogitSpec]) -> dict[Key, Scorecard]:
+    def fit(self, specs: Mapping[Key, LogitSpec]) -> dict[Key, Scorecard]:
         """Fit all models in the same passes."""
         slots = self.encoder.slots
         objectives = {
@@ -216,9 +218,7 @@ def _with_vectors(rows: DataFrame, encoder: Encoder, scales: Sequence[Scale]) ->
     return VectorAssembler(inputCols=[*numbers, *vectors], outputCol="_slots").transform(rows).select("label", "_slots")
 
 
-def fit_logits[Key: Hashable](
-    train: DataFrame, specs: Mapping[Key, LogitSpec], part: str = "0"
-) -> dict[Key, Scorecard]:
+def fit_logits(train: DataFrame, specs: Mapping[Key, LogitSpec], part: str = "0") -> dict[Key, Scorecard]:
     """Fit several logistic models on the same rows."""
     features = tuple(dict.fromkeys(feature for spec in specs.values() for feature in spec.features))
     with LogitTrainer(train, features, part) as trainer:

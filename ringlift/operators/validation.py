@@ -53,7 +53,7 @@ class NumberRule:
 Rules = Sequence[CategoryRule | NumberRule]
 
 
-def load_rules(table: DataFrame, categories: Collection[str] = (), numerics: Collection[str] = ()) -> Rules:
+def load_rules(table: DataFrame, categories: Collection[str], numerics: Collection[str]) -> Rules:
     """The rules that a table has for the given features, at most one each, in reporting order."""
     features = [*categories, *numerics]
     rules = []
@@ -61,7 +61,8 @@ def load_rules(table: DataFrame, categories: Collection[str] = (), numerics: Col
         if row.feature in numerics:
             rules.append(NumberRule(row.feature, row.rule_order, row.min_value, row.max_value))
         elif row.allowed is not None:
-            rules.append(CategoryRule(row.feature, row.rule_order, [text for text in row.allowed if text is not None]))
+            allowed = tuple(text for text in row.allowed if text is not None)
+            rules.append(CategoryRule(row.feature, row.rule_order, allowed))
     return sorted(rules, key=lambda rule: (rule.order, rule.feature))
 
 

@@ -63,6 +63,7 @@ def permutation_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def lift_of_important_features(contacts: DataFrame, accuracy_drops: DataFrame) -> DataFrame:
     """The segment lift of the features whose shuffling costs the most accuracy."""
     important = selection.importance_rollup(accuracy_drops, "mean_drop", LIFT_FEATURES)
+    # If no feature matters, any one stands in to give the empty result its columns.
     lifts = segments.segment_lift(contacts, list(important) or FEATURES[:1], MIN_SEGMENT)
     rated = derive(lifts, importance=f"double({lookup('feature', important)})").where("importance IS NOT NULL")
     return rated.select("feature", "value", "importance", "total", "conversion", "lift")

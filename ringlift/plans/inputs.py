@@ -1,11 +1,12 @@
 """What many jobs start from: the split modelling table, the input rules and the scoring models."""
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ringlift.functions.sql import one_of
-from ringlift.layout import CATEGORIES, FEATURES, NUMERICS
+from ringlift.layout import ALLOWED_RANGES, ALLOWED_VALUES, CATEGORIES, FEATURES, NUMERICS
 from ringlift.models.blend import Blender, Preset
 from ringlift.models.logistic import fit_logits
 from ringlift.models.scorecard import Scorecard, load_scorecards
@@ -13,10 +14,10 @@ from ringlift.operators.columns import complete_rows
 from ringlift.operators.defaults import Defaults
 from ringlift.operators.frames import aggregate, derive
 from ringlift.operators.splits import stratified_split, training_rows
-from ringlift.operators.validation import Rules, load_rules
+from ringlift.operators.validation import CategoryRule, NumberRule, Rules, load_rules
 from ringlift.session import side_by_side
 from ringlift.sources.releases import latest_release
-from ringlift.sources.tables import read_labelled, read_table
+from ringlift.sources.tables import has_table, read_labelled, read_table
 
 CONTACT = "contact_id"
 
@@ -31,9 +32,15 @@ def split_contacts(spark: SparkSession, data_dir: str, columns: Sequence[str] =
     return stratified_split(complete_contacts(spark, data_dir, columns), CONTACT)
 
 
-def input_rules(spark: SparkSession, data_dir: str) -> Rules:
-    """The rules for all features of scoring input."""
-    return load_rules(read_table(spark, data_dir, "input_rules"), CATEGORIES, NUMERICS)
+def input_rules(spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES) -> Rules:
+    """The rules for scoring input: the data folder's `input_rules` or, without that table, the standard ones."""
+    if has_table(spark, data_dir, "input_rules"):
+        rules = load_rules(read_table(spark, data_dir, "input_rules"), CATEGORIES, NUMERICS)
+    else:
+        order = count(1)
+        rules = [CategoryRule(feature, next(order), values) for feature, values in ALLOWED_VALUES.items()]
+        rules += [NumberRule(feature, next(order), *bounds) for feature, bounds in ALLOWED_RANGES.items()]
+    return [rule for rule in rules if rule.feature in features]
 
 
 def contact_defaults(spark: SparkSession, data_dir: str) -> Defaults:

@@ -29,18 +29,20 @@ def load_contact_files(
 ) -> DataFrame:
     """Load training exports into the typed table `contacts`, and the lines that don't fit into `quarantine`.
 
+    Each contact gets an id, so the release can serve as the data folder of the studies and scoring jobs.
     Returns every data line with its status.
     """
     lines = file_lines(spark, data_dir, "contact_lines", files)
     scanned = checkpoint(derive(scan_contacts_csv(lines), line="IF(status = 'ok', NULL, line)"))
+    contacts = derive(scanned.where("status = 'ok'"), contact_id="monotonically_increasing_id()")
     release = publish(
         spark,
         output_dir,
-        contacts=scanned.where("status = 'ok'").select("file_id", "line_no", *SOURCE_COLUMNS),
+        contacts=contacts.select("contact_id", "file_id", "line_no", *SOURCE_COLUMNS),
         quarantine=scanned.where("status <> 'ok'").select("file_id", "line_no", "status", "line"),
         **file_names(lines),
     )
-    loaded = derive(release.read("contacts"), status="'ok'")
+    loaded = derive(release.read("contacts").drop("contact_id"), status="'ok'")
     return release.read("quarantine").drop("line").unionByName(loaded, allowMissingColumns=True)
 
 
@@ -63,14 +65,14 @@ def upload_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prospects' category cells that aren't on their allowed list."""
-    rules = validation.load_rules(read_table(spark, data_dir, "input_rules"), categories=CATEGORIES)
+    rules = input_rules(spark, data_dir, CATEGORIES)
     cells = validation.bad_cells(read_table(spark, data_dir, "prospects"), rules, "prospect_id", "batch_id")
     return cells.drop("rule_order", "reason")
 
 
 def validate_numerics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prospects' numeric cells that are no number or lie outside their allowed range."""
-    rules = validation.load_rules(read_table(spark, data_dir, "input_rules"), numerics=NUMERICS)
+    rules = input_rules(spark, data_dir, NUMERICS)
     cells = validation.bad_cells(read_table(spark, data_dir, "prospects"), rules, "prospect_id", "batch_id")
     return cells.drop("rule_order")
 

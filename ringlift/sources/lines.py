@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ringlift.functions.delimited import line_content, split_cells
-from ringlift.operators.frames import aggregate, derive, project
+from ringlift.operators.frames import aggregate, derive, project, small_frame
 from ringlift.operators.joins import attach
 from ringlift.session import checkpoint
 
@@ -12,21 +12,22 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, folder or pattern of text files as `(file_id, line_no, line, file_path)`.
 
     A big file is read in many pieces at once. The lines of a piece get consecutive ids, so counting the
-    lines of the pieces before it is enough to number them.
+    lines of the pieces before it is enough to number them. A file without any bytes gets one empty line,
+    so that jobs can report it.
     """
-    pieces = project(
-        spark.read.text(str(path), lineSep="\n"),
-        line="value",
-        file_path="_metadata.file_path",
-        piece="struct(_metadata.file_path AS path, _metadata.file_block_start AS start)",
-        row_id="monotonically_increasing_id()",
-    )
-    pieces = checkpoint(pieces)
-    sizes = aggregate(pieces, ["piece"], first_id="min(row_id)", lines="count(*)")
+    text = spark.read.text(str(path), lineSep="\n")
+    piece = "struct(_metadata.file_path AS path, _metadata.file_block_start AS start)"
+    pieces = checkpoint(project(text, line="value", piece=piece, row_id="monotonically_increasing_id()"))
+    sizes = checkpoint(aggregate(pieces, ["piece"], first_id="min(row_id)", lines="count(*)"))
     before = "sum(lines) OVER (PARTITION BY piece.path ORDER BY piece.start) - lines"
-    numbered = attach(pieces, project(sizes, "piece", shift=f"{before} - first_id + 1"), "piece")
-    named = derive(numbered, file_id="xxhash64(file_path) >>> 1", line_no="row_id + shift")
-    return named.select("file_id", "line_no", "line", "file_path")
+    shifted = attach(pieces, project(sizes, "piece", shift=f"{before} - first_id + 1"), "piece")
+    numbered = project(shifted, line_no="row_id + shift", line="line", file_path="piece.path")
+
+    # The listing writes the empty host of a local path, which the rows' metadata leaves out.
+    listed = [(1, "", name.replace(":///", ":/", 1)) for name in text.inputFiles()]
+    blank = small_frame(spark, listed, "line_no bigint, line string, file_path string")
+    lines = numbered.unionByName(blank.join(project(sizes, file_path="piece.path"), "file_path", "left_anti"))
+    return lines.selectExpr("xxhash64(file_path) >>> 1 AS file_id", "*")
 
 
 def split_lines(lines: DataFrame, separator: str) -> DataFrame:

@@ -15,27 +15,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ringlift.session import shared_folder, side_by_side
+from ringlift.sources.folders import Folder
 
 # Object stores rename file by file, so a release counts only once it has this marker.
 COMPLETE_MARKER = "_COMPLETE"
 
 
 class Release:
-    """The tables of one run."""
+    """The tables of one run. They are laid out as in a data folder, so other jobs can take it as theirs."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._schemas: dict[str, StructType] = {}
 
-    def location(self, table: str) -> str:
-        """The folder of one table."""
-        return f"{self.path}/{table}"
+    def location(self, name: str) -> str:
+        """A folder of this release, such as one for CSV files."""
+        return f"{self.path}/{name}"
+
+    def table_location(self, table: str) -> str:
+        """The folder of a Parquet table."""
+        return self.location(f"{table}.parquet")
 
     def save(self, table: str, frame: DataFrame | Callable[[], DataFrame]) -> DataFrame:
         """Write a table as Parquet. The returned frame reads it until the release is published."""
         frame = frame() if callable(frame) else frame
-        frame.write.parquet(self.location(table))
+        frame.write.parquet(self.table_location(table))
         self._schemas[table] = frame.schema
         return self.read(table)
 
@@ -48,36 +53,7 @@ class Release:
         reader = self.spark.read
         if table in self._schemas:
             reader = reader.schema(self._schemas[table])
-        return reader.parquet(self.location(table))
-
-
-class _Folder:
-    """The few file operations that publishing needs, on any Hadoop file system."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._path_type(path)
-        self._system = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-
-    def _child(self, name: str):
-        return self._path_type(self._root, name)
-
-    def folders_with(self, marker: str) -> list[str]:
-        found = self._system.globStatus(self._child(f"*/{marker}")) or []
-        return sorted(status.getPath().getParent().getName() for status in found)
-
-    def create(self, name: str) -> None:
-        self._system.mkdirs(self._child(name))
-
-    def touch(self, name: str) -> None:
-        self._system.create(self._child(name), False).close()
-
-    def rename(self, name: str, new_name: str) -> None:
-        if not self._system.rename(self._child(name), self._child(new_name)):
-            raise OSError(f"Could not rename {name} to {new_name} in {self._root.toString()}.")
-
-    def remove(self, name: str) -> None:
-        self._system.delete(self._child(name), True)
+        return reader.parquet(self.table_location(table))
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -87,7 +63,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def list_releases(spark: SparkSession, output_dir: str) -> dict[int, Release]:
     """The complete releases of an output folder by number."""
-    names = _Folder(spark, str(output_dir)).folders_with(COMPLETE_MARKER)
+    names = Folder(spark, str(output_dir)).folders_with(COMPLETE_MARKER)
     matches = filter(None, (re.fullmatch(r"release-(\d+)-\w+", name) for name in names))
     return {int(match[1]): Release(spark, f"{output_dir}/{match[0]}") for match in matches}
 
@@ -104,7 +80,7 @@ def latest_release(spark: SparkSession, output_dir: str) -> Release:
 def new_release(spark: SparkSession, output_dir: str | None, number: int | None = None) -> Iterator[Release]:
     """Collect a run's tables and publish them together if the block ends without an error."""
     output_dir = output_folder(spark, output_dir)
-    folder = _Folder(spark, output_dir)
+    folder = Folder(spark, output_dir)
     run = uuid.uuid4().hex[:12]
     staging = f"_staging-{run}"
     folder.create(f"{staging}/tables")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringlift.functions.values import encode_label, is_finite
 from ringlift.layout import FEATURES, OUTCOME, SOURCE_COLUMNS, TOP7, TOP12
 from ringlift.operators.frames import derive
+from ringlift.sources.folders import Folder
 
 
 def _text_columns(names: Iterable[str]) -> str:
@@ -36,6 +37,11 @@ SCHEMAS = {
 }
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether the data folder holds the table."""
+    return Folder(spark, str(data_dir)).holds(f"{table}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table with its declared schema."""
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")

@@ -72,7 +72,7 @@ class KeyedTable:
     def _versions(self, spark: SparkSession) -> DataFrame:
         releases = list_releases(spark, self._output_dir)
         snapshot = max(releases, default=0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
-        paths = [release.location("rows") for number, release in releases.items() if number >= snapshot]
+        paths = [release.table_location("rows") for number, release in releases.items() if number >= snapshot]
         return spark.read.schema(f"{self._schema.toDDL()}, _batch bigint").parquet(*paths)
 
     def _newest(self, versions: DataFrame) -> DataFrame:

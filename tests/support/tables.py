@@ -41,11 +41,12 @@ def arrow_schema(table: str) -> pa.Schema:
 
 
 def append_rows(folder: Path | str, table: str, rows: list[dict]) -> None:
-    """Add one file to a table, as a feed would."""
+    """Add one file to a table as a feed would, hidden until it is whole."""
     location = Path(folder) / f"{table}.parquet"
     location.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(location.iterdir())):03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, arrow_schema(table)), location / name)
+    pq.write_table(pa.Table.from_pylist(rows, arrow_schema(table)), location / f"_{name}")
+    (location / f"_{name}").rename(location / name)
 
 
 def write_tables(folder: Path, **rows: list[dict]) -> str:

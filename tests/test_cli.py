@@ -23,6 +23,17 @@ def test_a_job_reads_real_files(spark, tmp_path):
     assert [(row.line_no, row.status) for row in release.read("quarantine").collect()] == [(4, "bad_number")]
 
 
+def test_a_loaded_release_is_a_data_folder(spark, small_data, tmp_path, capsys):
+    cli.main(["load_contact_files", small_data, str(tmp_path / "loaded")])
+    loaded = capsys.readouterr().out.strip()
+    (tmp_path / "good.csv").write_text("age,job\n30,student\n")
+    (tmp_path / "bad.csv").write_text("age,job\n17,student\n")
+    cli.main(["score_upload_files", loaded, str(tmp_path / "scored"), "--files", str(tmp_path / "*.csv")])
+    release = latest_release(spark, tmp_path / "scored")
+    assert sorted(row.status for row in release.read("verdicts").collect()) == ["accepted", "invalid"]
+    assert release.read("scores").where("combined_score BETWEEN 0 AND 1").count() == 1
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -147,6 +147,11 @@ def test_only_clean_batches_are_delivered(spark, awkward_data, tmp_path):
     assert [line[-5] for line in lines[: len(tables.ODD_NOTES)]] == [note or "" for note in tables.ODD_NOTES]
 
 
+def test_the_standard_rules_are_those_of_the_campaign_tables(spark, small_data, tmp_path):
+    standard, stored = (inputs.input_rules(spark, folder) for folder in (tmp_path, small_data))
+    assert standard == stored
+
+
 def test_scoring_is_a_projection_in_the_jvm(spark, awkward_data):
     scored = inputs.stored_blender(spark, awkward_data).score_cells(read_table(spark, awkward_data, "prospects"))
     plan = physical_plan(project(scored, "prospect_id", "combined_score"))

@@ -1,6 +1,7 @@
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
 
@@ -44,14 +45,15 @@ def test_loading_twice_doubles_nothing(spark, awkward_data, tmp_path):
 
 def test_lines_are_numbered_across_the_pieces_of_a_file(spark, tmp_path):
     files = {"long.csv": [f"line {n}\r" if n % 7 else "" for n in range(1, 3_000)], "short.csv": ["a\rb", "c"]}
+    files |= {"with spaces & é.csv": ["a"], "zero bytes.csv": [""]}
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\n".join(lines).encode())
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     found = read_lines(session, tmp_path).collect()
-    assert len({row.file_id for row in found}) == 2
+    assert len({row.file_id for row in found}) == 4
     expected = [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, start=1)]
-    assert sorted((Path(row.file_path).name, row.line_no, row.line) for row in found) == expected
+    assert sorted((unquote(Path(row.file_path).name), row.line_no, row.line) for row in found) == expected
 
 
 def test_any_text_survives_a_delivery_in_parts(spark, many_slices, tmp_path):

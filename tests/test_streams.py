@@ -5,9 +5,11 @@ from pathlib import Path
 import pytest
 
 from ringlift.plans import feeds, feeds_sql
-from ringlift.streaming import sinks
+from ringlift.plans.inputs import input_rules
+from ringlift.sources.tables import stream_table
+from ringlift.streaming import prospects, sinks
 from tests.support import tables
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, assert_rows
 
 STREAMS = {
     feeds.stream_conversion_curve: ("contact_feed", feeds_sql.FEED_CONVERSION_CURVE),
@@ -40,6 +42,20 @@ def test_every_restart_has_the_result_of_all_rows_so_far(spark, tmp_path, monkey
     assert_matches_sql(query(spark, data_dir, output_dir), sql, data_dir)
 
 
+def test_a_running_stream_picks_up_a_late_bad_row(spark, tmp_path):
+    data_dir = tables.write_tables(tmp_path / "in", prospects=[{"prospect_id": 1, "batch_id": 1, "row_pos": 5}])
+    arriving, verdicts = stream_table(spark, data_dir, "prospects"), prospects.verdict_table(tmp_path / "out")
+    query = prospects.start_batch_validation(arriving, input_rules(spark, data_dir), tmp_path / "out", "1 second")
+    try:
+        query.processAllAvailable()
+        assert_rows(verdicts.read(spark), [(1, 1, 0, 0, None, True)])
+        tables.append_rows(data_dir, "prospects", [{"prospect_id": 2, "batch_id": 1, "row_pos": 0, "age": "old"}])
+        query.processAllAvailable()
+        assert_rows(verdicts.read(spark), [(1, 2, 1, 1, 2, False)])
+    finally:
+        query.stop()
+
+
 def test_quarantined_rows_carry_their_reasons(spark, tmp_path):
     bad_row = {"prospect_id": 1, "batch_id": 1, "row_pos": 0, "age": "old", "loan": " Yes ", "campaign": "101"}
     feeds.stream_score_prospects(spark, tables.write_tables(tmp_path / "in", prospects=[bad_row]), tmp_path / "out")
