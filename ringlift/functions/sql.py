@@ -21,6 +21,11 @@ def quote_all(columns: Iterable[str]) -> str:
     return ", ".join(map(quote, columns))
 
 
+def group_key(columns: Iterable[str]) -> str:
+    """One value for any number of group columns. Unlike the columns, it is equal where both are null."""
+    return f"struct({', '.join(['0', *map(quote, columns)])})"
+
+
 def literal(value: Value) -> str:
     """A Python value as a constant. Floats become doubles and keep every bit."""
     if value is None:

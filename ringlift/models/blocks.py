@@ -71,7 +71,8 @@ def to_pieces(groups: np.ndarray, rows: Block, record: np.dtype) -> pa.RecordBat
     order = groups.argsort(kind="stable")
     starts = np.flatnonzero(np.diff(groups[order], prepend=groups[order[:1]] - 1))
     offsets = (np.append(starts, len(groups)) * record.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.take(order).view(np.uint8))]
+    as_bytes = records.view(np.uint8).reshape(-1, record.itemsize)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(as_bytes.take(order, axis=0))]
     packed = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
     return pa.record_batch({"number": groups[order[starts]], "packed": packed})
 

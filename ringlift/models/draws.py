@@ -1,11 +1,9 @@
 """Random draws inside tasks, as functions of row or node numbers, so that a retried task repeats them."""
 
-import math
-
 import numpy as np
 
-# How often a row occurs in a bootstrap resample of a large table follows a Poisson distribution of mean 1.
-_POISSON_CUMULATIVE = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(16)])
+# Poisson counts with a larger mean than this are drawn from the normal distribution instead.
+_MAX_EXACT_MEAN = 32
 
 
 def scramble(numbers: np.ndarray, stream: int) -> np.ndarray:
@@ -16,6 +14,23 @@ def scramble(numbers: np.ndarray, stream: int) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
-def bootstrap_counts(keys: np.ndarray, resample: int) -> np.ndarray:
-    """How often each row occurs in the numbered resample."""
-    return np.searchsorted(_POISSON_CUMULATIVE, scramble(keys, resample) / 2.0**64).astype(np.uint8)
+def _uniform(bits: np.ndarray) -> np.ndarray:
+    """Random bits as numbers strictly between 0 and 1."""
+    return ((bits >> 20).astype(int) + 0.5) / 2.0**44
+
+
+def bootstrap_counts(keys: np.ndarray, copies: np.ndarray, resample: int) -> np.ndarray:
+    """How often the `copies` of each row occur, together, in the numbered resample of a large table.
+
+    That count follows a Poisson distribution whose mean is the number of copies.
+    """
+    bits, counts = scramble(keys, resample), np.zeros(len(keys), int)
+    rows, many = np.flatnonzero(copies <= _MAX_EXACT_MEAN), np.flatnonzero(copies > _MAX_EXACT_MEAN)
+    left, chance, count = _uniform(bits[rows]), np.exp(-copies[rows]), 0
+    while len(beyond := np.flatnonzero(left > chance)):
+        rows, count = rows[beyond], count + 1
+        left, chance = left[beyond] - chance[beyond], chance[beyond] * copies[rows] / count
+        counts[rows] = count
+    normal = np.sqrt(-2 * np.log(_uniform(bits[many]))) * np.cos(2 * np.pi * _uniform(scramble(bits[many], 0)))
+    counts[many] = np.rint(copies[many] + normal * np.sqrt(copies[many])).clip(0)
+    return counts

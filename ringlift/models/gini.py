@@ -8,12 +8,11 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
-from ringlift.models.binning import Bins
+from ringlift.models.binning import NO_SPLIT, Bins
 from ringlift.models.blocks import Block
 from ringlift.models.draws import scramble
 
 MAX_DEPTH = 30
-NO_SPLIT = -1
 _PLACE_MASK = (1 << 32) - 1
 # Counting this many cells at a time keeps the work inside the processor's cache.
 _CACHE_CELLS = 1 << 14
@@ -30,13 +29,18 @@ def tree_of(node: int | np.ndarray) -> int | np.ndarray:
     return node >> 32
 
 
-def left_child(nodes: np.ndarray) -> np.ndarray:
-    return nodes + (nodes & _PLACE_MASK)
-
-
 def children(nodes: np.ndarray) -> np.ndarray:
     """The left and right child of each node in turn."""
-    return (left_child(nodes)[:, None] + [0, 1]).ravel()
+    return ((nodes + (nodes & _PLACE_MASK))[:, None] + [0, 1]).ravel()
+
+
+def rows_in(chosen: np.ndarray, node_count: int, rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The rows whose place is among the chosen nodes, and their places among just those."""
+    renumbered = np.full(node_count, -1)
+    renumbered[chosen] = np.arange(len(chosen))
+    places = renumbered[places]
+    kept = np.flatnonzero(places >= 0)
+    return rows[kept], places[kept]
 
 
 class GiniSplitter:
@@ -67,13 +71,13 @@ class GiniSplitter:
         code = codes.take(rows * codes.shape[1] + self.bins.column.take(splits))
         return (code >= self.bins.low.take(splits)) & (code <= self.bins.high.take(splits))
 
-    def cell_offsets(self, block: Block) -> np.ndarray:
-        """Rows by slots: twice the slot's value (a numeric's code, or 0/1 for an indicator) plus the label."""
+    def with_offsets(self, block: Block) -> Block:
+        """Add `offsets`, rows by slots: twice the slot's value (a code, or 0/1 for an indicator) plus the label."""
         values = block["codes"].take(self.bins.column[self._first_split], axis=1)
         indicators = slice(len(self.bins.thresholds), None)
         levels = self.bins.low[self._first_split[indicators]].astype(values.dtype)
         values[:, indicators] = values[:, indicators] == levels
-        return 2 * values + block["label"][:, None]
+        return block | {"offsets": 2 * values + block["label"][:, None]}
 
     def cell_counts(self, slots: np.ndarray) -> np.ndarray:
         """How many cells `count` returns for each node."""
@@ -82,7 +86,7 @@ class GiniSplitter:
     def count(self, block: Block, rows: np.ndarray, places: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """Class counts by node, candidate slot and value. Row `rows[i]` lies in node `places[i]`.
 
-        The block must hold its `cell_offsets` as `offsets`.
+        The block must come from `with_offsets`.
         """
         sizes = 2 * self._cells[slots]
         starts = sizes.cumsum().reshape(sizes.shape) - sizes
@@ -110,11 +114,35 @@ class GiniSplitter:
             splits[stuck], gains[stuck], _ = self._choose(nodes[stuck], slots[stuck], count(stuck, slots[stuck]))
         return splits, gains, classes
 
+    def grow_subtree(self, root: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """Split a node whose rows are all in `block` down to its leaves: each slot's gain and each row's score."""
+        block = self.with_offsets(block)
+        slot_gains, scores = np.zeros(self.width), np.zeros(len(block["label"]))
+        nodes, rows, places = np.array([root]), np.arange(len(scores)), np.zeros(len(scores), int)
+
+        def count_here(chosen: np.ndarray, slots: np.ndarray) -> np.ndarray:
+            return self.count(block, *rows_in(mixed[chosen], len(nodes), rows, places), slots)
+
+        while len(nodes):
+            cells = 2 * places + block["label"][rows]
+            classes = np.bincount(cells, block["weight"][rows], 2 * len(nodes)).reshape(-1, 2)
+            scores[rows] = self.positive_share(classes)[places]
+            if not len(mixed := np.flatnonzero(self.can_split(nodes, classes))):
+                break
+            splits, gains, _ = self.split(nodes[mixed], count_here)
+            np.add.at(slot_gains, self.bins.slot[splits], gains)
+            parents, splits = mixed[splits != NO_SPLIT], splits[splits != NO_SPLIT]
+            rows, places = rows_in(parents, len(nodes), rows, places)
+            nodes, places = children(nodes[parents]), 2 * places + self.goes_right(block["codes"], rows, splits[places])
+        return slot_gains, scores
+
     def _impurity(self, negatives: np.ndarray, positives: np.ndarray) -> np.ndarray:
         negatives, positives = negatives * self.class_weights[0], positives * self.class_weights[1]
         return 2 * negatives * positives / (negatives + positives)
 
     def _choose(self, nodes: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What `split` returns, from the `count` of the nodes' candidate slots. The earliest best cut wins."""
+        # Running class counts over the cells that hold rows, and where each candidate's cells begin.
         sizes = self._cells[slots].ravel()
         starts = sizes.cumsum() - sizes
         filled = np.flatnonzero(np.logical_or(*counts.T))

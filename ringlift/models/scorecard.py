@@ -63,25 +63,25 @@ class Scorecard:
 def probability_by_part(part: str, cards: Mapping[int, Scorecard]) -> str:
     """A row's probability under the scorecard of its `part`, such as its fold; null if there is none.
 
-    The scorecards must have the same features. Their numbers are looked up in constant arrays, so the
-    generated code doesn't grow with the number of parts.
+    The scorecards' numbers are looked up in constant arrays, so the generated code doesn't grow with the
+    number of parts.
     """
     fitted = {number: card for number, card in cards.items() if card.intercept is not None}
     if not fitted:
         return "double(NULL)"
-    numbers, model = range(min(fitted), max(fitted) + 1), next(iter(fitted.values()))
+    numbers, models = range(min(fitted), max(fitted) + 1), fitted.values()
 
     def of_own_part(constants: Iterable[str]) -> str:
         by_part = dict(zip(fitted, constants))
         return f"get(array({', '.join(by_part.get(n, 'NULL') for n in numbers)}), {part} - {literal(numbers.start)})"
 
-    terms = [of_own_part(literal(card.intercept) for card in fitted.values())]
-    for feature in model.slopes:
-        slopes = [card.slopes[feature] for card in fitted.values()]
+    terms = [of_own_part(literal(card.intercept) for card in models)]
+    for feature in sorted({feature for card in models for feature in card.slopes}):
+        slopes = [card.slopes.get(feature, Slope(0.0)) for card in models]
         per_unit = of_own_part(literal(slope.coefficient / slope.spread) for slope in slopes)
         terms.append(f"{per_unit} * ({quote(feature)} - {of_own_part(literal(slope.center) for slope in slopes)})")
-    for feature in model.weights:
-        weights = of_own_part(map_of(card.weights[feature]) for card in fitted.values())
+    for feature in sorted({feature for card in models for feature in card.weights}):
+        weights = of_own_part(map_of(card.weights[feature]) if feature in card.weights else "NULL" for card in models)
         terms.append(f"nvl(try_element_at({weights}, string({quote(feature)})), 0D)")
     return sigmoid(" + ".join(terms))
 

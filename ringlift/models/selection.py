@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 from pyspark.sql import DataFrame
 
-from ringlift.functions.sql import array_of, literal, rows_of, struct_of
+from ringlift.functions.sql import array_of, literal, quote
 from ringlift.functions.values import exact_share, ratio
 from ringlift.models.logistic import BALANCED, LogitSpec, LogitTrainer, fit_logits
 from ringlift.models.permutation import permutation_auc
@@ -24,9 +24,8 @@ POSITIVE_WEIGHTS = (1, 2, 3, 4, 5)
 
 def score_variants(frame: DataFrame, name: str, cards: Mapping[str | int, Scorecard]) -> DataFrame:
     """`(label, name, score)` for each row under each model, so that one job can evaluate them all."""
-    scores = project(frame, "label", **{f"score_{i}": card.probability() for i, card in enumerate(cards.values())})
-    variants = (struct_of(**{name: literal(variant), "score": f"score_{i}"}) for i, variant in enumerate(cards))
-    return scores.selectExpr("label", rows_of(variants))
+    copies = frame.selectExpr("*", f"posexplode({array_of(cards)}) AS (_variant, {quote(name)})")
+    return project(copies, "label", name, score=probability_by_part("_variant", dict(enumerate(cards.values()))))
 
 
 def holdout_measures(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -33,6 +33,11 @@ def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
     return frame.withColumns({name: F.expr(expression) for name, expression in columns.items()})
 
 
+def with_single_row(frame: DataFrame, single: DataFrame) -> DataFrame:
+    """Add the columns of a one-row frame to every row, as a scalar subquery that is computed once."""
+    return frame.withColumn("_single", single.selectExpr("struct(*)").scalar()).select("*", "_single.*").drop("_single")
+
+
 def with_group_value(summary: DataFrame, by: Sequence[str], name: str, measure: str) -> DataFrame:
     """Put an aggregate of each group on all of its rows. Meant for summaries with few rows per group."""
     if by:

@@ -1,10 +1,12 @@
 """Joining rows to facts about their file, batch or model, when one key may hold most of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringlift.functions.sql import one_of, quote
-from ringlift.operators.frames import derive, project
+from ringlift.functions.sql import group_key, one_of, quote
+from ringlift.operators.frames import aggregate, derive, project, with_single_row
 from ringlift.session import checkpoint, shuffle_partitions
 
 BROADCAST_BYTES = 32 << 20
@@ -24,6 +26,14 @@ def attach(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> D
     return _salted_join(rows, facts, key, how)
 
 
+def with_group_facts(rows: DataFrame, by: Sequence[str], **measures: str) -> DataFrame:
+    """Put aggregates of each group on all of its rows, as a window would, but for groups of any size."""
+    if not by:
+        return with_single_row(rows, aggregate(rows, [], **measures))
+    keyed = derive(rows, _group=group_key(by))
+    return attach(keyed, aggregate(keyed, ["_group"], **measures), "_group").drop("_group")
+
+
 def _salted_join(rows: DataFrame, facts: DataFrame, key: str, how: str) -> DataFrame:
     salts = shuffle_partitions(rows.sparkSession)
     key_hash = f"xxhash64({quote(key)})"

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringlift.functions.sql import quote, quote_all
+from ringlift.functions.sql import group_key, quote, quote_all
 from ringlift.operators.frames import aggregate, derive, project
 from ringlift.session import checkpoint
 
@@ -58,8 +58,7 @@ def running_totals(frame: DataFrame, order: Sequence[str], by: Sequence[str] = (
 
     Sums run within each group, and `order` should leave no ties there.
     """
-    group = f"struct({', '.join(['0', *map(quote, by)])})"
-    sliced = checkpoint(derive(slice_in_order(frame, order, by), _group=group))
+    sliced = checkpoint(derive(slice_in_order(frame, order, by), _group=group_key(by)))
     pieces = aggregate(sliced, ["_group", "_slice"], **{name: f"sum({amount})" for name, amount in amounts.items()})
 
     elsewhere, sums = {}, {}

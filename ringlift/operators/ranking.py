@@ -9,10 +9,10 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from ringlift.functions.sql import array_of, quote, quote_all, rows_of, struct_of
+from ringlift.functions.sql import array_of, group_key, quote, quote_all, rows_of, struct_of
 from ringlift.functions.values import apply_threshold, exact_share, is_finite, ratio
 from ringlift.operators.frames import aggregate, derive, project
-from ringlift.operators.joins import attach
+from ringlift.operators.joins import with_group_facts
 from ringlift.operators.ordering import running_totals, slice_in_order
 from ringlift.operators.profile import SKETCH_ACCURACY
 from ringlift.operators.quantiles import quantile, reaches_quantile
@@ -20,11 +20,6 @@ from ringlift.operators.quantiles import quantile, reaches_quantile
 SKETCH_POINTS = 1_000
 
 
-def _group_key(by: Sequence[str]) -> str:
-    """One join key for any number of group columns. Structs compare equal where both fields are null."""
-    return f"struct({', '.join(['0', *map(quote, by)])})"
-
-
 def _wins(negatives_through: str) -> str:
     """An aggregate for the positive-negative pairs that the positive wins; a tie counts half."""
     return f"sum(positives * ({negatives_through} - negatives / 2))"
@@ -36,19 +31,20 @@ def _auc(wins: str) -> str:
 
 def score_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`positives` and `negatives` at each distinct usable score."""
-    usable = scored.where(is_finite("score"))
-    return aggregate(usable, [*by, "score"], positives="count_if(label = 1)", negatives="count_if(label = 0)")
+    # Filtering afterwards keeps the optimizer from evaluating a model's expression a second time.
+    positives, negatives = (f"count_if(label = {label} AND {is_finite('score')})" for label in (1, 0))
+    counts = aggregate(scored, [*by, "score"], positives=positives, negatives=negatives)
+    return counts.where("positives + negatives > 0")
 
 
 def auc_from_slices(slices: DataFrame, by: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
     """Merge the `positives`, `negatives` and inner `wins` of rising score ranges, numbered by `_slice`."""
-    lower = "sum(negatives) OVER (PARTITION BY _group ORDER BY _slice) - negatives"
-    return aggregate(
-        derive(derive(slices, _group=_group_key(by)), _lower=lower),
-        by,
-        **{name: f"coalesce(sum({name}), 0)" for name in ("positives", "negatives", *sums)},
-        auc=_auc("sum(wins + double(positives) * _lower)"),
-    )
+    # A group has at most one row per slice. Its positives also beat the negatives of all lower slices.
+    in_order = "sort_array(collect_list(struct(_slice, positives, negatives, wins)))"
+    step = struct_of(wins="so_far.wins + s.wins + s.positives * so_far.lower", lower="so_far.lower + s.negatives")
+    wins = f"aggregate({in_order}, {struct_of(wins='0D', lower='0D')}, (so_far, s) -> {step}).wins"
+    totals = {name: f"coalesce(sum({name}), 0)" for name in ("positives", "negatives", *sums)}
+    return aggregate(slices, by, **totals, auc=_auc(wins))
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str] = (), **sums: str) -> DataFrame:
@@ -134,15 +130,12 @@ def decile_lift(scored: DataFrame, by: Sequence[str] = (), bins: int = 10) -> Da
     single score has no deciles.
     """
     totals = running_totals(score_counts(scored, by), ["score"], by, rows="positives + negatives")
-    totals = derive(totals, _group=_group_key(by))
     quantiles = ", ".join(quantile(Fraction(step, bins), "score", "rows") for step in range(bins + 1))
-    edges = aggregate(
-        totals, ["_group"], edges=f"array_distinct(array({quantiles}))", base_rate="sum(positives) / max(rows_all)"
-    )
-    placed = derive(
-        attach(totals, edges.where("size(edges) > 1"), "_group"),
-        decile=" + ".join(f"int({step} < size(edges) - 1 AND get(edges, {step}) < score)" for step in range(1, bins)),
+    edged = with_group_facts(
+        totals, by, edges=f"array_distinct(array({quantiles}))", base_rate="sum(positives) / max(rows_all)"
     )
+    edges_below = (f"int({inner} < size(edges) - 1 AND get(edges, {inner}) < score)" for inner in range(1, bins))
+    placed = derive(edged.where("size(edges) > 1"), decile=" + ".join(edges_below))
     deciles = aggregate(
         placed,
         [*by, "decile"],
@@ -168,7 +161,7 @@ def sketched_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         points=f"percentile_approx(score, {shares}, {SKETCH_ACCURACY})",
     )
     counts = aggregate(
-        derive(sketches, score="explode(points)", _group=_group_key(by)),
+        derive(sketches, score="explode(points)", _group=group_key(by)),
         ["_group", *by, "score"],
         positives="count_if(label = 1)",
         negatives="count_if(label = 0)",
@@ -186,9 +179,9 @@ def sketched_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def sketched_gains(scored: DataFrame, percents: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
     """For each capacity in percent, a sketched cutoff and exact counts of the rows that reach it."""
-    usable = derive(scored.where(is_finite("score")), _group=_group_key(by))
     shares = array_of((100 - percent) / 100 for percent in percents)
-    cutoffs = aggregate(usable, ["_group"], cutoffs=f"percentile_approx(score, {shares}, {SKETCH_ACCURACY})")
+    cutoffs = f"percentile_approx(score, {shares}, {SKETCH_ACCURACY})"
+    compared = with_group_facts(scored.where(is_finite("score")), by, cutoffs=cutoffs)
     gains = {
         f"gain_{place}": struct_of(
             capacity_pct=str(percent),
@@ -199,6 +192,6 @@ def sketched_gains(scored: DataFrame, percents: Sequence[int], by: Sequence[str]
         )
         for place, percent in enumerate(percents)
     }
-    counted = aggregate(attach(usable, cutoffs, "_group"), by, positives="count_if(label = 1)", **gains)
+    counted = aggregate(compared, by, positives="count_if(label = 1)", **gains)
     listed = counted.selectExpr(*map(quote, by), rows_of(gains), "positives")
     return derive(listed, recall=ratio("called_positives", "positives")).drop("positives")

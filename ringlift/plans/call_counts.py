@@ -12,7 +12,7 @@ from ringlift.models.logistic import BALANCED, fit_logit
 from ringlift.models.scorecard import Scorecard
 from ringlift.operators import frequency
 from ringlift.operators.decisions import binary_metrics, classification_report, confusion_counts
-from ringlift.operators.frames import derive, project, small_frame, union_all
+from ringlift.operators.frames import derive, project, small_frame, union_all, with_single_row
 from ringlift.operators.ranking import roc_auc
 from ringlift.operators.segments import band_summary
 from ringlift.operators.splits import held_out_rows, random_split, stratified_split, training_rows
@@ -123,8 +123,9 @@ def contact_frequency_study(spark: SparkSession, data_dir: str, output_dir: str
     counts = checkpoint(confusion_counts(scored, by=["split"], strict=True))
 
     def findings() -> DataFrame:
-        test = roc_auc(held_out_rows(scored)).selectExpr("struct(positives + negatives AS test_rows, auc AS test_auc)")
-        return frequency.curve_summary(curve).withColumn("test", test.scalar()).select("*", "test.*").drop("test")
+        test = roc_auc(held_out_rows(scored))
+        test = project(test, test_rows="positives + negatives", test_auc="auc")
+        return with_single_row(frequency.curve_summary(curve), test)
 
     points = frequency.best_points(curve, BEST_POINTS)
     examples = small_frame(spark, [(calls,) for calls in EXAMPLE_CALLS], "calls int")

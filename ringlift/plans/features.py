@@ -35,7 +35,7 @@ def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoded features, ranked by their importance in a forest of 200 fully grown trees."""
-    return deep_trees.forest_importance(training_rows(split_contacts(spark, data_dir)), CONTACT, FEATURES)
+    return deep_trees.forest_importance(training_rows(split_contacts(spark, data_dir)), FEATURES)
 
 
 def boosting_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ class FeatureEvidence:
             spark,
             lambda: fit_boosting(train, FEATURES).importance(spark),
             lambda: selection.recursive_elimination(rows, FEATURES),
-            lambda: deep_trees.forest_importance(train, CONTACT, FEATURES),
+            lambda: deep_trees.forest_importance(train, FEATURES),
             lambda: checkpoint(segments.mutual_information(rows, FEATURES)),
             lambda: checkpoint(target_correlation(rows, NUMERICS)),
         )

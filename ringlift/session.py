@@ -68,10 +68,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread_out(frame: DataFrame, row_count: int) -> DataFrame:
-    """Deal rows out to idle cores before work that is heavy per row. A big table is left as it is."""
+    """Deal a small table out to idle cores before work that is heavy per row. A big one is left as it is."""
     cores = core_count(frame.sparkSession)
     tasks = min(cores, row_count // _MIN_TASK_ROWS)
-    return frame.repartition(tasks) if tasks > 1 and row_count < cores * _ROWS_PER_SPLIT else frame
+    if tasks > 1 and row_count < cores * _ROWS_PER_SPLIT and frame.rdd.getNumPartitions() < tasks:
+        return frame.repartition(tasks)
+    return frame
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -8,7 +8,6 @@ from ringlift.layout import FEATURES
 from ringlift.models.blend import BLEND_MODELS
 from ringlift.operators.frames import project
 from ringlift.plans import call_counts, features, inputs, scoring
-from tests.support import brute_force
 from tests.support.brute_force import auc, by_id, logit_scores
 
 

@@ -16,7 +16,7 @@ from tests.support.compare import assert_rows, rows
 
 
 def table_sizes(release) -> dict[str, int]:
-    return {path.name: release.read(path.name).count() for path in Path(release.path).iterdir() if path.is_dir()}
+    return {path.stem: release.read(path.stem).count() for path in Path(release.path).glob("*.parquet")}
 
 
 def test_targeting_study(spark, awkward_data, awkward_split, tmp_path):

@@ -8,6 +8,7 @@ from numpy.testing import assert_allclose
 from ringlift.layout import FEATURES, TOP7
 from ringlift.models import binning, deep_trees
 from ringlift.models.boosting import fit_boosting
+from ringlift.models.draws import bootstrap_counts
 from ringlift.operators.splits import held_out_rows, training_rows
 from ringlift.plans import features, modelling
 from ringlift.plans.inputs import split_contacts
@@ -101,13 +102,28 @@ def test_forest_importance_agrees_with_an_independent_forest(spark, awkward_data
 
 def test_forest_is_the_same_wherever_the_crown_ends(spark, contacts, monkeypatch):
     train = training_rows(contacts)
-    whole_trees = deep_trees.forest_importance(train, "contact_id", FEATURES, trees=6)
+    whole_trees = deep_trees.forest_importance(train, FEATURES, trees=6)
     monkeypatch.setattr(deep_trees, "_SUBTREES_PER_SHUFFLE", 20)
     monkeypatch.setattr(deep_trees, "_CELLS_PER_PASS", 400)
-    in_pieces = deep_trees.forest_importance(train.repartition(3), "contact_id", FEATURES, trees=6, subtree_rows=120)
+    in_pieces = deep_trees.forest_importance(train.repartition(3), FEATURES, trees=6, subtree_rows=120)
     assert_rows(in_pieces, rows(whole_trees))
 
 
+def test_a_flood_of_equal_rows_costs_the_forest_no_passes(spark, monkeypatch):
+    frame = spark.range(50_000).selectExpr("IF(id < 200, id, 77) AS x", "int(id % 3 = 0) AS label")
+    monkeypatch.setattr(deep_trees._Crown, "_split_level", None)
+    assert rows(deep_trees.forest_importance(frame, ["x"], trees=3, subtree_rows=300)) == [("x", "", 1.0, 1)]
+
+
+@pytest.mark.parametrize("copies", [1, 2, 32, 33, 10**12])
+def test_bootstrap_counts_have_poisson_moments(copies):
+    keys = np.arange(100_000)
+    first, second = (bootstrap_counts(keys, np.full(len(keys), copies), resample) for resample in (0, 1))
+    assert first.mean() == pytest.approx(copies, abs=4 * (copies / len(keys)) ** 0.5)
+    assert first.var() == pytest.approx(copies, rel=0.03)
+    assert abs(np.corrcoef(first, second)[0, 1]) < 0.015
+
+
 def test_deep_tree_is_the_same_wherever_the_crown_ends(spark, awkward_data, contacts):
     whole_tree = held_out_rows(modelling.balanced_tree_scores(spark, awkward_data)).select("contact_id", "score")
     train, test = training_rows(contacts), held_out_rows(contacts)
