@@ -162,6 +162,8 @@ class Encoder:
         matrix = np.empty((batch.num_rows, len(self.numerics)))
         for place, feature in enumerate(self.numerics):
             matrix[:, place] = batch[feature].to_numpy(zero_copy_only=False)
+            if not np.isfinite(matrix[:, place]).all():
+                raise ValueError(f"{feature} has missing values; keep only `complete_rows` for a model.")
         return matrix
 
     def active(self, batch: pa.RecordBatch) -> np.ndarray:

@@ -12,7 +12,8 @@ from ringlift.models.logistic import BALANCED, fit_logit
 from ringlift.models.scorecard import Scorecard
 from ringlift.operators import frequency
 from ringlift.operators.decisions import binary_metrics, classification_report, confusion_counts
-from ringlift.operators.frames import derive, project, small_frame, union_all, with_single_row
+from ringlift.operators.frames import aggregate, derive, project, small_frame, union_all, with_single_row
+from ringlift.operators.profile import class_distribution
 from ringlift.operators.ranking import roc_auc
 from ringlift.operators.segments import band_summary
 from ringlift.operators.splits import held_out_rows, random_split, stratified_split, training_rows
@@ -120,12 +121,16 @@ def contact_frequency_study(spark: SparkSession, data_dir: str, output_dir: str
     curve, rows = side_by_side(spark, lambda: _curve(spark, data_dir), lambda: random_split(contacts, CONTACT))
     card = fit_logit(training_rows(rows), _BALANCED_CALLS_MODEL)
     scored = project(rows, "split", "label", score=card.probability())
-    counts = checkpoint(confusion_counts(scored, by=["split"], strict=True))
+    classes, counts = side_by_side(
+        spark,
+        lambda: checkpoint(class_distribution(rows, by=["split"])),
+        lambda: checkpoint(confusion_counts(scored, by=["split"], strict=True)),
+    )
 
     def findings() -> DataFrame:
-        test = roc_auc(held_out_rows(scored))
-        test = project(test, test_rows="positives + negatives", test_auc="auc")
-        return with_single_row(frequency.curve_summary(curve), test)
+        size = aggregate(held_out_rows(classes), [], test_rows="coalesce(sum(total), 0)")
+        quality = project(roc_auc(held_out_rows(scored)), test_auc="auc")
+        return with_single_row(with_single_row(frequency.curve_summary(curve), size), quality)
 
     points = frequency.best_points(curve, BEST_POINTS)
     examples = small_frame(spark, [(calls,) for calls in EXAMPLE_CALLS], "calls int")
@@ -135,7 +140,8 @@ def contact_frequency_study(spark: SparkSession, data_dir: str, output_dir: str
         findings=findings,
         conversion_curve=points,
         best_points=points.where("top_position IS NOT NULL"),
-        split_measures=derive(binary_metrics(counts), positives="tp + fn", negatives="fp + tn"),
+        class_counts=classes,
+        split_measures=binary_metrics(counts),
         test_report=classification_report(held_out_rows(counts)),
         probabilities=_probability_curve(spark, "balanced", card),
         cubic_trend=lambda: frequency.polynomial_trend(curve),

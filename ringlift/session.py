@@ -11,14 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-SESSION_SETTINGS = {
+# These have to be known before Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These apply unless the cluster or the caller sets them.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams never drop late rows, so their state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,8 +37,11 @@ _ROWS_PER_SPLIT = 1_000_000
 
 def build_session(app_name: str = "ringlift", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by `settings`."""
-    chosen = SESSION_SETTINGS | dict(settings or {})
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    chosen = STARTUP_SETTINGS | dict(settings or {})
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    for name in DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, DEFAULT_SETTINGS[name])
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.errors import PythonException
 
 from ringlift.layout import FEATURES, TOP7, TOP12
 from ringlift.models import blocks, logistic
@@ -60,6 +61,12 @@ def test_separable_classes_with_an_outlier_converge(spark):
     assert_allclose([errors.sum(), errors @ table.x + slope], 0, atol=1e-5)
 
 
+def test_a_gap_in_the_training_rows_is_named(spark):
+    frame = spark.createDataFrame([(1.0, 0), (None, 1), (3.0, 1)], "price double, label int")
+    with pytest.raises(PythonException, match="price has missing values"):
+        fit_logit(frame, LogitSpec(["price"]))
+
+
 def test_legacy_model_finds_its_features_in_the_schema(spark, awkward_data):
     found = by_id(modelling.legacy_logit_scores(spark, awkward_data), "legacy_id")
     inputs = by_id(read_table(spark, awkward_data, "legacy_contacts"), "legacy_id").drop(columns=["duration", "y"])

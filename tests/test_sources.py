@@ -88,6 +88,10 @@ def test_merging_the_feed_in_pieces_and_again_gives_the_same_table(spark, awkwar
     assert_matches_sql(merged, feeds_sql.MERGED_CONTACTS, awkward_data)
 
 
+def test_the_session_keeps_stream_state_off_the_heap(spark):
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 
