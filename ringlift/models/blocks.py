@@ -7,7 +7,7 @@ import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched
+from itertools import batched, chain
 from typing import Any, Self
 
 import numpy as np
@@ -107,7 +107,7 @@ class Blocks:
         self.release()
 
     def release(self) -> None:
-        """Free the cache. Frames made by `regroup` stay valid."""
+        """Free the cache. Frames made from the blocks stay valid."""
         self._frame.unpersist()
 
     def total(self, measure: Measure, combine: np.ufunc = np.add) -> list[np.ndarray]:
@@ -118,6 +118,10 @@ class Blocks:
             parts = _combine_per_task(parts.repartition(partitions), list, combine)
         return _combine_all((pickle.loads(row.packed) for row in parts.collect()), combine)
 
+    def unpack(self, convert: Callable[[Block], Iterable[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
+        """The frame of the rows that `convert` makes of each block."""
+        return self._frame.mapInArrow(lambda batches: chain.from_iterable(map(convert, _unpack(batches))), schema)
+
     def regroup(
         self,
         assign: Callable[[Block], Iterable[tuple[np.ndarray, Block]]],
@@ -127,10 +131,5 @@ class Blocks:
         group_count: int,
     ) -> DataFrame:
         """`finish_groups` on the rows that `assign` yields for each block, along with their group numbers."""
-
-        def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _unpack(batches):
-                for groups, rows in assign(block):
-                    yield to_pieces(groups, rows, record)
-
-        return finish_groups(self._frame.mapInArrow(scatter, PIECES), record, finish, schema, group_count)
+        pieces = self.unpack(lambda block: (to_pieces(groups, rows, record) for groups, rows in assign(block)), PIECES)
+        return finish_groups(pieces, record, finish, schema, group_count)

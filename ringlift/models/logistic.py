@@ -13,14 +13,13 @@ from typing import Literal, Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSlicer
 from pyspark.sql import DataFrame, Row
 
-from ringlift.functions.sql import array_of, one_of, quote
+from ringlift.functions.sql import quote
 from ringlift.models.blocks import Block, Blocks
 from ringlift.models.newton import Objective, minimize
 from ringlift.models.scorecard import Scorecard, Slope
+from ringlift.models.wide import minimize_wide
 from ringlift.operators.columns import column_roles
 from ringlift.operators.encoding import Encoder, Scale, balanced_weights
 from ringlift.operators.frames import aggregate, collect_bounded, derive, project
@@ -160,7 +159,7 @@ class LogitTrainer:
     def _solve(self, objectives: Sequence[Objective]) -> list[np.ndarray]:
         if all(len(objective.penalty) <= MAX_NEWTON_SLOTS for objective in objectives):
             return minimize(self._cached_blocks(), objectives)
-        return [self._solve_wide(objective) for objective in objectives]
+        return [minimize_wide(self._cached_blocks(), objective) for objective in objectives]
 
     def _cached_blocks(self) -> Blocks:
         encoder = self.encoder
@@ -184,39 +183,6 @@ class LogitTrainer:
             self._blocks = Blocks(rows, to_block)
         return self._blocks
 
-    def _solve_wide(self, objective: Objective) -> np.ndarray:
-        """Minimize the same objective with MLlib, whose memory grows only linearly with the width."""
-        # MLlib penalizes all coefficients alike, so each numeric is stretched until that is right.
-        stretch = objective.penalty[1:] ** -0.5
-        scales = [Scale()] * len(self.encoder.numerics)
-        for (slot, scale), factor in zip(objective.numerics.items(), stretch):
-            scales[slot] = Scale(scale.center, scale.spread / factor)
-        rows = self._rows.where(one_of("_part", objective.parts))
-        rows = derive(_with_vectors(rows, self.encoder, scales), _weight=f"{array_of(objective.class_weights)}[label]")
-        estimator = LogisticRegression(
-            weightCol="_weight",
-            regParam=1 / float(np.dot(objective.class_weights, self.class_sizes(objective.parts))),
-            standardization=False,
-            tol=1e-12,
-            maxIter=2_000,
-        )
-        in_use = VectorSlicer(inputCol="_slots", outputCol="features", indices=objective.slots)
-        model = estimator.fit(in_use.transform(rows))
-        return np.append(model.intercept, model.coefficients.toArray() * stretch)
-
-
-def _with_vectors(rows: DataFrame, encoder: Encoder, scales: Sequence[Scale]) -> DataFrame:
-    """`label`, and `_slots`: an MLlib vector with all of the encoder's slots."""
-    numbers = {f"_number_{i}": scales[i].standardize(quote(name)) for i, name in enumerate(encoder.numerics)}
-    codes = {f"_code_{i}": f"active_slots[{i}] - {first}" for i, first in enumerate(encoder.first_slots.values())}
-    rows = project(encoder.one_hot(rows), "label", **numbers, **codes)
-    for name, slots in zip(codes, encoder.indicators.values()):
-        # One value more than there are, as the encoder drops the last.
-        rows = rows.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": len(slots) + 1}})
-    vectors = [f"{name}_vector" for name in codes]
-    rows = OneHotEncoder(inputCols=list(codes), outputCols=vectors).fit(rows).transform(rows)
-    return VectorAssembler(inputCols=[*numbers, *vectors], outputCol="_slots").transform(rows).select("label", "_slots")
-
 
 def fit_logits(train: DataFrame, specs: Mapping[Key, LogitSpec], part: str = "0") -> dict[Key, Scorecard]:
     """Fit several logistic models on the same rows."""

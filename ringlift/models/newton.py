@@ -36,12 +36,20 @@ class Objective:
         return [*self.numerics, *(slot for slots in self.indicators.values() for slot in slots)]
 
     @property
-    def _spans(self) -> list[slice]:
+    def spans(self) -> list[slice]:
         """Where each encoded column's coefficients lie."""
         ends = accumulate(map(len, self.indicators.values()), initial=1 + len(self.numerics))
         return [slice(*bounds) for bounds in pairwise(ends)]
 
-    def _inputs(self, block: Block) -> tuple[np.ndarray, list[tuple[np.ndarray, int]]]:
+    def own_rows(self, block: Block) -> Block:
+        """The rows of a block that the model learns from."""
+        return take(block, np.flatnonzero(np.isin(block["part"], self.parts)))
+
+    def row_weights(self, block: Block) -> np.ndarray:
+        """How much each row counts in the loss."""
+        return np.take(self.class_weights, block["label"]) * block["copies"]
+
+    def inputs(self, block: Block) -> tuple[np.ndarray, list[tuple[np.ndarray, int]]]:
         """The dense inputs by rows, and each encoded column's codes and size. The last code means none."""
         numbers = [(block["numbers"][:, slot] - center) / spread for slot, (center, spread) in self.numerics.items()]
         coded = []
@@ -53,14 +61,14 @@ class Objective:
 
     def measure(self, block: Block, coefficients: np.ndarray) -> list[np.ndarray]:
         """A block's share of the loss, the gradient, the Hessian's dense rows and its indicator pairs."""
-        block = take(block, np.flatnonzero(np.isin(block["part"], self.parts)))
-        (dense, coded), label = self._inputs(block), block["label"]
+        block = self.own_rows(block)
+        (dense, coded), label = self.inputs(block), block["label"]
         margin = coefficients[: len(dense)] @ dense
-        for (codes, _), span in zip(coded, self._spans):
+        for (codes, _), span in zip(coded, self.spans):
             margin += np.append(coefficients[span], 0.0).take(codes)
         softplus = np.logaddexp(0.0, margin)
         probability = np.exp(margin - softplus)
-        weight = np.take(self.class_weights, label) * block["copies"]
+        weight = self.row_weights(block)
         curvature = weight * probability * np.exp(-softplus)
 
         def by_input(amount: np.ndarray) -> np.ndarray:
@@ -81,7 +89,7 @@ class Objective:
         """The whole penalized Hessian. Two indicators of one column are never on together."""
         upper = np.diag(dense_rows[0])
         upper[: len(dense_rows)] = np.triu(dense_rows)
-        for rows, columns in combinations(self._spans, 2):
+        for rows, columns in combinations(self.spans, 2):
             table = upper[rows, columns]
             table[:], pairs = pairs[: table.size].reshape(table.shape), pairs[table.size :]
         return upper + np.triu(upper, 1).T + np.diag(self.penalty)

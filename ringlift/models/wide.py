@@ -1,0 +1,55 @@
+"""Logistic models with too many inputs for a Hessian, fitted by MLlib's L-BFGS on sparse vectors."""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+from ringlift.models.blocks import Block, Blocks
+from ringlift.models.newton import Objective
+from ringlift.session import checkpoint
+
+_EXAMPLES = StructType().add("label", "double").add("weight", "double").add("features", VectorUDT())
+
+
+def _sparse_vectors(width: int, places: np.ndarray, values: np.ndarray) -> pa.StructArray:
+    """MLlib's sparse vectors in their Arrow form, one per row of `values`, without the zeros."""
+    used = values != 0
+    ends = np.append(0, used.sum(axis=1).cumsum())
+    parts = [
+        pa.array(np.zeros(len(values), np.int8)),
+        pa.array(np.full(len(values), width, np.int32)),
+        pa.ListArray.from_arrays(ends, places[used].astype(np.int32)),
+        pa.ListArray.from_arrays(ends, values[used]),
+    ]
+    return pa.StructArray.from_arrays(parts, ["type", "size", "indices", "values"]).cast(to_arrow_type(VectorUDT()))
+
+
+def _examples(objective: Objective, stretch: np.ndarray, block: Block) -> Iterator[pa.RecordBatch]:
+    block = objective.own_rows(block)
+    (_, *numbers), coded = objective.inputs(block)
+    places = [np.full(len(column), place) for place, column in enumerate(numbers)]
+    values = [column * factor for column, factor in zip(numbers, stretch)]
+    for (codes, size), span in zip(coded, objective.spans):
+        places.append(codes + span.start - 1)
+        values.append((codes < size - 1).astype(float))
+    vectors = _sparse_vectors(len(stretch), np.column_stack(places), np.column_stack(values))
+    yield pa.record_batch([block["label"].astype(float), objective.row_weights(block), vectors], _EXAMPLES.names)
+
+
+def minimize_wide(blocks: Blocks, objective: Objective) -> np.ndarray:
+    """The optimal coefficients, with memory that grows only linearly with their number."""
+    # MLlib penalizes all coefficients alike, so each input is stretched until that is right.
+    stretch = objective.penalty[1:] ** -0.5
+    examples = checkpoint(blocks.unpack(partial(_examples, objective, stretch), _EXAMPLES))
+    # Its loss is a weighted mean, not a sum.
+    penalty = 1 / examples.selectExpr("sum(weight)").first()[0]
+    model = LogisticRegression(
+        weightCol="weight", regParam=penalty, standardization=False, tol=1e-12, maxIter=2_000
+    ).fit(examples)
+    return np.append(model.intercept, model.coefficients.toArray() * stretch)

@@ -15,21 +15,27 @@ class Folder:
         return self._path_type(self._root, name)
 
     def folders_with(self, marker: str) -> list[str]:
+        """The sorted names of the subfolders that hold a file named `marker`."""
         found = self._system.globStatus(self._child(f"*/{marker}")) or []
         return sorted(status.getPath().getParent().getName() for status in found)
 
     def holds(self, name: str) -> bool:
+        """Whether there is a file or subfolder of that name."""
         return self._system.exists(self._child(name))
 
     def create(self, name: str) -> None:
+        """Make a subfolder and any missing parents."""
         self._system.mkdirs(self._child(name))
 
     def touch(self, name: str) -> None:
+        """Make an empty file, which must not exist yet."""
         self._system.create(self._child(name), False).close()
 
     def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that isn't in use."""
         if not self._system.rename(self._child(name), self._child(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self._root.toString()}.")
 
     def remove(self, name: str) -> None:
+        """Remove a subfolder with its contents. Only for one that the running job made itself."""
         self._system.delete(self._child(name), True)

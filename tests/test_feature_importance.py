@@ -58,6 +58,13 @@ def test_elimination_drops_the_weakest_each_time(spark, awkward_data, awkward_sp
             assert np.abs(weights[dropped]).max() <= np.abs(weights[~dropped]).min() + 1e-4
 
 
+def test_elimination_starts_from_more_indicators_than_a_hessian_allows(spark):
+    frame = spark.range(3_000).selectExpr("id AS serial", "id % 3 AS kind", "int(id % 3 = 0 OR id % 50 = 1) AS label")
+    found = selection.recursive_elimination(frame, ["serial", "kind"], keep=3, step=0.25)
+    assert found.count() == 3_003
+    assert rows(found.where("dropped_in_round IS NULL").select("feature")) == [("kind",)] * 3
+
+
 def test_accuracy_drops_are_near_their_expectation(spark, awkward_data, awkward_split, shuffled_log_odds):
     found, labels = by_id(features.permutation_accuracy(spark, awkward_data), "feature"), awkward_split.label.to_numpy()
     base, shuffles = shuffled_log_odds

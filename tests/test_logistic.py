@@ -53,6 +53,19 @@ def test_wide_models_minimize_the_same_objective(spark, awkward_data, awkward_sp
     assert_allclose(found.score, expected, atol=1e-4)
 
 
+def test_a_fit_survives_the_loss_of_its_cached_rows(spark, awkward_data, monkeypatch):
+    train, one_pass = training_rows(split_contacts(spark, awkward_data)), blocks.Blocks.total
+    undisturbed = fit_logit(train, LogitSpec(TOP12))
+
+    def lose_cache_afterwards(*arguments):
+        sums = one_pass(*arguments)
+        spark.catalog.clearCache()
+        return sums
+
+    monkeypatch.setattr(blocks.Blocks, "total", lose_cache_afterwards)
+    assert fit_logit(train, LogitSpec(TOP12)) == undisturbed
+
+
 def test_separable_classes_with_an_outlier_converge(spark):
     table = pd.DataFrame({"x": [*range(-40, 3), 10_000.0], "label": [0] * 41 + [1] * 3})
     card = fit_logit(spark.createDataFrame(table), LogitSpec(["x"], standardize=False, positive_weight=500))
