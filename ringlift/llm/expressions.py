@@ -1,6 +1,11 @@
-"""A shorthand for nested array expressions."""
+"""Expressions that several corpus operators share."""
 
 
 def let(name: str, value: str, body: str) -> str:
     """`body` with `value` computed once as `name`. Spark shares no subexpressions within lambda functions."""
     return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def content_address(text: str) -> str:
+    """The 32 bytes of a text's SHA-256. A null text has the address of the empty one."""
+    return f"unhex(sha2(coalesce(string({text}), ''), 256))"

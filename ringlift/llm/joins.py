@@ -8,19 +8,21 @@ from ringlift.operators.ordering import top_k
 from ringlift.session import shuffle_partitions
 
 # Up to this many keys of a fixed, small width are broadcast.
-BROADCAST_KEYS = 2_000_000
+BROADCAST_KEYS = 1_000_000
 # A smaller group isn't worth spreading.
 HOT_ROWS = 256
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join `rows` to the stored table `groups`, which has one row per `key` with its number of `members`.
+def join_groups(
+    rows: DataFrame, groups: DataFrame, key: str, how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """Join `rows` to `groups`, which has one row per `key`. That table or `sizes` counts each key's `members`.
 
     The largest groups, at most one per shuffle partition, are salted. No other group can exceed a partition's
     fair share of the rows.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    largest = top_k(groups.where(f"members > {HOT_ROWS}"), ["-members", key], partitions)
+    largest = top_k((groups if sizes is None else sizes).where(f"members > {HOT_ROWS}"), ["-members", key], partitions)
     hot = F.broadcast(project(largest, key, _salts=f"int(least(ceil(4 * members / {HOT_ROWS}), {partitions}))"))
     salted = derive(rows.join(hot, key, "left"), _salt="IF(_salts IS NULL, 0, pmod(hash(*), _salts))")
     copies = derive(groups.join(hot, key, "left"), _salt="explode(sequence(0, coalesce(_salts, 1) - 1))")

@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringlift.functions.sql import array_of, literal, one_of
 from ringlift.llm.byte_bpe import BytePairModel, encode_and_decode
+from ringlift.llm.edit_fingerprints import EditEmbedding, edit_duplicates
 from ringlift.llm.licenses import scan_licenses
+from ringlift.llm.minhash import CirculantMinHash, near_duplicates
+from ringlift.llm.packing import pack_by_retrieval
 from ringlift.llm.secret_scan import BASE_RULES, RULES, SecretLedger, SecretRule
 from ringlift.llm.tables import read_corpus, read_documents
 from ringlift.llm.token_counts import ProvenVocabulary, count_tokens
+from ringlift.llm.toxicity import MAX_EXAMPLES, fit_toxicity, score_toxicity
 from ringlift.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls
+from ringlift.llm.vector_search import quantise, top_inner_products
 from ringlift.operators.frames import derive, project
 
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
 
 SITE_RULES = (
     SiteRule(BLOCK, "net", "/"),
@@ -52,6 +58,40 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_corpus(spark, data_dir, "pages"), SITE_RULES)
 
 
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in sequences of 4,096 tokens, with a checksum of its ids."""
+    vocabulary = ProvenVocabulary.from_file(WORD_VOCABULARY, tokenizer_dir)
+    pieces = pack_by_retrieval(read_corpus(spark, data_dir, "documents"), vocabulary, END_OF_DOCUMENT)
+    summed = derive(pieces, ids_crc32="crc32(ids)")
+    return summed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
+    """Every document's class among those whose sets of five-word shingles have a Jaccard similarity of `threshold`."""
+    return near_duplicates(read_documents(spark, data_dir), CirculantMinHash(threshold))
+
+
+def top_scoring_vectors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each embedding whose id is divisible by 50, the `k` others with the highest integer inner product."""
+    vectors = quantise(read_corpus(spark, data_dir, "embeddings"))
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k)
+
+
+def edit_duplicate_classes(spark: SparkSession, data_dir: str, max_edits: int = 16) -> DataFrame:
+    """Every document's class among those that share a fingerprint band and differ in few characters."""
+    return edit_duplicates(read_documents(spark, data_dir), EditEmbedding(), max_edits)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, max_examples: int = MAX_EXAMPLES) -> DataFrame:
+    """Every document's toxicity with its evidence. A fifth of the ids is `held_out`: their labels go unused."""
+    held_out = "coalesce(crc32(string(doc_id)) % 5 = 0, FALSE)"
+    labels = read_corpus(spark, data_dir, "labels").where(f"NOT {held_out}")
+    model = fit_toxicity(read_corpus(spark, data_dir, "documents"), labels, max_examples=max_examples)
+    scored = score_toxicity(read_documents(spark, data_dir), model)
+    decided = derive(scored, held_out=held_out, predicted="int(score >= 0.5)")
+    return decided.select("doc_id", "held_out", "score", "predicted", "terms", "neighbours")
+
+
 def _span_list(rules: Sequence[SecretRule]) -> str:
     """The findings of some rules as `kind:start:end`, by start and then in the order of the rules."""
     kinds = [rule.kind for rule in rules]

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from ringlift.functions.sql import array_of, literal, one_of, quote, struct_of
-from ringlift.llm.expressions import let
+from ringlift.llm.expressions import content_address, let
 from ringlift.llm.joins import broadcast_if_few
 from ringlift.llm.tables import Scratch
 from ringlift.operators.frames import aggregate, derive, project
@@ -63,10 +63,6 @@ _FINDINGS = "array<struct<start:bigint, end:bigint, kind:string, first_byte:bigi
 _SCANS = f"blob binary, versions array<string>, findings {_FINDINGS}"
 
 
-def _blob(text: str) -> str:
-    return f"unhex(sha2(coalesce(string({text}), ''), 256))"
-
-
 def _steps(rule: SecretRule) -> str:
     """For each match of a rule that is due: its size, and how far its end lies from that of the match before."""
     pattern = literal(rule.pattern)
@@ -117,7 +113,7 @@ class SecretLedger:
 
     def update(self, files: DataFrame) -> DataFrame:
         """Scan each distinct `text` with the rules that haven't seen it. Returns the ledger's new rows."""
-        texts, versions = project(files, blob=_blob("text"), text="string(text)"), array_of(self._versions)
+        texts, versions = project(files, blob=content_address("text"), text="string(text)"), array_of(self._versions)
         blobs, earlier = texts.dropDuplicates(["blob"]), self._scans()
         with Scratch(self._spark) as scratch:
             if earlier is None:
@@ -149,13 +145,13 @@ class SecretLedger:
             ["blob"],
             findings="sort_array(collect_list(struct(start, end, kind, first_byte, end_byte, version)))",
         )
-        joined = attach(project(files, *keys, blob=_blob("text")), found, "blob", "left")
+        joined = attach(project(files, *keys, blob=content_address("text")), found, "blob", "left")
         return project(joined, *keys, blob="lower(hex(blob))", findings="coalesce(findings, array())")
 
-    def redact(self, files: DataFrame, mask: str = MASK) -> DataFrame:
+    def redact(self, files: DataFrame, mask: str = MASK, length_column: str | None = None) -> DataFrame:
         """All rows and columns, with `mask` in place of each secret in `text`. Overlapping secrets get one mask.
 
-        Any other text, a null one included, stays as it is.
+        If the table has `length_column`, it gets the new length. Other rows, null texts included, stay as they are.
         """
         earlier = "ORDER BY first_byte, end_byte ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         reached = derive(self._findings(files), reach=f"max(end_byte) OVER (PARTITION BY blob {earlier})")
@@ -166,9 +162,10 @@ class SecretLedger:
             gaps=f"sort_array(collect_list(IF(reach >= first_byte, NULL, {gap})))",
             tail="max(end_byte)",
         )
-        rows = attach(project(files, blob=_blob("text"), file="struct(*)"), clean_parts, "blob", "left")
+        rows = attach(project(files, blob=content_address("text"), file="struct(*)"), clean_parts, "blob", "left")
         kept = "transform(gaps, gap -> string(substr(raw, gap.first + 1, gap.size)))"
         masked = f"array_join(array_append({kept}, string(substr(raw, tail + 1))), {literal(mask)})"
-        columns = {name: f"file.{quote(name)}" for name in files.columns}
-        columns["text"] = f"IF(gaps IS NULL, string(file.text), {let('raw', 'binary(file.text)', masked)})"
+        rows = derive(rows, masked=f"IF(gaps IS NULL, NULL, {let('raw', 'binary(string(file.text))', masked)})")
+        changed = {"text": "masked", length_column: "length(masked)"}
+        columns = {name: f"coalesce({changed.get(name, 'NULL')}, file.{quote(name)})" for name in files.columns}
         return project(rows, **columns)
