@@ -31,8 +31,8 @@ class BlockMaxIndex:
         self._maxima = np.zeros((term_count, self._blocks))
         np.maximum.at(self._maxima.reshape(-1), cells, weights)
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The `k` vectors other than `skip` with the highest positive inner products, and those. Ties: the first."""
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The `k` vectors with the highest positive inner products, and those. Ties go to the lower number."""
         bounds = weights @ self._maxima[terms]
         waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
         best, scores, wave = np.empty(0, np.int64), np.empty(0), 2

@@ -1,16 +1,15 @@
 """Scoring toxicity by the votes of the nearest labelled examples under TF-IDF cosine.
 
-A few words make a text toxic, while cosine between whole texts follows their topics. So each example is cut
-down to its telling terms, those that are far and significantly more common in toxic examples. A document keeps
-all its terms. Its cosine with an example then says both how alike their telling terms are and how much of the
-document these make up. The nearest examples are found exactly, and Platt scaling of the examples' own
-leave-one-out votes turns a vote into a probability.
+A few words make a text toxic, while cosine over all words follows its topic. So the vocabulary is selected
+(Yang and Pedersen, 1997): it holds the words and stems that are far and significantly more common in toxic
+examples, and one more term that stands for every other word. The nearest examples are found exactly, and Platt
+scaling of the examples' own leave-one-out votes turns a vote into a probability.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringlift.functions.sql import literal
-from ringlift.llm.batches import Words, lists_of, map_column, search_terms, slices, split_words
+from ringlift.llm.batches import lists_of, map_column, search_terms, slices, split_words
 from ringlift.llm.block_max import BlockMaxIndex
 from ringlift.llm.tables import Scratch, texts_of
 from ringlift.operators.frames import TooLargeError, aggregate, derive, project
@@ -27,94 +26,106 @@ from ringlift.operators.ordering import top_k
 from ringlift.session import core_count
 
 MAX_EXAMPLES = 30_000
-# With these, the model that is sent to the executors stays below about 60 MB.
-MAX_KNOWN_TERMS = 100_000
+# With these, the model that is sent to the executors stays below about 40 MB.
 MAX_TELLING_TERMS = 4_096
-MAX_POSTINGS = 3_000_000
-_LONGEST_KNOWN_TERM = 64
+MAX_POSTINGS = 2_000_000
 
-_STEM_LETTERS = 5
+# A word's first letters serve as stems, which needs no knowledge of its language.
+STEM_LENGTHS = (4, 5, 6, 7)
 # A telling term is at least this many times as common among toxic examples as among clean ones.
 _LEAST_LIFT = 8
+_FALSE_DISCOVERY_RATE = 0.05
 
-_NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "toxic": pa.bool_()})
 _SCORES = (
-    "score double, terms array<string>, neighbours array<struct<doc_id:bigint, similarity:double, toxic:boolean>>"
+    "score double, terms array<string>, "
+    "neighbours array<struct<doc_id:bigint, similarity:double, examples:bigint, toxic_examples:bigint>>"
 )
 
+# A sparse vector: its terms in order, and their weights.
+Vector = tuple[np.ndarray, np.ndarray]
 
-def _terms(texts: pa.Array) -> Words:
-    """Each word and, as a stem that needs no knowledge of the language, the first letters of each long one."""
-    words = search_terms(split_words(texts))
-    stems = pc.utf8_slice_codeunits(words.distinct, 0, _STEM_LETTERS)
-    both = pc.binary_join_element_wise(words.distinct, " ", stems, "*", "")
-    is_long = pc.greater(pc.utf8_length(words.distinct), _STEM_LETTERS)
-    return words.replace(split_words(pc.if_else(is_long, both, words.distinct)))
 
+def _forms(words: pa.Array) -> Iterator[pa.Array]:
+    """The words, then their stems of each length with a star. A word that is too short has a null stem."""
+    yield words
+    lengths = pc.utf8_length(words)
+    for length in STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
+        yield pc.if_else(pc.greater(lengths, length), stems, None)
 
-def _term_counts(terms: Words, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of a `wanted` text and a term, in order of text, with how often each occurs."""
-    pairs, counts = np.unique((terms.owners << 32 | terms.codes)[wanted.repeat(terms.counts)], return_counts=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+def _each_vector(terms: pa.Array, weights: pa.Array) -> Iterator[Vector]:
+    return zip(terms.to_numpy(False), weights.to_numpy(False))
 
 
 @dataclass(frozen=True)
-class TermWeights:
-    """The inverse document frequencies among the examples, and the numbers of the telling terms."""
+class Vocabulary:
+    """The `telling` terms, and the inverse document frequency of each and then of the term for other words."""
 
-    rarity: Mapping[str, float]
-    unknown_rarity: float
-    telling: Mapping[str, int]
+    telling: Sequence[str]
+    rarity: np.ndarray
 
     def vectors(self, texts: pa.Array) -> list[pa.ListArray]:
-        """Each text's telling terms, and their weights in its whole TF-IDF vector, which has length 1."""
-        terms = _terms(texts)
-        spellings = terms.distinct.to_numpy(False)
-        numbers = np.fromiter(map(self.telling.get, spellings, repeat(-1)), np.int64)
-        rarity = np.fromiter(map(self.rarity.get, spellings, repeat(self.unknown_rarity)), float)
-        owners, codes, counts = _term_counts(terms, terms.totals(numbers >= 0) > 0)
-        weights = (1 + np.log(counts)) * rarity[codes]
-        # Whole numbers add up alike in any order, so a text's length doesn't depend on the others in its batch.
-        lengths = np.sqrt(np.bincount(owners, np.rint(weights**2 * 2**24), len(texts)) / 2**24)
-        kept = np.flatnonzero(numbers[codes] >= 0)
-        kept = kept[np.lexsort((numbers[codes[kept]], owners[kept]))]
-        sizes = np.bincount(owners[kept], minlength=len(texts))
-        return [lists_of(numbers[codes[kept]], sizes), lists_of(weights[kept] / lengths[owners[kept]], sizes)]
+        """The terms and weights of each text's TF-IDF vector of length 1. A text's end counts as an other word."""
+        words, known = search_terms(split_words(texts)), pa.array(self.telling, pa.string())
+        numbers = np.column_stack([pc.index_in(form, known).fill_null(-1) for form in _forms(words.distinct)])
+        tells = (numbers >= 0).any(axis=1)
+        places = np.flatnonzero(tells[words.codes])
+        found = numbers[words.codes[places]]
+        pairs, counts = np.unique((words.owners[places, None] << 32 | found)[found >= 0], return_counts=True)
+        pairs = np.append(pairs, np.arange(len(texts)) << 32 | len(known))
+        order = pairs.argsort()
+        owners, terms = np.divmod(pairs[order], 1 << 32)
+        weights = (1 + np.log(np.append(counts, words.totals(~tells) + 1)[order])) * self.rarity[terms]
+        sizes = np.bincount(owners)
+        return [lists_of(terms, sizes), lists_of(weights / np.sqrt(np.bincount(owners, weights**2))[owners], sizes)]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The indexed examples, in order of id, and the line that turns a vote into log odds."""
+    """The indexed examples and the line that turns a vote into log odds.
+
+    Examples with equal vectors are one point, which has their smallest id, their number and that of the toxic ones.
+    """
 
-    weights: TermWeights
+    vocabulary: Vocabulary
     index: BlockMaxIndex
-    example_ids: np.ndarray
-    example_toxic: np.ndarray
+    ids: np.ndarray
+    examples: np.ndarray
+    toxic: np.ndarray
     k: int
     slope: float = 0.0
     intercept: float = 0.0
 
-    def vote(self, terms: pa.ListArray, weights: pa.ListArray, own: Sequence[int]) -> tuple[np.ndarray, list]:
-        """Each vector's vote from -1 to 1, and its neighbours apart from the example that is its `own`.
+    def vote(self, vector: Vector, own_point: int = -1, own_label: int = 0) -> tuple[float, np.ndarray, np.ndarray]:
+        """A vote from -1 to 1, the points that cast it and their cosines. An example can be left out of its own.
 
-        A neighbour weighs 1 minus its cosine distance, for toxicity or against it.
+        Each of the `k` nearest examples weighs 1 minus its cosine distance. Those of a point share their seats.
         """
-        votes, neighbours = np.zeros(len(terms)), [[] for _ in range(len(terms))]
-        for row in np.flatnonzero(pc.list_value_length(terms).to_numpy()):
-            vector = terms[row].values.to_numpy(), weights[row].values.to_numpy()
-            nearest, similarity = self.index.search(*vector, self.k, own[row])
-            toxic = self.example_toxic[nearest]
-            votes[row] = np.where(toxic, similarity, -similarity).sum() / self.k
-            neighbours[row] = list(zip(self.example_ids[nearest].tolist(), similarity.tolist(), toxic.tolist()))
-        return votes, neighbours
+        points, cosines = self.index.search(*vector, self.k + 1)
+        examples = self.examples[points] - (points == own_point)
+        toxic = self.toxic[points] - (points == own_point) * own_label
+        seats = np.diff(np.minimum(examples.cumsum(), self.k), prepend=0)
+        vote = (seats * cosines * (2 * toxic - examples) / np.maximum(examples, 1)).sum() / self.k
+        return vote, points[seats > 0], cosines[seats > 0]
 
     def score(self, texts: pa.Array) -> list[pa.Array]:
-        """Each text's probability of being toxic, its telling terms and its nearest examples."""
-        terms, weights = self.weights.vectors(texts)
-        votes, neighbours = self.vote(terms, weights, [-1] * len(texts))
-        spellings = pa.array(list(self.weights.telling), pa.string()).take(terms.values)
-        evidence = pa.ListArray.from_arrays(terms.offsets, spellings), pa.array(neighbours, pa.list_(_NEIGHBOUR))
-        return [pa.array(_sigmoid(self.slope * votes + self.intercept)), *evidence]
+        """Each text's probability of being toxic, its telling terms and its nearest points."""
+        terms, weights = self.vocabulary.vectors(texts)
+        spellings = pa.array([*self.vocabulary.telling, None], pa.string()).take(terms.values).drop_null()
+        untold = self.vote((np.array([len(self.vocabulary.telling)]), np.ones(1)))
+        cast = [self.vote(vector) if len(vector[0]) > 1 else untold for vector in _each_vector(terms, weights)]
+        votes, nearest, cosines = zip(*cast)
+        points = np.concatenate(nearest)
+        neighbours = pa.StructArray.from_arrays(
+            [self.ids[points], np.concatenate(cosines), self.examples[points], self.toxic[points]],
+            ["doc_id", "similarity", "examples", "toxic_examples"],
+        )
+        return [
+            pa.array(_sigmoid(self.slope * np.array(votes) + self.intercept)),
+            lists_of(spellings, pc.list_value_length(terms).to_numpy() - 1),
+            lists_of(neighbours, list(map(len, nearest))),
+        ]
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -156,78 +167,80 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
 
 def _holders_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches, "text"):
-        terms, toxic = _terms(rows["text"]), rows["toxic"].to_numpy(False)
-        owners, codes, _ = _term_counts(terms, np.ones(len(rows), bool))
-        holders = np.bincount(2 * codes + toxic[owners], minlength=2 * len(terms.distinct))
-        yield pa.record_batch({"term": terms.distinct, "clean": holders[0::2], "toxic": holders[1::2]})
-
-
-def _fit_weights(examples: DataFrame, scratch: Scratch) -> TermWeights:
-    """A term is telling if it has enough lift and passes a G-test that allows for the number of terms tried."""
+        words = search_terms(split_words(rows["text"]))
+        owners = words.owners
+        owners_and_labels = owners << 32 | rows["toxic"].to_numpy(False)[owners]
+        for form in _forms(words.distinct):
+            terms = form.dictionary_encode(null_encoding="encode")
+            pairs = np.sort(owners_and_labels | terms.indices.to_numpy()[words.codes] << 1)
+            holders = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] & 0xFFFFFFFF, None, 2 * len(terms.dictionary))
+            yield pa.record_batch({"term": terms.dictionary, "clean": holders[::2], "toxic": holders[1::2]}).drop_null()
+
+
+def _select_vocabulary(examples: DataFrame, scratch: Scratch) -> Vocabulary:
+    """A term is telling if it has enough lift and its G-test passes the Benjamini-Hochberg procedure."""
     toxic, total = examples.selectExpr("count_if(toxic)", "count(*)").first()
     partial = examples.select("text", "toxic").mapInArrow(_holders_per_term, "term string, clean bigint, toxic bigint")
-    summed = aggregate(partial, ["term"], clean="sum(clean)", toxic="sum(toxic)", holders="sum(clean + toxic)")
-    counts = scratch.store(summed.where(f"holders > 1 AND length(term) <= {_LONGEST_KNOWN_TERM}"))
+    summed = aggregate(partial, ["term"], clean="sum(clean)", toxic="sum(toxic)")
+    counts = scratch.store(derive(summed, holders="clean + toxic").where("holders > 1"))
 
     def log_likelihood(hits: str, trials: str) -> str:
         outcomes = (f"IF({n} > 0, {n} * ln({n} / {trials}), 0)" for n in (hits, f"({trials} - {hits})"))
         return f"({' + '.join(outcomes)})"
 
     apart = f"{log_likelihood('toxic', 'holders')} + {log_likelihood(f'({toxic} - toxic)', f'({total} - holders)')}"
-    tested = derive(counts, gain=f"{apart} - {log_likelihood(str(toxic), str(total))}")
+    tested = derive(counts, gain=f"greatest({apart} - {log_likelihood(str(toxic), str(total))}, 0)")
     lifted = tested.where(f"toxic * {total - toxic} >= {_LEAST_LIFT} * clean * {toxic}")
-    significant = lifted.where(f"gain >= {literal(math.log(counts.count() + 1))}")
-    telling = sorted(row.term for row in top_k(significant, ["-gain", "term"], MAX_TELLING_TERMS).collect())
-    known = top_k(counts, ["-holders", "term"], MAX_KNOWN_TERMS).select("term", "holders").toArrow().to_pydict()
-
-    def rarity(holders: int) -> float:
-        return 1 + math.log((max(total, 1) + 1) / (holders + 1))
-
-    numbers = {term: number for number, term in enumerate(telling)}
-    return TermWeights(dict(zip(known["term"], map(rarity, known["holders"]))), rarity(1), numbers)
-
-
-def _index_examples(vectors: DataFrame, weights: TermWeights, k: int) -> ToxicityModel:
-    if vectors.selectExpr("coalesce(sum(size(terms)), 0)").first()[0] > MAX_POSTINGS:
-        raise TooLargeError(f"The examples have more than {MAX_POSTINGS:,} postings. Lower `max_examples`.")
-    table = vectors.toArrow().sort_by("doc_id")
-    terms, values = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "weights"))
-    owners = np.arange(len(table)).repeat(pc.list_value_length(table["terms"]).to_numpy())
-    unit_values = values / np.sqrt(np.bincount(owners, values**2))[owners]
-    index = BlockMaxIndex(owners, terms, unit_values, len(weights.telling))
-    return ToxicityModel(weights, index, table["doc_id"].to_numpy(), table["toxic"].to_numpy(), k)
+    best, tried = top_k(lifted, ["-gain", "term"], MAX_TELLING_TERMS).collect(), counts.count()
+    while best and math.erfc(math.sqrt(best[-1].gain)) > _FALSE_DISCOVERY_RATE * len(best) / tried:
+        best.pop()
+    holders = np.array([*(row.holders for row in best), total])
+    return Vocabulary([row.term for row in best], 1 + np.log((total + 1) / (holders + 1)))
+
+
+def _index_examples(examples: pa.Table, vocabulary: Vocabulary, k: int) -> ToxicityModel:
+    """The calibrated model of the examples' vectors, given in order of id."""
+    labels, ids = examples["toxic"].to_numpy(), examples["doc_id"].to_numpy()
+    vectors, groups = list(_each_vector(examples["terms"], examples["weights"])), defaultdict(list)
+    for row, (terms, weights) in enumerate(vectors):
+        groups[terms.tobytes(), weights.tobytes()].append(row)
+    described = [(rows[0], len(rows), labels[rows].sum()) for rows in groups.values()]
+    firsts, sizes, toxic = np.array(described, np.int64).reshape(-1, 3).T
+    points = examples.take(firsts)
+    owners = np.arange(len(points)).repeat(pc.list_value_length(points["terms"]).to_numpy())
+    terms, weights = (pc.list_flatten(points[name]).to_numpy() for name in ("terms", "weights"))
+    index = BlockMaxIndex(owners, terms, weights, len(vocabulary.rarity))
+    model = ToxicityModel(vocabulary, index, ids[firsts], sizes, toxic, k)
+
+    votes = np.zeros(len(labels))
+    for point, rows in enumerate(map(np.array, groups.values())):
+        for label in set(labels[rows].tolist()):
+            votes[rows[labels[rows] == label]] = model.vote(vectors[rows[0]], point, int(label))[0]
+    slope, intercept = _platt_scaling(votes, labels)
+    return replace(model, slope=slope, intercept=intercept)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, k: int = 5, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, k: int = 7, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn from the texts of at most `max_examples` documents that `labels` marks as `toxic` or not.
 
-    Labels with a null id or mark are ignored. The commonest `MAX_KNOWN_TERMS` terms of the examples have an
-    inverse document frequency of their own, and all others that of a term seen once. Without a toxic example,
-    the model scores every text 0.
+    Labels with a null id or mark are ignored. Without a toxic example, the model scores every text 0.
     """
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.store(_sample(docs, labels, max_examples))
-        weights = _fit_weights(examples, scratch)
-        vectorised = map_column(examples, "text", weights.vectors, "terms array<bigint>, weights array<double>")
+        vocabulary = _select_vocabulary(examples, scratch)
+        vectorised = map_column(examples, "text", vocabulary.vectors, "terms array<bigint>, weights array<double>")
         vectors = scratch.store(vectorised)
-        model = _index_examples(vectors, weights, k)
-
-        def votes_of_the_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in batches:
-                own = model.example_ids.searchsorted(rows["doc_id"].to_numpy())
-                yield pa.record_batch({"own": own, "vote": model.vote(rows["terms"], rows["weights"], own)[0]})
-
-        votes = vectors.mapInArrow(votes_of_the_others, "own bigint, vote double").toArrow().sort_by("own")
-    slope, intercept = _platt_scaling(votes["vote"].to_numpy(), model.example_toxic)
-    return replace(model, slope=slope, intercept=intercept)
+        if vectors.selectExpr("coalesce(sum(size(terms)), 0)").first()[0] > MAX_POSTINGS:
+            raise TooLargeError(f"The examples have more than {MAX_POSTINGS:,} postings. Lower `max_examples`.")
+        return _index_examples(vectors.toArrow().sort_by("doc_id"), vocabulary, k)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's `doc_id` and `score` from 0 to 1, with its telling `terms` and its `neighbours` as evidence.
 
-    The score depends on the whole `text` and nothing else. A text without telling terms, such as a null or empty
-    one, has no neighbours and the score of a tied vote. Equally near examples go by smaller id. Rows with null
-    or repeated ids are scored like any other. Nothing is shuffled.
+    The score depends on the whole `text` and nothing else. All texts without telling terms, null and empty ones
+    among them, score alike. Equally near points go by smaller id. Rows with null or repeated ids are scored like
+    any other. Nothing is shuffled.
     """
     return map_column(texts_of(docs), "text", model.score, _SCORES)
 
