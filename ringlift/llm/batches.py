@@ -45,6 +45,11 @@ def lists_of(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def byte_strings(data: pa.Buffer, cuts: np.ndarray) -> pa.BinaryArray:
+    """The bytes between consecutive `cuts` of a buffer, without copying them."""
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.array(cuts, pa.int32()).buffers()[1], data])
+
+
 def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as lists."""
     return lists_of(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
@@ -84,6 +89,11 @@ class Words(NamedTuple):
         chosen = ranges(offsets_of(parts.counts)[self.codes], parts.counts[self.codes])
         return Words(parts.distinct, parts.codes[chosen], self.totals(parts.counts))
 
+    def join(self, strings: pa.BinaryArray) -> pa.BinaryArray:
+        """Each text spelt with the byte strings that are given per distinct word."""
+        _, offsets, data = strings.take(self.codes).buffers()
+        return byte_strings(data, np.frombuffer(offsets, np.int32)[offsets_of(self.counts)])
+
 
 def split_words(texts: pa.Array) -> Words:
     """Split at ASCII white space."""
@@ -96,7 +106,13 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), counts)
 
 
+def split_further(words: pa.Array, pattern: str, spaced: str) -> Words:
+    """Split words where replacing `pattern` puts spaces into them. Words of letters alone stay as they are."""
+    mixed = pc.invert(pc.utf8_is_alpha(words))
+    replaced = pc.replace_substring_regex(words.filter(mixed), pattern, spaced)
+    return split_words(pc.replace_with_mask(words, mixed, replaced))
+
+
 def search_terms(words: Words) -> Words:
     """The lower-cased runs of letters and digits within the words."""
-    spaced = pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM\pN]+", " ")
-    return words.replace(split_words(spaced))
+    return words.replace(split_further(pc.utf8_lower(words.distinct), r"[^\pL\pM\pN]+", " "))

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ringlift.functions.sql import one_of
-from ringlift.llm.batches import Words, offsets_of, ranges, search_terms, slices, split_words
+from ringlift.llm.batches import Words, byte_strings, offsets_of, ranges, search_terms, slices, split_words
 from ringlift.llm.tables import texts_of
 from ringlift.llm.token_counts import ProvenVocabulary, ShortcutTokenizer
 from ringlift.llm.vocabularies import TOKEN
@@ -90,9 +90,8 @@ def _pack(docs: pa.RecordBatch, tokenizer: ShortcutTokenizer, window: int, end_i
     # Laid end to end in that order, the ids are cut wherever a document or a window starts.
     doc_starts = offsets_of(lengths[order])
     cuts = np.union1d(doc_starts, np.arange(0, doc_starts[-1], window))
-    starts, byte_cuts = cuts[:-1], pa.array(cuts * TOKEN.itemsize, pa.int32())
+    starts = cuts[:-1]
     owners = doc_starts.searchsorted(starts, side="right") - 1
-    buffers = [None, byte_cuts.buffers()[1], ids.take(order).buffers()[2]]
     return pa.record_batch(
         {
             "doc_id": docs["doc_id"].take(order[owners]),
@@ -101,7 +100,7 @@ def _pack(docs: pa.RecordBatch, tokenizer: ShortcutTokenizer, window: int, end_i
             "doc_tokens": lengths[order[owners]],
             "sequence_id": first + starts // window,
             "offset": starts % window,
-            "ids": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
+            "ids": byte_strings(ids.take(order).buffers()[2], cuts * TOKEN.itemsize),
         }
     )
 

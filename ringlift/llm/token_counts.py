@@ -6,7 +6,6 @@ are proven whole, so a pre-token that equals one of them counts as 1. Only the o
 
 import json
 import re
-import struct
 from collections.abc import Iterator
 from functools import cached_property
 from typing import Self
@@ -14,13 +13,13 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from ringlift.llm.batches import Words, lists_of, map_column, split_words
+from ringlift.llm.batches import Words, map_column, split_further, split_words
+from ringlift.llm.merges import BYTE_LETTERS, Merges
 from ringlift.llm.tables import texts_of
-from ringlift.llm.vocabularies import Memo, read_vocabulary
+from ringlift.llm.vocabularies import TOKEN, Memo, read_vocabulary
 from ringlift.operators.frames import derive
 
 # The preparation of lower-casing word tokenizers. They drop white space, and none of their steps looks across it.
@@ -34,12 +33,10 @@ _WORD_PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# Printable Latin characters. They are already composed, and all Unicode versions case and class them alike.
-_LATIN = r"[!-~\xa1-\u017f]+"
-
-# The byte-level alphabet writes printable bytes as themselves and numbers the others from U+0100.
-_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_LETTERS = [0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
+# Short words of printable Latin or Cyrillic characters, without apostrophes or dotted capital I. These are
+# already composed, and all Unicode versions case and class them alike, so Arrow can prepare them in bulk.
+_PLAIN_WORD = r"^[!-&(-~\x{A1}-\x{12F}\x{131}-\x{17F}\x{400}-\x{45F}]{1,32}$"
+_SLICE_BYTES = 6 << 20
 
 
 class ProvenVocabulary:
@@ -56,13 +53,17 @@ class ProvenVocabulary:
             raise ValueError("Added tokens must match the raw text as they are written.")
         self.definition = definition
         self.special = {token["content"]: token["id"] for token in added}
-        self.by_word = (
+        suffix = model["end_of_word_suffix"] or ""
+        by_word = (
             settings["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
             and settings["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _WORD_PRE_TOKENIZERS}
             and not any(re.search(r"\s", content) for content in self.special)
+            and not model["continuing_subword_prefix"]
+            and all(letter + end in model["vocab"] for letter in BYTE_LETTERS for end in ("", suffix))
         )
+        self.word_merges = Merges(model) if by_word else None
         tokenize = Tokenizer.from_str(definition).model.tokenize
-        spellings = {entry.removesuffix(model["end_of_word_suffix"] or "") for entry in model["vocab"]}
+        spellings = {entry.removesuffix(suffix) for entry in model["vocab"]}
         self.whole = {spelling: tokens[0].id for spelling in spellings if len(tokens := tokenize(spelling)) == 1}
 
     @classmethod
@@ -78,58 +79,57 @@ class ShortcutTokenizer:
         self._vocabulary = vocabulary
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
         self._split_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-        self._is_latin, self._split_latin = re.compile(_LATIN).fullmatch, regex.compile(_WORD_PATTERN).findall
 
     @cached_property
     def _library(self) -> Tokenizer:
         return Tokenizer.from_str(self._vocabulary.definition)
 
-    def _pre_tokens(self, text: str) -> Iterator[str | int]:
-        """The text's pre-tokens as the model sees them, and the ids of the special strings among them."""
+    def _library_ids(self, text: str) -> Iterator[int]:
+        """The ids of any text, which the library prepares."""
+        normalizer, splitter, whole = self._library.normalizer, self._library.pre_tokenizer, self._vocabulary.whole
         for place, part in enumerate(self._split_special(text)):
             if place % 2:
                 yield self._vocabulary.special[part]
-            elif self._vocabulary.by_word and self._is_latin(part):
-                for piece in self._split_latin(part.lower()):
-                    yield piece if piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
             elif part:
-                normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
                 normal = normalizer.normalize_str(part) if normalizer else part
-                yield from [piece for piece, _ in splitter.pre_tokenize_str(normal)] if splitter else [normal]
-
-    @cached_property
-    def _single(self) -> dict[str | int, bytes]:
-        ids = self._vocabulary.whole | {token: token for token in self._vocabulary.special.values()}
-        return {piece: struct.pack("<I", token) for piece, token in ids.items()}
+                for piece, _ in splitter.pre_tokenize_str(normal) if splitter else [(normal, None)]:
+                    yield from [whole[piece]] if piece in whole else (t.id for t in self._library.model.tokenize(piece))
 
     @cached_property
-    def _counts(self) -> Memo:
-        single, tokenize = self._single, self._library.model.tokenize
-        merged = Memo(lambda piece: len(tokenize(piece)))
-        return Memo(lambda text: sum([1 if piece in single else merged[piece] for piece in self._pre_tokens(text)]))
+    def _remembered(self) -> Memo:
+        return Memo(lambda text: np.fromiter(self._library_ids(text), TOKEN).tobytes())
 
     @cached_property
-    def _ids(self) -> Memo:
-        single, tokenize, pack = self._single, self._library.model.tokenize, struct.Struct("<I").pack
-        merged = Memo(lambda piece: b"".join([pack(token.id) for token in tokenize(piece)]))
-        return Memo(lambda text: b"".join([single.get(piece) or merged[piece] for piece in self._pre_tokens(text)]))
-
-    def _units(self, texts: pa.Array, words: Words | None) -> Words:
-        """The parts of the texts that can be tokenized on their own: their words, or else the whole texts."""
-        if self._vocabulary.by_word:
-            return words or split_words(texts)
-        return Words(texts, np.arange(len(texts)), np.ones(len(texts), int))
+    def _whole(self) -> pa.RecordBatch:
+        whole, to_bytes = self._vocabulary.whole, {ord(letter): byte for byte, letter in enumerate(BYTE_LETTERS)}
+        pieces = [spelling.translate(to_bytes).encode("latin-1") for spelling in whole]
+        ids = [token.to_bytes(TOKEN.itemsize, "little") for token in whole.values()]
+        return pa.record_batch({"piece": pieces, "id": ids})
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The plain ones are looked up and merged in bulk."""
+        other = pc.invert(pc.match_substring_regex(words, _PLAIN_WORD))
+        for content in self._vocabulary.special:
+            other = pc.or_(other, pc.match_substring(words, content))
+        pieces = split_further(pc.utf8_lower(pc.if_else(other, "", words)), r"\pN|[^\pL\pN]+", r" \0 ")
+        ids = self._whole["id"].take(pc.index_in(pieces.distinct.cast(pa.binary()), self._whole["piece"]))
+        merged = self._vocabulary.word_merges.apply(pieces.distinct.filter(ids.is_null()))
+        plain = pieces.join(pc.replace_with_mask(ids, ids.is_null(), merged))
+        return pc.replace_with_mask(plain, other, self._one_by_one(words.filter(other)))
+
+    def _one_by_one(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._remembered[text] for text in texts.to_pylist()], pa.binary())
+
+    def encode(self, texts: pa.Array, words: Words) -> pa.Array:
+        """The ids of each text as `TOKEN` bytes, given its `split_words`."""
+        return words.join(self._word_ids(words.distinct)) if self._vocabulary.word_merges else self._one_by_one(texts)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
-        units = self._units(texts, None)
-        return units.totals(np.fromiter(map(self._counts.__getitem__, units.distinct.to_numpy(False)), np.int64))
-
-    def encode(self, texts: pa.Array, words: Words | None = None) -> pa.Array:
-        """The ids of each text as `TOKEN` bytes. Pass its `split_words` if they are at hand."""
-        units = self._units(texts, words)
-        ids = pa.array(list(map(self._ids.__getitem__, units.distinct.to_numpy(False))), pa.binary())
-        return pc.binary_join(lists_of(ids.take(units.codes), units.counts), b"")
+        if not self._vocabulary.word_merges:
+            return pc.binary_length(self._one_by_one(texts)).to_numpy().astype(np.int64) // TOKEN.itemsize
+        words = split_words(texts)
+        return words.totals(pc.binary_length(self._word_ids(words.distinct)).to_numpy()) // TOKEN.itemsize
 
 
 def count_tokens(docs: DataFrame, vocabulary: ProvenVocabulary) -> DataFrame:
@@ -139,4 +139,4 @@ def count_tokens(docs: DataFrame, vocabulary: ProvenVocabulary) -> DataFrame:
     has 0 of both. Rows with null or repeated ids are counted like any other.
     """
     tokenizer, sized = ShortcutTokenizer(vocabulary), derive(texts_of(docs), n_bytes="bigint(octet_length(text))")
-    return map_column(sized, "text", lambda texts: [tokenizer.count(texts)], "n_tokens bigint")
+    return map_column(sized, "text", lambda texts: [tokenizer.count(texts)], "n_tokens bigint", _SLICE_BYTES)
