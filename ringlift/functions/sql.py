@@ -2,14 +2,22 @@
 
 import math
 import re
-from collections.abc import Iterable, Mapping
+import zlib
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from numbers import Integral
+from operator import itemgetter
+
+from ringlift.errors import TooLargeError
 
 Value = str | int | float | bool | None
 
 # Quotes, backslashes, `$` (variable substitution) and everything outside printable ASCII.
 _NEEDS_ESCAPE = re.compile(r"['\\$]|[^ -~]")
 
+# The longest text that a constant table may have. Spark parses it and sends it to all executors.
+MAX_TABLE_CHARS = 16 << 20
+_ENTRIES_PER_MAP = 16
+
 
 def quote(column: str) -> str:
     """A column name as an expression, whatever characters it holds."""
@@ -61,10 +69,28 @@ def case(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
     return f"CASE {listed} ELSE {otherwise} END" if listed else otherwise
 
 
+def entry_of(key: str, tables: Sequence[Mapping[str, Value]], choose: Callable[[Sequence[str]], str]) -> str:
+    """The entry for the text `key`, or null, in the constant table that `choose` picks from their expressions.
+
+    Spark searches a map entry by entry, so the keys are hashed into short maps.
+    """
+    count, spelt = max(map(len, tables)) // _ENTRIES_PER_MAP + 1, []
+    for table in tables:
+        maps = [{} for _ in range(count)]
+        for text, value in table.items():
+            maps[zlib.crc32(text.encode()) % count][text] = value
+        spelt.append(f"array({', '.join(map(map_of, maps))})")
+    if sum(map(len, spelt)) > MAX_TABLE_CHARS:
+        raise TooLargeError(f"The values of {key} take more than {MAX_TABLE_CHARS:,} characters.")
+    return f"try_element_at({choose(spelt)}[{f'int(crc32({key}) % {count})' if count > 1 else 0}], {key})"
+
+
 def lookup(key: str, table: Mapping[Value, Value], default: Value = None) -> str:
-    """The entry of a small constant `table` for `key`, or `default` if it has none."""
+    """The entry of a constant `table` for `key`, or `default` if it has none. Only text keys may be many."""
     if not table:
         return literal(default)
+    if all(isinstance(entry, str) for entry in table):
+        return f"coalesce({entry_of(key, [table], itemgetter(0))}, {literal(default)})"
     return f"coalesce(try_element_at({map_of(table)}, {key}), {literal(default)})"
 
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringlift.functions.sql import literal, lookup, map_of, quote
+from ringlift.functions.sql import entry_of, literal, lookup, quote
 from ringlift.functions.values import sigmoid
 from ringlift.operators.encoding import MAX_SLOTS
 from ringlift.operators.frames import collect_bounded, small_frame
@@ -81,8 +81,8 @@ def probability_by_part(part: str, cards: Mapping[int, Scorecard]) -> str:
         per_unit = of_own_part(literal(slope.coefficient / slope.spread) for slope in slopes)
         terms.append(f"{per_unit} * ({quote(feature)} - {of_own_part(literal(slope.center) for slope in slopes)})")
     for feature in sorted({feature for card in models for feature in card.weights}):
-        weights = of_own_part(map_of(card.weights[feature]) if feature in card.weights else "NULL" for card in models)
-        terms.append(f"nvl(try_element_at({weights}, string({quote(feature)})), 0D)")
+        weights = [card.weights.get(feature, {}) for card in models]
+        terms.append(f"nvl({entry_of(f'string({quote(feature)})', weights, of_own_part)}, 0D)")
     return sigmoid(" + ".join(terms))
 
 

@@ -13,17 +13,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ringlift.functions.sql import array_of, literal, lookup, quote
 from ringlift.functions.values import finite
 from ringlift.operators.columns import column_roles, value_counts
 from ringlift.operators.frames import collect_bounded, derive, project, small_frame
+from ringlift.operators.joins import attach
 from ringlift.session import side_by_side
 
 # No model here can use more inputs than this; a column with more values is a key, not a category.
 MAX_SLOTS = 1 << 20
-# Up to this many values are searched in a constant array, and more in a hash table.
+# Up to this many values are looked up in a constant, and more by a join.
 _MAX_INLINE_LEVELS = 128
 
 
@@ -146,7 +146,8 @@ class Encoder:
                 found.append(self.slot_of(feature))
                 continue
             table = small_frame(frame.sparkSession, numbers.items(), f"_level_{first} {level_type}, _slot_{first} int")
-            frame = frame.join(F.broadcast(table), F.expr(f"{level_type}({quote(feature)}) = _level_{first}"), "left")
+            typed = derive(frame, **{f"_level_{first}": f"{level_type}({quote(feature)})"})
+            frame = attach(typed, table, f"_level_{first}", "left")
             found.append(f"nvl(_slot_{first}, -1)")
         return project(frame, *kept, active_slots=f"array_remove(array({', '.join([*found, '-1'])}), -1)")
 
@@ -168,7 +169,7 @@ class Encoder:
 
     def active(self, batch: pa.RecordBatch) -> np.ndarray:
         """The slot that each encoded column of a batch of `inputs` switches on, or `width` for none."""
-        matrix = np.empty((batch.num_rows, len(self.indicators)), np.min_scalar_type(self.width))
+        matrix = np.empty((batch.num_rows, len(self.indicators)), np.int32)
         for place, (feature, first) in enumerate(self.first_slots.items()):
             levels = pa.array([slot.level for slot in self.indicators[feature]], batch[feature].type)
             matrix[:, place] = pc.add(pc.index_in(batch[feature], levels), first).fill_null(self.width).to_numpy()

@@ -9,13 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ringlift.errors import TooLargeError
 from ringlift.functions.sql import quote, quote_all
 
 
-class TooLargeError(ValueError):
-    """Something that has to fit into one process, such as a model's vocabulary, exceeds its bound."""
-
-
 def aggregate(frame: DataFrame, by: Sequence[str], /, **measures: str) -> DataFrame:
     """One row per group with the named aggregate expressions."""
     named = [F.expr(f"{expression} AS {quote(name)}") for name, expression in measures.items()]

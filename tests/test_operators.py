@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
+from ringlift.errors import TooLargeError
 from ringlift.operators import encoding, joins, ordering, profile, ranking, segments
 from ringlift.operators.columns import column_roles, select_features
-from ringlift.operators.frames import TooLargeError, aggregate, collect_bounded, project
+from ringlift.operators.frames import aggregate, collect_bounded, project
 from ringlift.operators.quantiles import quantile
 from ringlift.plans import intake, intake_sql, preparation, preparation_sql
 from ringlift.sources.releases import latest_release
