@@ -19,7 +19,7 @@ from ringlift.plans import (
     studies,
 )
 from ringlift.session import build_session
-from ringlift.sources.releases import list_releases, publish
+from ringlift.sources.releases import latest_number, latest_release, publish
 
 PLAN_MODULES = (intake, scoring, profiling, call_counts, preparation, modelling, evaluation, features, studies, feeds)
 
@@ -29,6 +29,8 @@ OPTIONS = {
     "models_dir": {"help": "output folder of the job that saved the models"},
     "interval": {"help": "keep running and look for new rows this often, such as '1 minute'"},
     "features": {"nargs": "+", "help": "the columns to model"},
+    "capacity": {"type": float, "help": "the share of clients that can be called, such as 0.1"},
+    "threshold": {"type": float, "help": "the score at which the answer turns to yes"},
     "seed": {"type": int, "help": "seed of the random order"},
 }
 
@@ -70,5 +72,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
         job(spark, output_dir=output_dir, **options)
     else:
         publish(spark, output_dir, **{job.__name__: job(spark, **options)})
-    releases = list_releases(spark, output_dir)
-    print(releases[max(releases)].path if releases else output_dir)
+    print(output_dir if latest_number(spark, output_dir) is None else latest_release(spark, output_dir).path)

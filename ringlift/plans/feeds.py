@@ -6,14 +6,13 @@ The streaming ones return when they have caught up or, given an `interval`, keep
 from pyspark.sql import DataFrame, SparkSession
 
 from ringlift.models.blend import SCORES
-from ringlift.operators.frames import derive
 from ringlift.plans import inputs
 from ringlift.session import side_by_side
 from ringlift.sources.contact_store import ContactStore
 from ringlift.sources.releases import output_folder
 from ringlift.sources.tables import read_table, stream_table
 from ringlift.streaming import conversion, prospects
-from ringlift.streaming.sinks import await_all
+from ringlift.streaming.sinks import await_end
 
 
 def merge_contact_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,7 +28,7 @@ def stream_conversion_curve(
 ) -> DataFrame:
     """The conversion curve and its peak over the feed, in which a revision replaces the report before it."""
     output_dir = output_folder(spark, output_dir)
-    await_all(conversion.start_conversion_curve(stream_table(spark, data_dir, "contact_feed"), output_dir, interval))
+    await_end(conversion.start_conversion_curve(stream_table(spark, data_dir, "contact_feed"), output_dir, interval))
     return conversion.read_conversion_curve(spark, output_dir)
 
 
@@ -38,7 +37,7 @@ def stream_daily_conversion(
 ) -> DataFrame:
     """Reports, subscriptions and late reports by day and contact type. A late report updates its own day."""
     output_dir = output_folder(spark, output_dir)
-    await_all(conversion.start_daily_conversion(stream_table(spark, data_dir, "contact_feed"), output_dir, interval))
+    await_end(conversion.start_daily_conversion(stream_table(spark, data_dir, "contact_feed"), output_dir, interval))
     return conversion.daily_conversion_table(output_dir).read(spark)
 
 
@@ -48,7 +47,7 @@ def stream_batch_validation(
     """Each batch's verdict over the rows that have arrived so far."""
     output_dir = output_folder(spark, output_dir)
     arriving = stream_table(spark, data_dir, "prospects")
-    await_all(prospects.start_batch_validation(arriving, inputs.input_rules(spark, data_dir), output_dir, interval))
+    await_end(prospects.start_batch_validation(arriving, inputs.input_rules(spark, data_dir), output_dir, interval))
     return prospects.verdict_table(output_dir).read(spark)
 
 
@@ -59,13 +58,12 @@ def stream_score_prospects(
     models_dir: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Append arriving prospects to `scored` or, with their reasons, to `quarantine`, and return both."""
+    """Append each arriving prospect with its scores or, in quarantine, with its reasons, and return them all."""
     output_dir = output_folder(spark, output_dir)
     rules, blender = side_by_side(
         spark, lambda: inputs.input_rules(spark, data_dir), lambda: inputs.stored_blender(spark, data_dir, models_dir)
     )
-    streams = prospects.score_or_quarantine(stream_table(spark, data_dir, "prospects"), rules, blender)
-    await_all(*prospects.start_appending(streams, output_dir, interval))
-    stored = {name: spark.read.schema(rows.schema).parquet(f"{output_dir}/{name}") for name, rows in streams.items()}
-    both = derive(stored["scored"], bad_cells="0").unionByName(stored["quarantine"], allowMissingColumns=True)
-    return both.select("prospect_id", "bad_cells", *SCORES, "recommended")
+    judged = prospects.score_or_quarantine(stream_table(spark, data_dir, "prospects"), rules, blender)
+    await_end(prospects.start_appending(judged, output_dir, interval))
+    stored = spark.read.schema(judged.schema).parquet(f"{output_dir}/prospects")
+    return stored.select("prospect_id", "bad_cells", *SCORES, "recommended")

@@ -1,14 +1,17 @@
 """The training table, kept current by a feed of whole-row call reports.
 
-The store is a copy of the contacts, written once, and the winning report of every contact that the feed
-has touched. A merge rewrites only those reports, and a read lays them over the copy.
+The store is a copy of the contacts, written once, and one release of winning reports per merge. A merge never
+reads that copy. Merge number n folds in only the last 2^k merges, where 2^k is the highest power of two that
+divides n. Over n merges a report is thus rewritten about log n times, and a read opens about log n releases.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ringlift.functions.sql import quote_all
-from ringlift.operators.frames import aggregate, derive, project
-from ringlift.sources.releases import latest_release, list_releases, publish
+from ringlift.functions.sql import case, quote_all
+from ringlift.operators.frames import aggregate, project, union_all
+from ringlift.sources.releases import find_release, latest_number, latest_release, publish
 
 KEY = "contact_id"
 
@@ -28,26 +31,29 @@ class ContactStore:
 
     def seed(self, contacts: DataFrame) -> None:
         """Store the starting copy, unless the store already has one."""
-        if not list_releases(self._spark, self._base):
+        if latest_number(self._spark, self._base) is None:
             publish(self._spark, self._base, contacts=contacts)
 
     def upsert(self, feed: DataFrame) -> None:
         """Merge reports in. Stored reports compete with the new ones, so order and repeats don't matter."""
-        base = latest_release(self._spark, self._base).read("contacts")
-        reports = feed.select("revision", *base.columns)
-        if (stored := self._stored_reports()) is not None:
-            reports = reports.unionByName(stored.drop("action"))
-        matched = latest_revisions(reports).join(project(base, KEY, action="'updated'"), KEY, "left")
-        publish(self._spark, self._reports, reports=matched.fillna({"action": "inserted"}))
+        last = latest_number(self._spark, self._reports) or 0
+        reports = union_all([feed, *self._stored_reports(last, after=last & (last + 1))])
+        publish(self._spark, self._reports, reports=latest_revisions(reports))
 
     def read(self) -> DataFrame:
         """Every contact's current row, with the `action` and `revision` that led to it."""
         base = latest_release(self._spark, self._base).read("contacts")
-        current = derive(base, action="'kept'", revision="int(NULL)")
-        if (reports := self._stored_reports()) is not None:
-            current = current.join(reports, KEY, "left_anti").unionByName(reports)
-        return current.select(KEY, "action", "revision", *base.drop(KEY).columns)
-
-    def _stored_reports(self) -> DataFrame | None:
-        releases = list_releases(self._spark, self._reports)
-        return releases[max(releases)].read("reports") if releases else None
+        state = f"struct({quote_all(base.drop(KEY).columns)})"
+        stored = list(self._stored_reports(latest_number(self._spark, self._reports) or 0))
+        reports = union_all(stored or [project(base.limit(0), *base.columns, revision="int(NULL)")])
+        winners = project(latest_revisions(reports) if len(stored) > 1 else reports, KEY, "revision", reported=state)
+        both = project(base, KEY, original=state).join(winners, KEY, "full")
+        action = case([("reported IS NULL", "'kept'"), ("original IS NULL", "'inserted'")], otherwise="'updated'")
+        current = project(both, KEY, action=action, revision="revision", state="coalesce(reported, original)")
+        return current.select(KEY, "action", "revision", "state.*")
+
+    def _stored_reports(self, last: int, after: int = 0) -> Iterator[DataFrame]:
+        """The releases that between them hold the merges from the one `after` to the `last`."""
+        while last > after:
+            yield find_release(self._spark, self._reports, last).read("reports")
+            last &= last - 1

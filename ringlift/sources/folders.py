@@ -14,10 +14,9 @@ class Folder:
     def _child(self, name: str):
         return self._path_type(self._root, name)
 
-    def folders_with(self, marker: str) -> list[str]:
-        """The sorted names of the subfolders that hold a file named `marker`."""
-        found = self._system.globStatus(self._child(f"*/{marker}")) or []
-        return sorted(status.getPath().getParent().getName() for status in found)
+    def entries(self, name: str) -> list[str]:
+        """The sorted names within a subfolder, if there is one."""
+        return sorted(status.getPath().getName() for status in self._system.globStatus(self._child(f"{name}/*")) or [])
 
     def holds(self, name: str) -> bool:
         """Whether there is a file or subfolder of that name."""
@@ -28,7 +27,7 @@ class Folder:
         self._system.mkdirs(self._child(name))
 
     def touch(self, name: str) -> None:
-        """Make an empty file, which must not exist yet."""
+        """Make an empty file, which must not exist yet, and any missing parents."""
         self._system.create(self._child(name), False).close()
 
     def rename(self, name: str, new_name: str) -> None:

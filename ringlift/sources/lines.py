@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ringlift.functions.delimited import line_content, split_cells
-from ringlift.operators.frames import aggregate, derive, project, small_frame
+from ringlift.operators.frames import aggregate, derive, project
 from ringlift.operators.joins import attach
 from ringlift.session import checkpoint
 
 
+def _listed_files(text: DataFrame) -> DataFrame:
+    """The `file_path` of each file that Spark listed for a scan. The names stay in the JVM, which has them anyway."""
+    spark, java = text.sparkSession, text.sparkSession._jvm
+    names = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(text._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(names, java.org.apache.spark.sql.Encoders.STRING()).toDF()
+    # The listing writes the empty host of a local path, which the rows' metadata leaves out.
+    return project(DataFrame(listed, spark), file_path="regexp_replace(value, '^([^/]*):///', '$1:/')")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, folder or pattern of text files as `(file_id, line_no, line, file_path)`.
 
@@ -23,9 +32,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     shifted = attach(pieces, project(sizes, "piece", shift=f"{before} - first_id + 1"), "piece")
     numbered = project(shifted, line_no="row_id + shift", line="line", file_path="piece.path")
 
-    # The listing writes the empty host of a local path, which the rows' metadata leaves out.
-    listed = [(1, "", name.replace(":///", ":/", 1)) for name in text.inputFiles()]
-    blank = small_frame(spark, listed, "line_no bigint, line string, file_path string")
+    blank = derive(_listed_files(text), line_no="1L", line="''")
     lines = numbered.unionByName(blank.join(project(sizes, file_path="piece.path"), "file_path", "left_anti"))
     return lines.selectExpr("xxhash64(file_path) >>> 1 AS file_id", "*")
 

@@ -5,11 +5,11 @@ numbered release of the output folder. Readers take the latest release. A stoppe
 nothing, a repeated run never adds to earlier tables, and no earlier output is changed or removed.
 """
 
-import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from textwrap import wrap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,8 +17,10 @@ from pyspark.sql.types import StructType
 from ringlift.session import shared_folder, side_by_side
 from ringlift.sources.folders import Folder
 
-# Object stores rename file by file, so a release counts only once it has this marker.
-COMPLETE_MARKER = "_COMPLETE"
+# Object stores rename file by file, so a release counts only once it is entered in this folder. Entries are filed
+# under pairs of their number's digits, so finding one or the last takes a few short listings however many there are.
+_INDEX = "_releases"
+_DIGITS = 10
 
 
 class Release:
@@ -61,19 +63,32 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir) if output_dir else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
-def list_releases(spark: SparkSession, output_dir: str) -> dict[int, Release]:
-    """The complete releases of an output folder by number."""
-    names = Folder(spark, str(output_dir)).folders_with(COMPLETE_MARKER)
-    matches = filter(None, (re.fullmatch(r"release-(\d+)-\w+", name) for name in names))
-    return {int(match[1]): Release(spark, f"{output_dir}/{match[0]}") for match in matches}
+def _index_folder(digits: str) -> str:
+    return "/".join([_INDEX, *wrap(digits, 2)])
+
+
+def find_release(spark: SparkSession, output_dir: str, number: int) -> Release | None:
+    """The complete release with a given number, if there is one."""
+    names = Folder(spark, str(output_dir)).entries(_index_folder(f"{number:0{_DIGITS}d}"))
+    return Release(spark, f"{output_dir}/{names[-1]}") if names else None
+
+
+def latest_number(spark: SparkSession, output_dir: str) -> int | None:
+    """The highest number of a complete release, if there is one."""
+    folder = Folder(spark, str(output_dir))
+
+    def downwards(digits: str) -> Iterator[int]:
+        for name in reversed(folder.entries(_index_folder(digits))):
+            yield from downwards(digits + name) if len(digits) < _DIGITS else [int(digits)]
+
+    return next(downwards(""), None)
 
 
 def latest_release(spark: SparkSession, output_dir: str) -> Release:
     """The output of the last run that finished."""
-    releases = list_releases(spark, output_dir)
-    if not releases:
+    if (number := latest_number(spark, output_dir)) is None:
         raise FileNotFoundError(f"No complete release in {output_dir}.")
-    return releases[max(releases)]
+    return find_release(spark, output_dir, number)
 
 
 @contextmanager
@@ -88,10 +103,10 @@ def new_release(spark: SparkSession, output_dir: str | None, number: int | None
     try:
         yield release
         if number is None:
-            number = max(list_releases(spark, output_dir), default=0) + 1
+            number = (latest_number(spark, output_dir) or 0) + 1
         name = f"release-{number:06d}-{run}"
         folder.rename(f"{staging}/tables", name)
-        folder.touch(f"{name}/{COMPLETE_MARKER}")
+        folder.touch(f"{_index_folder(f'{number:0{_DIGITS}d}')}/{name}")
         release.path = f"{output_dir}/{name}"
     finally:
         folder.remove(staging)

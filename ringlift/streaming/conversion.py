@@ -13,7 +13,7 @@ from ringlift.layout import CALLS, OUTCOME
 from ringlift.operators.frames import aggregate, derive, project, small_frame
 from ringlift.operators.frequency import curve_from_counts, with_peak
 from ringlift.session import checkpoint
-from ringlift.sources.releases import Release, list_releases
+from ringlift.sources.releases import Release, find_release, latest_number
 from ringlift.streaming.sinks import KeyedTable, start_publishing
 
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -48,17 +48,22 @@ def _curve_changes(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
     yield changes.reset_index().astype({"calls": "int32"})
 
 
+def _curve_after(spark: SparkSession, output_dir: str, batch: int | None) -> DataFrame:
+    if batch is None:
+        return small_frame(spark, [], CURVE_SCHEMA)
+    return find_release(spark, output_dir, batch).read("curve")
+
+
 def read_conversion_curve(spark: SparkSession, output_dir: str) -> DataFrame:
     """The stored curve as of the last finished micro-batch."""
-    releases = list_releases(spark, output_dir)
-    return releases[max(releases)].read("curve") if releases else small_frame(spark, [], CURVE_SCHEMA)
+    return _curve_after(spark, output_dir, latest_number(spark, output_dir))
 
 
 def start_conversion_curve(feed: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep the conversion curve and its peak current, counting each contact by its highest revision."""
 
-    def save(release: Release, changes: DataFrame, _: int) -> None:
-        stored = read_conversion_curve(changes.sparkSession, output_dir).select(*changes.columns)
+    def save(release: Release, changes: DataFrame, batch: int) -> None:
+        stored = _curve_after(changes.sparkSession, output_dir, batch - 1 if batch else None).select(*changes.columns)
         counts = aggregate(stored.union(changes), ["calls"], total="sum(total)", yes_count="sum(yes_count)")
         curve = checkpoint(curve_from_counts(counts.where("total > 0")))
         release.save("curve", derive(with_peak(curve, curve), is_peak="calls <=> peak.calls").drop("peak", "supported"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ringlift.functions.sql import quote_all
 from ringlift.functions.values import yes_no
 from ringlift.models.blend import SCORES, Blender
 from ringlift.operators.frames import derive, project
@@ -28,24 +29,26 @@ def start_batch_validation(
     return verdict_table(output_dir).follow(verdicts, interval)
 
 
-def score_or_quarantine(prospects: DataFrame, rules: Rules, blender: Blender) -> dict[str, DataFrame]:
-    """Judge each row alone: the `scored` clean rows, and the `quarantine` of the others with their reasons."""
-    faults = bad_cell_count(rules)
-    scored = blender.score_cells(prospects.where(f"{faults} = 0"))
-    refused = derive(prospects.where(f"{faults} > 0"), reasons=bad_cell_list(rules))
-    return {
-        "scored": project(scored, "prospect_id", "batch_id", *SCORES, recommended=yes_no("recommended")),
-        "quarantine": derive(refused, bad_cells="size(reasons)"),
-    }
-
-
-def start_appending(tables: dict[str, DataFrame], output_dir: str, interval: str | None = None) -> list[StreamingQuery]:
-    """Append each named stream to its own Parquet table. The file sink's log hides unfinished files."""
-    return [
-        start(
-            stream.writeStream.format("parquet").option("path", f"{output_dir}/{table}"),
-            f"{output_dir}/_checkpoint/{table}",
-            interval,
-        )
-        for table, stream in tables.items()
-    ]
+def score_or_quarantine(prospects: DataFrame, rules: Rules, blender: Blender) -> DataFrame:
+    """Judge each row alone, and once.
+
+    A clean row has the `outcome` 'scored' and its scores. Any other has 'quarantine', its `reasons` and its `cells`.
+    """
+    scored = blender.score_cells(derive(prospects, bad_cells=bad_cell_count(rules)))
+    results = {name: name for name in SCORES} | {"recommended": yes_no("recommended")}
+    return project(
+        scored,
+        "prospect_id",
+        "batch_id",
+        "bad_cells",
+        **{name: f"IF(bad_cells = 0, {result}, NULL)" for name, result in results.items()},
+        reasons=f"IF(bad_cells = 0, NULL, {bad_cell_list(rules)})",
+        cells=f"IF(bad_cells = 0, NULL, struct({quote_all(prospects.columns)}))",
+        outcome="IF(bad_cells = 0, 'scored', 'quarantine')",
+    )
+
+
+def start_appending(judged: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+    """Append to the Parquet table `prospects`, which has a folder per outcome. Its log hides unfinished files."""
+    writer = judged.writeStream.format("parquet").partitionBy("outcome").option("path", f"{output_dir}/prospects")
+    return start(writer, f"{output_dir}/_checkpoint", interval)

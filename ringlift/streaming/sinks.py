@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from ringlift.functions.sql import quote_all
 from ringlift.operators.frames import aggregate, derive
-from ringlift.sources.releases import Release, list_releases, new_release
+from ringlift.sources.releases import Release, find_release, latest_number, new_release
 
 # Every so many micro-batches a keyed table is stored whole, which bounds the releases that a read opens.
 SNAPSHOT_EVERY = 20
@@ -20,14 +20,13 @@ def start(writer: DataStreamWriter, checkpoint_dir: str, interval: str | None) -
     return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails or the wait is interrupted, stop them all."""
+def await_end(query: StreamingQuery) -> None:
+    """Wait until the query has ended. If the wait is interrupted, stop it."""
     try:
-        while not all([query.awaitTermination(timeout=1) for query in queries]):
+        while not query.awaitTermination(timeout=1):
             continue
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 def start_publishing(
@@ -36,7 +35,7 @@ def start_publishing(
     """Let `save` fill the release that bears each micro-batch's number, unless an earlier try did."""
 
     def publish_once(batch: DataFrame, number: int) -> None:
-        if number in list_releases(batch.sparkSession, output_dir):
+        if find_release(batch.sparkSession, output_dir, number):
             # The stop came between publishing and committing. Only the stream's state has to catch up.
             batch.write.format("noop").mode("append").save()
             return
@@ -60,19 +59,19 @@ class KeyedTable:
         def save(release: Release, batch: DataFrame, number: int) -> None:
             rows = derive(batch, _batch=f"{number}L")
             if number and number % SNAPSHOT_EVERY == 0:
-                rows = self._newest(self._versions(batch.sparkSession).unionByName(rows))
+                rows = self._newest(self._versions(batch.sparkSession, number - 1).unionByName(rows))
             release.save("rows", rows)
 
         return start_publishing(updates, self._output_dir, save, interval)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of every key."""
-        return self._newest(self._versions(spark)).select(*self._schema.names)
+        versions = self._versions(spark, latest_number(spark, self._output_dir))
+        return self._newest(versions).select(*self._schema.names)
 
-    def _versions(self, spark: SparkSession) -> DataFrame:
-        releases = list_releases(spark, self._output_dir)
-        snapshot = max(releases, default=0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
-        paths = [release.table_location("rows") for number, release in releases.items() if number >= snapshot]
+    def _versions(self, spark: SparkSession, last: int | None) -> DataFrame:
+        numbers = () if last is None else range(last - last % SNAPSHOT_EVERY, last + 1)
+        paths = [find_release(spark, self._output_dir, number).table_location("rows") for number in numbers]
         return spark.read.schema(f"{self._schema.toDDL()}, _batch bigint").parquet(*paths)
 
     def _newest(self, versions: DataFrame) -> DataFrame:

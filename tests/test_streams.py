@@ -6,6 +6,7 @@ import pytest
 
 from ringlift.plans import feeds, feeds_sql
 from ringlift.plans.inputs import input_rules
+from ringlift.sources.folders import Folder
 from ringlift.sources.tables import stream_table
 from ringlift.streaming import prospects, sinks
 from tests.support import tables
@@ -42,6 +43,24 @@ def test_every_restart_has_the_result_of_all_rows_so_far(spark, tmp_path, monkey
     assert_matches_sql(query(spark, data_dir, output_dir), sql, data_dir)
 
 
+def test_a_micro_batch_lists_no_more_for_having_more_before_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 2)
+    entries, listed = Folder.entries, []
+
+    def counted_entries(folder: Folder, name: str) -> list[str]:
+        listed[-1] += 1 + len(found := entries(folder, name))
+        return found
+
+    monkeypatch.setattr(Folder, "entries", counted_entries)
+    data_dir = tables.write_tables(tmp_path / "in")
+    arriving = stream_table(spark, data_dir, "prospects").select("batch_id", "prospect_id")
+    for batch in range(7):
+        listed.append(0)
+        tables.append_rows(data_dir, "prospects", [{"prospect_id": batch, "batch_id": 1}])
+        sinks.await_end(sinks.KeyedTable(tmp_path / "out", ["batch_id"], arriving.schema).follow(arriving))
+    assert listed[1:3] == listed[3:5] == listed[5:7] and all(listed)
+
+
 def test_a_running_stream_picks_up_a_late_bad_row(spark, tmp_path):
     data_dir = tables.write_tables(tmp_path / "in", prospects=[{"prospect_id": 1, "batch_id": 1, "row_pos": 5}])
     arriving, verdicts = stream_table(spark, data_dir, "prospects"), prospects.verdict_table(tmp_path / "out")
@@ -59,6 +78,6 @@ def test_a_running_stream_picks_up_a_late_bad_row(spark, tmp_path):
 def test_quarantined_rows_carry_their_reasons(spark, tmp_path):
     bad_row = {"prospect_id": 1, "batch_id": 1, "row_pos": 0, "age": "old", "loan": " Yes ", "campaign": "101"}
     feeds.stream_score_prospects(spark, tables.write_tables(tmp_path / "in", prospects=[bad_row]), tmp_path / "out")
-    reasons = spark.read.parquet(str(tmp_path / "out" / "quarantine")).first().reasons
+    reasons = spark.read.parquet(str(tmp_path / "out" / "prospects")).first().reasons
     expected = [("campaign", "out_of_range", "101"), ("age", "not_numeric", "old"), ("loan", "not_allowed", "Yes")]
     assert [(cell.feature, cell.reason, cell.found) for cell in reasons] == expected
