@@ -18,7 +18,7 @@ from ringlift.llm.joins import broadcast_if_few
 from ringlift.llm.tables import Scratch
 from ringlift.operators.frames import aggregate, derive, project
 from ringlift.operators.joins import attach
-from ringlift.sources.releases import list_releases, output_folder, publish
+from ringlift.sources.releases import find_release, latest_number, output_folder, publish
 
 MASK = "[REDACTED]"
 
@@ -108,13 +108,19 @@ class SecretLedger:
         self._versions = [rule.version for rule in self._rules]
 
     def _scans(self) -> DataFrame | None:
-        paths = [release.table_location("scans") for release in list_releases(self._spark, self._folder).values()]
+        """All scans so far. What an expired release held is simply scanned again."""
+        numbers = range(1, (latest_number(self._spark, self._folder) or 0) + 1)
+        releases = filter(None, (find_release(self._spark, self._folder, number) for number in numbers))
+        paths = [release.table_location("scans") for release in releases]
         return self._spark.read.schema(_SCANS).parquet(*paths) if paths else None
 
     def update(self, files: DataFrame) -> DataFrame:
         """Scan each distinct `text` with the rules that haven't seen it. Returns the ledger's new rows."""
-        texts, versions = project(files, blob=content_address("text"), text="string(text)"), array_of(self._versions)
-        blobs, earlier = texts.dropDuplicates(["blob"]), self._scans()
+        return self._add_scans(files, self._scans())
+
+    def _add_scans(self, files: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        texts = project(files, blob=content_address("text"), text="string(text)")
+        blobs, versions = texts.dropDuplicates(["blob"]), array_of(self._versions)
         with Scratch(self._spark) as scratch:
             if earlier is None:
                 due = derive(blobs, versions=versions)
@@ -128,8 +134,10 @@ class SecretLedger:
 
     def _findings(self, files: DataFrame) -> DataFrame:
         """Bring the ledger up to date and list what the present rules found, one row per blob and finding."""
-        self.update(files)
-        listed = self._scans().selectExpr("blob", "inline(findings)").where(one_of("version", self._versions))
+        earlier = self._scans()
+        added = self._add_scans(files, earlier)
+        scans = added if earlier is None else added.union(earlier)
+        listed = scans.selectExpr("blob", "inline(findings)").where(one_of("version", self._versions))
         # Runs at the same time may both have scanned a blob.
         return listed.repartition("blob").distinct()
 

@@ -17,11 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringlift.errors import TooLargeError
 from ringlift.functions.sql import literal
 from ringlift.llm.batches import lists_of, map_column, search_terms, slices, split_words
 from ringlift.llm.block_max import BlockMaxIndex
 from ringlift.llm.tables import Scratch, texts_of
-from ringlift.operators.frames import TooLargeError, aggregate, derive, project
+from ringlift.operators.frames import aggregate, derive, project
 from ringlift.operators.ordering import top_k
 from ringlift.session import core_count
 
@@ -138,13 +139,16 @@ def _platt_scaling(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
         return 0.0, -math.inf
     targets = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
     inputs, line = np.column_stack([votes, np.ones(len(votes))]), np.zeros(2)
+    # A faint penalty makes the slope 0 if all votes are equal.
+    penalty = np.diag([1e-6, 0])
 
     def loss(line: np.ndarray) -> float:
-        return (np.logaddexp(0, inputs @ line) - targets * (inputs @ line)).sum()
+        return (np.logaddexp(0, inputs @ line) - targets * (inputs @ line)).sum() + line @ penalty @ line / 2
 
     while True:
         fitted = _sigmoid(inputs @ line)
-        step = np.linalg.lstsq(inputs.T * (fitted * (1 - fitted)) @ inputs, inputs.T @ (targets - fitted))[0]
+        curvature = inputs.T * (fitted * (1 - fitted)) @ inputs + penalty
+        step = np.linalg.solve(curvature, inputs.T @ (targets - fitted) - penalty @ line)
         while loss(line + step) > loss(line):
             step /= 2
         if loss(line) - loss(line + step) < 1e-10:
@@ -252,5 +256,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
         for rows in slices(batches, "text"):
             yield rows.filter(pc.less(model.score(rows["text"])[0], threshold))
 
-    typed = derive(docs, text="string(text)")
-    return typed.mapInArrow(keep_clean, typed.schema)
+    plain_names = (name if name == "text" else f"column_{place}" for place, name in enumerate(docs.columns))
+    typed = derive(docs.toDF(*plain_names), text="string(text)")
+    return typed.mapInArrow(keep_clean, typed.schema).toDF(*docs.columns)
