@@ -3,11 +3,11 @@
 Every model minimizes the summed weighted log loss plus half the squared coefficients, with a free
 intercept. Studies fit families of such models: per fold, per quarter, per feature list, per class weight.
 Newton's method reaches the optimum in about six passes over the rows, where L-BFGS takes hundreds on
-unscaled features, and all variants share those passes. Models too wide for a Hessian go to MLlib.
+unscaled features, and all variants share those passes.
 """
 
 import math
-from collections.abc import Collection, Hashable, Mapping, Sequence
+from collections.abc import Collection, Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, Self, TypeVar
 
@@ -15,11 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
+from ringlift.functions.arrays import as_lists
 from ringlift.functions.sql import quote
-from ringlift.models.blocks import Block, Blocks
 from ringlift.models.newton import Objective, minimize
+from ringlift.models.passes import CachedRows
 from ringlift.models.scorecard import Scorecard, Slope
-from ringlift.models.wide import minimize_wide
 from ringlift.operators.columns import column_roles
 from ringlift.operators.encoding import Encoder, Scale, balanced_weights
 from ringlift.operators.frames import aggregate, collect_bounded, derive, project
@@ -28,7 +28,6 @@ from ringlift.session import side_by_side, spread_out
 Key = TypeVar("Key", bound=Hashable)
 
 BALANCED = "balanced"
-MAX_NEWTON_SLOTS = 2_048
 MAX_PARTS = 10_000
 
 
@@ -64,14 +63,14 @@ class LogitTrainer:
             lambda: Encoder.fit(train, features, all_values),
             lambda: sorted(collect_bounded(groups, 2 * MAX_PARTS, "training parts")),
         )
-        self._blocks: Blocks | None = None
+        self._encoded: CachedRows | None = None
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
-        if self._blocks:
-            self._blocks.release()
+        if self._encoded:
+            self._encoded.release()
 
     @property
     def parts(self) -> list[int]:
@@ -157,31 +156,27 @@ class LogitTrainer:
         return Scorecard(intercept, dict(sorted(slopes.items())), dict(sorted(weights.items())))
 
     def _solve(self, objectives: Sequence[Objective]) -> list[np.ndarray]:
-        if all(len(objective.penalty) <= MAX_NEWTON_SLOTS for objective in objectives):
-            return minimize(self._cached_blocks(), objectives)
-        return [minimize_wide(self._cached_blocks(), objective) for objective in objectives]
+        if not objectives:
+            return []
+        self._encoded = self._encoded or CachedRows(self._encode())
+        return minimize(self._encoded.frame, objectives)
 
-    def _cached_blocks(self) -> Blocks:
+    def _encode(self) -> DataFrame:
         encoder = self.encoder
 
-        def to_block(batch: pa.RecordBatch) -> Block:
-            return {
-                "numbers": encoder.numbers(batch),
-                "active": encoder.active(batch),
-                "label": batch["label"].to_numpy().astype(np.int8),
-                "part": batch["_part"].to_numpy(),
-                "copies": batch["_copies"].to_numpy(),
-            }
-
-        if self._blocks is None:
-            rows = encoder.inputs(self._rows, "label", "_part")
-            if len(encoder.features) == 1:
-                # With a single feature most rows are copies, which collapse into one weighted row.
-                rows = aggregate(rows, rows.columns, _copies="count(*)")
-            else:
-                rows = derive(spread_out(rows, sum(self.class_sizes())), _copies="1Y")
-            self._blocks = Blocks(rows, to_block)
-        return self._blocks
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                inputs = {"numbers": as_lists(encoder.numbers(batch)), "active": as_lists(encoder.active(batch))}
+                label = batch["label"].cast(pa.int32())
+                yield pa.record_batch(inputs | {"label": label, "part": batch["_part"], "copies": batch["_copies"]})
+
+        rows = encoder.inputs(self._rows, "label", "_part")
+        if len(encoder.features) == 1:
+            # With a single feature most rows are copies, which collapse into one weighted row.
+            rows = aggregate(rows, rows.columns, _copies="count(*)")
+        else:
+            rows = derive(spread_out(rows, sum(self.class_sizes())), _copies="1L")
+        return rows.mapInArrow(encode, "numbers array<double>, active array<int>, label int, part int, copies bigint")
 
 
 def fit_logits(train: DataFrame, specs: Mapping[Key, LogitSpec], part: str = "0") -> dict[Key, Scorecard]:

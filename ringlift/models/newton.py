@@ -1,18 +1,44 @@
-"""Penalized log loss, minimized by Newton steps whose sums come from passes over cached blocks."""
+"""Penalized log loss, minimized by Newton steps whose sums come from passes over cached rows.
+
+The Hessian is kept sparse, with an entry only for inputs that are on together in some row, so the method is the
+same for ten inputs and for thousands.
+"""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, batched, combinations, pairwise
+from itertools import accumulate, batched, combinations
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from ringlift.models.blocks import Block, Blocks, take
+from ringlift.errors import TooLargeError
+from ringlift.functions.arrays import as_matrix
 from ringlift.operators.encoding import Scale
+from ringlift.operators.frames import aggregate
 
 MAX_PASSES = 100
+# The most sums that a pass may bring back.
+MAX_SUMS = 1 << 24
+# The equations of this many inputs are solved directly, as the preconditioner for all of them.
+DIRECT_INPUTS = 1_024
+
 # A search ends with the step that promises to lower the summed loss by less than this.
 _TOLERANCE = 1e-7
+_BATCHES_AT_ONCE = 4
+# Sums are the cells of a matrix. This row holds the gradient and, in this column, the loss.
+_MARGIN = -1
+
+# The rows, columns and values of some cells.
+Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def _sums_by(keys: np.ndarray, amounts: np.ndarray, key_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that occur and the sum of each, in memory that doesn't grow with the number of possible keys."""
+    found, places = np.unique(keys, return_inverse=True) if key_count > len(keys) else (np.arange(key_count), keys)
+    sums = np.bincount(places, amounts, len(found))
+    return found[sums != 0], sums[sums != 0]
 
 
 @dataclass(frozen=True)
@@ -35,64 +61,78 @@ class Objective:
         """The slot of each coefficient after the intercept."""
         return [*self.numerics, *(slot for slots in self.indicators.values() for slot in slots)]
 
-    @property
-    def spans(self) -> list[slice]:
-        """Where each encoded column's coefficients lie."""
-        ends = accumulate(map(len, self.indicators.values()), initial=1 + len(self.numerics))
-        return [slice(*bounds) for bounds in pairwise(ends)]
-
-    def own_rows(self, block: Block) -> Block:
-        """The rows of a block that the model learns from."""
-        return take(block, np.flatnonzero(np.isin(block["part"], self.parts)))
-
-    def row_weights(self, block: Block) -> np.ndarray:
-        """How much each row counts in the loss."""
-        return np.take(self.class_weights, block["label"]) * block["copies"]
-
-    def inputs(self, block: Block) -> tuple[np.ndarray, list[tuple[np.ndarray, int]]]:
-        """The dense inputs by rows, and each encoded column's codes and size. The last code means none."""
-        numbers = [(block["numbers"][:, slot] - center) / spread for slot, (center, spread) in self.numerics.items()]
-        coded = []
-        for column, slots in self.indicators.items():
+    def _inputs(self, rows: pa.RecordBatch) -> tuple[np.ndarray, list[tuple[np.ndarray, int, int]]]:
+        """The dense inputs by rows, and each encoded column's codes, size and first coefficient.
+
+        The code that equals the size means none.
+        """
+        numbers, active = as_matrix(rows["numbers"]), as_matrix(rows["active"])
+        dense = [(numbers[:, slot] - center) / spread for slot, (center, spread) in self.numerics.items()]
+        firsts, coded = accumulate(map(len, self.indicators.values()), initial=1 + len(dense)), []
+        for (column, slots), first in zip(self.indicators.items(), firsts):
             codes = np.full(slots[-1] + 2, len(slots))
             codes[slots] = np.arange(len(slots))
-            coded.append((codes.take(block["active"][:, column], mode="clip"), len(slots) + 1))
-        return np.array([np.ones(len(block["label"])), *numbers]), coded
+            coded.append((codes.take(active[:, column], mode="clip"), len(slots), first))
+        return np.array([np.ones(len(rows)), *dense]), coded
 
-    def measure(self, block: Block, coefficients: np.ndarray) -> list[np.ndarray]:
-        """A block's share of the loss, the gradient, the Hessian's dense rows and its indicator pairs."""
-        block = self.own_rows(block)
-        (dense, coded), label = self.inputs(block), block["label"]
+    def measure(self, rows: pa.RecordBatch, coefficients: np.ndarray) -> Iterator[Entries]:
+        """The share of some rows in the loss, the gradient and the Hessian's upper half."""
+        if not len(rows := rows.filter(np.isin(rows["part"], self.parts))):
+            return
+        (dense, coded), label = self._inputs(rows), rows["label"].to_numpy()
         margin = coefficients[: len(dense)] @ dense
-        for (codes, _), span in zip(coded, self.spans):
-            margin += np.append(coefficients[span], 0.0).take(codes)
+        for codes, size, first in coded:
+            margin += np.append(coefficients[first : first + size], 0.0).take(codes)
         softplus = np.logaddexp(0.0, margin)
         probability = np.exp(margin - softplus)
-        weight = self.row_weights(block)
+        weight = np.take(self.class_weights, label) * rows["copies"].to_numpy()
         curvature = weight * probability * np.exp(-softplus)
 
         def by_input(amount: np.ndarray) -> np.ndarray:
-            return np.concatenate([dense @ amount, *(np.bincount(codes, amount, size)[:-1] for codes, size in coded)])
-
-        pairs = (
-            np.bincount(first * width + second, curvature, height * width).reshape(height, width)[:-1, :-1]
-            for (first, height), (second, width) in combinations(coded, 2)
-        )
-        return [
-            np.array(weight @ (softplus - label * margin)),
-            by_input(weight * (probability - label)),
-            np.array([by_input(curvature * values) for values in dense]),
-            np.concatenate([np.zeros(0), *map(np.ravel, pairs)]),
-        ]
-
-    def hessian(self, dense_rows: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """The whole penalized Hessian. Two indicators of one column are never on together."""
-        upper = np.diag(dense_rows[0])
-        upper[: len(dense_rows)] = np.triu(dense_rows)
-        for rows, columns in combinations(self.spans, 2):
-            table = upper[rows, columns]
-            table[:], pairs = pairs[: table.size].reshape(table.shape), pairs[table.size :]
-        return upper + np.triu(upper, 1).T + np.diag(self.penalty)
+            of_columns = (np.bincount(codes, amount, size + 1)[:size] for codes, size, _ in coded)
+            return np.concatenate([dense @ amount, *of_columns])
+
+        inputs = np.arange(len(coefficients))
+        yield np.broadcast_arrays(_MARGIN, _MARGIN, [weight @ (softplus - label * margin)])
+        yield np.broadcast_arrays(_MARGIN, inputs, by_input(weight * (probability - label)))
+        for row, values in enumerate(dense):
+            yield np.broadcast_arrays(row, inputs[row:], by_input(curvature * values)[row:])
+        # An indicator is its own square, and two of one column are never on together.
+        yield inputs[len(dense) :], inputs[len(dense) :], by_input(curvature)[len(dense) :]
+        for (upper, height, top), (lower, width, left) in combinations(coded, 2):
+            cells, sums = _sums_by(upper * (width + 1) + lower, curvature, (height + 1) * (width + 1))
+            row, column = np.divmod(cells, width + 1)
+            both = (row < height) & (column < width)
+            yield top + row[both], left + column[both], sums[both]
+
+
+def _solve(upper: Entries, penalty: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """The Newton step, by conjugate gradients. With up to `DIRECT_INPUTS` inputs, the first iteration is exact."""
+    size, on_diagonal = len(gradient), upper[0] == upper[1]
+    diagonal = penalty + np.bincount(upper[0][on_diagonal], upper[2][on_diagonal], size)
+    rows, columns, values = (part[~on_diagonal] for part in upper)
+
+    heavy, places = np.sort(np.argsort(-diagonal)[:DIRECT_INPUTS]), np.full(size, -1)
+    places[heavy] = np.arange(len(heavy))
+    block, inside = np.diag(diagonal[heavy] / 2), (places[rows] >= 0) & (places[columns] >= 0)
+    block[places[rows[inside]], places[columns[inside]]] = values[inside]
+    block = block + block.T
+
+    step, direction, residual, progress = np.zeros(size), np.zeros(size), gradient.copy(), math.inf
+    for _ in range(10 * size + 10):
+        eased = residual / diagonal
+        # Inverting the block once would use LAPACK's threads, which can hang after the fork that started the JVM.
+        eased[heavy] = np.linalg.solve(block, residual[heavy])
+        earlier, progress = progress, residual @ eased
+        if progress <= 1e-12 * (gradient @ step):
+            return step
+        direction = eased + progress / earlier * direction
+        image = diagonal * direction
+        image += np.bincount(rows, values * direction[columns], size)
+        image += np.bincount(columns, values * direction[rows], size)
+        length = progress / (direction @ image)
+        step, residual = step + length * direction, residual - length * image
+    raise ArithmeticError("A Newton step of a logistic regression did not converge.")
 
 
 class _Search:
@@ -105,29 +145,49 @@ class _Search:
         self._loss = math.inf
         self._step = np.zeros_like(objective.start)
 
-    def advance(self, loss: np.ndarray, gradient: np.ndarray, dense_rows: np.ndarray, pairs: np.ndarray) -> None:
-        penalty = self.objective.penalty
-        loss = loss + penalty @ self.coefficients**2 / 2
+    def advance(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> None:
+        penalty, in_margin = self.objective.penalty, rows == _MARGIN
+        margin = np.bincount(columns[in_margin] - _MARGIN, values[in_margin], 1 + len(penalty))
+        loss = margin[0] + penalty @ self.coefficients**2 / 2
         if loss > self._loss * (1 + 1e-12):
             self._step = self._step / 2
             self.coefficients = self.coefficients + self._step
             return
-        gradient = gradient + penalty * self.coefficients
+        gradient = margin[1:] + penalty * self.coefficients
         self._loss = loss
-        self._step = np.linalg.solve(self.objective.hessian(dense_rows, pairs), gradient)
+        self._step = _solve((rows[~in_margin], columns[~in_margin], values[~in_margin]), penalty, gradient)
         self.coefficients = self.coefficients - self._step
         self.converged = gradient @ self._step < _TOLERANCE
 
 
-def minimize(blocks: Blocks, objectives: Sequence[Objective]) -> list[np.ndarray]:
-    """The optimal coefficients of each objective. Every pass over the blocks serves all unfinished ones."""
+def one_pass(rows: DataFrame, points: Sequence[tuple[Objective, np.ndarray]]) -> list[Entries]:
+    """The sums of each objective at its coefficients, over all rows."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in map(pa.concat_batches, batched(batches, _BATCHES_AT_ONCE)):
+            for model, (objective, coefficients) in enumerate(points):
+                if parts := list(map(np.concatenate, zip(*objective.measure(some, coefficients)))):
+                    yield pa.record_batch([np.full(len(parts[0]), model), *parts], ["model", "row", "column", "value"])
+
+    shares = rows.mapInArrow(measure, "model bigint, row bigint, column bigint, value double")
+    sums = aggregate(shares, ["model", "row", "column"], value="sum(value)").limit(MAX_SUMS + 1).toArrow()
+    if len(sums) > MAX_SUMS:
+        raise TooLargeError(f"More than {MAX_SUMS:,} pairs of inputs occur together.")
+    models, *entries = (column.to_numpy() for column in sums.columns)
+    return [tuple(part[models == model] for part in entries) for model in range(len(points))]
+
+
+def minimize(rows: DataFrame, objectives: Sequence[Objective]) -> list[np.ndarray]:
+    """The optimal coefficients of each objective. Every pass serves all unfinished ones.
+
+    A row has its `numbers`, its `active` slots, a `label`, a `part` and the number of `copies` that it stands for.
+    """
     searches = [_Search(objective) for objective in objectives]
     for _ in range(MAX_PASSES):
         running = [search for search in searches if not search.converged]
         if not running:
             return [search.coefficients for search in searches]
         points = [(search.objective, search.coefficients) for search in running]
-        sums = blocks.total(lambda block: [array for objective, at in points for array in objective.measure(block, at)])
-        for search, measured in zip(running, batched(sums, 4), strict=True):
-            search.advance(*measured)
+        for search, entries in zip(running, one_pass(rows, points), strict=True):
+            search.advance(*entries)
     raise ArithmeticError(f"Logistic regression did not converge in {MAX_PASSES} passes.")

@@ -34,7 +34,7 @@ def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The encoded features, ranked by their importance in a forest of 200 fully grown trees."""
+    """The encoded features, ranked by their importance in a forest of 200 trees of depth 30 at most."""
     return deep_trees.forest_importance(training_rows(split_contacts(spark, data_dir)), FEATURES)
 
 

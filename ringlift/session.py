@@ -83,8 +83,8 @@ def spread_out(frame: DataFrame, row_count: int) -> DataFrame:
     return frame
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any], at_most: int | None = None) -> list[Any]:
+    """Run independent Spark actions, all or `at_most` so many at a time, and return their results in order."""
+    with ThreadPoolExecutor(max_workers=at_most or max(1, len(steps))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -1,4 +1,5 @@
 import os
+import random
 from pathlib import Path
 
 import pytest
@@ -57,6 +58,16 @@ def uniform_data(tmp_path_factory) -> str:
     return tables.write_tables(tmp_path_factory.mktemp("uniform"), **tables.uniform_tables())
 
 
+@pytest.fixture(scope="session")
+def misspelt_data(tmp_path_factory) -> str:
+    """Contacts with 5,000 spellings of their job, some of which occur twice."""
+    draw = random.Random(0)
+    contacts = [tables.contact(number, draw) for number in range(7_500)]
+    for number, contact in enumerate(contacts[:6_500]):
+        contact["job"] = f"job {number % 5_000}"
+    return tables.write_tables(tmp_path_factory.mktemp("misspelt"), contacts=contacts)
+
+
 @pytest.fixture(scope="session")
 def awkward_split(spark, awkward_data):
     return brute_force.split_table(spark, awkward_data)

@@ -112,13 +112,16 @@ def _best_split(x, target, weights, columns, min_leaf):
 
 
 def greedy_tree(x, target, depth, min_leaf=1, weights=None, tried=None, random=None):
-    """Each row's leaf and each column's gain. On a 0/1 target, squared error ranks splits as Gini does."""
+    """Each row's leaf and each column's gain. On a 0/1 target, squared error ranks splits as Gini does.
+
+    Rows of `x` beyond those with a target only ride along.
+    """
     x, target = np.asarray(x), np.asarray(target, float)
     weights = np.ones(len(x)) if weights is None else weights
     leaves, gains, pending = np.zeros(len(x), int), np.zeros(x.shape[1]), [(1, np.arange(len(x)))]
     while pending:
-        node, rows = pending.pop()
-        leaves[rows] = node
+        node, riders = pending.pop()
+        leaves[riders], rows = node, riders[riders < len(target)]
         if node >= 2**depth or np.ptp(target[rows]) == 0:
             continue
         columns = random.permutation(x.shape[1]) if tried else np.arange(x.shape[1])
@@ -128,19 +131,29 @@ def greedy_tree(x, target, depth, min_leaf=1, weights=None, tried=None, random=N
         if split := _best_split(x[rows], target[rows], weights[rows], columns[varying], min_leaf):
             gain, column, threshold = split
             gains[column] += gain
-            right = x[rows, column] > threshold
-            pending += [(2 * node, rows[~right]), (2 * node + 1, rows[right])]
+            right = x[riders, column] > threshold
+            pending += [(2 * node, riders[~right]), (2 * node + 1, riders[right])]
     return leaves, gains
 
 
+def _leaf_ratio(leaves, amounts, masses) -> np.ndarray:
+    known = leaves[: len(amounts)]
+    return (pd.Series(np.asarray(amounts)).groupby(known).sum() / pd.Series(masses).groupby(known).sum())[leaves].values
+
+
+def balanced_tree_scores(x, labels, min_leaf=20) -> np.ndarray:
+    weights = balanced(labels)
+    return _leaf_ratio(greedy_tree(x, labels, 30, min_leaf, weights)[0], weights * labels, weights)
+
+
 def boosting(x, labels, trees, depth=3, rate=0.1):
-    """The training rows' probabilities and each column's share of the gains."""
+    """The probabilities of the labelled rows and of any after them, and each column's share of the gains."""
     labels = np.asarray(labels)
-    log_odds, gains = np.full(len(labels), np.log(labels.mean() / (1 - labels.mean()))), 0
+    log_odds, gains = np.full(len(x), np.log(labels.mean() / (1 - labels.mean()))), 0
     for _ in range(trees):
-        p = sigmoid(log_odds)
+        p = sigmoid(log_odds[: len(labels)])
         leaves, tree_gains = greedy_tree(x, labels - p, depth)
-        log_odds += rate * np.bincount(leaves, labels - p)[leaves] / np.bincount(leaves, p * (1 - p))[leaves]
+        log_odds += rate * _leaf_ratio(leaves, labels - p, p * (1 - p))
         gains += tree_gains
     return sigmoid(log_odds), gains / gains.sum()
 

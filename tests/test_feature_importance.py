@@ -6,9 +6,11 @@ from numpy.testing import assert_allclose
 
 from ringlift.layout import FEATURES
 from ringlift.models import permutation, selection
+from ringlift.models.logistic import BALANCED, LogitSpec, fit_logit
 from ringlift.models.scorecard import Scorecard, Slope
+from ringlift.operators.splits import held_out_rows, training_rows
 from ringlift.plans import features, profiling
-from ringlift.plans.inputs import complete_contacts, stored_scorecards
+from ringlift.plans.inputs import complete_contacts, split_contacts, stored_scorecards
 from tests.support import brute_force
 from tests.support.brute_force import auc, by_id
 from tests.support.compare import assert_rows, rows
@@ -58,13 +60,26 @@ def test_elimination_drops_the_weakest_each_time(spark, awkward_data, awkward_sp
             assert np.abs(weights[dropped]).max() <= np.abs(weights[~dropped]).min() + 1e-4
 
 
-def test_elimination_starts_from_more_indicators_than_a_hessian_allows(spark):
+def test_elimination_starts_from_thousands_of_indicators(spark):
     frame = spark.range(3_000).selectExpr("id AS serial", "id % 3 AS kind", "int(id % 3 = 0 OR id % 50 = 1) AS label")
     found = selection.recursive_elimination(frame, ["serial", "kind"], keep=3, step=0.25)
     assert found.count() == 3_003
     assert rows(found.where("dropped_in_round IS NULL").select("feature")) == [("kind",)] * 3
 
 
+def test_elimination_among_thousands_of_spellings(spark, misspelt_data):
+    table = brute_force.split_table(spark, misspelt_data)
+    found = by_id(features.recursive_elimination(spark, misspelt_data), ["feature", "value"])
+    inputs, left_in = indicators(table), found.dropped_in_round.fillna(np.inf)
+    assert sorted(found.index) == sorted(inputs.columns) and len(found.loc["job"]) > 5_000
+    assert (left_in.value_counts()[[*range(1, 10), np.inf]] == [len(found) // 10] * 9 + [5]).all()
+    last = left_in[left_in >= 10]
+    weights = np.abs(brute_force.logit_coefficients(inputs[last.index], table.label)[1:])
+    assert weights[last == 10].max() <= weights[last > 10].min() + 1e-4
+    kept = found.coefficient.dropna()
+    assert_allclose(kept, brute_force.logit_coefficients(inputs[kept.index], table.label)[1:], atol=1e-6)
+
+
 def test_accuracy_drops_are_near_their_expectation(spark, awkward_data, awkward_split, shuffled_log_odds):
     found, labels = by_id(features.permutation_accuracy(spark, awkward_data), "feature"), awkward_split.label.to_numpy()
     base, shuffles = shuffled_log_odds
@@ -87,22 +102,17 @@ def test_auc_drops_are_near_their_expectation(spark, awkward_data, awkward_split
         assert row.mean_drop == pytest.approx(drops.mean(), abs=4 * drops.std() / 5**0.5 + 1e-12)
 
 
-def test_auc_drops_are_the_same_in_any_slices_and_partitions(spark, awkward_data):
+def test_auc_drops_are_the_same_in_any_ranges_and_partitions(spark, awkward_data):
     contacts, card = complete_contacts(spark, awkward_data), stored_scorecards(spark, awkward_data)["all19"]
-    sliced = permutation.permutation_auc(contacts.repartition(5), "contact_id", card, FEATURES, slice_rows=150)
+    sliced = permutation.permutation_auc(contacts.repartition(5), "contact_id", card, FEATURES, range_rows=150)
     assert_rows(sliced, rows(permutation.permutation_auc(contacts, "contact_id", card, FEATURES)))
 
 
 def test_each_shuffle_is_a_permutation_of_all_rows(spark):
     frame = spark.range(500, numPartitions=4).selectExpr("id", "double(id) AS x", "int(id % 2) AS label")
     shuffler = permutation.Shuffler(frame, "id", Scorecard(0.0, {"x": Slope(1.0)}, {}), ["x"], repeats=3, seed=1)
-
-    def list_values(_, shuffles):
-        own, *others = shuffles
-        return pa.table({"repeat": np.arange(3).repeat(len(own)), "own": np.tile(own, 3), "given": np.hstack(others)})
-
-    moved = shuffler.measure(list_values, "repeat bigint, own double, given double").toPandas()
-    given = moved.pivot(index="own", columns="repeat", values="given")
+    given = pd.DataFrame(shuffler.scores().toPandas().log_odds.tolist()).set_index(0).sort_index()
+    assert list(given.index) == list(range(500))
     assert (np.sort(given, axis=0).T == np.arange(500)).all()
     assert np.abs(np.corrcoef(given.reset_index().T) - np.eye(4)).max() < 0.2
 
@@ -111,6 +121,10 @@ def test_lift_covers_the_six_most_important_features(spark, medium_data):
     found = features.important_segment_lift(spark, medium_data).toPandas()
     importance = found.groupby("feature").importance
     assert len(importance) == 6 and (importance.nunique() == 1).all() and (importance.min() > 0).all()
+    contacts = split_contacts(spark, medium_data)
+    card = fit_logit(training_rows(contacts), LogitSpec(FEATURES, positive_weight=BALANCED))
+    drops = by_id(permutation.permutation_accuracy(held_out_rows(contacts), "contact_id", card, FEATURES), "feature")
+    assert importance.min().to_dict() == pytest.approx(drops.mean_drop.nlargest(6).to_dict())
     lifts = rows(profiling.segment_lift(spark, medium_data).drop("position"))
     expected = [row for row in lifts if row[0] in importance.groups]
     assert_rows(pa.Table.from_pandas(found.drop(columns="importance")), expected)

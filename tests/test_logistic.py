@@ -5,7 +5,7 @@ from numpy.testing import assert_allclose
 from pyspark.errors import PythonException
 
 from ringlift.layout import FEATURES, TOP7, TOP12
-from ringlift.models import blocks, logistic
+from ringlift.models import newton
 from ringlift.models.logistic import BALANCED, LogitSpec, fit_logit
 from ringlift.models.scorecard import Scorecard, Slope, load_scorecards, term_table
 from ringlift.operators.frames import project
@@ -34,8 +34,7 @@ def test_subset_model_reaches_the_optimum(spark, awkward_data, awkward_split, ch
     assert_allclose(found.score, logit_scores(train, awkward_split, chosen, True, BALANCED), atol=1e-8)
 
 
-def test_partial_sums_merge_in_stages(spark, medium_data, medium_split, monkeypatch):
-    monkeypatch.setattr(blocks, "FAN_IN", 2)
+def test_the_sums_of_many_tasks_give_the_optimum(spark, medium_data, medium_split):
     rows = split_contacts(spark, medium_data)
     card = fit_logit(training_rows(rows).repartition(7), modelling.RESPONSE_MODEL)
     found = by_id(project(rows, "contact_id", score=card.probability()))
@@ -45,16 +44,28 @@ def test_partial_sums_merge_in_stages(spark, medium_data, medium_split, monkeypa
 
 @pytest.mark.parametrize("standardize", [True, False])
 def test_wide_models_minimize_the_same_objective(spark, awkward_data, awkward_split, monkeypatch, standardize):
-    monkeypatch.setattr(logistic, "MAX_NEWTON_SLOTS", 3)
+    monkeypatch.setattr(newton, "DIRECT_INPUTS", 3)
     chosen, rows = ["age", "job", "euribor3m", "contact"], split_contacts(spark, awkward_data)
     card = fit_logit(training_rows(rows), LogitSpec(chosen, standardize, BALANCED))
     found = by_id(project(rows, "contact_id", score=card.probability()))
     expected = logit_scores(sides(awkward_split)[0], awkward_split, chosen, standardize, BALANCED)
-    assert_allclose(found.score, expected, atol=1e-4)
+    assert_allclose(found.score, expected, atol=1e-8)
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_logit(training_rows(split_contacts(spark, awkward_data)), LogitSpec(TOP12))
+
+
+def test_a_scorecard_finds_each_of_many_weights(spark):
+    card = Scorecard(0.0, {}, {"job": {f"métier {number}": float(number) for number in range(5_000)}})
+    jobs = spark.range(5_001).selectExpr("id", "concat('métier ', id) AS job")
+    assert list(by_id(project(jobs, "id", log_odds=card.log_odds()), "id").log_odds) == [*range(5_000), 0]
 
 
 def test_a_fit_survives_the_loss_of_its_cached_rows(spark, awkward_data, monkeypatch):
-    train, one_pass = training_rows(split_contacts(spark, awkward_data)), blocks.Blocks.total
+    train, one_pass = training_rows(split_contacts(spark, awkward_data)), newton.one_pass
     undisturbed = fit_logit(train, LogitSpec(TOP12))
 
     def lose_cache_afterwards(*arguments):
@@ -62,7 +73,7 @@ def test_a_fit_survives_the_loss_of_its_cached_rows(spark, awkward_data, monkeyp
         spark.catalog.clearCache()
         return sums
 
-    monkeypatch.setattr(blocks.Blocks, "total", lose_cache_afterwards)
+    monkeypatch.setattr(newton, "one_pass", lose_cache_afterwards)
     assert fit_logit(train, LogitSpec(TOP12)) == undisturbed
 
 

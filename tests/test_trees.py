@@ -5,11 +5,13 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
+from ringlift.errors import TooLargeError
 from ringlift.layout import FEATURES, TOP7
-from ringlift.models import binning, deep_trees
+from ringlift.models import deep_trees, tree_inputs
 from ringlift.models.boosting import fit_boosting
-from ringlift.models.draws import bootstrap_counts
-from ringlift.operators.splits import held_out_rows, training_rows
+from ringlift.models.shallow_tree import fit_shallow_tree
+from ringlift.operators.frames import project
+from ringlift.operators.splits import training_rows
 from ringlift.plans import features, modelling
 from ringlift.plans.inputs import split_contacts
 from tests.support import brute_force
@@ -57,11 +59,11 @@ def test_rules_describe_their_leaves_exactly(spark, awkward_data, awkward_split)
     assert squared_error(table.label, leaves) == pytest.approx(squared_error(table.label, greedy))
 
 
-def test_boosting_one_tree_at_a_time_equals_the_textbook(spark, contacts, awkward_split):
+def test_a_few_boosted_trees_equal_the_textbook(spark, contacts, awkward_split):
     train, _ = sides(awkward_split)
     inputs = design(train, train, FEATURES, standardize=False)
     expected, shares = brute_force.boosting(inputs, train.label, trees=6)
-    model = fit_boosting(training_rows(contacts), FEATURES, trees=6, overlap=False)
+    model = fit_boosting(training_rows(contacts), FEATURES, trees=6)
     assert_allclose(by_id(model.score(training_rows(contacts), "contact_id")).score, expected, atol=1e-5)
     found = model.importance(spark).toPandas().groupby("feature").importance.sum()
     assert_allclose(found, per_feature(inputs, shares), atol=1e-5)
@@ -73,21 +75,23 @@ def test_boosting_ignores_how_rows_are_partitioned(spark, contacts):
     assert rows(first.importance(spark)) == rows(second.importance(spark))
 
 
-def test_overlapped_boosting_is_as_good_as_the_textbook(spark, medium_data, medium_split):
+def test_the_boosting_jobs_equal_the_textbook(spark, medium_data, medium_split):
     train, test = sides(medium_split)
-    inputs = design(train, train, FEATURES, standardize=False)
+    inputs = design(train, pd.concat([train, test]), FEATURES, standardize=False)
     expected, shares = brute_force.boosting(inputs, train.label, trees=100)
+    expected = pd.Series(expected, inputs.index)
 
     scores = by_id(modelling.gradient_boosting_scores(spark, medium_data)).score
     assert scores.between(0, 1, inclusive="neither").all() and len(scores) == len(medium_split)
     assert scores[train.index].mean() == pytest.approx(train.label.mean(), abs=0.002)
-    assert auc(train.label, scores[train.index]) == pytest.approx(auc(train.label, expected), abs=0.005)
-    assert auc(test.label, scores[test.index]) > auc(test.label, brute_force.logit_scores(train, test, FEATURES)) - 0.01
+    assert_allclose(scores[train.index], expected[train.index], atol=1e-4)
+    # Splits that part the training rows alike may still part a few test rows differently.
+    assert auc(test.label, scores[test.index]) == pytest.approx(auc(test.label, expected[test.index]), abs=0.002)
 
     importance = features.boosting_importance(spark, medium_data).toPandas().sort_values("position")
     assert importance.importance.is_monotonic_decreasing
     assert list(importance.position) == list(range(1, len(shares) + 1))
-    assert_allclose(importance.groupby("feature").importance.sum(), per_feature(inputs, shares), atol=0.03)
+    assert_allclose(importance.groupby("feature").importance.sum(), per_feature(inputs, shares), atol=0.005)
 
 
 def test_forest_importance_agrees_with_an_independent_forest(spark, awkward_data, awkward_split):
@@ -100,47 +104,41 @@ def test_forest_importance_agrees_with_an_independent_forest(spark, awkward_data
     assert_allclose(found.groupby("feature").importance.sum(), expected, atol=0.015)
 
 
-def test_forest_is_the_same_wherever_the_crown_ends(spark, contacts, monkeypatch):
+def test_forest_ignores_how_rows_are_partitioned(spark, contacts, monkeypatch):
+    monkeypatch.setattr(tree_inputs, "TASK_ROWS", 400)
     train = training_rows(contacts)
-    whole_trees = deep_trees.forest_importance(train, FEATURES, trees=6)
-    monkeypatch.setattr(deep_trees, "_SUBTREES_PER_SHUFFLE", 20)
-    monkeypatch.setattr(deep_trees, "_CELLS_PER_PASS", 400)
-    in_pieces = deep_trees.forest_importance(train.repartition(3), FEATURES, trees=6, subtree_rows=120)
-    assert_rows(in_pieces, rows(whole_trees))
+    first, second = (deep_trees.forest_importance(frame, FEATURES, 3) for frame in (train, train.repartition(3)))
+    assert_rows(first, rows(second))
 
 
-def test_a_flood_of_equal_rows_costs_the_forest_no_passes(spark, monkeypatch):
+def test_a_flood_of_equal_rows_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tree_inputs, "TASK_ROWS", 10_000)
     frame = spark.range(50_000).selectExpr("IF(id < 200, id, 77) AS x", "int(id % 3 = 0) AS label")
-    monkeypatch.setattr(deep_trees._Crown, "_split_level", None)
-    assert rows(deep_trees.forest_importance(frame, ["x"], trees=3, subtree_rows=300)) == [("x", "", 1.0, 1)]
-
-
-@pytest.mark.parametrize("copies", [1, 2, 32, 33, 10**12])
-def test_bootstrap_counts_have_poisson_moments(copies):
-    keys = np.arange(100_000)
-    first, second = (bootstrap_counts(keys, np.full(len(keys), copies), resample) for resample in (0, 1))
-    assert first.mean() == pytest.approx(copies, abs=4 * (copies / len(keys)) ** 0.5)
-    assert first.var() == pytest.approx(copies, rel=0.03)
-    assert abs(np.corrcoef(first, second)[0, 1]) < 0.015
-
-
-def test_deep_tree_is_the_same_wherever_the_crown_ends(spark, awkward_data, contacts):
-    whole_tree = held_out_rows(modelling.balanced_tree_scores(spark, awkward_data)).select("contact_id", "score")
-    train, test = training_rows(contacts), held_out_rows(contacts)
-    assert_rows(deep_trees.deep_tree_scores(train, test, "contact_id", FEATURES, subtree_rows=100), rows(whole_tree))
+    with tree_inputs.TreeInputs(frame, ["x"]).examples() as examples:
+        sizes = examples.frame.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts()
+    assert sizes.sum() == 50_000 and sizes.max() < 15_000
+    assert rows(deep_trees.forest_importance(frame, ["x"], trees=1)) == [("x", "", 1.0, 1)]
 
 
 def test_deep_tree_equals_the_greedy_tree(contacts, awkward_split):
     train, _ = sides(awkward_split)
-    weights = brute_force.balanced(train.label)
-    leaves, _ = greedy_tree(design(train, train, FEATURES), train.label, depth=30, min_leaf=20, weights=weights)
-    expected = np.bincount(leaves, weights * train.label)[leaves] / np.bincount(leaves, weights)[leaves]
     found = deep_trees.deep_tree_scores(training_rows(contacts), training_rows(contacts), "contact_id", FEATURES)
-    assert_allclose(by_id(found).score, expected)
+    assert_allclose(by_id(found).score, brute_force.balanced_tree_scores(design(train, train, FEATURES), train.label))
+
+
+def test_every_tree_can_part_any_two_of_many_values(spark):
+    frame = spark.range(4_096 * 20).selectExpr("id", "double(id DIV 20) AS x", "int(x IN (1001, 3002)) AS label")
+    table = by_id(frame, "id")
+    assert_allclose(by_id(deep_trees.deep_tree_scores(frame, frame, "id", ["x"]), "id").score, table.label)
+    assert_allclose(brute_force.balanced_tree_scores(table[["x"]], table.label), table.label)
+
+    small = by_id(project(frame, "id", leaf=fit_shallow_tree(frame, ["x"], max_depth=4).leaf()), "id")
+    assert squared_error(table.label, small.leaf) == 0
+    boosted = by_id(fit_boosting(frame, ["x"], trees=2, rate=0.001).score(frame, "id"), "id").score
+    assert_allclose(boosted, brute_force.boosting(table[["x"]], table.label, trees=2, rate=0.001)[0], rtol=5e-3)
 
 
-def test_a_numeric_with_many_values_gets_quantile_bins(spark, many_slices):
-    frame = spark.range(20_000).selectExpr("exp(id / 500) AS x", "int(id % 2) AS label")
-    bins, _ = binning.fit_bins(frame, ["x"])
-    sizes = np.bincount(np.searchsorted(bins.thresholds[0], np.exp(np.arange(20_000) / 500)))
-    assert len(sizes) == binning.MAX_BINS and sizes.max() <= 2 * 20_000 / binning.MAX_BINS
+def test_a_tree_refuses_to_thin_out_thresholds(spark):
+    frame = spark.range(tree_inputs.MAX_VALUES + 1).selectExpr("id AS x", "int(id % 2) AS label")
+    with pytest.raises(TooLargeError, match="thresholds of x"):
+        fit_shallow_tree(frame, ["x"], max_depth=2)
