@@ -5,12 +5,16 @@ from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from ringlift.functions.sql import quote
+from ringlift.functions.sql import case, literal, quote
 from ringlift.functions.values import is_finite
 from ringlift.operators.frames import aggregate, project, union_all
 
+# The two columns that a `tally` adds.
+TALLIED, COPIES = "_tallied", "_tallied_rows"
+
 
 class Roles(NamedTuple):
     """Columns sorted by how models treat them."""
@@ -49,8 +53,36 @@ def complete_rows(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.where(is_complete(frame, columns))
 
 
+def tally(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The counts of each column's values within the groups `by`, from one scan.
+
+    A row has a value in the one column that `TALLIED` names and stands for `COPIES` rows. Operators that look at
+    one column at a time and count by `count_cells` and `count_rows` take this table in place of the whole one.
+    """
+    sets = [[*by, column] for column in columns]
+    named = case((f"grouping({quote(column)}) = 0", literal(column)) for column in columns)
+    return frame.groupingSets([by, *sets], *by, *columns).agg(F.expr(named).alias(TALLIED), F.count("*").alias(COPIES))
+
+
+def tally_columns(frame: DataFrame) -> list[str]:
+    """The columns that a projection has to keep if the frame is a `tally`."""
+    return [column for column in (TALLIED, COPIES) if column in frame.columns]
+
+
+def count_cells(frame: DataFrame, condition: str = "TRUE") -> str:
+    """An aggregate for the number of rows that meet `condition`, among those with a value in some one column."""
+    return f"nvl(sum({COPIES}) FILTER (WHERE {condition}), 0)" if tally_columns(frame) else f"count_if({condition})"
+
+
+def count_rows(frame: DataFrame, condition: str = "TRUE", column: str = "") -> str:
+    """An aggregate for the number of all rows that meet `condition`, which may ask for a value in one `column`."""
+    counts_once = f"nvl({TALLIED} = {literal(column)}, TRUE)" if tally_columns(frame) else "TRUE"
+    return count_cells(frame, f"{counts_once} AND {condition}")
+
+
 def long_numbers(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row `(*keep, feature, value)` per non-missing cell of the numeric columns, as doubles."""
+    keep = [*keep, *tally_columns(frame)]
     doubles = project(frame, *keep, **{column: f"double({quote(column)})" for column in columns})
     cells = doubles.unpivot(list(map(quote, keep)), list(map(quote, columns)), "feature", "value")
     return cells.where(is_finite("value"))
@@ -65,11 +97,11 @@ def value_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     same_type = defaultdict(list)
     for column in columns:
         same_type[frame.schema[column].dataType].append(column)
-    carried = [quote(column) for column in dict.fromkeys([*by, "label"]) if column in frame.columns]
-    counted = []
+    carried = [quote(column) for column in dict.fromkeys([*by, "label", COPIES]) if column in frame.columns]
+    counted, total = [], count_cells(frame)
     for data_type, names in same_type.items():
         cells = frame.unpivot(carried, list(map(quote, names)), "feature", "value")
-        counts = aggregate(complete_rows(cells, ["value"]), [*by, "feature", "value"], total="count(*)", **measures)
+        counts = aggregate(complete_rows(cells, ["value"]), [*by, "feature", "value"], total=total, **measures)
         number = "double(value)" if isinstance(data_type, NumericType) else "double(NULL)"
         counted.append(project(counts, *by, "feature", "total", *measures, value="string(value)", number=number))
     return union_all(counted)

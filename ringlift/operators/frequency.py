@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from ringlift.functions.sql import array_of, case, literal, quote
 from ringlift.functions.values import polynomial_features, ratio
+from ringlift.operators.columns import count_cells, tally_columns
 from ringlift.operators.frames import aggregate, collect_bounded, derive, project, with_group_value
 from ringlift.operators.joins import attach
 from ringlift.operators.ordering import running_totals, top_k
@@ -38,8 +39,8 @@ def conversion_curve(
     frame: DataFrame, calls: str, by: Sequence[str] = (), min_support: int = MIN_SUPPORT
 ) -> DataFrame:
     """The response rate at each number of calls: `(*by, calls, total, yes_count, conversion_rate, supported)`."""
-    known = project(frame, *by, "label", calls=quote(calls)).where("calls IS NOT NULL")
-    counts = aggregate(known, [*by, "calls"], total="count(*)", yes_count="count_if(label = 1)")
+    known = project(frame, *by, "label", *tally_columns(frame), calls=quote(calls)).where("calls IS NOT NULL")
+    counts = aggregate(known, [*by, "calls"], total=count_cells(frame), yes_count=count_cells(frame, "label = 1"))
     return curve_from_counts(counts, min_support)
 
 

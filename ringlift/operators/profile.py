@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ringlift.functions.sql import array_of, literal, quote, struct_of
 from ringlift.functions.values import finite, ratio
-from ringlift.operators.columns import column_roles, has_value, long_numbers, value_counts
+from ringlift.operators.columns import column_roles, count_cells, count_rows, has_value, long_numbers, value_counts
 from ringlift.operators.frames import aggregate, derive, for_each_key, project, small_frame, with_group_value
 from ringlift.operators.ordering import running_totals
 from ringlift.operators.quantiles import quantile
@@ -16,10 +16,14 @@ from ringlift.operators.quantiles import quantile
 SKETCH_ACCURACY = 5_000
 
 
+def _size(frame: DataFrame) -> dict[str, str]:
+    total, positives = count_rows(frame), count_rows(frame, "label = 1")
+    return {"total": total, "positives": positives, "base_rate": ratio(positives, total)}
+
+
 def table_overview(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row with the table's size, its column list and its share of positives."""
-    size = aggregate(frame, [], total="count(*)", positives="count_if(label = 1)", base_rate="avg(label)")
-    return derive(size, column_count=literal(len(columns)), columns=array_of(columns))
+    return derive(aggregate(frame, [], **_size(frame)), column_count=literal(len(columns)), columns=array_of(columns))
 
 
 def column_overview(frame: DataFrame, columns: Sequence[str], roles: Mapping[str, str]) -> DataFrame:
@@ -31,25 +35,25 @@ def column_overview(frame: DataFrame, columns: Sequence[str], roles: Mapping[str
             position=literal(position),
             kind=literal("categorical" if column in categories else "numeric"),
             role=literal(roles.get(column, "feature")),
-            missing_count=f"count(*) - count_if({has_value(frame, column)})",
-            unknown_count=f"count_if(string({quote(column)}) = 'unknown')" if column in categories else "0L",
+            missing_count=f"{count_rows(frame)} - {count_rows(frame, has_value(frame, column), column)}",
+            unknown_count=count_rows(frame, f"{quote(column)} LIKE 'unknown'", column) if column in categories else "0L",
         )
         for position, column in enumerate(columns, start=1)
     )
-    summary = aggregate(frame, [], described=f"array({', '.join(described)})", total="count(*)", base_rate="avg(label)")
+    summary = aggregate(frame, [], described=f"array({', '.join(described)})", **_size(frame))
     return summary.selectExpr("inline(described)", "total", "base_rate")
 
 
 def class_distribution(frame: DataFrame, outcome: str = "label", by: Sequence[str] = ()) -> DataFrame:
     """Count each non-null outcome. `pct` is of all the group's rows, those without an outcome included."""
-    counts = aggregate(frame, [*by, outcome], total="count(*)")
+    counts = aggregate(frame, [*by, outcome], total=count_rows(frame))
     counts = with_group_value(counts, by, "group_total", "sum(total)")
     return project(counts, *by, outcome, "total", pct="100 * total / group_total").dropna(subset=[outcome])
 
 
 def _sorted_numbers(frame: DataFrame, columns: Sequence[str], **amounts: str) -> DataFrame:
     """The count of each value of each numeric column, with running totals in value order."""
-    counts = aggregate(long_numbers(frame, columns), ["feature", "value"], total="count(*)")
+    counts = aggregate(long_numbers(frame, columns), ["feature", "value"], total=count_cells(frame))
     return running_totals(counts, ["value"], ["feature"], rows="total", **amounts)
 
 
@@ -135,7 +139,7 @@ def histogram(frame: DataFrame, column: str, bins: int) -> DataFrame:
     span = high - low
     # Multiplying before dividing keeps whole numbers that lie on an edge in the right bin.
     place = f"least(int((value - {literal(low)}) * {bins} / {literal(span)}), {bins - 1})"
-    counts = aggregate(project(values, bin=place), ["bin"], total="count(*)")
+    counts = aggregate(derive(values, bin=place), ["bin"], total=count_cells(frame))
     edges = [(index, low + index * span / bins, low + (index + 1) * span / bins) for index in range(bins)]
     return small_frame(frame.sparkSession, edges, schema).join(F.broadcast(counts), "bin", "left").fillna(0, ["total"])
 

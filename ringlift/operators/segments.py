@@ -10,23 +10,25 @@ from pyspark.sql import functions as F
 
 from ringlift.functions.sql import array_of, literal, quote
 from ringlift.functions.values import Bands, ratio
-from ringlift.operators.columns import value_counts
+from ringlift.operators.columns import count_cells, count_rows, tally_columns, value_counts
 from ringlift.operators.frames import aggregate, derive, project, small_frame
 from ringlift.operators.ordering import with_position
 from ringlift.session import checkpoint
 
-_POSITIVES = "count_if(label = 1)"
+
+def _positives(frame: DataFrame) -> str:
+    return count_cells(frame, "label = 1")
 
 
 def _with_table_totals(summary: DataFrame, frame: DataFrame) -> DataFrame:
     """Add the struct `whole`, with the `total` and `yes_count` of all of `frame`, to each summary row."""
-    totals = frame.selectExpr(f"struct(count(*) AS total, {_POSITIVES} AS yes_count)")
+    totals = frame.selectExpr(f"struct({count_rows(frame)} AS total, {count_rows(frame, 'label = 1')} AS yes_count)")
     return summary.withColumn("whole", totals.scalar())
 
 
 def conversion_by(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The response rate of each value, with its `position` within the column from the best rate down."""
-    counts = value_counts(frame, columns, yes_count=_POSITIVES)
+    counts = value_counts(frame, columns, yes_count=_positives(frame))
     rates = project(counts, "feature", "value", "total", "yes_count", conversion_rate="yes_count / total")
     return with_position(rates, ["-conversion_rate", "value"], by=["feature"])
 
@@ -39,8 +41,9 @@ def segment_table(
     `dimensions` maps a name to the expression that gives a row's segment, or null for none. The
     (dimension, segment) pairs in `always` are listed even when they are empty.
     """
-    segments = project(frame, "label", **{name: f"string({segment})" for name, segment in dimensions.items()})
-    counts = value_counts(segments, list(dimensions), yes_count=_POSITIVES)
+    named = {name: f"string({segment})" for name, segment in dimensions.items()}
+    segments = project(frame, "label", *tally_columns(frame), **named)
+    counts = value_counts(segments, list(dimensions), yes_count=_positives(frame))
     counts = project(counts, dimension="feature", segment="value", total="total", yes_count="yes_count")
     if always:
         empty = small_frame(frame.sparkSession, [(*pair, 0, 0) for pair in always], counts.schema.toDDL())
@@ -56,8 +59,8 @@ def segment_table(
 
 def band_summary(frame: DataFrame, column: str, bands: Bands) -> DataFrame:
     """Size and response rate in percent of every band of a numeric column. An empty band has no rate."""
-    banded = project(frame, "label", band_index=bands.index_of(quote(column)))
-    counts = aggregate(banded, ["band_index"], total="count(*)", yes_count=_POSITIVES)
+    banded = project(frame, "label", *tally_columns(frame), band_index=bands.index_of(quote(column)))
+    counts = aggregate(banded, ["band_index"], total=count_cells(frame), yes_count=_positives(frame))
     named = small_frame(frame.sparkSession, enumerate(bands.names), "band_index int, band string")
     listed = named.join(F.broadcast(counts), "band_index", "left").fillna(0, ["total", "yes_count"])
     return derive(listed, yes_pct=ratio("100 * yes_count", "total"))
@@ -68,7 +71,7 @@ def crosstab_margins(frame: DataFrame, columns: Sequence[str], outcome: str) ->
 
     `share` is a cell's part of its value's margin, so for a positive outcome it is the response rate.
     """
-    known = project(frame, *columns, outcome=quote(outcome)).dropna(subset=["outcome"])
+    known = project(frame, *columns, *tally_columns(frame), outcome=quote(outcome)).dropna(subset=["outcome"])
     sets = [("feature", "value", "outcome"), ("feature", "value"), ("feature", "outcome"), ("feature",)]
     cells = value_counts(known, columns, by=["outcome"])
     counts = checkpoint(cells.groupingSets(sets, *sets[0]).agg(F.sum("total").alias("total")))
@@ -92,7 +95,7 @@ def _with_lift(counts: DataFrame, frame: DataFrame, keys: Sequence[str], min_cou
 
 def segment_lift(frame: DataFrame, columns: Sequence[str], min_count: int) -> DataFrame:
     """The response rate of every value held by `min_count` rows or more, and its ratio to the base rate."""
-    return _with_lift(value_counts(frame, columns, yes_count=_POSITIVES), frame, ["feature", "value"], min_count)
+    return _with_lift(value_counts(frame, columns, yes_count=_positives(frame)), frame, ["feature", "value"], min_count)
 
 
 def pair_segment_lift(frame: DataFrame, columns: Sequence[str], min_count: int) -> DataFrame:
@@ -101,7 +104,7 @@ def pair_segment_lift(frame: DataFrame, columns: Sequence[str], min_count: int)
     Rows with equal values in all columns are counted together first, so only those profiles fan out.
     """
     text = project(frame, "label", **{column: f"string({quote(column)})" for column in columns})
-    profiles = aggregate(text, columns, total="count(*)", yes_count=_POSITIVES)
+    profiles = aggregate(text, columns, total="count(*)", yes_count=_positives(frame))
     pairs = list(combinations(columns, 2))
     stacked = ", ".join(f"{index}, {quote(a)}, {quote(b)}" for index, (a, b) in enumerate(pairs))
     cells = profiles.selectExpr("total", "yes_count", f"stack({len(pairs)}, {stacked}) AS (pair, value_a, value_b)")
@@ -116,7 +119,7 @@ def mutual_information(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     An indicator's two-by-two table follows from the value's counts and the table's, so none is built.
     """
-    counts = _with_table_totals(value_counts(frame, columns, yes_count=_POSITIVES), frame)
+    counts = _with_table_totals(value_counts(frame, columns, yes_count=_positives(frame)), frame)
     others, negatives = "(whole.total - total)", "(whole.total - whole.yes_count)"
     cells = [
         ("yes_count", "total", "whole.yes_count"),
@@ -146,7 +149,7 @@ def rate_interval(
         draws = (np.random.default_rng(s).binomial(n, p, resamples) / n for s, n, p in zip(stream, total, rate))
         return pd.Series([np.quantile(rates, tails) for rates in draws], dtype=object)
 
-    rates = aggregate(frame.dropna(subset=[column]), [column], total="count(*)", rate=f"{_POSITIVES} / count(*)")
+    rates = aggregate(frame.dropna(subset=[column]), [column], total="count(*)", rate=f"{_positives(frame)} / count(*)")
     stream = F.expr(f"xxhash64({literal(seed)}, {quote(column)}) >>> 1")
     bounded = rates.withColumn("bounds", interval(stream, "total", "rate"))
     return project(bounded, column, "total", "rate", rate_low="bounds[0]", rate_high="bounds[1]")

@@ -1,13 +1,14 @@
 """Exploring the contact table: what it holds, and which clients subscribe."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ringlift.functions.values import encode_label, sentinel_flag, strict_label
 from ringlift.layout import (
     AGE_BANDS,
+    CALL_BANDS,
+    CALLS,
     CATEGORIES,
     CREDIT_FLAGS,
     ECONOMIC_INDICATORS,
@@ -19,11 +20,12 @@ from ringlift.layout import (
     OUTCOME,
     SOURCE_COLUMNS,
 )
-from ringlift.operators import correlation, profile, segments
-from ringlift.operators.columns import column_roles, select_features
+from ringlift.operators import correlation, frequency, profile, segments
+from ringlift.operators.columns import column_roles, select_features, tally
 from ringlift.operators.frames import derive
 from ringlift.operators.ordering import with_position
-from ringlift.plans.call_counts import call_band_summary, conversion_curve
+from ringlift.plans.call_counts import BEST_POINTS
+from ringlift.session import checkpoint
 from ringlift.sources.releases import publish
 from ringlift.sources.tables import read_labelled
 
@@ -31,6 +33,8 @@ AGE_BINS = 30
 # A rate from fewer contacts than this is too noisy to report as a segment's lift.
 MIN_SEGMENT = 80
 
+_ROLES = {OUTCOME: "outcome", LEAK: "leak"}
+
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of contacts and subscribers, the base rate and the list of source columns."""
@@ -39,14 +43,17 @@ def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source column's kind, role and gaps, beside the table's size and base rate."""
-    roles = {OUTCOME: "outcome", LEAK: "leak"}
-    return profile.column_overview(read_labelled(spark, data_dir), list(SOURCE_COLUMNS), roles)
+    return profile.column_overview(read_labelled(spark, data_dir), list(SOURCE_COLUMNS), _ROLES)
+
+
+def _class_counts(contacts: DataFrame) -> DataFrame:
+    counts = profile.class_distribution(contacts, OUTCOME)
+    return derive(counts, label=encode_label(OUTCOME), strict_label=strict_label(OUTCOME))
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each outcome occurs and which label it gets, which exposes imbalance and stray spellings."""
-    counts = profile.class_distribution(read_labelled(spark, data_dir), OUTCOME)
-    return derive(counts, label=encode_label(OUTCOME), strict_label=strict_label(OUTCOME))
+    return _class_counts(read_labelled(spark, data_dir))
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,28 +126,33 @@ def legacy_segment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_table(contacts, dimensions)
 
 
-def _client_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    dimensions = {name: name for name in ("job", "marital", "education", "contact")}
-    dimensions |= {"contacted_before": sentinel_flag("pdays", NEVER_CONTACTED), "age_band": AGE_BANDS.name_of("age")}
+def _client_segments(contacts: DataFrame) -> DataFrame:
+    dimensions = {name: name for name in ("job", "marital", "education", "contact", "contacted_before")}
     every_band = [("age_band", name) for name in AGE_BANDS.names]
-    return segments.segment_table(read_labelled(spark, data_dir), dimensions, always=every_band)
+    return segments.segment_table(contacts, dimensions | {"age_band": AGE_BANDS.name_of("age")}, always=every_band)
 
 
 def campaign_profile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the whole exploratory report, and return the size and subscription rate of each client segment."""
-    sections = {
-        "segments": _client_segments,
-        "overview": table_overview,
-        "columns": column_overview,
-        "class_counts": class_distribution,
-        "numeric_summary": numeric_summary,
-        "age_histogram": age_histogram,
-        "rates_by_category": conversion_by_category,
-        "outcome_crosstabs": outcome_crosstabs,
-        "rates_by_call_count": conversion_curve,
-        "rates_by_call_band": call_band_summary,
-        "correlation_matrix": correlation_matrix,
-        "indicator_correlations": partial(target_correlation, columns=ECONOMIC_INDICATORS),
-    }
-    tables = {name: partial(section, spark, data_dir) for name, section in sections.items()}
-    return publish(spark, output_dir, **tables).read("segments")
+    """Publish the whole exploratory report, and return the size and subscription rate of each client segment.
+
+    The two correlations read the contacts once each, and one tally of their values feeds all other sections.
+    """
+    contacts = derive(read_labelled(spark, data_dir), contacted_before=sentinel_flag("pdays", NEVER_CONTACTED))
+    counts = checkpoint(tally(contacts, [*FEATURES, LEAK, "contacted_before"], by=[OUTCOME, "label"]))
+    release = publish(
+        spark,
+        output_dir,
+        correlation_matrix=lambda: correlation_matrix(spark, data_dir),
+        indicator_correlations=lambda: target_correlation(spark, data_dir, ECONOMIC_INDICATORS),
+        segments=lambda: _client_segments(counts),
+        overview=lambda: profile.table_overview(counts, list(SOURCE_COLUMNS)),
+        columns=lambda: profile.column_overview(counts, list(SOURCE_COLUMNS), _ROLES),
+        class_counts=lambda: _class_counts(counts),
+        numeric_summary=lambda: profile.numeric_summary(counts, MEASURES),
+        age_histogram=lambda: profile.histogram(counts, "age", AGE_BINS),
+        rates_by_category=lambda: segments.conversion_by(counts, CATEGORIES),
+        outcome_crosstabs=lambda: segments.crosstab_margins(counts, CREDIT_FLAGS, OUTCOME),
+        rates_by_call_count=lambda: frequency.best_points(frequency.conversion_curve(counts, CALLS), BEST_POINTS),
+        rates_by_call_band=lambda: segments.band_summary(counts, CALLS, CALL_BANDS),
+    )
+    return release.read("segments")
