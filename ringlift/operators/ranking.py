@@ -18,6 +18,8 @@ from ringlift.operators.profile import SKETCH_ACCURACY
 from ringlift.operators.quantiles import quantile, reaches_quantile
 
 SKETCH_POINTS = 1_000
+# The share of clients that a campaign can call, unless it says otherwise.
+CALL_CAPACITY = 0.2
 
 
 def _wins(negatives_through: str) -> str:
@@ -97,12 +99,19 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def capacity_cutoff(scored: DataFrame, by: Sequence[str] = (), capacity: float = 0.2) -> DataFrame:
+def capacity_share(capacity: float) -> Fraction:
+    """A calling capacity as an exact fraction."""
+    if not 0 < capacity <= 1:
+        raise ValueError(f"A capacity is a share above 0 and up to 1, not {capacity}.")
+    return exact_share(capacity)
+
+
+def capacity_cutoff(scored: DataFrame, by: Sequence[str] = (), capacity: float = CALL_CAPACITY) -> DataFrame:
     """The score that the best `capacity` of each group reach, what calling them captures, and the AUC.
 
     Ties at the cutoff are all called, so `called` can exceed the capacity.
     """
-    share = 1 - exact_share(capacity)
+    share = 1 - capacity_share(capacity)
     totals = running_totals(score_counts(scored, by), ["score"], by, rows="positives + negatives", others="negatives")
     is_called = reaches_quantile(share, "rows")
     summary = aggregate(

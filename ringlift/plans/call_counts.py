@@ -20,7 +20,7 @@ from ringlift.operators.splits import held_out_rows, random_split, stratified_sp
 from ringlift.plans.inputs import CONTACT, complete_contacts, stored_scorecards
 from ringlift.session import checkpoint, side_by_side
 from ringlift.sources.releases import publish
-from ringlift.sources.tables import read_labelled, read_table
+from ringlift.sources.tables import read_labelled, read_table, require_column
 
 BEST_POINTS = 10
 LISTED_CALLS = range(1, 21)
@@ -67,6 +67,7 @@ def cubic_call_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_rules_by_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best number of calls and the stop points of every call list on its own."""
+    require_column(spark, data_dir, "list_id")
     listed = read_labelled(spark, data_dir).where("list_id IS NOT NULL")
     return frequency.stop_rules(frequency.conversion_curve(listed, CALLS, by=["list_id"]), by=["list_id"])
 

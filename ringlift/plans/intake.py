@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringlift.layout import CATEGORIES, FEATURES, NUMERICS, SOURCE_COLUMNS
 from ringlift.operators import validation
-from ringlift.operators.frames import derive
+from ringlift.operators.frames import aggregate, derive, project
+from ringlift.operators.joins import attach
+from ringlift.operators.ordering import running_totals
 from ringlift.plans.inputs import input_rules
 from ringlift.session import checkpoint
 from ringlift.sources.exports import scan_contacts_csv
@@ -24,6 +26,13 @@ def file_names(lines: DataFrame) -> dict[str, DataFrame]:
     return {"files": lines.select("file_id", "file_path").distinct()} if "file_path" in lines.columns else {}
 
 
+def _with_contact_ids(lines: DataFrame) -> DataFrame:
+    """Number lines as if their files were laid end to end in order of id, which no physical layout can change."""
+    lengths = aggregate(lines, ["file_id"], length="max(line_no)")
+    starts = project(running_totals(lengths, ["file_id"], lines="length"), "file_id", _start="lines_through - length")
+    return derive(attach(lines, starts, "file_id"), contact_id="_start + line_no")
+
+
 def load_contact_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files: str | None = None
 ) -> DataFrame:
@@ -34,7 +43,7 @@ def load_contact_files(
     """
     lines = file_lines(spark, data_dir, "contact_lines", files)
     scanned = checkpoint(derive(scan_contacts_csv(lines), line="IF(status = 'ok', NULL, line)"))
-    contacts = derive(scanned.where("status = 'ok'"), contact_id="monotonically_increasing_id()")
+    contacts = _with_contact_ids(scanned.where("status = 'ok'"))
     release = publish(
         spark,
         output_dir,

@@ -24,7 +24,7 @@ from ringlift.operators.splits import held_out_rows, stratified_split, time_spli
 from ringlift.plans.inputs import CONTACT, complete_contacts, split_contacts
 from ringlift.session import side_by_side
 from ringlift.sources.releases import new_release
-from ringlift.sources.tables import read_labelled
+from ringlift.sources.tables import read_labelled, require_column
 
 RESPONSE_MODEL = BLEND_MODELS["all19"]
 # The share of the exact search's reach that the approximate one covers. It finds about 97% of the neighbours.
@@ -85,7 +85,7 @@ def decision_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores for the held-out contacts from a fully grown, class-balanced tree on all features."""
+    """Scores for the held-out contacts from a class-balanced tree on all features, of depth 30 at most."""
     rows = split_contacts(spark, data_dir)
     scores = deep_tree_scores(training_rows(rows), held_out_rows(rows), CONTACT, FEATURES)
     return rows.select(*SPLIT_COLUMNS).join(scores, CONTACT, "left")
@@ -175,6 +175,7 @@ def duration_leak_benchmark(spark: SparkSession, data_dir: str, output_dir: str
 
 def time_split_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scores for the latest months from a model that knows only the earlier ones, as in real use."""
+    require_column(spark, data_dir, "called_at")
     rows = time_split(complete_contacts(spark, data_dir), "called_at")
     card = fit_logit(training_rows(rows), LogitSpec(FEATURES, positive_weight=BALANCED))
     month = "date_format(called_at, 'yyyy-MM')"
@@ -190,6 +191,7 @@ def time_split_validation(spark: SparkSession, data_dir: str, output_dir: str |
 
 def quarterly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quarter's AUC under a model fitted on everything before it. All quarters train in the same passes."""
+    require_column(spark, data_dir, "called_at")
     rows = derive(complete_contacts(spark, data_dir), period=quarter_number("called_at"))
     with LogitTrainer(rows, TOP7, part="period") as trainer:
         earlier = {period: trainer.parts[:place] for place, period in enumerate(trainer.parts)}

@@ -1,9 +1,11 @@
 """Scoring new clients, uploaded files and what-if forms, and delivering the recommendations."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ringlift.functions.sql import literal
-from ringlift.functions.values import apply_threshold, exact_share, truncate, yes_no
+from ringlift.functions.values import apply_threshold, truncate, yes_no
 from ringlift.layout import CALLS, CATEGORIES, FEATURES, NUMERICS
 from ringlift.models.blend import BLEND_MODELS, DECISIONS, SCORES, TOP7_PRESET, TOP12_PRESET, Preset
 from ringlift.models.logistic import LogitTrainer, fit_logits
@@ -14,12 +16,12 @@ from ringlift.operators.defaults import Defaults
 from ringlift.operators.frames import derive, project
 from ringlift.operators.joins import attach
 from ringlift.operators.ordering import running_totals
+from ringlift.operators.ranking import CALL_CAPACITY, capacity_share
 from ringlift.operators.splits import held_out_rows, training_rows
 from ringlift.operators.validation import bad_cells, batch_verdicts, validation_report
 from ringlift.plans import inputs
 from ringlift.plans.intake import file_lines, file_names
 from ringlift.plans.profiling import feature_defaults
-from ringlift.plans.studies import CALL_CAPACITY
 from ringlift.session import checkpoint, side_by_side
 from ringlift.sources.releases import latest_release, new_release, publish
 from ringlift.sources.scored_csv import read_scored_csv, write_scored_csv, write_scored_files
@@ -48,16 +50,18 @@ def score_upload_files(
     output_dir: str | None = None,
     files: str | None = None,
     models_dir: str | None = None,
+    threshold: float = TOP7_PRESET.full_threshold,
 ) -> DataFrame:
     """Validate uploaded files, and write each accepted one back with scores and a call recommendation.
 
-    The release holds the CSV text under `scored_files`, every file's verdict, and the first 50 bad cells
-    of each invalid file. Returns the scores by file and line.
+    A call is recommended from a combined score of `threshold` up. The release holds the CSV files under
+    `scored_files`, every file's verdict, and the first 50 bad cells of each invalid file. Returns the scores
+    by file and line.
     """
     lines = file_lines(spark, data_dir, "upload_lines", files)
 
     def validate() -> DataFrame:
-        scanned, rules = scan_scoring_csv(lines), inputs.input_rules(spark, data_dir)
+        scanned, rules = checkpoint(scan_scoring_csv(lines).drop("extras")), inputs.input_rules(spark, data_dir)
         verdicts = release.save("verdicts", file_verdicts(scanned, rules))
         faults = bad_cells(lines_of_files(scanned, verdicts, "invalid"), rules, "file_id", "line_no")
         report = validation_report(faults, "file_id", ["line_no", "rule_order", "feature"]).drop("rule_order")
@@ -68,7 +72,8 @@ def score_upload_files(
         accepted, blender = side_by_side(
             spark, validate, lambda: inputs.trained_blender(spark, data_dir, TOP7_PRESET, models_dir)
         )
-        scored = derive(blender.score_cells(accepted.where("is_data")), recommended=yes_no("recommended"))
+        preset = replace(TOP7_PRESET, full_threshold=threshold)
+        scored = derive(blender.score_cells(accepted.where("is_data"), [preset]), recommended=yes_no("recommended"))
         scored = checkpoint(scored.select("file_id", "line_no", "recommended", *SCORES, "full_line"))
         side_by_side(
             spark,
@@ -148,9 +153,13 @@ def write_scored_batches(
 
 
 def ranked_call_list(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models_dir: str | None = None,
+    capacity: float = CALL_CAPACITY,
 ) -> DataFrame:
-    """The order in which to call the prospects of clean batches, with the best fifth marked.
+    """The order in which to call the prospects of clean batches, with those within the capacity marked.
 
     Prospects who have had as many calls as it takes to halve the peak rate are left out.
     """
@@ -162,7 +171,7 @@ def ranked_call_list(
         scored = scored.where(f"call_count < {literal(rules.half_peak_calls)}")
     # Rounding lets the id, not the last digits of a sum, order prospects with equal scores.
     rated = project(scored, "prospect_id", "combined_score", "call_count", priority="round(combined_score, 9)")
-    part, whole = exact_share(CALL_CAPACITY).as_integer_ratio()
+    part, whole = capacity_share(capacity).as_integer_ratio()
     call_list = project(
         running_totals(checkpoint(rated), ["-priority", "prospect_id"], rows="1"),
         "prospect_id",
@@ -174,8 +183,10 @@ def ranked_call_list(
     return publish(spark, output_dir, call_list=call_list, rejected_batches=rejected).read("call_list")
 
 
-def score_with_selected_model(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
-    """Score every prospect with the best compact model alone.
+def score_with_selected_model(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, threshold: float = SELECTED_MODEL_THRESHOLD
+) -> DataFrame:
+    """Score every prospect with the best compact model alone, and say yes from the threshold up.
 
     `models_dir` is an output folder of `studies.compact_model_study`; without one the model is chosen now.
     """
@@ -196,4 +207,4 @@ def score_with_selected_model(spark: SparkSession, data_dir: str, models_dir: st
     cells = {feature: defaults.filled_cell(feature) for feature in kept}
     prospects = read_table(spark, data_dir, "prospects")
     scored = project(prospects, "prospect_id", features=literal(",".join(kept)), probability=card.probability(**cells))
-    return derive(scored, decision=yes_no(apply_threshold("probability", SELECTED_MODEL_THRESHOLD)))
+    return derive(scored, decision=yes_no(apply_threshold("probability", threshold)))

@@ -16,7 +16,7 @@ from ringlift.operators.decisions import classification_report, confusion_counts
 from ringlift.operators.frames import derive, project
 from ringlift.operators.ordering import top_k
 from ringlift.operators.profile import class_distribution
-from ringlift.operators.ranking import capacity_cutoff, decile_lift, roc_auc, roc_curve
+from ringlift.operators.ranking import CALL_CAPACITY, capacity_cutoff, decile_lift, roc_auc, roc_curve
 from ringlift.operators.splits import held_out_rows, training_rows
 from ringlift.plans import features, modelling
 from ringlift.plans.evaluation import SWEPT_THRESHOLDS_PCT
@@ -26,13 +26,12 @@ from ringlift.session import checkpoint, side_by_side
 from ringlift.sources.releases import Release, new_release
 from ringlift.sources.tables import read_labelled
 
-CALL_CAPACITY = 0.2
 _TARGETING_MODELS = ("logistic", "knn", "tree", "bayes")
 
 
-def _save_model_reports(release: Release, scores: DataFrame, strict: bool = False) -> None:
+def _save_model_reports(release: Release, scores: DataFrame, threshold: float = 0.5, strict: bool = False) -> None:
     """Save the AUC, report and confusion counts of each `model` in held-out scores."""
-    counts = checkpoint(confusion_counts(scores, by=["model"], strict=strict))
+    counts = checkpoint(confusion_counts(scores, ["model"], threshold, strict))
     release.save_all(
         model_auc=roc_auc(scores, by=["model"]),
         model_reports=classification_report(counts),
@@ -55,10 +54,16 @@ def _targeting_scores(rows: DataFrame) -> DataFrame:
     return checkpoint(joined.select(*modelling.SPLIT_COLUMNS, *(f"{model}_score" for model in _TARGETING_MODELS)))
 
 
-def response_targeting_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def response_targeting_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    capacity: float = CALL_CAPACITY,
+    threshold: float = 0.5,
+) -> DataFrame:
     """Classify held-out contacts as high or low response with four models, and choose whom to call.
 
-    The logistic model decides: `high_response` above 0.5, and `called` within the best fifth.
+    The logistic model decides: `high_response` above the threshold, and `called` within the capacity.
     """
     rows = split_contacts(spark, data_dir)
 
@@ -66,15 +71,15 @@ def response_targeting_study(spark: SparkSession, data_dir: str, output_dir: str
         scores = _targeting_scores(rows)
         by_model = project(scores, "label", **{model: f"{model}_score" for model in _TARGETING_MODELS})
         logistic = project(scores, "label", score="logistic_score")
-        cutoff = release.save("capacity", capacity_cutoff(logistic, capacity=CALL_CAPACITY)).first().cutoff
+        cutoff = release.save("capacity", capacity_cutoff(logistic, capacity=capacity)).first().cutoff
         decided = derive(
             scores,
-            high_response=apply_threshold("logistic_score", 0.5, strict=True),
+            high_response=apply_threshold("logistic_score", threshold, strict=True),
             called=f"logistic_score >= {literal(cutoff)}",
         )
         everyone = decided.unionByName(training_rows(rows).select(*modelling.SPLIT_COLUMNS), allowMissingColumns=True)
         release.save_all(scores=everyone, decile_lift=lambda: decile_lift(logistic))
-        _save_model_reports(release, by_model.unpivot("label", None, "model", "score"), strict=True)
+        _save_model_reports(release, by_model.unpivot("label", None, "model", "score"), threshold, strict=True)
 
     def save_cross_validation() -> None:
         scored = selection.cross_val_scores(training_rows(rows), CONTACT, modelling.RESPONSE_MODEL)

@@ -35,6 +35,16 @@ class Folder:
         if not self._system.rename(self._child(name), self._child(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self._root.toString()}.")
 
+    def change_extensions(self, old: str, new: str) -> None:
+        """Give every file below the folder that ends in `old` the ending `new`, one file at a time."""
+        folders = [self._root]
+        while folders:
+            for status in self._system.listStatus(folders.pop()):
+                if status.isDirectory():
+                    folders.append(status.getPath())
+                elif (name := status.getPath().toString()).endswith(old):
+                    self.rename(name, name.removesuffix(old) + new)
+
     def remove(self, name: str) -> None:
         """Remove a subfolder with its contents. Only for one that the running job made itself."""
         self._system.delete(self._child(name), True)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructType
 from ringlift.functions.sql import literal, quote
 from ringlift.layout import SOURCE_HEADERS
 from ringlift.operators.frames import derive, project
+from ringlift.sources.folders import Folder
 
 # A delivery is cut into parts of this many input rows, each with the header and written by its own task.
 PART_ROWS = 1_000_000
@@ -45,10 +46,10 @@ def read_scored_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
 def write_scored_files(
     scored: DataFrame, headers: DataFrame, scores: Sequence[str], path: str, part_rows: int = PART_ROWS
 ) -> None:
-    """Write uploaded files back as CSV text to `path/file_id=F/part=P`, each under its own header.
+    """Write uploaded files back to `path/file_id=F/part=P/*.csv`, each under its own header.
 
     Both frames hold `file_id` and `full_line`. Lines are extended rather than rebuilt from their cells,
-    which keeps the sender's columns and quoting as they were.
+    which keeps the sender's columns and quoting as they were. Only Spark's text writer leaves a line as it is.
     """
     cells = (f"nvl(string({quote(column)}), '')" for column in ("recommended", "full_line", *scores))
     extended = f"concat_ws(',', {', '.join(cells)})"
@@ -57,3 +58,4 @@ def write_scored_files(
     heads = derive(body.select("file_id", "part").distinct().join(titles, "file_id"), line_no="0L")
     ordered = body.unionByName(heads).repartition("file_id", "part").sortWithinPartitions("file_id", "part", "line_no")
     ordered.drop("line_no").write.partitionBy("file_id", "part").text(path)
+    Folder(scored.sparkSession, path).change_extensions(".txt", ".csv")

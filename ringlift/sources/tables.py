@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringlift.errors import MissingColumnError
 from ringlift.functions.values import encode_label, is_finite
 from ringlift.layout import FEATURES, OUTCOME, SOURCE_COLUMNS, TOP7, TOP12
 from ringlift.operators.frames import derive
@@ -42,8 +43,14 @@ def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
     return Folder(spark, str(data_dir)).holds(f"{table}.parquet")
 
 
+def require_column(spark: SparkSession, data_dir: str, column: str, table: str = "contacts") -> None:
+    """Refuse a table that lacks the column, as loaded exports lack `list_id` and `called_at`."""
+    if column not in spark.read.parquet(f"{data_dir}/{table}.parquet").columns:
+        raise MissingColumnError(f"This job needs the column {column}, which {table} in {data_dir} lacks.")
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table with its declared schema."""
+    """Read a table with its declared schema. An absent column is null throughout."""
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 

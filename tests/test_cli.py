@@ -15,6 +15,24 @@ def test_a_query_is_published_under_its_name(spark, awkward_data, tmp_path):
     assert latest_release(spark, tmp_path).read("random_split").where("split = 'test'").count() == 180
 
 
+def test_capacity_can_be_set(spark, small_data, tmp_path):
+    cli.main(["ranked_call_list", small_data, str(tmp_path), "--capacity", "0.5"])
+    marks = latest_release(spark, tmp_path).read("call_list").toPandas().sort_values("call_order").within_capacity
+    assert list(marks) == [2 * place < len(marks) for place in range(len(marks))] and marks.any()
+
+
+def test_threshold_can_be_set(spark, small_data, tmp_path):
+    cli.main(["score_upload_files", small_data, str(tmp_path), "--threshold", "0.6"])
+    scores = latest_release(spark, tmp_path).read("scores").toPandas()
+    assert scores.combined_score.between(0.4, 0.59).any()
+    assert ((scores.recommended == "yes") == (scores.combined_score >= 0.6)).all()
+
+
+def test_a_capacity_that_is_no_share_is_refused(small_data, tmp_path):
+    with pytest.raises(ValueError, match="capacity"):
+        cli.main(["capacity_cutoff", small_data, str(tmp_path), "--capacity", "20"])
+
+
 def test_a_job_reads_real_files(spark, tmp_path):
     (tmp_path / "export.csv").write_bytes("\n".join(tables.export_files()[1]).encode())
     cli.main(["load_contact_files", str(tmp_path), str(tmp_path / "out"), "--files", str(tmp_path / "*.csv")])

@@ -5,11 +5,14 @@ from urllib.parse import unquote
 
 import pytest
 
-from ringlift.plans import feeds, feeds_sql, intake
+from ringlift.errors import MissingColumnError
+from ringlift.plans import call_counts, evaluation, feeds, feeds_sql, intake, modelling, preparation
 from ringlift.session import shared_folder
+from ringlift.sources.contact_store import ContactStore
 from ringlift.sources.lines import read_lines
-from ringlift.sources.releases import latest_release, list_releases, new_release, publish
+from ringlift.sources.releases import find_release, latest_number, latest_release, new_release, publish
 from ringlift.sources.scored_csv import read_scored_csv, write_scored_csv, write_scored_files
+from ringlift.sources.tables import read_table
 from tests.support import tables
 from tests.support.compare import assert_matches_sql, assert_rows, rows
 
@@ -20,7 +23,7 @@ def test_a_failed_run_leaves_the_earlier_release_alone(spark, tmp_path):
         release.save("numbers", spark.range(100))
         raise RuntimeError("stopped")
     assert latest_release(spark, tmp_path).read("numbers").count() == 3
-    assert len(list(tmp_path.iterdir())) == 1
+    assert sorted(path.name[:14] for path in tmp_path.iterdir()) == ["_releases", "release-000001"]
 
 
 def test_what_a_killed_run_left_behind_is_ignored_and_kept(spark, tmp_path):
@@ -34,9 +37,50 @@ def test_what_a_killed_run_left_behind_is_ignored_and_kept(spark, tmp_path):
     assert all(folder.exists() for folder in leftovers)
 
 
+def test_releases_are_found_by_number(spark, tmp_path):
+    for number in (0, 99, 100, 10_000):
+        with new_release(spark, tmp_path, number):
+            pass
+    (tmp_path / "_releases" / "00" / "07").mkdir()
+    assert latest_number(spark, tmp_path) == 10_000
+    assert "release-000099-" in find_release(spark, tmp_path, 99).path and find_release(spark, tmp_path, 98) is None
+
+
+@pytest.fixture(scope="module")
+def loaded_exports(spark, small_data, tmp_path_factory) -> str:
+    intake.load_contact_files(spark, small_data, output_dir := tmp_path_factory.mktemp("loaded"))
+    return latest_release(spark, output_dir).path
+
+
+def test_the_same_lines_in_another_layout_get_the_same_ids_and_split(spark, small_data, loaded_exports, tmp_path):
+    lines = read_table(spark, small_data, "contact_lines")
+    lines.repartition(5, "line").sortWithinPartitions("line").write.parquet(str(tmp_path / "contact_lines.parquet"))
+    intake.load_contact_files(spark, tmp_path, tmp_path / "out")
+    folders = (loaded_exports, latest_release(spark, tmp_path / "out").path)
+    first, second = (rows(spark.read.parquet(f"{folder}/contacts.parquet")) for folder in folders)
+    assert first == second and len({row[0] for row in first}) == len(first) > 0
+    first, second = (rows(preparation.random_split(spark, folder)) for folder in folders)
+    assert first == second
+
+
+@pytest.mark.parametrize(
+    ("job", "column"),
+    [
+        (call_counts.stop_rules_by_list, "list_id"),
+        (evaluation.targeting_by_list, "list_id"),
+        (evaluation.quarterly_score_monitor, "called_at"),
+        (modelling.time_split_validation, "called_at"),
+        (modelling.quarterly_retrain_backtest, "called_at"),
+    ],
+)
+def test_a_job_names_the_column_that_loaded_exports_lack(spark, loaded_exports, job, column):
+    with pytest.raises(MissingColumnError, match=column):
+        job(spark, loaded_exports)
+
+
 def test_loading_twice_doubles_nothing(spark, awkward_data, tmp_path):
     first, second = (intake.load_contact_files(spark, awkward_data, tmp_path) for _ in range(2))
-    assert rows(first) == rows(second) and list(list_releases(spark, tmp_path)) == [1, 2]
+    assert rows(first) == rows(second) and latest_number(spark, tmp_path) == 2
     release = latest_release(spark, tmp_path)
     assert release.read("contacts").count() == first.where("status = 'ok'").count()
     files = tables.export_files()
@@ -74,11 +118,36 @@ def test_every_part_of_a_big_upload_has_its_header(spark, tmp_path):
     )
     headers = spark.createDataFrame([(7, "age")], "file_id int, full_line string")
     write_scored_files(scored, headers, ["p"], str(tmp_path / "out"), part_rows=5)
-    parts = [part.read_text().splitlines() for part in sorted(tmp_path.glob("out/file_id=7/part=*/part-*"))]
+    parts = [part.read_text().splitlines() for part in sorted(tmp_path.glob("out/file_id=7/part=*/part-*.csv"))]
     assert [part[0] for part in parts] == ["recommended,age,p"] * 3
     assert [line for part in parts for line in part[1:]] == [f"no,{number},0.5" for number in range(2, 12)]
 
 
+def test_an_uploaded_line_is_delivered_as_it_came(spark, tmp_path):
+    # The lines are made-up runs of the characters that CSV treats specially.
+    draw = random.Random(0)
+    lines = ["".join(draw.choices('a,"\\\r \t#\x00\ufeffé', k=draw.randrange(8))) for _ in range(500)]
+    given = [(7, number, "no", line, 0.5) for number, line in enumerate(lines, start=2)]
+    scored = spark.createDataFrame(given, "file_id int, line_no int, recommended string, full_line string, p double")
+    headers = spark.createDataFrame([(7, '"a,b"')], "file_id int, full_line string")
+    write_scored_files(scored, headers, ["p"], str(tmp_path / "out"))
+    (delivery,) = tmp_path.glob("out/file_id=7/part=0/*.csv")
+    assert delivery.read_bytes().decode() == 'recommended,"a,b",p\n' + "".join(f"no,{line},0.5\n" for line in lines)
+
+
+def test_a_merge_rewrites_only_recent_reports(spark, tmp_path):
+    store = ContactStore(spark, str(tmp_path))
+    store.seed(spark.range(3).selectExpr("id AS contact_id", "'old' AS y"))
+    assert_rows(store.read(), [(number, "kept", None, "old") for number in range(3)])
+    written = []
+    for number in range(2, 9):
+        store.upsert(spark.sql(f"SELECT {number}L AS contact_id, 1 AS revision, string(NULL) AS y"))
+        written.append(latest_release(spark, tmp_path / "reports").read("reports").count())
+    assert written == [1, 2, 1, 4, 1, 2, 1]
+    changed = [(2, "updated", 1, None), *((number, "inserted", 1, None) for number in range(3, 9))]
+    assert_rows(store.read(), [(0, "kept", None, "old"), (1, "kept", None, "old"), *changed])
+
+
 def test_merging_the_feed_in_pieces_and_again_gives_the_same_table(spark, awkward_data, tmp_path):
     made = tables.awkward_tables()
     newest_first = sorted(made["contact_feed"], key=lambda report: -report["revision"])

@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
@@ -28,6 +29,14 @@ def test_targeting_study(spark, awkward_data, awkward_split, tmp_path):
     assert found.notna().all(axis=None)
     assert_allclose(found.logistic_score, logit_scores(train, test, FEATURES, False, "balanced"), atol=1e-8)
     assert_allclose(found.bayes_score, brute_force.bayes_scores(train, test, FEATURES), atol=1e-9)
+    for score, distance in zip(found.knn_score, brute_force.distances(train, test, FEATURES)):
+        nearest = np.argsort(distance, kind="stable")[:11]
+        if distance[nearest[10]] - distance[nearest[9]] > 1e-9:
+            assert score == pytest.approx(brute_force.vote(distance[nearest[:10]], train.label.values[nearest[:10]]))
+    inputs = brute_force.design(train, pd.concat([train, test]), FEATURES)
+    greedy = brute_force.balanced_tree_scores(inputs, train.label)
+    # A test row between two training values of a node can go either way.
+    assert np.isclose(found.tree_score, greedy[len(train) :]).mean() > 0.95
     assert (found.high_response == (found.logistic_score > 0.5)).all()
     assert (found.called == (found.logistic_score >= found.logistic_score.quantile(0.8))).all()
 
@@ -42,6 +51,12 @@ def test_targeting_study(spark, awkward_data, awkward_split, tmp_path):
     }
 
 
+def test_targeting_study_at_another_capacity_and_threshold(spark, awkward_data):
+    found = by_id(studies.response_targeting_study(spark, awkward_data, capacity=0.05, threshold=0.7)).dropna()
+    assert (found.high_response == (found.logistic_score > 0.7)).all()
+    assert (found.called == (found.logistic_score >= found.logistic_score.quantile(0.95))).all()
+
+
 def test_feature_study(spark, awkward_data, awkward_split, tmp_path):
     found, table = by_id(studies.feature_selection_study(spark, awkward_data, tmp_path), "feature"), awkward_split
     assert sorted(found.index) == sorted(FEATURES)
@@ -81,6 +96,8 @@ def test_compact_study_keeps_its_best_model_for_scoring(spark, awkward_data, awk
     }
     from_study = scoring.score_with_selected_model(spark, awkward_data, models_dir=tmp_path)
     assert_rows(from_study, rows(scoring.score_with_selected_model(spark, awkward_data)))
+    stricter = scoring.score_with_selected_model(spark, awkward_data, tmp_path, threshold=0.6).toPandas()
+    assert ((stricter.decision == "yes") == (stricter.probability >= 0.6)).all()
 
 
 def test_model_comparison(spark, awkward_data, awkward_split):
