@@ -1,5 +1,6 @@
 """What tasks need to work on Arrow batches of texts in bounded memory."""
 
+import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -86,8 +87,9 @@ class Words(NamedTuple):
 
     def replace(self, parts: "Words") -> "Words":
         """Put any number of words in the place of each one. `parts` has one text per distinct word."""
-        chosen = ranges(offsets_of(parts.counts)[self.codes], parts.counts[self.codes])
-        return Words(parts.distinct, parts.codes[chosen], self.totals(parts.counts))
+        counts = parts.counts.take(self.codes)
+        chosen = ranges(offsets_of(parts.counts).take(self.codes), counts)
+        return Words(parts.distinct, parts.codes.take(chosen), np.diff(offsets_of(counts)[offsets_of(self.counts)]))
 
     def join(self, strings: pa.BinaryArray) -> pa.BinaryArray:
         """Each text spelt with the byte strings that are given per distinct word."""
@@ -115,4 +117,5 @@ def split_further(words: pa.Array, pattern: str, spaced: str) -> Words:
 
 def search_terms(words: Words) -> Words:
     """The lower-cased runs of letters and digits within the words."""
-    return words.replace(split_further(pc.utf8_lower(words.distinct), r"[^\pL\pM\pN]+", " "))
+    trimmed = pc.utf8_lower(pc.ascii_trim(words.distinct, string.punctuation))
+    return words.replace(split_further(trimmed, r"[^\pL\pM\pN]+", " "))

@@ -1,6 +1,7 @@
 """The merges of a byte-level BPE model, applied to many short pre-tokens at once."""
 
 from collections.abc import Mapping
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,9 @@ from ringlift.llm.vocabularies import TOKEN
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_LETTERS = [chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)]
 
+_ODD_MULTIPLIER = 0x61C8864680B583EB
+_SHARED_SLOT = -1
+
 
 class Merges:
     """The ranked pairs in the `model` section of a tokenizer file."""
@@ -20,10 +24,29 @@ class Merges:
     def __init__(self, model: Mapping):
         ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._inner = np.array([ids[letter] for letter in BYTE_LETTERS])
-        self._final = np.array([ids[letter + suffix] for letter in BYTE_LETTERS])
-        self._pairs = pa.array([ids[left] << 32 | ids[right] for left, right in pairs], pa.int64())
-        self._unions = np.array([ids[left + right] for left, right in pairs], np.int64)
+        self._symbols = np.array([ids[letter + end] for end in ("", suffix) for letter in BYTE_LETTERS], np.int32)
+        self._unions = np.array([ids[left + right] for left, right in pairs], np.int32)
+        # The rank after the last stands for all pairs that never merge.
+        self._pairs = np.array([*(ids[left] << 32 | ids[right] for left, right in pairs), np.iinfo(np.int64).max])
+        self._no_pair, self._slot_bits = len(pairs), len(pairs).bit_length() + 3
+
+    def _slots(self, pairs: np.ndarray) -> np.ndarray:
+        return pairs * _ODD_MULTIPLIER >> 64 - self._slot_bits
+
+    @cached_property
+    def _tables(self) -> tuple[np.ndarray, np.ndarray]:
+        """The rank in each slot of a hash table and, for the few slots that pairs share, all ranks by pair."""
+        slots, ranks, counts = np.unique(self._slots(self._pairs), return_index=True, return_counts=True)
+        hashed = np.full(1 << self._slot_bits, self._no_pair, np.int32)
+        hashed[slots] = np.where(counts == 1, ranks, _SHARED_SLOT)
+        return hashed, self._pairs.argsort()
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        (hashed, by_pair), pairs = self._tables, left.astype(np.int64) << 32 | right
+        ranks = hashed.take(self._slots(pairs))
+        shared = np.flatnonzero(ranks == _SHARED_SLOT)
+        ranks[shared] = by_pair[self._pairs.searchsorted(pairs[shared], sorter=by_pair)]
+        return np.where(self._pairs.take(ranks) == pairs, ranks, self._no_pair)
 
     def apply(self, pre_tokens: pa.Array) -> pa.Array:
         """The ids of each pre-token as `TOKEN` bytes.
@@ -31,27 +54,28 @@ class Merges:
         Those with the same number of symbols are the rows of a matrix. Each row merges its best pair, the
         leftmost of equals, and joins the next narrower matrix, until it has no pair left to merge.
         """
-        lengths, no_pair = pc.binary_length(pre_tokens).to_numpy(), len(self._pairs)
-        longest = lengths.max(initial=1)
-        rows, symbols, finished = np.zeros(0, int), np.zeros((0, longest), int), []
-        for width in range(longest, 0, -1):
+        lengths, finished = pc.binary_length(pre_tokens).to_numpy(), []
+        rows, symbols, ranks = np.zeros(0, int), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        for width in range(lengths.max(initial=1), 0, -1):
             new = np.flatnonzero(lengths == width)
-            raw = np.frombuffer(pre_tokens.take(new).buffers()[2], np.uint8, width * len(new)).reshape(-1, width)
-            spelt = np.hstack([self._inner[raw[:, :-1]], self._final[raw[:, -1:]]])
-            rows, symbols = np.append(rows, new), np.vstack([symbols, spelt])
-
-            ranks = np.full(symbols.shape, no_pair, np.int32)
-            if len(pairs := (symbols[:, :-1] << 32 | symbols[:, 1:]).ravel()):
-                ranks[:, :-1] = pc.index_in(pairs, self._pairs).fill_null(no_pair).to_numpy().reshape(-1, width - 1)
-            place = ranks.argmin(axis=1)
-            best = ranks[np.arange(len(rows)), place]
-            done = best == no_pair
-            finished.append((rows[done], symbols.compress(done, axis=0).ravel(), np.full(done.sum(), width)))
-
-            rows, flat = rows[~done], symbols.compress(~done, axis=0).ravel()
-            lefts = width * np.arange(len(rows)) + place[~done]
-            flat[lefts] = self._unions[best[~done]]
-            symbols = np.delete(flat, lefts + 1).reshape(len(rows), width - 1)
+            raw = np.frombuffer(pre_tokens.take(new).buffers()[2], np.uint8, width * len(new)).astype(int)
+            raw[width - 1 :: width] += len(BYTE_LETTERS)
+            spelt = self._symbols.take(raw)
+            rows, symbols = np.append(rows, new), np.append(symbols, spelt)
+            ranks = np.append(ranks, self._ranks(spelt, np.roll(spelt, -1)))
+            ranks[width - 1 :: width] = self._no_pair
+
+            best = ranks.reshape(-1, width).argmin(axis=1) + width * np.arange(len(rows))
+            done = ranks.take(best) == self._no_pair
+            gone, lefts = done.repeat(width), best[~done]
+            finished.append((rows[done], symbols[gone], np.full(done.sum(), width)))
+
+            symbols[lefts], gone[lefts + 1] = self._unions.take(ranks.take(lefts)), True
+            unions = symbols.take(lefts)
+            ranks[lefts - 1] = self._ranks(symbols.take(lefts - 1), unions)
+            ranks[lefts] = self._ranks(unions, symbols.take(lefts + 2, mode="clip"))
+            kept = np.flatnonzero(~gone)
+            rows, symbols, ranks = rows[~done], symbols.take(kept), ranks.take(kept)
         order, ids, counts = map(np.concatenate, zip(*finished))
         packed = byte_strings(pa.py_buffer(ids.astype(TOKEN)), offsets_of(counts) * TOKEN.itemsize)
         return packed.take(pc.inverse_permutation(order))

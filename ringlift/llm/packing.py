@@ -20,12 +20,13 @@ from ringlift.llm.token_counts import ProvenVocabulary, ShortcutTokenizer
 from ringlift.llm.vocabularies import TOKEN
 from ringlift.operators.frames import aggregate, derive, project
 from ringlift.operators.ordering import top_k
-from ringlift.session import checkpoint, shuffle_partitions
+from ringlift.session import checkpoint, core_count, shuffle_partitions
 
 SHARD_BYTES = 4 << 20
 
 # What a row weighs beside its text, so that a shard of empty texts is bounded too.
 _ROW_BYTES = 64
+_SHARDS_PER_TASK = 8
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 )
@@ -113,7 +114,8 @@ def _in_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
     floods = sizes.where(f"copies > 1 AND bytes > {shard_bytes}")
     largest = top_k(floods, ["-bytes", "row_hash"], shuffle_partitions(texts.sparkSession)).collect()
     salt = f"IF({one_of(row_hash, [row.row_hash for row in largest])}, spark_partition_id(), 0)"
-    return derive(texts, shard=f"pmod(xxhash64({row_hash}, {salt}), {shards})")
+    tasks = max(min(shards, core_count(texts.sparkSession)), math.ceil(shards / _SHARDS_PER_TASK))
+    return derive(texts, shard=f"int(pmod(xxhash64({row_hash}, {salt}), {shards}))").repartitionById(tasks, "shard")
 
 
 def pack_by_retrieval(
