@@ -24,7 +24,6 @@ from ringlift.llm.block_max import BlockMaxIndex
 from ringlift.llm.tables import Scratch, texts_of
 from ringlift.operators.frames import aggregate, derive, project
 from ringlift.operators.ordering import top_k
-from ringlift.session import core_count
 
 MAX_EXAMPLES = 30_000
 # With these, the model that is sent to the executors stays below about 40 MB.
@@ -165,8 +164,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     chosen = top_k(marks.where(f"draw <= {literal(share)}"), ["draw", "doc_id"], max_examples).drop("draw")
     labelled = texts_of(docs).join(F.broadcast(chosen), "doc_id")
     one_per_id = aggregate(labelled, ["doc_id", "toxic"], text="max(text)")
-    dealt = one_per_id.repartition(min(core_count(docs.sparkSession), max_examples // 100 + 1), "text")
-    return aggregate(dealt, ["text"], doc_id="min(doc_id)", toxic="max(toxic)")
+    return aggregate(one_per_id, ["text"], doc_id="min(doc_id)", toxic="max(toxic)")
 
 
 def _holders_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
