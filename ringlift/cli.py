@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -35,10 +36,10 @@ OPTIONS = {
 }
 
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
+def available_jobs(modules: Sequence[ModuleType] = PLAN_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the plan modules that need only a session and a data folder."""
     jobs = {}
-    for module in PLAN_MODULES:
+    for module in modules:
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
                 parameters = inspect.signature(function).parameters.values()
@@ -47,25 +48,29 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType], known_options: Mapping[str, dict]) -> argparse.ArgumentParser:
     """One subcommand per job, described by its docstring."""
-    parser = argparse.ArgumentParser(prog="ringlift", description="Campaign-response analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="ringlift", description="Run a Spark job on a data folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in available_jobs().items():
+    for name, job in available_jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder with the input tables")
         command.add_argument("output_dir", help="folder to publish the results in")
-        for option in (option for option in OPTIONS if option in inspect.signature(job).parameters):
-            command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **OPTIONS[option])
+        for option in (option for option in known_options if option in inspect.signature(job).parameters):
+            command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **known_options[option])
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    modules: Sequence[ModuleType] = PLAN_MODULES,
+    known_options: Mapping[str, dict] = OPTIONS,
+) -> None:
     """Run one job and print where its results are. A query that writes nothing is published under its name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules, known_options).parse_args(arguments))
     job, output_dir = options.pop("job"), options.pop("output_dir")
     spark = build_session(f"ringlift {job.__name__}")
     if "output_dir" in inspect.signature(job).parameters:

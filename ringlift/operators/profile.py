@@ -36,7 +36,9 @@ def column_overview(frame: DataFrame, columns: Sequence[str], roles: Mapping[str
             kind=literal("categorical" if column in categories else "numeric"),
             role=literal(roles.get(column, "feature")),
             missing_count=f"{count_rows(frame)} - {count_rows(frame, has_value(frame, column), column)}",
-            unknown_count=count_rows(frame, f"{quote(column)} LIKE 'unknown'", column) if column in categories else "0L",
+            unknown_count=count_rows(frame, f"string({quote(column)}) = 'unknown'", column)
+            if column in categories
+            else "0L",
         )
         for position, column in enumerate(columns, start=1)
     )
