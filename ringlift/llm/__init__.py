@@ -1,4 +1,5 @@
 """Operators that turn a raw text corpus into training data. Nothing else in the library depends on them.
 
-An operator reads only the columns that it names, so other columns may be called anything.
+An operator reads only the columns that it names, so other columns may be called anything. An empty table
+gives an empty result.
 """

@@ -106,6 +106,18 @@ def _pack(docs: pa.RecordBatch, tokenizer: ShortcutTokenizer, window: int, end_i
     )
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """A shard's rows, all at once unless they weigh more than `size`."""
+    held = []
+    for rows in slices(batches, "text", size):
+        held.append(rows)
+        if sum(some.nbytes + _ROW_BYTES * len(some) for some in held) > size:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _in_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
     """Give each row a `shard` by its id and text. A row repeated beyond a shard's size goes by its input split too."""
     row_hash, weight = "xxhash64(doc_id, text)", f"sum(octet_length(text) + {_ROW_BYTES}L)"
@@ -131,13 +143,13 @@ def pack_by_retrieval(
     tokenizer = ShortcutTokenizer(vocabulary)
 
     def pack_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.concat_batches(list(batches)).sort_by([("doc_id", "ascending"), ("text", "ascending")])
         first = key[0].as_py() << 32
-        for part in slices([rows], "text", 4 * shard_bytes):
+        for part in _in_parts(batches, 4 * shard_bytes):
             yield (pieces := _pack(part, tokenizer, window, end_id, first))
             first = pieces["sequence_id"][-1].as_py() + 1
 
-    return _in_shards(texts_of(docs), shard_bytes).groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    ordered = _in_shards(texts_of(docs), shard_bytes).sortWithinPartitions("shard", "doc_id", "text")
+    return ordered.groupBy("shard").applyInArrow(pack_shard, _PIECES)
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> DataFrame:

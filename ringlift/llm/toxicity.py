@@ -28,6 +28,7 @@ from ringlift.operators.ordering import top_k
 MAX_EXAMPLES = 30_000
 # With these, the model that is sent to the executors stays below about 40 MB.
 MAX_TELLING_TERMS = 4_096
+MAX_TERM_LENGTH = 256
 MAX_POSTINGS = 2_000_000
 
 # A word's first letters serve as stems, which needs no knowledge of its language.
@@ -184,7 +185,8 @@ def _select_vocabulary(examples: DataFrame, scratch: Scratch) -> Vocabulary:
     toxic, total = examples.selectExpr("count_if(toxic)", "count(*)").first()
     partial = examples.select("text", "toxic").mapInArrow(_holders_per_term, "term string, clean bigint, toxic bigint")
     summed = aggregate(partial, ["term"], clean="sum(clean)", toxic="sum(toxic)")
-    counts = scratch.store(derive(summed, holders="clean + toxic").where("holders > 1"))
+    recurring = derive(summed, holders="clean + toxic").where(f"holders > 1 AND length(term) <= {MAX_TERM_LENGTH}")
+    counts = scratch.store(recurring)
 
     def log_likelihood(hits: str, trials: str) -> str:
         outcomes = (f"IF({n} > 0, {n} * ln({n} / {trials}), 0)" for n in (hits, f"({trials} - {hits})"))

@@ -15,8 +15,8 @@ from ringlift.operators.frames import derive, small_frame
 
 ODD_TEXTS = [
     None, "", " ", "\n\n \t\r\n", "a", "It's  they'LL\twe've   \n x", "'''s ?!'t", "12,345.6 ²½ ٣",
-    "\x00\x1c\x7f\x85\xa0.",
-    "İstanbul ΣΟΦΟΣ Straße ǅ Привет", "é ́a ﬁ Å", "再連絡　です", "👩‍👩‍👧 \U0001f600", "﻿mark ▁ Ġ Ā",
+    "\x00\x1c\x7f\x85\xa0.", "İstanbul ΣΟΦΟΣ Straße ǅ Привет", "é ́a ﬁ Å",
+    "再連絡　です", "👩‍👩‍👧 \U0001f600", "﻿mark ▁ Ġ Ā",
     "<|endoftext|>", "a<|startoftext|>b <|ENDOFTEXT|> </w> <unk>", "x" * 3_000, "az" * 40, "=" * 33, " " * 70 + "end",
 ]
 LONG_TEXT = " ".join(f"w{number * number % 9_973}é" for number in range(60_000))

@@ -42,7 +42,8 @@ def hard_texts() -> list[str]:
     for _ in range(12):
         chain.append(reworded(draw, chain[-1], 1))
     crowd = [reworded(draw, original, draw.randint(2, 3)) for _ in range(120)]
-    texts = [*chain, *crowd, *(f"{boilerplate} {prose(draw, draw.randint(3, 25))}" for _ in range(80)), *[chain[3]] * 30]
+    framed = [f"{boilerplate} {prose(draw, draw.randint(3, 25))}" for _ in range(80)]
+    texts = [*chain, *crowd, *framed, *[chain[3]] * 30]
     return draw.sample(texts, len(texts))
 
 
@@ -70,7 +71,8 @@ def test_a_crowded_bucket_is_settled_exactly_in_tiles_and_salts(spark, monkeypat
 
 
 def test_null_and_repeated_ids(spark):
-    given = [(None, "a"), (5, "A"), (5, "A"), (5, "a"), (5, "b"), (3, "b"), (None, "c"), (None, "C"), (8, ""), (8, None)]
+    given = [(None, "a"), (5, "A"), (5, "A"), (5, "a"), (5, "b"), (3, "b"), (None, "c"), (None, "C")]
+    given += [(8, ""), (8, None)]
     docs = documents(spark, [*given, (9, "")])
     classes = duplicates.duplicate_classes(docs, CirculantMinHash())
     firsts = [5, 5, 5, 5, 3, 3, None, None, 8, 8]

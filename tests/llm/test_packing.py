@@ -31,7 +31,8 @@ def packed_ids(texts: list[str | None]) -> list[bytes]:
 def gapless_lengths(pieces, whole: str, start: str):
     """The length of each whole, after checking that its pieces follow each other from 0."""
     ordered = pieces.sort_values([whole, start])
-    assert (ordered.length > 0).all() and (ordered.groupby(whole).length.cumsum() - ordered.length == ordered[start]).all()
+    assert (ordered.length > 0).all()
+    assert (ordered.groupby(whole).length.cumsum() - ordered.length == ordered[start]).all()
     return ordered.groupby(whole).length.sum()
 
 
