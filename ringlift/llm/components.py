@@ -8,21 +8,30 @@ from pyspark.sql import DataFrame
 from ringlift.llm.joins import join_groups
 from ringlift.llm.tables import Scratch
 from ringlift.operators.frames import aggregate, project
+from ringlift.session import core_count
+
+# Edges are tiny beside the texts that the session's partitions are sized for.
+_EDGES_PER_FILE = 1_000_000
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each `node` that `links` ties to another, as `a` or `b`, with the smallest node of its `component`."""
+    """Each `node` that the stored `links` tie to another, as `a` or `b`, with the smallest node of its `component`."""
+    files = max(core_count(links.sparkSession), links.count() // _EDGES_PER_FILE)
+
+    def store(frame: DataFrame) -> DataFrame:
+        return scratch.store(frame.coalesce(files))
+
     edges = project(links.where("a != b"), node="greatest(a, b)", other="least(a, b)")
     while True:
         ends = edges.selectExpr("explode(array(node, other)) AS node", "other")
-        around = scratch.store(aggregate(ends, ["node"], lowest="min(other)", members="count(*)"))
+        around = store(aggregate(ends, ["node"], lowest="min(other)", members="count(*)"))
         if around.where("lowest < node AND members > 1").isEmpty():
             return project(around, "node", component="lowest")
 
         # Large star: a node's larger neighbours move to the lowest node around it.
         seen_from_below = join_groups(project(edges, larger="node", node="other"), around, "node")
-        moved = scratch.store(project(seen_from_below, node="larger", other="lowest").distinct())
+        moved = store(project(seen_from_below, node="larger", other="lowest").distinct())
         # Small star: a node and its smaller neighbours move to the lowest of them.
         below = aggregate(moved, ["node"], lowest="min(other)", members="count(*)")
         stars = project(join_groups(moved, below, "node"), node="IF(other = lowest, node, other)", other="lowest")
-        edges = scratch.store(stars.distinct())
+        edges = store(stars.distinct())
