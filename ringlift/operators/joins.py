@@ -13,17 +13,28 @@ BROADCAST_BYTES = 32 << 20
 _LEAST_HOT_SHARE = 1e-4
 
 
-def attach(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join `rows` to `facts`, which has one row per `key`, without sending a whole key to one task.
+class Facts:
+    """A table with one row per `key`, computed once and measured. `totals` holds any aggregates that were asked for.
 
-    `facts` is computed once and measured. Up to `BROADCAST_BYTES` it is broadcast and the rows don't
-    move. Beyond that, the rows of frequent keys are spread over all partitions of a shuffle join.
+    Up to `BROADCAST_BYTES` it is broadcast and the rows that it joins don't move. Beyond that, the rows of frequent
+    keys are spread over all partitions of a shuffle join.
     """
-    facts = checkpoint(facts)
-    size = facts.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if size <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(facts), key, how)
-    return _salted_join(rows, facts, key, how)
+
+    def __init__(self, facts: DataFrame, key: str, *totals: str):
+        self._facts, self._key = checkpoint(facts), key
+        size = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
+        self._size, *self.totals = self._facts.selectExpr(size, *totals).first()
+
+    def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join `rows` to the facts."""
+        if self._size <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(self._facts), self._key, how)
+        return _salted_join(rows, self._facts, self._key, how)
+
+
+def attach(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join `rows` to `facts`, which has one row per `key`, without sending a whole key to one task."""
+    return Facts(facts, key).attach_to(rows, how)
 
 
 def with_group_facts(rows: DataFrame, by: Sequence[str], **measures: str) -> DataFrame:
@@ -39,6 +50,6 @@ def _salted_join(rows: DataFrame, facts: DataFrame, key: str, how: str) -> DataF
     key_hash = f"xxhash64({quote(key)})"
     frequent = project(rows, key_hash=key_hash).freqItems(["key_hash"], max(_LEAST_HOT_SHARE, 0.5 / salts))
     is_hot = one_of(key_hash, frequent.first()[0])
-    salted = derive(rows, _salt=f"IF({is_hot}, int(pmod(xxhash64(*), {salts})), 0)")
+    salted = derive(rows, _salt=f"IF({is_hot}, int(pmod(xxhash64(string(struct(*))), {salts})), 0)")
     copies = derive(facts, _salt=f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))")
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
