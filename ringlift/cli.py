@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from ringlift.plans import (
     call_counts,
+    deployment,
     evaluation,
     features,
     feeds,
@@ -22,7 +23,9 @@ from ringlift.plans import (
 from ringlift.session import build_session
 from ringlift.sources.releases import latest_number, latest_release, publish
 
-PLAN_MODULES = (intake, scoring, profiling, call_counts, preparation, modelling, evaluation, features, studies, feeds)
+PLAN_MODULES = (
+    intake, scoring, deployment, profiling, call_counts, preparation, modelling, evaluation, features, studies, feeds,
+)
 
 # The optional parameters of jobs that can be set from the command line.
 OPTIONS = {

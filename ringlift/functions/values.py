@@ -71,6 +71,16 @@ def polynomial_features(value: str, degree: int) -> list[str]:
     return [f"power({value}, {exponent})" for exponent in range(degree + 1)]
 
 
+def month_number(timestamp: str) -> str:
+    """Calendar months counted from year 0, so that they compare as integers."""
+    return f"(year({timestamp}) * 12 + month({timestamp}) - 1)"
+
+
+def month_name(number: str) -> str:
+    """A `month_number` written like 2023-04; null stays null."""
+    return f"IF({number} IS NULL, NULL, format_string('%04d-%02d', {number} DIV 12, {number} % 12 + 1))"
+
+
 def quarter_number(timestamp: str) -> str:
     """Calendar quarters counted from year 0, so that they compare as integers."""
     return f"(year({timestamp}) * 4 + quarter({timestamp}) - 1)"

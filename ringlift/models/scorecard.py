@@ -2,15 +2,15 @@
 
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ringlift.functions.sql import entry_of, literal, lookup, quote
 from ringlift.functions.values import sigmoid
 from ringlift.operators.encoding import MAX_SLOTS
-from ringlift.operators.frames import collect_bounded, small_frame
+from ringlift.operators.frames import collect_bounded, project, small_frame
 
 INTERCEPT = "intercept"
 TERM_SCHEMA = "model string, feature string, category string, center double, spread double, coefficient double"
@@ -59,6 +59,18 @@ class Scorecard:
         """The probability of a positive outcome; see `log_odds`."""
         return sigmoid(self.log_odds(**values))
 
+    def on_raw_values(self) -> Self:
+        """The same model with its centers and spreads folded into the coefficients and the intercept."""
+        if self.intercept is None:
+            return self
+        slopes = {feature: Slope(slope.coefficient / slope.spread) for feature, slope in self.slopes.items()}
+        shift = sum(slopes[feature].coefficient * slope.center for feature, slope in self.slopes.items())
+        return replace(self, intercept=self.intercept - shift, slopes=slopes)
+
+
+# The model without terms, which scores every row one half.
+EVEN_ODDS = Scorecard(0.0, {}, {})
+
 
 def probability_by_part(part: str, cards: Mapping[int, Scorecard]) -> str:
     """A row's probability under the scorecard of its `part`, such as its fold; null if there is none.
@@ -98,6 +110,12 @@ def term_table(spark: SparkSession, models: Mapping[str, Scorecard]) -> DataFram
     return small_frame(spark, rows, TERM_SCHEMA)
 
 
+def weight_table(spark: SparkSession, models: Mapping[str, Scorecard]) -> DataFrame:
+    """Named models in the layout of the `scorecards` table, whose weights apply to raw values."""
+    terms = term_table(spark, {name: card.on_raw_values() for name, card in models.items()})
+    return project(terms, "model", "feature", "category", weight="coefficient")
+
+
 def load_scorecards(terms: DataFrame, categories: Collection[str], numerics: Collection[str]) -> dict[str, Scorecard]:
     """The models in a `term_table`. Terms for columns that are in neither list are ignored."""
     intercepts, slopes, weights = {}, defaultdict(dict), defaultdict(dict)

@@ -53,7 +53,7 @@ def class_distribution(frame: DataFrame, outcome: str = "label", by: Sequence[st
     return project(counts, *by, outcome, "total", pct="100 * total / group_total").dropna(subset=[outcome])
 
 
-def _sorted_numbers(frame: DataFrame, columns: Sequence[str], **amounts: str) -> DataFrame:
+def sorted_numbers(frame: DataFrame, columns: Sequence[str], **amounts: str) -> DataFrame:
     """The count of each value of each numeric column, with running totals in value order."""
     counts = aggregate(long_numbers(frame, columns), ["feature", "value"], total=count_cells(frame))
     return running_totals(counts, ["value"], ["feature"], rows="total", **amounts)
@@ -63,7 +63,7 @@ def numeric_summary(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column, from one scan."""
     squares = "sum(total * power(value - mass_all / rows_all, 2))"
     summary = aggregate(
-        _sorted_numbers(frame, columns, mass="total * value"),
+        sorted_numbers(frame, columns, mass="total * value"),
         ["feature"],
         n="sum(total)",
         mean="max(mass_all / rows_all)",
@@ -81,7 +81,7 @@ def numeric_summary(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def typical_ranges(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Median, exact 1% and 99% quantiles and maximum of each numeric column that has values."""
     return aggregate(
-        _sorted_numbers(frame, columns),
+        sorted_numbers(frame, columns),
         ["feature"],
         default_number=quantile(0.50, "value", "rows"),
         typical_low=quantile(0.01, "value", "rows"),

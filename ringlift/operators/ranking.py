@@ -106,6 +106,19 @@ def capacity_share(capacity: float) -> Fraction:
     return exact_share(capacity)
 
 
+def with_call_order(
+    frame: DataFrame, order: Sequence[str], by: Sequence[str] = (), capacity: float = CALL_CAPACITY
+) -> DataFrame:
+    """Number each group's rows from 1 as `call_order`. Its first `capacity`, rounded up, are `within_capacity`."""
+    part, whole = capacity_share(capacity).as_integer_ratio()
+    return project(
+        running_totals(frame, order, by, rows="1"),
+        *frame.columns,
+        call_order="rows_through",
+        within_capacity=f"(rows_through - 1) * {whole} < rows_all * {part}",
+    )
+
+
 def capacity_cutoff(scored: DataFrame, by: Sequence[str] = (), capacity: float = CALL_CAPACITY) -> DataFrame:
     """The score that the best `capacity` of each group reach, what calling them captures, and the AUC.
 

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from ringlift.functions.sql import case, literal, one_of, quote
-from ringlift.functions.values import exact_share
+from ringlift.functions.values import exact_share, month_number
 from ringlift.operators.frames import aggregate, derive, project
 from ringlift.operators.ordering import running_totals
 from ringlift.session import checkpoint
@@ -137,7 +137,7 @@ def stratified_folds(frame: DataFrame, key: str, folds: int = 5, seed: int = SEE
 
 def time_split(frame: DataFrame, timestamp: str, test_share: float = TEST_SHARE) -> DataFrame:
     """Add `split`: 'test' in the fewest latest calendar months that hold `test_share` of the rows."""
-    month = f"(year({quote(timestamp)}) * 12 + month({quote(timestamp)}))"
+    month = month_number(quote(timestamp))
     counts = aggregate(project(frame, period=month), ["period"], total="count(*)")
     part, whole = exact_share(test_share).as_integer_ratio()
     enough = running_totals(counts, ["-period"], rows="total").where(f"rows_through * {whole} >= rows_all * {part}")

@@ -48,8 +48,10 @@ def contact_defaults(spark: SparkSession, data_dir: str) -> Defaults:
     return Defaults.fit(read_table(spark, data_dir, "contacts"), FEATURES)
 
 
-def stored_scorecards(spark: SparkSession, data_dir: str) -> dict[str, Scorecard]:
-    """The hand-set models of the `scorecards` table, whose weights apply to raw values."""
+def stored_scorecards(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> dict[str, Scorecard]:
+    """The saved models in `models_dir` or, without one, the hand-set ones of the `scorecards` table."""
+    if models_dir:
+        return load_scorecards(latest_release(spark, models_dir).read("terms"), CATEGORIES, NUMERICS)
     category = f"IF({one_of('feature', CATEGORIES)}, category, '')"
     terms = derive(read_table(spark, data_dir, "scorecards"), category=category)
     terms = aggregate(terms, ["model", "feature", "category"], center="0D", spread="1D", coefficient="sum(weight)")
@@ -57,7 +59,7 @@ def stored_scorecards(spark: SparkSession, data_dir: str) -> dict[str, Scorecard
 
 
 def saved_blender(spark: SparkSession, models_dir: str) -> Blender:
-    """A blend of the models that `scoring.train_blend_models` last published."""
+    """A blend of the models that a training or refreshing job last published."""
     release = latest_release(spark, models_dir)
     cards = load_scorecards(release.read("terms"), CATEGORIES, NUMERICS)
     return Blender(cards, Defaults.load(release.read("features")))

@@ -11,7 +11,7 @@ from ringlift.plans.inputs import input_rules
 from ringlift.session import checkpoint
 from ringlift.sources.exports import scan_contacts_csv
 from ringlift.sources.lines import read_lines
-from ringlift.sources.releases import publish
+from ringlift.sources.releases import Release, publish
 from ringlift.sources.tables import read_table, with_sheet_row
 from ringlift.sources.uploads import file_verdicts, lines_of_files, scan_scoring_csv
 
@@ -67,6 +67,17 @@ def read_upload_files(
     return readable.where("is_data").select("file_id", "line_no", *FEATURES, "extras")
 
 
+def accepted_uploads(spark: SparkSession, data_dir: str, files: str | None, release: Release) -> DataFrame:
+    """The scanned lines of the faultless uploads. Saves all `verdicts` and each invalid file's first `bad_cells`."""
+    lines = file_lines(spark, data_dir, "upload_lines", files)
+    scanned, rules = checkpoint(scan_scoring_csv(lines).drop("extras")), input_rules(spark, data_dir)
+    verdicts = release.save("verdicts", file_verdicts(scanned, rules))
+    faults = validation.bad_cells(lines_of_files(scanned, verdicts, "invalid"), rules, "file_id", "line_no")
+    report = validation.validation_report(faults, "file_id", ["line_no", "rule_order", "feature"])
+    release.save_all(bad_cells=report.drop("rule_order"), **file_names(lines))
+    return lines_of_files(scanned, verdicts, "accepted")
+
+
 def upload_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded file can be scored and, if not, why."""
     return file_verdicts(scan_scoring_csv(read_table(spark, data_dir, "upload_lines")), input_rules(spark, data_dir))

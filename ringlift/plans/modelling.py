@@ -73,14 +73,15 @@ def gaussian_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(rows, *SPLIT_COLUMNS, score=gaussian_bayes_probability(training_rows(rows), TOP7))
 
 
-def _readable_tree(train: DataFrame) -> ShallowTree:
+def readable_tree(train: DataFrame) -> ShallowTree:
+    """An unweighted tree of depth 6 on the seven best features, with at least 50 rows per leaf."""
     return fit_shallow_tree(train, TOP7, max_depth=6, min_leaf=50)
 
 
 def decision_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contact's leaf and its subscription rate in a small tree on the seven best features."""
     rows = split_contacts(spark, data_dir)
-    tree = _readable_tree(training_rows(rows))
+    tree = readable_tree(training_rows(rows))
     return project(rows, *SPLIT_COLUMNS, score=tree.probability(), leaf=tree.leaf())
 
 
@@ -130,7 +131,7 @@ def top7_model_scores(rows: DataFrame) -> DataFrame:
         rows.sparkSession,
         lambda: held_out_votes(rows, TOP7),
         lambda: fit_logit(train, LogitSpec(TOP7)).probability(),
-        lambda: _readable_tree(train).probability(),
+        lambda: readable_tree(train).probability(),
         lambda: gaussian_bayes_probability(train, TOP7),
     )
     scores = project(test.join(votes, CONTACT, "left"), "label", logistic=logistic, knn="score", tree=tree, bayes=bayes)

@@ -15,18 +15,16 @@ from ringlift.operators import frequency
 from ringlift.operators.defaults import Defaults
 from ringlift.operators.frames import derive, project
 from ringlift.operators.joins import attach
-from ringlift.operators.ordering import running_totals
-from ringlift.operators.ranking import CALL_CAPACITY, capacity_share
+from ringlift.operators.ranking import CALL_CAPACITY, with_call_order
 from ringlift.operators.splits import held_out_rows, training_rows
-from ringlift.operators.validation import bad_cells, batch_verdicts, validation_report
+from ringlift.operators.validation import batch_verdicts
 from ringlift.plans import inputs
-from ringlift.plans.intake import file_lines, file_names
+from ringlift.plans.intake import accepted_uploads
 from ringlift.plans.profiling import feature_defaults
 from ringlift.session import checkpoint, side_by_side
 from ringlift.sources.releases import latest_release, new_release, publish
 from ringlift.sources.scored_csv import read_scored_csv, write_scored_csv, write_scored_files
 from ringlift.sources.tables import read_labelled, read_table, with_sheet_row
-from ringlift.sources.uploads import file_verdicts, lines_of_files, scan_scoring_csv
 
 # The compact model is used alone at this low threshold, which favours recall.
 SELECTED_MODEL_THRESHOLD = 0.2
@@ -58,19 +56,11 @@ def score_upload_files(
     `scored_files`, every file's verdict, and the first 50 bad cells of each invalid file. Returns the scores
     by file and line.
     """
-    lines = file_lines(spark, data_dir, "upload_lines", files)
-
-    def validate() -> DataFrame:
-        scanned, rules = checkpoint(scan_scoring_csv(lines).drop("extras")), inputs.input_rules(spark, data_dir)
-        verdicts = release.save("verdicts", file_verdicts(scanned, rules))
-        faults = bad_cells(lines_of_files(scanned, verdicts, "invalid"), rules, "file_id", "line_no")
-        report = validation_report(faults, "file_id", ["line_no", "rule_order", "feature"]).drop("rule_order")
-        release.save_all(bad_cells=report, **file_names(lines))
-        return lines_of_files(scanned, verdicts, "accepted")
-
     with new_release(spark, output_dir) as release:
         accepted, blender = side_by_side(
-            spark, validate, lambda: inputs.trained_blender(spark, data_dir, TOP7_PRESET, models_dir)
+            spark,
+            lambda: accepted_uploads(spark, data_dir, files, release),
+            lambda: inputs.trained_blender(spark, data_dir, TOP7_PRESET, models_dir),
         )
         preset = replace(TOP7_PRESET, full_threshold=threshold)
         scored = derive(blender.score_cells(accepted.where("is_data"), [preset]), recommended=yes_no("recommended"))
@@ -171,15 +161,9 @@ def ranked_call_list(
         scored = scored.where(f"call_count < {literal(rules.half_peak_calls)}")
     # Rounding lets the id, not the last digits of a sum, order prospects with equal scores.
     rated = project(scored, "prospect_id", "combined_score", "call_count", priority="round(combined_score, 9)")
-    part, whole = capacity_share(capacity).as_integer_ratio()
-    call_list = project(
-        running_totals(checkpoint(rated), ["-priority", "prospect_id"], rows="1"),
-        "prospect_id",
-        calls="try_cast(call_count AS INT)",
-        combined_score="combined_score",
-        call_order="rows_through",
-        within_capacity=f"(rows_through - 1) * {whole} < rows_all * {part}",
-    )
+    ranked = with_call_order(checkpoint(rated), ["-priority", "prospect_id"], capacity=capacity)
+    counted = derive(ranked, calls="try_cast(call_count AS INT)")
+    call_list = counted.select("prospect_id", "calls", "combined_score", "call_order", "within_capacity")
     return publish(spark, output_dir, call_list=call_list, rejected_batches=rejected).read("call_list")
 
 

@@ -1,30 +1,30 @@
-"""The three modelling studies. Each fits all its models on one split and publishes its tables together."""
+"""The modelling studies. Each fits all its models on the same rows and publishes its tables together."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ringlift.functions.sql import literal
-from ringlift.functions.values import apply_threshold
-from ringlift.layout import FEATURES
+from ringlift.functions.values import apply_threshold, month_name, month_number
+from ringlift.layout import ECONOMIC_INDICATORS, FEATURES
 from ringlift.models import selection
 from ringlift.models.bayes import gaussian_bayes_probability
 from ringlift.models.boosting import fit_boosting
 from ringlift.models.deep_trees import deep_tree_scores
-from ringlift.models.logistic import LogitTrainer, fit_logit
+from ringlift.models.logistic import LogitSpec, LogitTrainer, fit_logit
 from ringlift.models.permutation import permutation_accuracy
 from ringlift.models.scorecard import term_table
 from ringlift.operators.decisions import classification_report, confusion_counts, confusion_matrix, threshold_sweep
-from ringlift.operators.frames import derive, project
+from ringlift.operators.frames import aggregate, derive, project, with_group_value
 from ringlift.operators.ordering import top_k
 from ringlift.operators.profile import class_distribution
 from ringlift.operators.ranking import CALL_CAPACITY, capacity_cutoff, decile_lift, roc_auc, roc_curve
 from ringlift.operators.splits import held_out_rows, training_rows
 from ringlift.plans import features, modelling
 from ringlift.plans.evaluation import SWEPT_THRESHOLDS_PCT
-from ringlift.plans.inputs import CONTACT, split_contacts
+from ringlift.plans.inputs import CONTACT, complete_contacts, split_contacts
 from ringlift.plans.profiling import feature_defaults
 from ringlift.session import checkpoint, side_by_side
-from ringlift.sources.releases import Release, new_release
-from ringlift.sources.tables import read_labelled
+from ringlift.sources.releases import Release, new_release, publish
+from ringlift.sources.tables import read_labelled, require_column
 
 _TARGETING_MODELS = ("logistic", "knn", "tree", "bayes")
 
@@ -162,3 +162,30 @@ def compact_model_study(spark: SparkSession, data_dir: str, output_dir: str | No
     with new_release(spark, output_dir) as release:
         side_by_side(spark, save_logistic_models, save_boosted_model)
     return release.read("sweep")
+
+
+def campaign_timing_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Follow subscriptions and the economy month by month, and tell from the economy alone which months are good.
+
+    A month is `favourable` if an unweighted logistic model on the five indicators expects more than the overall rate
+    of it. Contacts that lack an indicator are left out. Publishes the `months` and the model's `coefficients`.
+    """
+    require_column(spark, data_dir, "called_at")
+    rows = complete_contacts(spark, data_dir, ECONOMIC_INDICATORS)
+    card = fit_logit(rows, LogitSpec(ECONOMIC_INDICATORS))
+    measures = {
+        "total": "count(*)",
+        "yes_count": "count_if(label = 1)",
+        "conversion_rate": "count_if(label = 1) / count(*)",
+        **{f"mean_{indicator}": f"avg({indicator})" for indicator in ECONOMIC_INDICATORS},
+        "expected_rate": f"avg({card.probability()})",
+    }
+    months = checkpoint(aggregate(derive(rows, period=month_number("called_at")), ["period"], **measures))
+    compared = with_group_value(months, [], "base_rate", "sum(yes_count) / sum(total)")
+    judged = derive(compared, call_month=month_name("period"), favourable="expected_rate > base_rate")
+    return publish(
+        spark,
+        output_dir,
+        months=judged.select("call_month", *measures, "favourable"),
+        coefficients=term_table(spark, {"economy": card}).drop("model", "category"),
+    ).read("months")

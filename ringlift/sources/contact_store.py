@@ -22,6 +22,12 @@ def latest_revisions(reports: DataFrame) -> DataFrame:
     return aggregate(reports, [KEY], winner=f"max_by(struct({quote_all(others)}), revision)").select(KEY, "winner.*")
 
 
+def overlay_reports(contacts: DataFrame, reports: DataFrame) -> DataFrame:
+    """The contacts, with each reported one added or wholly replaced by its latest revision. Nothing is stored."""
+    winners = latest_revisions(reports).select(contacts.columns)
+    return contacts.join(winners.select(KEY), KEY, "anti").unionByName(winners)
+
+
 class ContactStore:
     """A stored contact table under `path`. Only one merge may run on it at a time."""
 

@@ -45,6 +45,14 @@ class Folder:
                 elif (name := status.getPath().toString()).endswith(old):
                     self.rename(name, name.removesuffix(old) + new)
 
+    def name_after_partitions(self, name: str, ending: str) -> None:
+        """Move the one file of each partition of the subfolder `name` up here, under its partition's value."""
+        partitions = self._system.listStatusIterator(self._child(name))
+        while partitions.hasNext():
+            if (partition := partitions.next()).isDirectory():
+                (file,) = self._system.globStatus(self._path_type(partition.getPath(), f"*{ending}"))
+                self.rename(file.getPath().toString(), partition.getPath().getName().partition("=")[2])
+
     def remove(self, name: str) -> None:
         """Remove a subfolder with its contents. Only for one that the running job made itself."""
         self._system.delete(self._child(name), True)

@@ -1,5 +1,6 @@
 """CSV deliveries: `recommended`, then the input columns exactly as they came, then the scores."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,19 +44,40 @@ def read_scored_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
     return reader.csv(path)
 
 
-def write_scored_files(
-    scored: DataFrame, headers: DataFrame, scores: Sequence[str], path: str, part_rows: int = PART_ROWS
+def _write_lines(
+    scored: DataFrame, headers: DataFrame, added: Sequence[str], path: str, by: Sequence[str], position: str
 ) -> None:
-    """Write uploaded files back to `path/file_id=F/part=P/*.csv`, each under its own header.
+    """Write one text file per partition `by`: its upload's header, then its lines in order of `position`.
 
     Both frames hold `file_id` and `full_line`. Lines are extended rather than rebuilt from their cells,
     which keeps the sender's columns and quoting as they were. Only Spark's text writer leaves a line as it is.
     """
-    cells = (f"nvl(string({quote(column)}), '')" for column in ("recommended", "full_line", *scores))
-    extended = f"concat_ws(',', {', '.join(cells)})"
-    body = project(scored, "file_id", "line_no", part=f"line_no DIV {part_rows}", text=extended)
-    titles = project(headers, "file_id", text=f"concat('recommended,', full_line, {literal(',' + ','.join(scores))})")
-    heads = derive(body.select("file_id", "part").distinct().join(titles, "file_id"), line_no="0L")
-    ordered = body.unionByName(heads).repartition("file_id", "part").sortWithinPartitions("file_id", "part", "line_no")
-    ordered.drop("line_no").write.partitionBy("file_id", "part").text(path)
+    keys = list(dict.fromkeys(["file_id", *by]))
+    cells = (f"nvl(string({quote(column)}), '')" for column in ("recommended", "full_line", *added))
+    body = project(scored, *keys, place=quote(position), text=f"concat_ws(',', {', '.join(cells)})")
+    titles = project(headers, "file_id", text=f"concat('recommended,', full_line, {literal(',' + ','.join(added))})")
+    heads = derive(body.select(keys).distinct().join(titles, "file_id"), place="0L")
+    ordered = body.unionByName(heads).repartition(*by).sortWithinPartitions(*by, "place")
+    ordered.select(*by, "text").write.partitionBy(*by).option("maxRecordsPerFile", 0).text(path)
+
+
+def write_scored_files(
+    scored: DataFrame, headers: DataFrame, scores: Sequence[str], path: str, part_rows: int = PART_ROWS
+) -> None:
+    """Write uploaded files back to `path/file_id=F/part=P/*.csv`, each under its own header."""
+    parts = derive(scored, part=f"line_no DIV {part_rows}")
+    _write_lines(parts, headers, scores, path, ["file_id", "part"], "line_no")
     Folder(scored.sparkSession, path).change_extensions(".txt", ".csv")
+
+
+def with_sheet_names(calls: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
+    """Add `sheet`, the name of the file for each line. It follows from `file_id` and `call_order` alone."""
+    return derive(calls, sheet=f"format_string('calls-%d-%04d.csv', file_id, (call_order - 1) DIV {part_rows} + 1)")
+
+
+def write_call_sheets(calls: DataFrame, headers: DataFrame, path: str) -> None:
+    """Write ranked lines to `path/SHEET` in calling order, each sheet under its upload's header."""
+    folder, draft = Folder(calls.sparkSession, path), f"_draft-{uuid.uuid4().hex}"
+    _write_lines(calls, headers, ["line_no", "score", "call_order"], f"{path}/{draft}", ["sheet"], "call_order")
+    folder.name_after_partitions(draft, ".txt")
+    folder.remove(draft)

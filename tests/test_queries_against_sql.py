@@ -5,6 +5,8 @@ import pytest
 from ringlift.plans import (
     call_counts,
     call_counts_sql,
+    deployment,
+    deployment_sql,
     evaluation,
     evaluation_sql,
     feeds,
@@ -74,6 +76,7 @@ STATED_IN_SQL = {
     feeds.merge_contact_feed: feeds_sql.MERGED_CONTACTS,
     feeds.stream_conversion_curve: feeds_sql.FEED_CONVERSION_CURVE,
     feeds.stream_daily_conversion: feeds_sql.DAILY_CONVERSION,
+    deployment.batch_drift_report: deployment_sql.BATCH_DRIFT,
     feeds.stream_batch_validation: feeds_sql.BATCH_VERDICTS,
     feeds.stream_score_prospects: feeds_sql.SCORED_OR_QUARANTINED,
 }
