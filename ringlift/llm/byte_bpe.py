@@ -6,14 +6,16 @@ per byte, minus the rank as the score and no normalisation, that is exactly byte
 
 import base64
 import struct
-from collections.abc import Mapping
-from functools import cached_property
+import sys
+from collections.abc import Iterator, Mapping
+from functools import cache, cached_property
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
@@ -30,6 +32,8 @@ _TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
 _TO_BYTES = {letter: byte for byte, letter in _TO_LETTERS.items()}
 # Scores are 32-bit floats, which tell whole numbers apart up to here.
 _MAX_RANK = 1 << 24
+# A code point that no version of Unicode assigns.
+_NONCHARACTER = 0xFFFF
 
 
 def _varint(number: int) -> bytes:
@@ -63,15 +67,27 @@ def serialise_model(ranks: Mapping[bytes, int]) -> bytes:
     return listed + _field(2, bpe_trainer) + _field(3, identity_normaliser)
 
 
+@cache
+def _recent_characters() -> str:
+    """The characters that the `regex` module knows and that the Unicode tables of tiktoken still lack."""
+    assigned = regex.sub(r"[\p{Cn}\p{Co}\p{Cs}]+", "", "".join(map(chr, range(sys.maxunicode + 1))))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    keeps_unassigned = tiktoken.Encoding("unassigned", pat_str=r"\p{Cn}", mergeable_ranks=ranks, special_tokens={})
+    return bytes(keeps_unassigned.encode_ordinary(assigned)).decode()
+
+
 class BytePairModel:
-    """A vocabulary of ranked byte strings and the pattern that cuts texts into pre-tokens."""
+    """A vocabulary of ranked byte strings and the pattern that cuts texts into pre-tokens.
+
+    The pattern sees characters as tiktoken does, to which the most `recent` ones are neither letters nor digits.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         if len({rank for rank in ranks.values() if 0 <= rank < _MAX_RANK}) < len(ranks):
             raise ValueError(f"Ranks must be distinct and lie from 0 to {_MAX_RANK - 1:,}.")
-        self.proto, self.pattern = serialise_model(ranks), pattern
+        self.proto, self.pattern, self.recent = serialise_model(ranks), pattern, _recent_characters()
 
     @classmethod
     def from_file(cls, name: str, folder: str | None = None, pattern: str = SPLIT_PATTERN) -> Self:
@@ -109,9 +125,17 @@ class _Codec:
         ids = [self._ranks[raw]] if raw in self._ranks else self._processor.encode(_as_letters(raw))
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _pre_tokens(self, texts: pa.Array) -> Iterator[list[str]]:
+        pattern, masks = regex.compile(self._model.pattern), dict.fromkeys(map(ord, self._model.recent), _NONCHARACTER)
+        needs_masks = pc.match_substring_regex(texts, f"[{self._model.recent}{chr(_NONCHARACTER)}]")
+        for text, masked in zip(texts.to_pylist(), needs_masks.to_pylist()):
+            if masked:
+                yield [text[match.start() : match.end()] for match in pattern.finditer(text.translate(masks))]
+            else:
+                yield pattern.findall(text, concurrent=False)
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split, look_up = regex.compile(self._model.pattern).findall, self._encoded.__getitem__
-        packed = [b"".join(map(look_up, split(text, concurrent=False))) for text in texts.to_pylist()]
+        packed = [b"".join(map(self._encoded.__getitem__, pre_tokens)) for pre_tokens in self._pre_tokens(texts)]
         lengths = np.array([len(ids) // TOKEN.itemsize for ids in packed])
         return lists_of(np.frombuffer(b"".join(packed), TOKEN).astype(np.int32), lengths)
 

@@ -2,6 +2,7 @@ import base64
 import hashlib
 import json
 import random
+from itertools import batched
 
 import pyarrow as pa
 import pytest
@@ -50,6 +51,15 @@ def test_byte_pairs_equal_the_library_and_decode_exactly(spark, name):
     assert "Exchange" not in physical_plan(encoded)
 
 
+def test_every_code_point_is_split_as_the_library_does(spark):
+    # The contraction stays whole only after a letter, a digit or white space.
+    characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    rows = list(enumerate("'s".join(run) for run in batched(characters, 10_000)))
+    model, library = BytePairModel.from_file(queries.BYTE_VOCABULARY), library_encoding(queries.BYTE_VOCABULARY)
+    found = encode_texts(documents(spark, rows), model).toArrow().sort_by("doc_id")["ids"].to_pylist()
+    assert [n for (n, text), ids in zip(rows, found, strict=True) if ids != library.encode_ordinary(text)] == []
+
+
 def test_ranks_with_gaps_and_a_token_that_no_merge_reaches(spark):
     model = BytePairModel(SINGLE_BYTES | {b"aa": 300, b"xyz": 900})
     assert_rows(encode_texts(documents(spark, [(1, "xyz\naaa\nxyzz")]), model), [(1, [900, 10, 300, 97, 10, *b"xyzz"])])
