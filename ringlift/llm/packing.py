@@ -1,8 +1,9 @@
 """Packing documents into training sequences so that those in one window are about related things.
 
-The corpus is dealt into shards of a few megabytes, each with a BM25 index of its own. The document that opens
-a window is its seed: the index ranks the unused documents against it, and they fill the window best first. The
-last one is cut at the window's end and seeds the next, so only a shard's final window needs padding.
+The corpus is sorted by content (`routing.py`) and cut into shards of a few megabytes, each with a BM25 index of
+its own. The document that opens a window is its seed: the index ranks the unused documents against it, and they
+fill the window best first. The last one is cut at the window's end and seeds the next, so only a shard's final
+window needs padding.
 """
 
 import math
@@ -11,10 +12,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from ringlift.functions.sql import one_of
 from ringlift.llm.batches import Words, byte_strings, offsets_of, ranges, search_terms, slices, split_words
+from ringlift.llm.routing import ROUTE, routes, term_rarities
 from ringlift.llm.tables import texts_of
 from ringlift.llm.token_counts import ProvenVocabulary, ShortcutTokenizer
 from ringlift.llm.vocabularies import TOKEN
@@ -27,6 +30,8 @@ SHARD_BYTES = 4 << 20
 # What a row weighs beside its text, so that a shard of empty texts is bounded too.
 _ROW_BYTES = 64
 _SHARDS_PER_TASK = 8
+# Shards are measured out by marks that fall on the rows in proportion to their bytes.
+_MARKS_PER_SHARD = 32
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 )
@@ -118,16 +123,46 @@ def _in_parts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
         yield pa.concat_batches(held)
 
 
+def _shard_borders(marked: DataFrame, rarities: Broadcast) -> np.ndarray:
+    """The routes at which the shards after the first one start, so that all have about as many `marks`."""
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, "text"):
+            found = routes(rows["text"], rows["row_hash"], rarities.value)
+            spelt = byte_strings(pa.py_buffer(found.tobytes()), np.arange(len(found) + 1) * ROUTE.itemsize)
+            yield pa.record_batch({"route": spelt, "marks": rows["marks"]})
+
+    routed = marked.where("marks > 0").mapInArrow(route, "route binary, marks bigint")
+    marks = aggregate(routed, ["route"], marks="sum(marks)").toArrow().sort_by("route")
+    shards = offsets_of(marks["marks"].to_numpy())[:-1] // _MARKS_PER_SHARD
+    return np.array(marks["route"].to_pylist(), ROUTE)[np.diff(shards, prepend=0) > 0]
+
+
 def _in_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
-    """Give each row a `shard` by its id and text. A row repeated beyond a shard's size goes by its input split too."""
-    row_hash, weight = "xxhash64(doc_id, text)", f"sum(octet_length(text) + {_ROW_BYTES}L)"
-    sizes = checkpoint(aggregate(derive(texts, row_hash=row_hash), ["row_hash"], copies="count(*)", bytes=weight))
-    shards = math.ceil(sizes.selectExpr("coalesce(sum(bytes), 1)").first()[0] / shard_bytes)
+    """Give each row a `shard` by its route. A row repeated beyond a shard's size goes by its input split too."""
+    spark, row_hash, weight = texts.sparkSession, "xxhash64(doc_id, text)", f"octet_length(text) + {_ROW_BYTES}L"
+    hashed = derive(texts, row_hash=row_hash)
+    sizes = checkpoint(aggregate(hashed, ["row_hash"], copies="count(*)", bytes=f"sum({weight})"))
+    row_count, total_bytes = sizes.selectExpr("sum(copies)", "coalesce(sum(bytes), 0)").first()
+    if total_bytes <= shard_bytes:
+        return derive(texts, shard="0").repartitionById(1, "shard")
+
     floods = sizes.where(f"copies > 1 AND bytes > {shard_bytes}")
-    largest = top_k(floods, ["-bytes", "row_hash"], shuffle_partitions(texts.sparkSession)).collect()
-    salt = f"IF({one_of(row_hash, [row.row_hash for row in largest])}, spark_partition_id(), 0)"
-    tasks = max(min(shards, core_count(texts.sparkSession)), math.ceil(shards / _SHARDS_PER_TASK))
-    return derive(texts, shard=f"int(pmod(xxhash64({row_hash}, {salt}), {shards}))").repartitionById(tasks, "shard")
+    largest = top_k(floods, ["-bytes", "row_hash"], shuffle_partitions(spark)).collect()
+    flooded, step = one_of(row_hash, [row.row_hash for row in largest]), math.ceil(shard_bytes / _MARKS_PER_SHARD)
+    salted = derive(texts, row_hash=f"xxhash64({row_hash}, IF({flooded}, spark_partition_id(), 0))")
+    marked = derive(salted, marks=f"IF({flooded}, {_MARKS_PER_SHARD}, ({weight} + pmod(row_hash, {step})) DIV {step})")
+    rarities = spark.sparkContext.broadcast(term_rarities(texts, row_count))
+    borders = spark.sparkContext.broadcast(_shard_borders(marked, rarities))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, "text"):
+            found = borders.value.searchsorted(routes(rows["text"], rows["row_hash"], rarities.value), side="right")
+            yield rows.select(["doc_id", "text"]).append_column("shard", pa.array(found, pa.int32()))
+
+    shards = len(borders.value) + 1
+    tasks = max(min(shards, core_count(spark)), math.ceil(shards / _SHARDS_PER_TASK))
+    return salted.mapInArrow(place, "doc_id bigint, text string, shard int").repartitionById(tasks, "shard")
 
 
 def pack_by_retrieval(

@@ -96,3 +96,14 @@ def test_neighbours_follow_the_bm25_formula_as_documents_are_used():
         index.retire(np.array([seed]))
         expected = sorted((score(seed, doc) for doc in range(seed + 1, 60)), reverse=True)
         assert [score(seed, doc) for doc in index.neighbours(seed)] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("opening", ["", "the the the the "])
+def test_related_documents_meet_among_many_shards(spark, vocabulary, opening):
+    draw = random.Random(0)
+    subjects = [opening + prose(draw, 60) for _ in range(400)]
+    docs = documents(spark, [(number, f"{subjects[number % 400]} {prose(draw, 3)}") for number in range(800)])
+    pieces = pack_by_retrieval(docs, vocabulary, 2, window=1024, shard_bytes=16_000).toPandas()
+    shards = (pieces.sequence_id // 2**32).groupby(pieces.doc_id).first()
+    assert len(shards) == 800 and shards.nunique() >= 15 and shards.value_counts().max() < 80
+    assert (shards.groupby(shards.index % 400).nunique() == 1).mean() > 0.85
