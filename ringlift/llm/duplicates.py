@@ -35,7 +35,7 @@ class Similarity(Protocol):
     """A way to propose and confirm links between texts.
 
     Its expressions speak of items: structs with a text's `shingles`, their number `size` and, if `needs_text`
-    is set, the `text`.
+    is set, the `text`. Only then is `chars` the text's length, and otherwise 0.
     """
 
     shingle_words: int
@@ -44,11 +44,11 @@ class Similarity(Protocol):
     def sign(self, texts: pa.Array) -> list[pa.Array]:
         """Each text's size, and its list of buckets. A text without buckets is linked with nothing."""
 
-    def most_lost(self, size: str) -> str:
+    def most_lost(self, size: str, chars: str) -> str:
         """A bound on how many of a text's shingles a linked text lacks."""
 
-    def most_different(self, size: str, other_size: str) -> str:
-        """A bound on how many shingles only one of two linked texts has."""
+    def most_different(self, size: str, other_size: str, chars: str) -> str:
+        """A bound on how many shingles only one of two linked texts has. The longer one has `chars`."""
 
     def confirms(self, item: str, other_item: str) -> str:
         """Whether two texts are linked."""
@@ -104,13 +104,14 @@ def _unsettled(placed: DataFrame, items: DataFrame, similarity: Similarity, scra
     with_items = items.join(broadcast_if_few(open_nodes.drop("buckets")), "node")
     shingles = project(with_items, "node", "component", shingle="explode(item.shingles)")
     shared = aggregate(in_several_classes(shingles, "shingle", 2), ["node"], shared="count(*)")
-    measured = open_nodes.join(project(items, "node", "sketch", size="item.size"), "node").join(shared, "node", "left")
-    return measured.where(f"size - coalesce(shared, 0) <= {similarity.most_lost('size')}").drop("shared")
+    measures = project(items, "node", "sketch", size="item.size", chars="length(item.text)")
+    measured = open_nodes.join(measures, "node").join(shared, "node", "left")
+    return measured.where(f"size - coalesce(shared, 0) <= {similarity.most_lost('size', 'chars')}").drop("shared")
 
 
 def _pairs_across_classes(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs in a bucket that lie in different classes and whose sketches allow a link."""
-    members = _by_bucket(unsettled, "component", "size", "sketch")
+    members = _by_bucket(unsettled, "component", "size", "chars", "sketch")
     buckets = aggregate(
         aggregate(members, ["bucket", "component"], nodes="count(*)"),
         ["bucket"],
@@ -120,7 +121,7 @@ def _pairs_across_classes(unsettled: DataFrame, similarity: Similarity) -> DataF
         tile_columns=f"ceil(sum(nodes) / {TILE_ROWS})",
     )
     tiled = join_groups(members, buckets.where("tile_rows > 0"), "bucket")
-    member = "struct(node, component, size, sketch, component = largest AS in_largest)"
+    member = "struct(node, component, size, chars, sketch, component = largest AS in_largest)"
     outsiders = project(
         tiled.where("component != largest"),
         "bucket",
@@ -136,7 +137,8 @@ def _pairs_across_classes(unsettled: DataFrame, similarity: Similarity) -> DataF
         tile_column="pmod(xxhash64(node), tile_columns)",
     )
     flipped = " + ".join(f"bit_count(a.sketch[{word}] ^ b.sketch[{word}])" for word in range(SKETCH_WORDS))
-    near = f"greatest({flipped}, abs(a.size - b.size)) <= {similarity.most_different('a.size', 'b.size')}"
+    most_different = similarity.most_different("a.size", "b.size", "greatest(a.chars, b.chars)")
+    near = f"greatest({flipped}, abs(a.size - b.size)) <= {most_different}"
     met = outsiders.join(everyone, ["bucket", "tile_row", "tile_column"])
     close = met.where(f"a.component != b.component AND (b.in_largest OR a.node < b.node) AND {near}")
     return project(close, a="least(a.node, b.node)", b="greatest(a.node, b.node)").distinct()

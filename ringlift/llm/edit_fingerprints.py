@@ -7,9 +7,14 @@ a small edit distance becomes a small Hamming distance between what they wrote.
 A fingerprint samples steps of several walks, a byte for each, and packs them eight to a band. Steps are picked
 by jump consistent hashing (Lamping and Veach, 2014). They cover the whole walk evenly, and yet walks of nearly
 equal length pick nearly the same ones.
+
+Once edits outnumber the square root of the length, walks over whole texts stay out of step for most of the way. To
+find duplicates, further bands therefore sample short stretches, which are picked by their content alone.
 """
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 from functools import cached_property
 
 import numpy as np
@@ -18,10 +23,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ringlift.functions.sql import quote
+from ringlift.functions.values import exact_share
 from ringlift.llm.batches import lists_of, map_column, matrix_rows, offsets_of, scramble, slices
 from ringlift.llm.duplicates import duplicate_classes
 from ringlift.operators.frames import project
 
+# Duplicates may differ in this share of the longer text's characters, and short ones in this many.
+EDIT_SHARE = 0.05
+SHORT_TEXT_EDITS = 16
+
 _SAMPLES_PER_BAND = 8
 # The shared bits are one circular string, in which every code point starts at a place of its own.
 _POINT_BITS = 21
@@ -30,6 +40,11 @@ _ODD_STRIDE = 1_296_121
 _JUMPS = 96
 _WALKED_BYTES = 6 << 20
 _SLAB_CELLS = 1 << 17
+_STRETCH_CHARS = 12
+_STRETCHES_PER_BAND = 3
+_MISS_CHANCE = 0.01
+_LARGEST_SHARE = 0.1
+_ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 class EditEmbedding:
@@ -141,36 +156,78 @@ def as_hex(fingerprint: str) -> str:
     return f"array_join(transform({fingerprint}, band -> lower(lpad(hex(band), 16, '0'))), '')"
 
 
+class StretchBands:
+    """Bands of a text's least hashed stretches, from bins of one permutation (Li, Owen and Zhang, 2012).
+
+    There are enough to find about 99 in 100 long texts of which `share` of the characters are edited at random.
+    """
+
+    def __init__(self, share: float):
+        intact = (1 - share) ** _STRETCH_CHARS
+        agreeing = (intact / (2 - intact)) ** _STRETCHES_PER_BAND
+        self.count = math.ceil(-math.log(_MISS_CHANCE) / agreeing)
+
+    def of(self, text: str) -> np.ndarray:
+        """The bands of a text. An empty bin takes the stretch of the next filled one."""
+        bins = self.count * _STRETCHES_PER_BAND
+        points = np.frombuffer(text.ljust(_STRETCH_CHARS).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        count = len(points) - _STRETCH_CHARS + 1
+        hashes = points[:count].copy()
+        for shift in range(1, _STRETCH_CHARS):
+            hashes *= _ODD_MULTIPLIER
+            hashes += points[shift : shift + count]
+        hashes = np.sort(scramble(hashes))
+        least = hashes.take(hashes.searchsorted(np.arange(bins, dtype=np.uint64) * (2**64 // bins)), mode="wrap")
+        return scramble(least.reshape(_STRETCHES_PER_BAND, -1).sum(axis=0))
+
+
 class _WithinEdits:
     """Links texts that share a band and lie within an edit distance. An edit breaks at most three word pairs."""
 
     shingle_words, needs_text = 2, True
 
-    def __init__(self, embedding: EditEmbedding, max_edits: int):
+    def __init__(self, embedding: EditEmbedding, max_edits: int | None, share: float):
         self._embedding, self._max_edits = embedding, max_edits
+        self._stretches, self._share = StretchBands(share), exact_share(share)
 
     def sign(self, texts: pa.Array) -> list[pa.Array]:
-        bands = self._embedding.fingerprints(texts).view(np.uint64)
+        stretches = np.array([self._stretches.of(text) for text in texts.to_pylist()])
+        bands = np.hstack([self._embedding.fingerprints(texts).view(np.uint64), stretches])
         buckets = scramble(bands) + np.arange(bands.shape[1], dtype=np.uint64)
         return [pc.utf8_length(texts).cast(pa.int64()), matrix_rows(buckets.view(np.int64))]
 
-    def most_lost(self, size: str) -> str:
-        return str(3 * self._max_edits)
+    def _edits(self, chars: str, share: Fraction) -> str:
+        if self._max_edits is not None:
+            return str(self._max_edits)
+        return f"int(greatest({SHORT_TEXT_EDITS}, {chars} * {share.numerator}BD DIV {share.denominator}))"
 
-    def most_different(self, size: str, other_size: str) -> str:
-        return str(6 * self._max_edits)
+    def most_lost(self, size: str, chars: str) -> str:
+        # The other text may be longer, by as many characters as there are edits.
+        return f"3 * {self._edits(chars, self._share / (1 - self._share))}"
+
+    def most_different(self, size: str, other_size: str, chars: str) -> str:
+        return f"6 * {self._edits(chars, self._share)}"
 
     def confirms(self, item: str, other_item: str) -> str:
-        return f"levenshtein({item}.text, {other_item}.text, {self._max_edits}) >= 0"
+        edits = self._edits(f"greatest(length({item}.text), length({other_item}.text))", self._share)
+        common = f"size(array_intersect({item}.shingles, {other_item}.shingles))"
+        possible = f"greatest({item}.size, {other_item}.size) - {common} <= 3 * {edits}"
+        return f"IF({possible}, levenshtein({item}.text, {other_item}.text, {edits}) >= 0, FALSE)"
 
 
-def edit_duplicates(docs: DataFrame, embedding: EditEmbedding, max_edits: int = 16) -> DataFrame:
+def edit_duplicates(
+    docs: DataFrame, embedding: EditEmbedding, max_edits: int | None = None, edit_share: float = EDIT_SHARE
+) -> DataFrame:
     """Each row's `doc_id`, `n_chars`, `component_id` (the smallest id that links reach) and whether it is `kept`.
 
-    Texts are linked if their fingerprints share a band and their Levenshtein distance is at most `max_edits`.
-    No link is false. One is likely to be found if the edits are few beside the square root of the length.
+    Texts are linked if they share a band and their Levenshtein distance is at most `edit_share` of the longer
+    one's length, or `SHORT_TEXT_EDITS` if that is more. `max_edits` sets one bound for all lengths instead.
+    No link is false. A few pairs in a hundred are missed right at the share, closer ones far less often, and
+    short texts that differ in more than the share more often.
     Null and empty texts are copies of each other. A null id counts as larger than all others, and each row of a
     repeated id is placed by its own text.
     """
-    classes = duplicate_classes(docs, _WithinEdits(embedding, max_edits))
+    if not 0 < edit_share <= _LARGEST_SHARE:
+        raise ValueError(f"The share of edits must be above 0 and at most {_LARGEST_SHARE}.")
+    classes = duplicate_classes(docs, _WithinEdits(embedding, max_edits, edit_share))
     return project(classes, "doc_id", n_chars="size", component_id="component_id", kept="kept")

@@ -73,10 +73,10 @@ class CirculantMinHash:
             buckets = scramble(buckets + bands[:, :, coordinate])
         return [pa.array(sizes), lists_of(buckets.view(np.int64).ravel(), self.bands * (sizes > 0))]
 
-    def most_lost(self, size: str) -> str:
+    def most_lost(self, size: str, chars: str) -> str:
         return f"({size} * {self._whole - self._part}L DIV {self._whole})"
 
-    def most_different(self, size: str, other_size: str) -> str:
+    def most_different(self, size: str, other_size: str, chars: str) -> str:
         return f"(({size} + {other_size}) * {self._whole - self._part}L DIV {self._whole + self._part})"
 
     def confirms(self, item: str, other_item: str) -> str:

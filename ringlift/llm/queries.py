@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringlift.functions.sql import array_of, literal, one_of
 from ringlift.llm.byte_bpe import BytePairModel, encode_and_decode
-from ringlift.llm.edit_fingerprints import EditEmbedding, edit_duplicates
+from ringlift.llm.edit_fingerprints import EDIT_SHARE, EditEmbedding, edit_duplicates
 from ringlift.llm.licenses import scan_licenses
 from ringlift.llm.minhash import CirculantMinHash, near_duplicates
 from ringlift.llm.packing import pack_by_retrieval
@@ -77,9 +77,11 @@ def top_scoring_vectors(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k)
 
 
-def edit_duplicate_classes(spark: SparkSession, data_dir: str, max_edits: int = 16) -> DataFrame:
-    """Every document's class among those that share a fingerprint band and differ in few characters."""
-    return edit_duplicates(read_documents(spark, data_dir), EditEmbedding(), max_edits)
+def edit_duplicate_classes(
+    spark: SparkSession, data_dir: str, max_edits: int | None = None, edit_share: float = EDIT_SHARE
+) -> DataFrame:
+    """Every document's class among those that share a band and differ in a small share of their characters."""
+    return edit_duplicates(read_documents(spark, data_dir), EditEmbedding(), max_edits, edit_share)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, max_examples: int = MAX_EXAMPLES) -> DataFrame:

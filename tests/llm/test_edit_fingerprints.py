@@ -70,3 +70,13 @@ def test_bands_find_mistyped_copies_and_verification_refuses_the_rest(spark):
     assert np.mean([classes[60 + number] == number for number in range(60)]) >= 0.95
     assert all(classes[number] == number for number in (*range(60), *range(120, 180)))
     assert (found.count(), classes[201], classes[None]) == (len(given), 200, 7)
+
+
+def test_the_bound_on_edits_grows_with_the_length(spark):
+    draw = random.Random(0)
+    originals = [prose(draw, length) for length in (200, 800, 3_000) * 10]
+    texts = [*originals, *(mistyped(draw, text, len(text) // 30) for text in originals)]
+    inside, outside = prose(draw, 500)[:1_900], prose(draw, 500)[:1_900]
+    texts += [inside, inside + "#" * 100, outside, outside + "#" * 101]
+    found = edit_duplicates(documents(spark, enumerate(texts)), EMBEDDING).select("doc_id", "component_id")
+    assert_rows(found, list(enumerate([*range(30), *range(30), 60, 60, 62, 63])))
