@@ -1,11 +1,13 @@
 """Finding licences by the Dice coefficient of word bigrams, in built-in expressions and without a shuffle.
 
-A notice is a small part of its document, so templates are compared with passages: the whole text and each of
-its paragraphs, lines and sentences. For sets A and B, Dice = 2|A∩B| / (|A|+|B|) reaches t only if the overlap
-is at least t / (2-t) of either size. Two filters follow from that, and neither loses a match:
+A notice is a small part of its document, so templates are compared with passages: the whole text, each of its
+paragraphs, lines and sentences, and any run of consecutive lines and sentences, also across paragraphs. For sets
+A and B, Dice = 2|A∩B| / (|A|+|B|) reaches t only if the overlap is at least t / (2-t) of either size. Three filters
+follow from that, and none loses a match:
 
 - A template is a candidate only for passages whose size lies within that ratio of its own.
 - A match lacks few of the template's bigrams, so it holds one of any words that are in more bigrams than that.
+- Runs are compared only with the templates of which the whole text holds enough bigrams.
 """
 
 import math
@@ -28,6 +30,9 @@ MAX_TEMPLATE_CHARS = 4 << 20
 _WORD = literal(r"[\p{L}\p{N}]+")
 # What ends a paragraph (a line with at most comment signs), a line and a sentence.
 _PASSAGE_ENDS = (r"\n[ \t\r#*/;-]*\n", r"\n", r"(?<=[.!?])\s+")
+# Runs are made of units, which end with a line or a sentence. Joined, they give the text back.
+_UNIT_END = literal(r"(?<=\s)(?<=\n|[.!?]\s)")
+_BLANKS = literal(" \t\r\n")
 
 
 def _words(text: str) -> str:
@@ -60,6 +65,49 @@ def _anchors(bigrams: Sequence[str], least_overlap: int) -> set[str]:
     return anchors
 
 
+def _dice(found: str) -> str:
+    return f"2 * size(array_intersect({found}, known.bigrams)) / (size({found}) + size(known.bigrams))"
+
+
+def _close_runs(threshold: Fraction) -> str:
+    """The runs of the `worded` units that match one of the `present` templates, the best and then shortest first.
+
+    A run grows until it is too large for all of them. None starts with a unit that brings no `held` bigram or ends
+    with one that brings no new bigram, as it would match at least as well without that unit.
+    """
+    with_next = "concat(unit.words, slice(coalesce(get(worded, at + 1).words, array()), 1, 1))"
+    linked = struct_of(at="at", place="unit.place", own=_bigrams("unit.words"), onward=_bigrams("joined"))
+    chain = f"transform(worded, (unit, at) -> {let('joined', with_next, linked)})"
+
+    candidates = "filter(present, known -> size(found) BETWEEN known.least AND known.most)"
+    order = f"-array_max(transform({candidates}, known -> {_dice('found')}))"
+    run = struct_of(order=order, length="chain[last].place - head.place + 1", first="head.place")
+    close = f"filter(array({run}), run -> size(found) > grown.size AND -run.order >= {literal(float(threshold))})"
+    onward = "array_union(grown.onward, chain[last].onward)"
+    longer = struct_of(size="size(found)", onward=onward, runs=f"concat(grown.runs, {close})")
+    grow = let("found", "array_union(grown.onward, chain[last].own)", longer)
+    no_runs = "CAST(array() AS ARRAY<STRUCT<order: DOUBLE, length: INT, first: INT>>)"
+    empty = struct_of(size="0", onward="CAST(array() AS ARRAY<STRING>)", runs=no_runs)
+    step = f"(grown, last) -> IF(grown.size > largest, grown, {grow})"
+    from_head = f"aggregate(sequence(head.at, size(chain) - 1), {empty}, {step}).runs"
+    runs = f"flatten(transform(filter(chain, head -> arrays_overlap(head.onward, held)), head -> {from_head}))"
+    return let("chain", chain, let("largest", "array_max(present.most)", f"sort_array({runs})"))
+
+
+def _best_runs(text: str, known: str, all_bigrams: Sequence[str], threshold: Fraction) -> str:
+    """The matching runs of `text`. Of overlapping ones the best counts, lest part of a licence pass for another."""
+    overlaps = "exists(kept, other -> other.first < run.first + run.length AND run.first < other.first + other.length)"
+    apart = f"aggregate(runs, slice(runs, 1, 0), (kept, run) -> IF({overlaps}, kept, concat(kept, array(run))))"
+    spelt = f"transform({apart}, run -> btrim(array_join(slice(units, run.first + 1, run.length), ''), {_BLANKS}))"
+    numbered = f"transform(units, (unit, number) -> {struct_of(place='number', words=_words('unit'))})"
+    worded = f"filter({numbered}, unit -> size(unit.words) > 0)"
+    of_units = let("worded", worded, let("runs", _close_runs(threshold), spelt))
+    of_text = let("units", f"split({text}, {_UNIT_END})", of_units)
+    held = let("words", _words(text), f"filter({_bigrams('words')}, pair -> {one_of('pair', all_bigrams)})")
+    present = f"filter({known}, known -> size(array_intersect(known.bigrams, held)) >= known.least)"
+    return let("held", held, let("present", present, f"IF(size(present) > 0, {of_text}, array())"))
+
+
 def _matches(text: str, templates: Sequence[Row], threshold: Fraction) -> str:
     """For each passage of `text` that matches a template, the best such match. The best of all comes first."""
     ratio, anchors, listed = threshold / (2 - threshold), set(), []
@@ -71,13 +119,16 @@ def _matches(text: str, templates: Sequence[Row], threshold: Fraction) -> str:
     def is_anchored(words: str) -> str:
         return f"exists({words}, word -> {one_of('word', sorted(anchors))})"
 
-    candidates = f"filter(array({', '.join(listed)}), known -> size(found) BETWEEN known.least AND known.most)"
-    dice = "2 * size(array_intersect(found, known.bigrams)) / (size(found) + size(known.bigrams))"
-    match = struct_of(order=f"-({dice})", license="known.license", passage="passage")
+    known = f"array({', '.join(listed)})"
+    candidates = f"filter({known}, known -> size(found) BETWEEN known.least AND known.most)"
+    match = struct_of(order=f"-({_dice('found')})", license="known.license", passage="passage")
     best = let("found", _bigrams("words"), f"array_min(transform({candidates}, known -> {match}))")
     of_passage = let("words", _words("passage"), f"IF({is_anchored('words')}, {best}, NULL)")
     parts = ", ".join(f"split({text}, {literal(end)})" for end in _PASSAGE_ENDS)
-    of_passages = f"transform(array_distinct(concat(array({text}), {parts})), passage -> {of_passage})"
+    runs = _best_runs(text, known, sorted({pair for _, bigrams in templates for pair in bigrams}), threshold)
+    new_runs = f"filter({runs}, run -> NOT exists(parts, part -> btrim(part, {_BLANKS}) = run))"
+    passages = let("parts", f"concat(array({text}), {parts})", f"array_union(parts, {new_runs})")
+    of_passages = f"transform({passages}, passage -> {of_passage})"
     close = f"sort_array(filter({of_passages}, best -> -best.order >= {literal(float(threshold))}))"
     shown = struct_of(license="best.license", dice="-best.order", passage="best.passage")
     return f"IF({is_anchored(_words(text))}, transform({close}, best -> {shown}), array())"
@@ -88,6 +139,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
 
     Texts are compared as lower-cased runs of letters and digits, with 'licence' spelt 'license'. A passage
     matches its closest template if Dice reaches `threshold`; ties go to the first identifier in the alphabet.
+    Of overlapping runs of lines and sentences, only the best is a passage.
     Without a match, as for a null or empty text, the first two are null and the lists are empty. Rows with
     null or repeated ids are scanned like any other.
     """

@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 import regex
@@ -20,9 +20,22 @@ def bigrams(text: str) -> set:
 KNOWN = [(name, bigrams(text)) for name, text in TEMPLATES]
 
 
+def best_runs(text: str, threshold: float) -> list[str]:
+    units, runs, kept = re.split(r"(?<=\n)|(?<=[.!?]\s)", text), [], []
+    whole = bigrams(text)
+    within_reach = [b for _, b in KNOWN if 2 * len(whole & b) / (len(whole & b) + len(b)) >= threshold]
+    for first, end in combinations(range(len(units) + 1), 2) if within_reach else ():
+        a = bigrams("".join(units[first:end]))
+        runs.append((-max(2 * len(a & b) / (len(a) + len(b)) for b in within_reach), end - first, first, end))
+    for order, _, first, end in sorted(runs):
+        if -order >= threshold and all(end <= start or stop <= first for start, stop in kept):
+            kept.append((first, end))
+    return ["".join(units[first:end]) for first, end in kept]
+
+
 def against_all_templates(text: str, threshold: float) -> tuple:
     parts = (re.split(end, text) for end in (r"\n[ \t\r#*/;-]*\n", r"\n", r"(?<=[.!?])\s+"))
-    passages = map(bigrams, {text}.union(*parts))
+    passages = map(bigrams, {text}.union(*parts, best_runs(text, threshold)))
     closest = (min((-2 * len(a & b) / (len(a) + len(b)), name) for name, b in KNOWN) for a in passages)
     found = sorted(match for match in closest if -match[0] >= threshold)
     return (found[0][1], -found[0][0], sorted({name for _, name in found})) if found else (None, None, [])
@@ -53,6 +66,19 @@ def test_a_wrapped_header_and_a_notice_at_the_end_of_a_long_text(spark):
     assert scan_licenses(docs).first().licenses == ["MIT", "MPL-2.0"]
 
 
+@pytest.mark.parametrize("sign, gap, margin", [("", "\n\n", "\n\n"), ("# ", "\n#\n", "\n"), ("", " ", ". ")])
+def test_a_licence_of_several_paragraphs_within_a_long_text(spark, sign, gap, margin):
+    draw, names, headers = random.Random(0), ["BSD-2-Clause", "BSD-3-Clause"], []
+    for name in names:
+        clauses = re.split(r"\n+(?=\d\. |THIS)", dict(TEMPLATES)[name].strip())
+        headers.append(gap.join(sign + clause.replace("\n", " ") for clause in clauses))
+    texts = [margin.join([prose(draw, 300), header, prose(draw, 900)]) for header in headers]
+    found = scan_licenses(documents(spark, enumerate([*texts, margin.join(texts)])))
+    matches = [{"license": name, "dice": 1.0, "passage": header} for name, header in zip(names, headers)]
+    for row, expected in zip(found.orderBy("doc_id").collect(), [matches[:1], matches[1:], matches], strict=True):
+        assert [match.asDict() | {"passage": match.passage.rstrip(".") + "."} for match in row.matches] == expected
+
+
 def test_odd_rows_have_no_licence(spark):
     rows = with_odd_ids(ODD_TEXTS)
     assert_rows(scan_licenses(documents(spark, rows)), [(number, None, None, [], []) for number, _ in rows])
