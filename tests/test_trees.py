@@ -120,6 +120,13 @@ def test_a_flood_of_equal_rows_is_spread_over_tasks(spark, monkeypatch):
     assert rows(deep_trees.forest_importance(frame, ["x"], trees=1)) == [("x", "", 1.0, 1)]
 
 
+def test_a_small_table_is_spread_over_tasks(spark):
+    frame = spark.range(2_000, numPartitions=1).selectExpr("id AS x", "int(id % 3 = 0) AS label")
+    with tree_inputs.TreeInputs(frame, ["x"]).examples() as examples:
+        sizes = examples.frame.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts()
+    assert sizes.sum() == 2_000 and len(sizes) == 16 and sizes.max() < 200
+
+
 def test_deep_tree_equals_the_greedy_tree(contacts, awkward_split):
     train, _ = sides(awkward_split)
     found = deep_trees.deep_tree_scores(training_rows(contacts), training_rows(contacts), "contact_id", FEATURES)
