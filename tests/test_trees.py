@@ -7,7 +7,7 @@ from numpy.testing import assert_allclose
 
 from ringlift.errors import TooLargeError
 from ringlift.layout import FEATURES, TOP7
-from ringlift.models import deep_trees, tree_inputs
+from ringlift.models import boosting, deep_trees, tree_inputs
 from ringlift.models.boosting import fit_boosting
 from ringlift.models.shallow_tree import fit_shallow_tree
 from ringlift.operators.frames import project
@@ -149,3 +149,25 @@ def test_a_tree_refuses_to_thin_out_thresholds(spark):
     frame = spark.range(tree_inputs.MAX_VALUES + 1).selectExpr("id AS x", "int(id % 2) AS label")
     with pytest.raises(TooLargeError, match="thresholds of x"):
         fit_shallow_tree(frame, ["x"], max_depth=2)
+
+
+def test_boosting_passes_read_packs_and_count_one_of_two_siblings(spark, monkeypatch):
+    histogram, passes = boosting._histogram, []
+
+    def watched(packs, *arguments):
+        passes.append((packs.count(), len(arguments[-1])))
+        return histogram(packs, *arguments)
+
+    monkeypatch.setattr(boosting, "_histogram", watched)
+    columns = ["id", "id % 50 AS x", "id % 7 AS z", "int(pmod(xxhash64(id), 200) < x + z * z) AS label"]
+    frame = spark.range(90_000, numPartitions=1).selectExpr(*columns)
+    table, found = by_id(frame, "id"), by_id(fit_boosting(frame, ["x", "z"], trees=1).score(frame, "id"), "id")
+    assert passes == [(3, 1), (3, 1), (3, 2)]
+    assert_allclose(found.score, brute_force.boosting(table[["x", "z"]], table.label, trees=1)[0], atol=1e-6)
+
+
+def test_boosted_scores_put_nulls_below_and_nan_above_all_values(spark):
+    model = fit_boosting(spark.range(10).selectExpr("double(id) AS x", "int(id > 4) AS label"), ["x"], trees=1)
+    asked = spark.range(4).selectExpr("id", "array(0D, NULL, 9D, double('nan'))[int(id)] AS x")
+    low, null, high, nan = by_id(model.score(asked, "id"), "id").score
+    assert low == null < high == nan
