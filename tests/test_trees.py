@@ -9,6 +9,7 @@ from ringlift.errors import TooLargeError
 from ringlift.layout import FEATURES, TOP7
 from ringlift.models import boosting, deep_trees, tree_inputs
 from ringlift.models.boosting import fit_boosting
+from ringlift.models.impurity import SplitRule
 from ringlift.models.shallow_tree import fit_shallow_tree
 from ringlift.operators.frames import project
 from ringlift.operators.splits import training_rows
@@ -171,3 +172,12 @@ def test_boosted_scores_put_nulls_below_and_nan_above_all_values(spark):
     asked = spark.range(4).selectExpr("id", "array(0D, NULL, 9D, double('nan'))[int(id)] AS x")
     low, null, high, nan = by_id(model.score(asked, "id"), "id").score
     assert low == null < high == nan
+
+
+def test_only_the_large_nodes_of_a_forest_reach_the_application(contacts):
+    inputs = tree_inputs.TreeInputs(training_rows(contacts), FEATURES)
+    grower = deep_trees._Grower(SplitRule(inputs.bins, tries=7), sum(inputs.class_sizes), seed=1)
+    packs = inputs.bins.packed(inputs.ordered())
+    trunks = grower.trunks(packs, trees=4)
+    below = grower.branches(packs, trunks).where("split >= 0").count()
+    assert 4 <= sum(len(trunk.splits) for trunk in trunks.values()) < below / 5
