@@ -3,6 +3,8 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from ringlift.llm import duplicates
+from ringlift.llm.edit_distance import within_edits
 from ringlift.llm.edit_fingerprints import EditEmbedding, as_hex, edit_duplicates, fingerprint_texts, likeness
 from ringlift.operators.frames import project, small_frame
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, prose, with_odd_ids
@@ -80,3 +82,34 @@ def test_the_bound_on_edits_grows_with_the_length(spark):
     texts += [inside, inside + "#" * 100, outside, outside + "#" * 101]
     found = edit_duplicates(documents(spark, enumerate(texts)), EMBEDDING).select("doc_id", "component_id")
     assert_rows(found, list(enumerate([*range(30), *range(30), 60, 60, 62, 63])))
+
+
+def test_bounded_distances_equal_levenshtein(spark):
+    draw = random.Random(0)
+    given = [["".join(draw.choices("ab é😀", k=draw.randrange(14))) for _ in range(2)] for _ in range(600)]
+    given += [[text := prose(draw, 100), mistyped(draw, text, edits)] for edits in range(40)]
+    pairs = small_frame(spark, given, "a string, b string").selectExpr("*", "levenshtein(a, b)").toArrow()
+    texts, others, distances = (column.combine_chunks() for column in pairs.columns)
+    assert within_edits(texts, others, distances.to_numpy()).all()
+    assert not within_edits(texts, others, distances.to_numpy() - 1).any()
+
+
+def test_very_long_texts_are_compared_exactly():
+    text = prose(random.Random(0), 300_000)
+    marked = "#".join(text[start : start + 10_000] for start in range(0, len(text), 10_000))
+    bounds = len(marked) - len(text) - np.arange(2)
+    assert within_edits(pa.array([text] * 2), pa.array([marked] * 2), bounds).tolist() == [True, False]
+
+
+def test_texts_that_their_tallies_tell_apart_are_never_brought_together(spark, monkeypatch):
+    confirmed, counts = duplicates._confirmed, []
+
+    def counted(pairs, *arguments):
+        counts.append(pairs.count())
+        return confirmed(pairs, *arguments)
+
+    monkeypatch.setattr(duplicates, "_confirmed", counted)
+    passage = prose(random.Random(0), 400)
+    texts = [f"{passage} {letter * (len(passage) // 10)}" for letter in "abcdefgh"]
+    assert edit_duplicates(documents(spark, enumerate(texts)), EMBEDDING).where("kept").count() == len(texts)
+    assert counts == [0]
