@@ -181,3 +181,13 @@ def test_only_the_large_nodes_of_a_forest_reach_the_application(contacts):
     trunks = grower.trunks(packs, trees=4)
     below = grower.branches(packs, trunks).where("split >= 0").count()
     assert 4 <= sum(len(trunk.splits) for trunk in trunks.values()) < below / 5
+
+
+def test_deep_tree_is_the_same_wherever_its_branches_start(spark, monkeypatch):
+    columns = ["id", "id % 41 AS x", "string(id % 3) AS kind", "int(pmod(xxhash64(id), 90) < x + id % 3 * 9) AS label"]
+    frame = spark.range(90_000, numPartitions=2).selectExpr(*columns)
+    table = by_id(frame, "id")
+    expected = brute_force.balanced_tree_scores(pd.get_dummies(table[["x", "kind"]], dtype=float), table.label)
+    for cells in (deep_trees.BRANCH_CELLS, 20_000):
+        monkeypatch.setattr(deep_trees, "BRANCH_CELLS", cells)
+        assert_allclose(by_id(deep_trees.deep_tree_scores(frame, frame, "id", ["x", "kind"]), "id").score, expected)
