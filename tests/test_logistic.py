@@ -5,7 +5,7 @@ from numpy.testing import assert_allclose
 from pyspark.errors import PythonException
 
 from ringlift.layout import FEATURES, TOP7, TOP12
-from ringlift.models import newton
+from ringlift.models import newton, packed
 from ringlift.models.logistic import BALANCED, LogitSpec, fit_logit
 from ringlift.models.scorecard import Scorecard, Slope, load_scorecards, term_table
 from ringlift.operators.frames import project
@@ -169,3 +169,17 @@ def test_opposite_huge_terms_give_a_probability(spark):
     card = Scorecard(0.0, {"a": Slope(50.0), "b": Slope(-60.0)}, {})
     frame = spark.createDataFrame([(1e308, 1e308), (1e308, 1e307), (None, None)], "a double, b double")
     assert [row[0] for row in frame.selectExpr(card.probability()).collect()] == [0.0, 1.0, 0.5]
+
+
+def test_the_rows_of_one_large_split_are_shared_between_tasks(spark, monkeypatch):
+    one_pass, sizes = newton.one_pass, []
+
+    def watched(packs, *arguments):
+        sizes.append(packs.selectExpr("spark_partition_id() AS task", "rows").toPandas().groupby("task").rows.sum())
+        return one_pass(packs, *arguments)
+
+    monkeypatch.setattr(newton, "one_pass", watched)
+    monkeypatch.setattr(packed, "TASK_ROWS", 40_000)
+    frame = spark.range(480_000, numPartitions=1).selectExpr("id % 5 AS x", "id % 7 AS z", "int(id % 3 = 0) AS label")
+    assert fit_logit(frame, LogitSpec(["x", "z"])).intercept == pytest.approx(np.log(1 / 2), abs=1e-4)
+    assert sizes[0].tolist() == [40_000] * 12
