@@ -146,3 +146,13 @@ def test_consensus_averages_the_methods_that_have_an_opinion(spark):
         ("d", 4, 2, 0.75, 4, False),
     ]
     assert_rows(selection.consensus_ranking(evidence, {"first": "x", "second": "z"}, shortlist=2), expected)
+
+
+def test_shuffled_scores_are_summarized_by_bounded_stretches_and_do_not_depend_on_them(spark, monkeypatch):
+    frame = spark.range(1_000, numPartitions=4).selectExpr("id", "double(id) AS x", "int(id % 2) AS label")
+    shuffler = permutation.Shuffler(frame, "id", Scorecard(0.0, {"x": Slope(1.0)}, {}), ["x"], repeats=2, seed=1)
+    whole = sorted(shuffler.scores().collect())
+    monkeypatch.setattr(permutation, "STRETCH_ROWS", 50)
+    assert sorted(shuffler.scores().collect()) == whole
+    sizes = shuffler.rescore(lambda labels, _: [pa.record_batch({"rows": [len(labels)]})], "rows bigint").toPandas()
+    assert sizes.rows.sum() == 1_000 and sizes.rows.max() <= 50
