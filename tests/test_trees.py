@@ -191,3 +191,18 @@ def test_deep_tree_is_the_same_wherever_its_branches_start(spark, monkeypatch):
     for cells in (deep_trees.BRANCH_CELLS, 20_000):
         monkeypatch.setattr(deep_trees, "BRANCH_CELLS", cells)
         assert_allclose(by_id(deep_trees.deep_tree_scores(frame, frame, "id", ["x", "kind"]), "id").score, expected)
+
+
+def test_boosting_passes_read_one_code_for_many_narrow_features(spark, monkeypatch):
+    histogram, row_bytes = boosting._histogram, []
+
+    def watched(packs, *arguments):
+        row_bytes.append(packs.toArrow().nbytes / 5_000)
+        return histogram(packs, *arguments)
+
+    monkeypatch.setattr(boosting, "_histogram", watched)
+    columns = {f"x{place}": f"pmod(xxhash64(id, {place}), 4)" for place in range(14)}
+    frame = project(spark.range(5_000), "id", **columns, label="int(pmod(xxhash64(id), 30) < x0 + 2 * x6 + x9 * x13)")
+    table, found = by_id(frame, "id"), by_id(fit_boosting(frame, list(columns), trees=2).score(frame, "id"), "id")
+    assert max(row_bytes) < 14
+    assert_allclose(found.score, brute_force.boosting(table[list(columns)], table.label, trees=2)[0], atol=1e-6)
