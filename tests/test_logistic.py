@@ -183,3 +183,27 @@ def test_the_rows_of_one_large_split_are_shared_between_tasks(spark, monkeypatch
     frame = spark.range(480_000, numPartitions=1).selectExpr("id % 5 AS x", "id % 7 AS z", "int(id % 3 = 0) AS label")
     assert fit_logit(frame, LogitSpec(["x", "z"])).intercept == pytest.approx(np.log(1 / 2), abs=1e-4)
     assert sizes[0].tolist() == [40_000] * 12
+
+
+def test_a_pass_sums_bundles_of_columns_and_gives_the_whole_hessian(monkeypatch):
+    random, sums_by, lengths, count = np.random.default_rng(0), newton._sums_by, [], 3_001
+    sizes = np.array([300, *[4] * 12])
+    firsts, label = sizes.cumsum() - sizes, random.integers(2, size=count)
+    active = (firsts + random.integers(sizes, size=(count, len(sizes)))).T
+    kept = {column: list(range(first + 1, first + size)) for column, (first, size) in enumerate(zip(firsts, sizes))}
+    objective = newton.Objective({}, kept, np.zeros(0), (1.0, 1.0), [0], np.zeros(0))
+    inputs = np.array([np.ones(count), *((active == slot).any(axis=0) for slot in objective.slots)])
+    coefficients = random.normal(0, 0.3, len(inputs))
+
+    def watched(keys, *arguments):
+        lengths.append(len(keys))
+        return sums_by(keys, *arguments)
+
+    monkeypatch.setattr(newton, "_sums_by", watched)
+    given = {"numbers": np.zeros((0, count)), "active": active, "label": label, "part": 0 * label, "copies": 1}
+    row, column, value = map(np.concatenate, zip(*objective.measure(given, coefficients)))
+    np.add.at(found := np.zeros((len(inputs) + 1,) * 2), (row, column), value)
+    p = 1 / (1 + np.exp(-coefficients @ inputs))
+    assert np.abs(found[:-1, :-1] - np.triu(inputs * (p * (1 - p)) @ inputs.T)).max() < 1e-9
+    assert np.abs(found[-1, :-1] - inputs @ (p - label)).max() < 1e-9
+    assert lengths.count(count) == 6
