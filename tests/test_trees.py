@@ -206,3 +206,20 @@ def test_boosting_passes_read_one_code_for_many_narrow_features(spark, monkeypat
     table, found = by_id(frame, "id"), by_id(fit_boosting(frame, list(columns), trees=2).score(frame, "id"), "id")
     assert max(row_bytes) < 14
     assert_allclose(found.score, brute_force.boosting(table[list(columns)], table.label, trees=2)[0], atol=1e-6)
+
+
+def test_refreshing_the_log_odds_goes_through_recent_trees_only(spark, monkeypatch):
+    with_trees, lengths = boosting._with_trees, []
+
+    def watched(packs, coding, trees):
+        lengths.append(len(trees))
+        return with_trees(packs, coding, trees)
+
+    monkeypatch.setattr(boosting, "_with_trees", watched)
+    monkeypatch.setattr(boosting, "REFRESH_EVERY", 1)
+    monkeypatch.setattr(boosting, "STORE_EVERY", 2)
+    columns = ["id", "id % 50 AS x", "id % 7 AS z", "int(pmod(xxhash64(id), 200) < x + z * z) AS label"]
+    frame = spark.range(3_000, numPartitions=1).selectExpr(*columns)
+    table, found = by_id(frame, "id"), by_id(fit_boosting(frame, ["x", "z"], trees=6).score(frame, "id"), "id")
+    assert max(lengths) == 2
+    assert_allclose(found.score, brute_force.boosting(table[["x", "z"]], table.label, trees=6)[0], atol=1e-6)
