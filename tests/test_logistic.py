@@ -15,6 +15,7 @@ from ringlift.plans.inputs import split_contacts
 from ringlift.sources.releases import latest_release
 from ringlift.sources.tables import read_table
 from tests.support import brute_force
+from tests.support.batches import NOISE, noisy_rows, packs_per_batch
 from tests.support.brute_force import auc, by_id, confusion, logit_scores, sides
 
 
@@ -207,3 +208,15 @@ def test_a_pass_sums_bundles_of_columns_and_gives_the_whole_hessian(monkeypatch)
     assert np.abs(found[:-1, :-1] - np.triu(inputs * (p * (1 - p)) @ inputs.T)).max() < 1e-9
     assert np.abs(found[-1, :-1] - inputs @ (p - label)).max() < 1e-9
     assert lengths.count(count) == 6
+
+
+def test_a_pass_hands_python_one_pack_at_a_time(spark, monkeypatch):
+    one_pass, sizes = newton.one_pass, []
+
+    def watched(packs, *arguments):
+        sizes[:] = sizes or packs_per_batch(packs)
+        return one_pass(packs, *arguments)
+
+    monkeypatch.setattr(newton, "one_pass", watched)
+    fit_logit(noisy_rows(spark, 120_000), LogitSpec(list(NOISE)[1:]))
+    assert sizes == [1, 1, 1]
