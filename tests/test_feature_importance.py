@@ -156,3 +156,19 @@ def test_shuffled_scores_are_summarized_by_bounded_stretches_and_do_not_depend_o
     assert sorted(shuffler.scores().collect()) == whole
     sizes = shuffler.rescore(lambda labels, _: [pa.record_batch({"rows": [len(labels)]})], "rows bigint").toPandas()
     assert sizes.rows.sum() == 1_000 and sizes.rows.max() <= 50
+
+
+def test_accuracy_is_counted_where_rows_meet_their_donors(spark, monkeypatch):
+    frame = spark.range(1_000).selectExpr("id", "double(id - 400) AS x", "int(id + id % 7 * 50 > 600) AS label")
+    card, rescore, sent = Scorecard(0.0, {"x": Slope(1.0)}, {}), permutation.Shuffler.rescore, []
+    scores = permutation.Shuffler(frame, "id", card, ["x"], repeats=2, seed=1).scores().toPandas()
+    base, *shuffled = ((np.stack(scores.log_odds).T > 0) == scores.label.to_numpy()).mean(axis=1)
+
+    def watched(*arguments):
+        sent.append((summary := rescore(*arguments)).count())
+        return summary
+
+    monkeypatch.setattr(permutation.Shuffler, "rescore", watched)
+    found = permutation.permutation_accuracy(frame, "id", card, ["x"], repeats=2, seed=1).first()
+    assert (found.base_accuracy, found.drops) == (base, [base - accuracy for accuracy in shuffled])
+    assert sum(sent) <= 3 * spark.sparkContext.defaultParallelism
