@@ -10,10 +10,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 
-from ringlift.llm.batches import byte_strings, scramble, search_terms, slices, split_words
+from ringlift.llm.batches import byte_strings, scramble, slices
+from ringlift.llm.term_hashes import term_hashes
 
 _DRAWS = 3
 ROUTE = np.dtype(f"S{4 * (1 + _DRAWS) + 8}")
@@ -26,10 +26,9 @@ _BLOCK_SLOTS = 4_096
 
 def _postings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text's number, the slot and the count of each distinct term, by text and then by slot."""
-    terms = search_terms(split_words(texts))
-    spellings = terms.distinct.cast(pa.binary()).to_numpy(False)
-    slots = np.fromiter(map(xxhash.xxh32_intdigest, spellings), np.int64) & (_SLOTS - 1)
-    pairs, counts = np.unique(terms.owners << _SLOT_BITS | slots.take(terms.codes), return_counts=True)
+    hashes, sizes = term_hashes(texts)
+    owners = np.repeat(np.arange(len(sizes)) << _SLOT_BITS, sizes)
+    pairs, counts = np.unique(owners | hashes & (_SLOTS - 1), return_counts=True)
     return pairs >> _SLOT_BITS, pairs & (_SLOTS - 1), counts
 
 
