@@ -172,3 +172,20 @@ def test_accuracy_is_counted_where_rows_meet_their_donors(spark, monkeypatch):
     found = permutation.permutation_accuracy(frame, "id", card, ["x"], repeats=2, seed=1).first()
     assert (found.base_accuracy, found.drops) == (base, [base - accuracy for accuracy in shuffled])
     assert sum(sent) <= 3 * spark.sparkContext.defaultParallelism
+
+
+def test_no_task_copies_a_whole_large_partition_into_the_random_orders(spark, monkeypatch):
+    # All rows lie in the first of many partitions.
+    frame = spark.range(64 * 6_000, numPartitions=64).where("id < 6000")
+    frame = frame.selectExpr("id", "double(id) AS x", "int(id % 2) AS label")
+    shuffler = permutation.Shuffler(frame, "id", Scorecard(0.0, {"x": Slope(1.0)}, {}), ["x"], repeats=2, seed=1)
+    whole, attach, copies = sorted(shuffler.scores().collect()), permutation.attach, []
+
+    def watched(copied, *arguments):
+        copies.extend(copied.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts())
+        return attach(copied, *arguments)
+
+    monkeypatch.setattr(permutation, "attach", watched)
+    monkeypatch.setattr(permutation, "COPIED_ROWS", 250, raising=False)
+    assert sorted(shuffler.scores().collect()) == whole
+    assert sum(copies) == 3 * 6_000 and max(copies) <= 3 * 320
